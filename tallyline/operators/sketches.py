@@ -43,8 +43,11 @@ def frequent_values(rows: DataFrame, value: str, min_share: float) -> DataFrame:
         .groupBy("_group")
         .agg(F.expr(f"approx_top_k_accumulate(`{value}`, {counters}) AS sketch"), F.count("*").alias("total"))
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total) AS total")
-    estimates = merged.where("total > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total")
+    # The constant key keeps Spark from merging in a partition that has no sketch, which fails.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total")
+    )
+    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total")
     frequent = estimates.where(F.col("count") >= 0.75 * min_share * F.col("total"))
     return frequent.toDF(value, "estimated_count", "total")
 

@@ -1,8 +1,10 @@
-"""Comparing query results as bags of rows."""
+"""Helpers for comparing results as bags of rows, and for looking at files and plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
+from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,24 @@ from pyspark.sql import DataFrame
 from tallyline.sources.tables import SCHEMAS
 
 
+@dataclass
+class Result:
+    """What a query returned on a data folder."""
+
+    data_dir: str
+    frame: DataFrame
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, query, spark, data_dir: str) -> "Result":
+        frame = query(spark, data_dir)
+        return cls(data_dir, frame, rows_of(frame))
+
+    def sql(self, statement: str) -> list[tuple]:
+        """The rows of a DuckDB statement on the same tables."""
+        return database(self.data_dir).sql(statement).fetchall()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -22,35 +42,52 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps as naive UTC whatever the machine's time zone."""
-    columns = [[_plain(value) for value in column.to_pylist()] for column in frame.toArrow().columns]
+    columns = [[_naive(value) for value in column.to_pylist()] for column in frame.toArrow().columns]
     return list(zip(*columns, strict=True))
 
 
 def assert_rows(actual: DataFrame | list[tuple], expected) -> None:
     """Both hold the same rows in any order. Doubles may differ by floating-point noise."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
-    expected = sorted((tuple(map(_plain, row)) for row in expected), key=_order)
-    for got, wanted in zip(actual, expected):
+    expected = sorted(map(tuple, expected), key=_order)
+    for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got!r}, expected {wanted!r}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def write_file(path: Path, *lines: str, ending: str = "\n") -> str:
+    """Write lines to a file, without an ending after the last, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(ending.join(lines).encode())
+    return str(path)
+
+
+def shards(path: Path) -> list[list[str]]:
+    """The lines of each data file in a folder, or of the one file that `path` is."""
+    files = [path] if path.is_file() else sorted(path.glob("part-*"))
+    return [file.read_bytes().decode().split("\n")[:-1] for file in files]
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The frame has the columns and rows of the statement's result in DuckDB."""
-    result = database(data_dir).sql(statement)
-    assert frame.columns == result.columns
-    assert_rows(frame, result.fetchall())
+def lines_in(path: Path) -> list[str]:
+    """All lines of an output, sorted."""
+    return sorted(line for shard in shards(path) for line in shard)
 
 
-def _plain(value):
+def _naive(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
 def _order(row: tuple) -> tuple:
     """Sort by the exact values first, so that noise in a double cannot pair the wrong rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float | Decimal)]
-    inexact = [(math.isnan(v), float(f"{v:.7g}") if v == v else 0) for v in row if isinstance(v, float | Decimal)]
-    return exact, [value is None for value in row], inexact
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
 def _same(got, wanted) -> bool:
