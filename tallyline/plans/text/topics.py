@@ -1,78 +1,142 @@
-"""Learning the topics of text files with latent Dirichlet allocation."""
+"""Learning the topics of text files by probabilistic latent semantic analysis.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+A topic is a distribution over words, and a file is a mix of topics. Both are fitted by expectation maximisation. In
+each step the tasks fit the mixes of their own files and return expected word counts, whose size is fixed by the
+vocabulary. The first guess comes from anchor words (Arora and others, "A practical algorithm for topic modeling with
+provable guarantees", 2013), because a random one, the only start that Spark's LDA offers, often merges two topics.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyline.plans.text.counts import count_words
 from tallyline.sources.readers import from_rows
-from tallyline.workspace import materialize, scratch_folder
-
-TOPIC_MIX_SCHEMA = "file_id bigint, topic bigint, weight double, top_words string"
+from tallyline.workspace import materialize, measure
 
 # Words in a greater share of the files than this belong to the language and not to a topic.
 MAX_FILE_SHARE = 0.3
-# Each step of the online training learns from a fresh draw of about this many files, or from all if there are fewer.
-FILES_PER_STEP = 50_000
+ANCHOR_CANDIDATES = 500
 WORDS_PER_LABEL = 5
 
+_MIX_ITERATIONS = 10
+# Pseudo-counts that keep every topic possible in every file, and every word in every topic.
+_TOPIC_PRIOR = 0.1
+_WORD_PRIOR = 0.01
+# A summed matrix travels in this many pieces, so that no single task adds up the whole of it.
+_PIECES = 64
+
 
-def file_topics(
-    lines: DataFrame, topics: int = 10, vocabulary_size: int = 20_000, steps: int = 20, seed: int = 1
-) -> DataFrame:
+def file_topics(lines: DataFrame, topics: int = 10, vocabulary_size: int = 20_000, steps: int = 5) -> DataFrame:
     """Every file's mix of topics: a `weight` per `topic`, summing to 1, and the `top_words` that label the topic.
 
     A file without any word of the vocabulary gives no evidence and gets an even mix.
     """
-    spark = lines.sparkSession
     counts = materialize(count_words(lines.withColumn("line", F.lower("line")), per=["file_id"]))
-    files = materialize(lines.select("file_id").distinct())
-    file_count = files.count()
-    vocabulary = topical_words(counts, file_count, vocabulary_size)
+    files, measured = measure(lines.select("file_id").distinct(), materialize, files=F.count("*"))
+    vocabulary = topical_words(counts, measured["files"], vocabulary_size)
 
-    mixes, labels = from_rows(spark, [], "file_id bigint, mix array<double>"), [""] * topics
+    mix, labels = F.array_repeat(F.lit(1 / topics), topics), [""] * topics
     if vocabulary:
-        vectors = _count_vectors(counts, vocabulary)
-        sampled_share = min(1.0, FILES_PER_STEP / file_count)
-        model = LDA(k=topics, maxIter=steps, subsamplingRate=sampled_share, learningOffset=1.0, seed=seed).fit(vectors)
-        mixes = model.transform(vectors).select("file_id", vector_to_array("topicDistribution").alias("mix"))
-        labels = _labels(model, vocabulary)
-
-    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
-    weights = files.join(mixes, "file_id", "left").select("file_id", F.posexplode(mix).alias("topic", "weight"))
-    labelled = weights.withColumn("top_words", F.get(F.lit(labels), "topic"))
-    return labelled.to(StructType.fromDDL(TOPIC_MIX_SCHEMA))
-
-
-def topical_words(counts: DataFrame, file_count: int, limit: int) -> list[str]:
-    """The `limit` most frequent words that several files share but most do not, from counts per file and word."""
-    totals = counts.groupBy("word").agg(F.count("*").alias("files"), F.sum("count").alias("count"))
-    shared = totals.where(F.col("files").between(2, max(2, MAX_FILE_SHARE * file_count)))
-    return [row["word"] for row in shared.orderBy(F.desc("count"), "word").select("word").take(limit)]
-
-
-def _count_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A sparse vector per file, no longer than the vocabulary however long the file is.
-
-    The vectors are written in their storage layout and read back as vectors, which keeps every row in the JVM.
-    """
-    spark = counts.sparkSession
-    positions = from_rows(spark, enumerate(vocabulary), "position int, word string")
-    entries = F.sort_array(F.collect_list(F.struct("position", F.col("count").cast("double").alias("count"))))
-    sparse = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(len(vocabulary)).alias("size"),
-        entries["position"].alias("indices"),
-        entries["count"].alias("values"),
+        vectors = materialize(_word_vectors(counts, vocabulary))
+        model = learn_topics(vectors, len(vocabulary), topics, steps)
+        mixes = vectors.mapInArrow(partial(_file_mixes, model), "file_id bigint, mix array<double>")
+        files, mix = files.join(mixes, "file_id", "left"), F.coalesce("mix", mix)
+        labels = [" ".join(vocabulary[word] for word in np.argsort(-topic)[:WORDS_PER_LABEL]) for topic in model.T]
+
+    return files.select("file_id", F.posexplode(mix).alias("topic", "weight")).select(
+        "file_id", F.col("topic").cast("long"), "weight", F.get(F.lit(labels), "topic").alias("top_words")
     )
-    path = f"{scratch_folder(spark, 'topics')}/vectors"
-    counts.join(F.broadcast(positions), "word").groupBy("file_id").agg(sparse.alias("features")).write.parquet(path)
-    return spark.read.schema(StructType().add("file_id", "long").add("features", VectorUDT())).parquet(path)
 
 
-def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    described = sorted(model.describeTopics(WORDS_PER_LABEL).collect())
-    return [" ".join(vocabulary[position] for position in topic["termIndices"]) for topic in described]
+def topical_words(counts: DataFrame, file_count: int, limit: int) -> list[str]:
+    """Up to `limit` words that several files share but most do not, the most widespread first."""
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    shared = spread.where(F.col("files").between(2, max(2, MAX_FILE_SHARE * file_count)))
+    return shared.orderBy(F.desc("files"), "word").limit(limit).toArrow()["word"].to_pylist()
+
+
+def learn_topics(vectors: DataFrame, word_count: int, topics: int, steps: int) -> np.ndarray:
+    """The probability of each word (row) in each topic (column), from one pass over all files per step."""
+    candidates = min(word_count, max(ANCHOR_CANDIDATES, topics))
+    together = _sum_over_files(vectors, partial(_cooccurrence, candidates), (candidates, candidates))
+    model = np.ones((word_count, topics))
+    model[:candidates] = _anchored_topics(together, topics) + _WORD_PRIOR
+    for _ in range(steps):
+        expected = _sum_over_files(vectors, partial(_expected_counts, model), model.shape) + _WORD_PRIOR
+        model = expected / expected.sum(axis=0)
+    return model
+
+
+def _word_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """A row per file, never longer than the vocabulary. Counts are damped, so one repeated word cannot be a topic."""
+    positions = from_rows(counts.sparkSession, enumerate(vocabulary), "position int, word string")
+    entries = F.collect_list(F.struct("position", (1 + F.log("count")).alias("weight")))
+    known = counts.join(F.broadcast(positions), "word")
+    return known.groupBy("file_id").agg(entries["position"].alias("words"), entries["weight"].alias("weights"))
+
+
+def _sum_over_files(vectors: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(statistic, batches), np.zeros(shape))
+        pieces = np.array_split(total.ravel(), min(_PIECES, total.size))
+        yield pa.record_batch({"piece": range(len(pieces)), "values": pieces})
+
+    partial_sums = vectors.mapInArrow(sum_partition, "piece bigint, values array<double>")
+    sums = dict(partial_sums.groupBy("piece").agg(Summarizer.sum(array_to_vector(F.col("values")))).collect())
+    return np.concatenate([sums[piece].toArray() for piece in sorted(sums)]).reshape(shape)
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row in the batch, the word and the weight of every entry of every file."""
+    words, weights = batch["words"], batch["weights"]
+    return words.value_parent_indices().to_numpy(), words.flatten().to_numpy(), weights.flatten().to_numpy()
+
+
+def _cooccurrence(candidates: int, batch: pa.RecordBatch) -> np.ndarray:
+    files, words, weights = _entries(batch)
+    shares = np.zeros((len(batch), candidates))
+    listed = words < candidates
+    shares[files[listed], words[listed]] = np.sqrt(weights / np.bincount(files, weights)[files])[listed]
+    return shares.T @ shares
+
+
+def _anchored_topics(together: np.ndarray, topics: int) -> np.ndarray:
+    """Place the words in the leading eigenvectors, take the most outlying as anchors, and express all by those."""
+    places = np.linalg.eigh(together)[1][:, -topics:]
+    unexplained, anchors = places.copy(), []
+    for _ in range(places.shape[1]):
+        anchors.append(np.linalg.norm(unexplained, axis=1).argmax())
+        direction = unexplained[anchors[-1]] / np.linalg.norm(unexplained[anchors[-1]])
+        unexplained -= np.outer(unexplained @ direction, direction)
+    loadings = np.maximum(places @ np.linalg.inv(places[anchors]), 0)
+    return np.pad(loadings, [(0, 0), (0, topics - len(anchors))])
+
+
+def _fit_mixes(model: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each file's mix under the model, and how the weight of each entry divides among the topics."""
+    files, words, weights = _entries(batch)
+    first_entries, likelihoods = np.searchsorted(files, range(len(batch))), model[words]
+    mixes = np.ones((len(batch), model.shape[1]))
+    for _ in range(_MIX_ITERATIONS):
+        credit = likelihoods * mixes[files]
+        credit *= (weights / credit.sum(axis=1))[:, None]
+        mixes = np.add.reduceat(credit, first_entries) + _TOPIC_PRIOR
+    return mixes / mixes.sum(axis=1, keepdims=True), credit
+
+
+def _expected_counts(model: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    (_, words, _), (_, credit) = _entries(batch), _fit_mixes(model, batch)
+    return np.column_stack([np.bincount(words, topic, minlength=len(model)) for topic in credit.T])
+
+
+def _file_mixes(model: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        mixes, _ = _fit_mixes(model, batch)
+        yield pa.record_batch({"file_id": batch["file_id"], "mix": list(mixes)})
