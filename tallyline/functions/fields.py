@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +27,12 @@ def join_fields(texts: Sequence[ColumnOrName], separator: str = ",") -> Column:
     return F.array_join(F.array(*texts), separator, "")
 
 
-def csv_field(text: ColumnOrName) -> Column:
-    """`text` as one CSV field: quoted, with its quotes doubled, if it holds a comma, a quote or a line break."""
+def csv_field(text: ColumnOrName, separator: str = ",") -> Column:
+    """`text` as one CSV field: quoted, with its quotes doubled, if it holds the separator, a quote or a line break."""
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(as_column(text).rlike('[",\r\n]'), quoted).otherwise(as_column(text))
+    needs_quotes = reduce(or_, (as_column(text).contains(special) for special in (separator, '"', "\r", "\n")))
+    return F.when(needs_quotes, quoted).otherwise(as_column(text))
 
 
 def bracketed_list(texts: ColumnOrName) -> Column:

@@ -4,20 +4,23 @@ A rule receives the values of its input columns as arguments, with None for null
 because a lost task is run again. Rows cross into Python in Arrow batches, and only the columns that are named do.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
+from functools import cache, partial
 from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
+from pyarrow.dataset import dataset
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tallyline.operators.joins import measured_table
+from tallyline.workspace import scratch_folder
 
-MAX_SIDE_INPUT_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 _OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -38,18 +41,33 @@ def map_with_side_input(
     inputs: Sequence[str],
     name: str,
     data_type: str,
-    max_side_bytes: int = MAX_SIDE_INPUT_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Like `map_rows`, but calls `rule(side_rows, *inputs)`, where `side_rows` lists all of `side` as tuples.
+    """Like `map_rows`, but calls `rule(side_rows, *inputs)`, where `side_rows` iterates over all of `side` as tuples.
 
-    The side input is measured before it is fetched and broadcast. One beyond `max_side_bytes` is refused, since
-    every row would have to scan it; match such a table by key with `joins.lookup` or `joins.semi_join`.
+    The side input is measured first, and broadcast only if it fits in `max_broadcast_bytes`. A larger one is left in
+    the shared folder and streamed from there by each call. That needs little memory but much time, so match a large
+    table by key with `joins.lookup` wherever the rule allows it.
     """
+    spark = rows.sparkSession
     side, size = measured_table(side)
-    if size > max_side_bytes:
-        raise ValueError(f"The side input takes {size} bytes, over the limit of {max_side_bytes}. Join it instead.")
-    shared = rows.sparkSession.sparkContext.broadcast([tuple(row) for row in side.collect()])
-    return map_rows(rows, lambda *values: rule(shared.value, *values), inputs, name, data_type)
+    if size <= max_broadcast_bytes:
+        shared = spark.sparkContext.broadcast([tuple(row) for row in side.collect()])
+        return map_rows(rows, lambda *values: rule(shared.value, *values), inputs, name, data_type)
+    path = f"{scratch_folder(spark, 'side-input')}/rows"
+    side.write.parquet(path)
+    return map_rows(rows, partial(rule, _StoredRows(path)), inputs, name, data_type)
+
+
+class _StoredRows:
+    """The rows of a Parquet table, read a batch at a time whenever they are iterated over."""
+
+    def __init__(self, path: str):
+        # Arrow knows S3 under the plain scheme, not under that of Hadoop's connector.
+        self._uri = re.sub("^s3a:", "s3:", path)
+
+    def __iter__(self) -> Iterator[tuple]:
+        return _tuples(dataset(self._uri).to_batches())
 
 
 def flat_map_rows(

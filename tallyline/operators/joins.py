@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from tallyline.operators.sketches import frequent_values
 from tallyline.workspace import materialize, measure
 
 _BYTES_PER_FIELD = 16
-_MAX_SALTS = 1024
-# The smallest share of the rows that Spark's frequent-items summary can look for.
-_MIN_HOT_SHARE = 1e-4
+# A key is salted from this share of the rows on. Adaptive execution deals with any milder skew.
+_HOT_SHARE = 0.001
+# Several salts per partition's worth of rows even out the collisions between them.
+_SALTS_PER_PARTITION = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,24 +30,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`. Repeats in `rows` stay, repeats in `others` add nothing, null is no key."""
+    """The rows whose non-null key occurs in `others`. Repeats in `rows` stay, and those in `others` add nothing."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join that spreads each hot key of `rows` over many tasks, and copies its row of `table` to each.
 
-    A key is hot if it would fill a quarter of an average partition. Finding these keys takes one pass over the key
-    columns and yields at most 10,000 hashes. The salt is the input partition, so a retried task repeats its choice.
+    One sketching pass over the key columns finds at most 2,000 hot keys, which get salts in proportion to their
+    rows. A row's salt comes from its input partition and not from chance, so a retried task repeats its choice.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(partitions, _MAX_SALTS)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hashes = rows.select(key_hash.alias("key_hash"))
-    is_hot = key_hash.isin(hashes.freqItems(["key_hash"], max(0.25 / partitions, _MIN_HOT_SHARE)).first()[0])
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_hash")
+    salt_count = F.ceil(F.col("estimated_count") / F.col("total") * partitions * _SALTS_PER_PARTITION)
+    hot_keys = frequent_values(rows.select(key_hash), "_hash", _HOT_SHARE).select("_hash", salt_count.alias("_salts"))
+    hot_keys = F.broadcast(materialize(hot_keys))
 
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot_keys, "_hash", "left").select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.spark_partition_id() % salts)
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

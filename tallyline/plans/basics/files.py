@@ -53,7 +53,7 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers, written as CSV shards under a display header and read back."""
     path = _new_path(spark, "offers")
     writers.write_csv(read_table(spark, data_dir, "offers"), path, ["Product ID", "Offer Type", "Discount (%)"])
-    return readers.read_delimited(spark, path, OFFER, header=True, quoted=True)
+    return readers.read_csv(spark, path, OFFER, header=True)
 
 
 def write_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def write_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _new_path(spark, "offer_types.csv")
     counts = read_table(spark, data_dir, "offers").groupBy("offer_type").count()
     writers.write_single_file(counts, path, header=counts.columns)
-    return readers.read_delimited(spark, path, "offer_type string, count bigint", header=True, quoted=True)
+    return readers.read_csv(spark, path, "offer_type string, count bigint", header=True)
 
 
 def write_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tallyline.operators.ranking import sample_per_group
 from tallyline.plans.measurements import classifier, clusters, reports, statistics
 from tallyline.plans.measurements.flowers import MEASURES
 from tallyline.sources.raw_files import restore_files
-from tallyline.sources.readers import read_delimited
+from tallyline.sources.readers import read_csv
 from tallyline.sources.tables import read_table
 from tallyline.workspace import scratch_folder
 
@@ -18,7 +18,7 @@ def class_mean_sepal_width(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "mean-sepal-width")
     (files,) = restore_files(spark, data_dir, folder, TABLE)
     reports.run_class_mean_sepal_width(spark, files, f"{folder}/means.csv", quoted=True)
-    return read_delimited(spark, f"{folder}/means.csv", "class string, mean_sepal_width double", quoted=True)
+    return read_csv(spark, f"{folder}/means.csv", "class string, mean_sepal_width double")
 
 
 def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     (files,) = restore_files(spark, data_dir, folder, TABLE)
     reports.run_class_profile(spark, files, f"{folder}/profile.csv", quoted=True)
     schema = ", ".join(["class string", *(f"{name} double" for name in MEASURES), "counts bigint"])
-    return read_delimited(spark, f"{folder}/profile.csv", schema, header=True, quoted=True)
+    return read_csv(spark, f"{folder}/profile.csv", schema, header=True)
 
 
 def class_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

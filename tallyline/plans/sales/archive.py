@@ -10,7 +10,7 @@ from tallyline.functions.fields import empty_to_null
 from tallyline.operators.bags import distinct_new_rows, union_labelled
 from tallyline.plans.sales.layouts import SALE_COLUMNS, parse_feed, with_sale_week
 from tallyline.sources.malformed import keep_well_formed
-from tallyline.sources.readers import read_delimited, read_json, read_lines
+from tallyline.sources.readers import read_csv, read_json, read_lines
 from tallyline.sources.stored import AppendTable
 from tallyline.sources.tables import SALE, SALE_RECORD
 from tallyline.sources.writers import write_csv, write_json
@@ -66,7 +66,7 @@ def export_sales(sales: DataFrame, folder: str, header: Sequence[str] = EXPORT_H
 def import_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Both copies of an export, told apart by `file_format`. In either, empty text is read as null."""
     copies = {
-        "csv": read_delimited(spark, f"{folder}/csv", SALE_RECORD, header=True, quoted=True),
+        "csv": read_csv(spark, f"{folder}/csv", SALE_RECORD, header=True),
         "json": read_json(spark, f"{folder}/json", SALE_RECORD),
     }
     return union_labelled("file_format", copies).withColumns({name: empty_to_null(name) for name in TEXT_COLUMNS})

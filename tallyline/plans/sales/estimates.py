@@ -25,7 +25,7 @@ def products_per_window(sales: DataFrame) -> DataFrame:
 
 
 def daily_product_summaries(sales: DataFrame) -> DataFrame:
-    """One row per `sale_date` with its `sale_count` and a `sketch`, of at most 8 KiB, of the products sold."""
+    """One row per `sale_date` with its `sale_count` and a `sketch`, of at most 16 KiB, of the products sold."""
     return _summaries(timed_sales(sales.dropna(subset=["product_id"])), "sale_date")
 
 

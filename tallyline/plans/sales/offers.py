@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import line_revenue
 from tallyline.operators.bags import union_all
-from tallyline.operators.sketches import bloom_filter, passing_bloom_filter
+from tallyline.operators.bloom import bloom_filter, passing_bloom_filter
 from tallyline.plans.sales.layouts import timed_sales
 from tallyline.plans.sales.weekly_jobs import LARGE_SALE_MIN, tier_routes
 

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import varies
@@ -66,14 +66,19 @@ def train_price_model(names: DataFrame, name_count: int, hashed_words: int = 1 <
     return Pipeline(stages=stages).fit(names)
 
 
+def load_price_model(spark: SparkSession, path: str) -> PipelineModel:
+    """A saved model. Its `transform` adds `predicted_log_price` to any table with a `product_name`."""
+    return PipelineModel.read().session(spark).load(path)
+
+
 def suggest_prices(sales: DataFrame, model_path: str) -> tuple[DataFrame, dict]:
     """Train and save the price model, and give every name its `predicted_log_price`.
 
     Also returns the root mean squared errors, on the held-out names, of the model and of always guessing the mean.
     With no name to learn from, no model is saved and every prediction is 0.
     """
-    training_price = F.when(~F.col("held_out"), F.col("log_price"))
-    names, training = measure(name_prices(sales), materialize, names=F.count(training_price), mean=F.avg(training_price))
+    known_price = F.when(~F.col("held_out"), F.col("log_price"))
+    names, training = measure(name_prices(sales), materialize, names=F.count(known_price), mean=F.avg(known_price))
     if not training["names"]:
         return names.withColumn("predicted_log_price", F.lit(0.0)), report("price_model", training_names=0)
 

@@ -27,7 +27,7 @@ from tallyline.plans.sales import (
 )
 from tallyline.plans.sales.layouts import SALE_COLUMNS
 from tallyline.sources.raw_files import restore_files
-from tallyline.sources.readers import from_rows, read_delimited, read_json, read_lines
+from tallyline.sources.readers import from_rows, read_csv, read_delimited, read_json, read_lines
 from tallyline.sources.tables import read_table
 from tallyline.sources.writers import write_table
 from tallyline.workspace import scratch_folder
@@ -46,7 +46,7 @@ def top_sellers_on_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "top-sellers-on-offer")
     inputs = restore_files(spark, data_dir, folder, "sale_feed", "offers")
     weekly_jobs.run_top_sellers_on_offer(spark, *inputs, f"{folder}/report", quarantine_path=f"{folder}/quarantine")
-    return read_delimited(spark, f"{folder}/report", "product_id string, product_name string", header=True, quoted=True)
+    return read_csv(spark, f"{folder}/report", "product_id string, product_name string", header=True)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     (feed,) = restore_files(spark, data_dir, folder, "sale_feed")
     weekly_jobs.run_clean_sales(spark, feed, f"{folder}/clean", f"{folder}/quarantine")
     schema = "sale_date date, product_name string, unit_price double, quantity bigint, revenue double"
-    return read_delimited(spark, f"{folder}/clean", schema, quoted=True).fillna({"product_name": ""})
+    return read_csv(spark, f"{folder}/clean", schema).fillna({"product_name": ""})
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

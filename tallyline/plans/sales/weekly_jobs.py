@@ -14,7 +14,7 @@ from tallyline.functions.times import event_time, leading_date
 from tallyline.operators.joins import semi_join
 from tallyline.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane, sum_panes, with_iso_bounds
 from tallyline.plans.sales.layouts import parse_export, parse_feed, parse_feed_quantities, read_offered_ids
-from tallyline.sources.malformed import keep_well_formed, write_well_formed
+from tallyline.sources.malformed import keep_well_formed, select_well_formed, write_well_formed
 from tallyline.sources.readers import read_lines
 from tallyline.sources.writers import write_csv, write_json, write_lines
 from tallyline.workspace import materialize, measure, report
@@ -43,7 +43,8 @@ def run_top_sellers_on_offer(
     quarantine_path: str | None = None,
 ) -> dict:
     """List the id and name of each large sale whose product is on offer, as CSV shards with a header."""
-    sales = keep_well_formed(parse_feed_quantities(read_lines(spark, sales_path)), quarantine_path)
+    parsed = parse_feed_quantities(read_lines(spark, sales_path))
+    sales = select_well_formed(parsed, F.col("quantity") >= min_quantity, quarantine_path)
     matches = large_sales_on_offer(sales, read_offered_ids(spark, offers_path), min_quantity)
     rows = write_csv(matches.select("product_id", "product_name"), output_path, ON_OFFER_HEADER)
     return report("top_sellers_on_offer", rows=rows)

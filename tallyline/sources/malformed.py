@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.routing import route
 from tallyline.sources.writers import write_lines, write_routed_lines
+from tallyline.workspace import materialize
 
 WELL_FORMED = "well_formed"
 
@@ -33,6 +34,16 @@ def keep_well_formed(parsed: DataFrame, quarantine_path: str | None = None) -> D
     return parsed.where(WELL_FORMED).drop("line", WELL_FORMED)
 
 
+def select_well_formed(parsed: DataFrame, wanted: Column, quarantine_path: str | None = None) -> DataFrame:
+    """Like `keep_well_formed`, for jobs that want only a few of the good lines.
+
+    A single scan checks every line at once and sets aside both the wanted and the malformed ones.
+    """
+    if quarantine_path is None:
+        return materialize(keep_well_formed(parsed).where(wanted))
+    return keep_well_formed(materialize(parsed.where(wanted | ~F.col(WELL_FORMED))), quarantine_path)
+
+
 def write_well_formed(
     parsed: DataFrame, line: Column, outputs: Mapping[str, tuple[Column, str]], quarantine_path: str | None = None
 ) -> dict[str, int]:

@@ -2,8 +2,6 @@
 
 import uuid
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from tallyline.functions.columns import with_computed
-from tallyline.functions.fields import split_fields
+from tallyline.functions.fields import csv_field, join_fields, split_fields
 from tallyline.operators.joins import lookup
 from tallyline.sources.malformed import WELL_FORMED, keep_well_formed
 
@@ -83,15 +81,21 @@ def read_delimited(
     columns = StructType.fromDDL(schema)
     read_fields = _quoted_fields if quoted else _plain_fields
     fields = read_fields(spark, path, columns.names, separator, header)
-    typed = {c.name: F.col(c.name).try_cast(c.dataType) for c in columns if c.dataType != StringType()}
-    fits = (F.col(name).isNull() | value.isNotNull() for name, value in typed.items())
-    parsed = fields.withColumns({**typed, WELL_FORMED: reduce(and_, fits, F.col(WELL_FORMED))})
-    return keep_well_formed(parsed, quarantine_path)
+    return keep_well_formed(_typed(fields, columns), quarantine_path)
+
+
+def read_csv(spark: SparkSession, path: Paths, schema: str, header: bool = False) -> DataFrame:
+    """Read back exactly what `write_csv` wrote. The line ending is known, so no value can be mistaken for one."""
+    return spark.read.csv(path, schema, header=header, lineSep="\n", mode="FAILFAST", **_quoting())
+
+
+def _quoting() -> dict:
+    # With a null marker that no file holds, only a bare empty field is null and a quoted one stays text.
+    return {"escape": '"', "multiLine": True, "nullValue": uuid.uuid4().hex}
 
 
 def _plain_fields(spark: SparkSession, path: Paths, names: list[str], separator: str, header: bool) -> DataFrame:
-    lines = read_lines(spark, path, header)
-    return with_computed(lines, fields=split_fields("line", separator)).selectExpr(
+    return with_computed(read_lines(spark, path, header), fields=split_fields("line", separator)).selectExpr(
         *(f"nullif(get(fields, {position}), '') AS `{name}`" for position, name in enumerate(names)),
         "line",
         f"size(fields) = {len(names)} AS {WELL_FORMED}",
@@ -99,19 +103,21 @@ def _plain_fields(spark: SparkSession, path: Paths, names: list[str], separator:
 
 
 def _quoted_fields(spark: SparkSession, path: Paths, names: list[str], separator: str, header: bool) -> DataFrame:
-    fields = spark.read.csv(
-        path,
-        ", ".join(f"`{name}` string" for name in [*names, "line"]),
-        sep=separator,
-        header=header,
-        escape='"',
-        multiLine=True,
-        lineSep="\n",
-        # With a null marker that no file holds, only a bare empty field is null and a quoted one stays text.
-        nullValue=uuid.uuid4().hex,
-        columnNameOfCorruptRecord="line",
-    )
-    return fields.withColumn(WELL_FORMED, F.col("line").isNull())
+    texts = ", ".join(f"`{name}` string" for name in [*names, "line"])
+    fields = spark.read.csv(path, texts, sep=separator, header=header, columnNameOfCorruptRecord="line", **_quoting())
+    # Spark keeps a record's text only if its number of fields is wrong. For any other fault the text is rebuilt.
+    rebuilt = join_fields([csv_field(name, separator) for name in names], separator)
+    return fields.withColumns({WELL_FORMED: F.isnull("line"), "line": F.coalesce("line", rebuilt)})
+
+
+def _typed(fields: DataFrame, columns: StructType) -> DataFrame:
+    typed = {c.name: F.col(c.name).try_cast(c.dataType) for c in columns if c.dataType != StringType()}
+    if not typed:
+        return fields
+    fits = "".join(f" AND (`{name}` IS NULL OR `_{name}` IS NOT NULL)" for name in typed)
+    values = (f"`_{name}` AS `{name}`" if name in typed else f"`{name}`" for name in columns.names)
+    converted = with_computed(fields, **{f"_{name}": value for name, value in typed.items()})
+    return converted.selectExpr(*values, "line", f"{WELL_FORMED}{fits} AS {WELL_FORMED}")
 
 
 def read_json(spark: SparkSession, path: Paths, schema: str) -> DataFrame:

@@ -54,12 +54,11 @@ class AppendTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows of all loaded batches, or those that satisfy `where`."""
-        return self._scan(self._folders, where).drop(REMOVED, _COMMIT)
+        return self._visible(self._scan(self._folders, where))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
-        rows = self._scan([folder for folder in self._folders if _batch_of(folder) == batch])
-        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, _COMMIT)
+        return self._visible(self._scan([folder for folder in self._folders if _batch_of(folder) == batch]))
 
     def partitions_of(self, rows: DataFrame) -> Column | None:
         """A filter for `read` that skips the partitions in which none of `rows` belongs."""
@@ -85,6 +84,9 @@ class AppendTable:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows if where is None else rows.where(where)
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{REMOVED} IS NOT TRUE").select(*self.schema.names)
+
 
 class KeyedTable(AppendTable):
     """A table with one current row per key; null is a key like any other.
@@ -139,7 +141,7 @@ class KeyedTable(AppendTable):
         if len(folders) > 1:
             successor = F.lead(_COMMIT).over(Window.partitionBy(*self.keys).orderBy(_COMMIT))
             rows = rows.withColumn("successor", successor).where("successor IS NULL")
-        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, _COMMIT, "successor")
+        return self._visible(rows)
 
     def compact(self) -> None:
         """Write the current rows as a snapshot that stands in for all earlier commits."""

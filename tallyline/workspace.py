@@ -30,16 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and not (current or "").startswith(paths.qualified(spark, configured)):
             context.setCheckpointDir(configured)
         elif current is None:
-            context.setCheckpointDir(_local_folder(spark))
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+            local = f"file://{tempfile.gettempdir()}/tallyline-{uuid.uuid4().hex}"
+            context.setCheckpointDir(paths.make_temporary_folder(spark, local))
         return context.getCheckpointDir()
 
 
-def _local_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    return paths.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}/tallyline-{uuid.uuid4().hex}")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder. It lasts as long as the application."""
     return paths.make_temporary_folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}")
