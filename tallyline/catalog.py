@@ -7,16 +7,18 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.basics import files, groups, python_rules, rows, values
+from tallyline.plans.contacts import directory
 from tallyline.plans.contacts import queries as contact_queries
 from tallyline.plans.measurements import queries as measurement_queries
 from tallyline.plans.measurements import reports as measurement_reports
-from tallyline.plans.sales import archive, validation, weekly_jobs, weekly_run
+from tallyline.plans.sales import archive, upserts, validation, weekly_jobs, weekly_run
 from tallyline.plans.sales import queries as sales_queries
 from tallyline.plans.staff import checks, master
 from tallyline.plans.staff import queries as staff_queries
 from tallyline.plans.staff import reports as staff_reports
 from tallyline.plans.text import counts, search
 from tallyline.plans.text import queries as text_queries
+from tallyline.streaming import inboxes
 from tallyline.streaming import queries as stream_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -26,8 +28,8 @@ _QUERY_MODULES = [
     *(files, rows, groups, values, python_rules),
 ]
 _JOB_MODULES = [
-    *(weekly_jobs, weekly_run, validation, archive),
-    *(counts, search, staff_reports, master, checks, measurement_reports),
+    *(weekly_jobs, weekly_run, validation, archive, upserts),
+    *(counts, search, staff_reports, master, checks, directory, measurement_reports, inboxes),
 ]
 
 

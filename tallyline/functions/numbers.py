@@ -11,6 +11,8 @@ from tallyline.functions.text import matches_fully
 
 # From here on a double has no hundredths left to round, and sums could outgrow a decimal.
 _LARGEST_EXACT = 1e14
+# Below this, the thousandths of 90 trillion values still fit a 64-bit sum.
+_LARGEST_PLAIN = 100
 
 
 def parse_integer(text: ColumnOrName) -> Column:
@@ -62,7 +64,16 @@ def rounded_mean(value: ColumnOrName, places: int = 2) -> Column:
 
     A floating-point sum depends on row order and can land on either side of a tie such as 0.125.
     """
-    usable = finite(value)
-    total = F.try_sum(as_column(value).try_cast("decimal(38,18)"))
+    usable, total = finite(value), _decimal_sum(as_column(value))
     is_exact = total.isNotNull() & (F.max(F.abs(usable)) < _LARGEST_EXACT)
     return F.when(is_exact, rounded_ratio(total, F.count(usable), places)).otherwise(F.round(F.avg(usable), places))
+
+
+def _decimal_sum(value: Column) -> Column:
+    """Small values with up to three places are summed as whole thousandths, far faster than as decimals."""
+    thousandths = F.rint(value * 1000)
+    is_plain = (F.abs(value) < _LARGEST_PLAIN) & (thousandths / 1000 == value)
+    plain_total = F.sum(F.when(is_plain, thousandths.try_cast("long")).otherwise(0)) * F.lit(Decimal("0.001"))
+    other = F.when(~is_plain & is_finite(value), value)
+    other_total = F.when(F.count(other) > 0, F.try_sum(other.try_cast("decimal(38,18)"))).otherwise(0)
+    return plain_total.cast("decimal(19,3)") + other_total.try_cast("decimal(37,18)")

@@ -12,12 +12,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow.dataset import dataset
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from tallyline.operators.joins import measured_table
+from tallyline.operators.joins import MeasuredTable
 from tallyline.workspace import scratch_folder
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -50,12 +50,12 @@ def map_with_side_input(
     table by key with `joins.lookup` wherever the rule allows it.
     """
     spark = rows.sparkSession
-    side, size = measured_table(side)
-    if size <= max_broadcast_bytes:
-        shared = spark.sparkContext.broadcast([tuple(row) for row in side.collect()])
+    measured = MeasuredTable.of(side)
+    if measured.size <= max_broadcast_bytes:
+        shared = spark.sparkContext.broadcast([tuple(row) for row in measured.rows.collect()])
         return map_rows(rows, lambda *values: rule(shared.value, *values), inputs, name, data_type)
     path = f"{scratch_folder(spark, 'side-input')}/rows"
-    side.write.parquet(path)
+    measured.rows.write.parquet(path)
     return map_rows(rows, partial(rule, _StoredRows(path)), inputs, name, data_type)
 
 
@@ -96,27 +96,37 @@ def flat_map_rows(
 
 def reduce_by_key(
     rows: DataFrame,
-    reducer: Callable[[Iterator[tuple]], tuple],
+    reducer: Callable[..., tuple],
     keys: Sequence[str],
     values: Sequence[str],
     schema: str,
     sums: Sequence[str] = (),
+    with_totals: bool = False,
 ) -> DataFrame:
     """One row per key: the keys, then the columns of `schema`, which `reducer` returns as a tuple.
 
     The reducer gets an iterator over the key's distinct `values` in ascending order, each as a tuple
     `(*values, row_count, *sums)`. Equal values are combined before the shuffle, so a hot key reaches its task as
     a histogram and not row by row. Spark sorts that histogram, spilling if needed, and streams it to the reducer.
+
+    `with_totals` also passes the key's whole row count and sums, as further arguments. A reducer that looks for
+    a quantile can then stop when it gets there, and has nothing to remember on the way.
     """
+    amounts = {"_rows": F.count("*"), **{f"_sum_{name}": F.sum(name) for name in sums}}
+    totals = [F.sum(name).over(Window.partitionBy(*keys)) for name in amounts] if with_totals else []
     output = _output_schema(rows, keys, schema)
-    arrow_schema, width = to_arrow_schema(output), len(keys)
+    arrow_schema, key_width, head_width = to_arrow_schema(output), len(keys), len(keys) + len(totals)
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(_tuples(batches), key=lambda row: row[:width])
-        return _batches(((*key, *reducer(row[width:] for row in group)) for key, group in groups), arrow_schema)
+        results = (
+            (*head[:key_width], *reducer((row[head_width:] for row in group), *head[key_width:]))
+            for head, group in groupby(_tuples(batches), key=lambda row: row[:head_width])
+        )
+        return _batches(results, arrow_schema)
 
-    histogram = rows.groupBy(*keys, *values).agg(F.count("*"), *(F.sum(name) for name in sums))
-    return histogram.repartition(*keys).sortWithinPartitions(*keys, *values).mapInArrow(reduce_partition, output)
+    histogram = rows.groupBy(*keys, *values).agg(*(amount.alias(name) for name, amount in amounts.items()))
+    by_key = histogram.repartition(*keys).select(*keys, *totals, *values, *amounts)
+    return by_key.sortWithinPartitions(*keys, *values).mapInArrow(reduce_partition, output)
 
 
 def _apply(rule: Callable[..., Any], inputs: Sequence[str], data_type: str) -> Column:

@@ -1,6 +1,6 @@
 """Connected components and centrality, as loops of joins and aggregates with checkpoints in between."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ from tallyline.workspace import materialize, measure
 SMALL_GRAPH_EDGES = 100_000
 # A node with more neighbours than this has its edges spread over several tasks.
 NEIGHBOURS_PER_PART = 50_000
-_ITERATIONS_PER_CHECKPOINT = 5
+# Short plans are quick to optimise, and every repeat of one reuses its compiled code.
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def link_by_shared_values(
@@ -97,22 +98,36 @@ def weighted_rank(
     """
     arcs = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     shape = [F.sum("weight").alias("strength"), F.ceil(F.count("*") / neighbours_per_part).alias("parts")]
-    scores = materialize(arcs.groupBy("node").agg(*shape, F.lit(1.0).alias("score")))
+    nodes = materialize(arcs.groupBy("node").agg(*shape))
+    to_id = _id_rule(nodes)
+    nodes = nodes.withColumn("id", to_id("node"))
+    arcs = arcs.select(to_id("node").alias("id"), to_id("neighbour").alias("neighbour"), "weight")
 
-    hubs = scores.where("parts > 1").select("node", "parts")
+    hubs = nodes.where("parts > 1").select("id", "parts")
     part = F.coalesce(F.pmod(F.xxhash64("neighbour"), "parts"), F.lit(0))
-    arcs = lookup(arcs, hubs, ["node"], "left").withColumn("part", part).drop("parts")
-    arcs = arcs.repartition("node", "part").persist()
+    arcs = lookup(arcs, hubs, ["id"], "left").withColumn("part", part).drop("parts")
+    arcs = arcs.repartition("id", "part").persist()
     try:
         own_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         per_weight = (F.col("score") / F.col("strength")).alias("per_weight")
         score = ((1 - damping) + damping * F.sum(F.col("per_weight") * F.col("weight"))).alias("score")
+        scores = nodes.withColumn("score", F.lit(1.0))
         for iteration in range(1, iterations + 1):
-            sent = arcs.join(scores.select("node", own_parts, per_weight).hint("shuffle_hash"), ["node", "part"])
+            sent = arcs.join(scores.select("id", own_parts, per_weight).hint("shuffle_hash"), ["id", "part"])
             # Every arc has a twin the other way, so the arcs into a node also restate its strength and parts.
-            scores = sent.groupBy(F.col("neighbour").alias("node")).agg(*shape, score)
+            scores = sent.groupBy(F.col("neighbour").alias("id")).agg(*shape, score)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:
         arcs.unpersist()
-    return scores.select("node", "strength", "score")
+    return nodes.join(scores.select("id", "score"), "id").select("node", "strength", "score")
+
+
+def _id_rule(nodes: DataFrame) -> Callable[[str], Column]:
+    """Nodes join and group twice as fast under 64-bit hashes. They keep their own values if any two hashes collide."""
+    collisions = nodes.groupBy(_short_id("node")).count().where("count > 1")
+    return _short_id if collisions.isEmpty() else F.col
+
+
+def _short_id(node: str) -> Column:
+    return F.xxhash64(node)

@@ -1,46 +1,97 @@
-"""Gathering the values of each key into sorted lists."""
+"""Gathering the values of each key into sorted lists.
+
+A list can outgrow any task, so it is gathered in pages of bounded size. Only `join_pages` and `join_values`, for
+results that must have one row per key, put a whole list together, and they do so from pieces of finished text.
+"""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.bags import union_all
+from tallyline.operators.joins import MeasuredTable, lookup
 from tallyline.operators.ranking import running_totals
 
+PAGE_SIZE = 100_000
 
-def gather_values(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key, in which each column of `values` becomes the sorted array of its non-null values.
 
-    Repeats are kept, but travel as one value with a count until the result row is built. A key whose list would not
-    fit in one row needs `paged_values`.
-    """
-    runs = rows.groupBy(*keys, *values).agg(F.count("*").alias("copies"))
-    return runs.groupBy(*keys).agg(*(_sorted_list(name).alias(name) for name in values))
+def cogroup(sides: Mapping[str, DataFrame], keys: Sequence[str], page_size: int = PAGE_SIZE) -> DataFrame:
+    """The pages of each key of any side, with the sorted array of each side's values under that side's name."""
+    return gather_pages(stack_sides(sides, keys), keys, list(sides), page_size)
+
+
+def stack_sides(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Tables of the keys and one value column as one table, with a column per side. Sides are never paired."""
+    named = (rows.select(*keys, F.col(_value_column(rows, keys)).alias(name)) for name, rows in sides.items())
+    return union_all(named, fill_missing=True)
 
 
-def cogroup(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One row per key of any side, with the sorted array of each side's values under that side's name.
+def gather_pages(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], page_size: int = PAGE_SIZE, copies: str | None = None
+) -> DataFrame:
+    """Each key's non-null values in ascending order, repeats kept, as one row per `page` from 1 to `page_count`.
 
-    Each side holds the keys and one value column. Sides are stacked and never paired with each other.
+    A row may fill only one of the columns `values`, and stands for as many rows as its column `copies` says. Each of
+    `values` becomes an array; together they hold `page_size` values on all but a key's last page. Keys are counted
+    first. Those that fit one page are gathered directly, and only the others are sorted across many tasks.
     """
-    named = (rows.select(*keys, F.col(_value_column(rows, keys)).alias(name)) for name, rows in sides.items())
-    return gather_values(union_all(named, fill_missing=True), keys, list(sides))
+    has_value = reduce(or_, map(F.isnotnull, values))
+    weight = F.when(has_value, F.col(copies) if copies else 1).otherwise(0)
+    # Inside a struct, a null key joins with itself.
+    whole_key = F.struct(*keys).alias("_key")
+    rows = rows.select(whole_key, *keys, *values, weight.alias("_copies"))
+    sizes = rows.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
+    large_keys = MeasuredTable.of(sizes.where(F.col("_size") > page_size).select(whole_key))
+
+    def single_pages(small: DataFrame) -> DataFrame:
+        lists = (_expanded_runs(name) if copies else F.sort_array(F.collect_list(name)).alias(name) for name in values)
+        one = F.lit(1).cast("long")
+        return small.groupBy(*keys).agg(one.alias("page"), one.alias("page_count"), *lists)
+
+    if large_keys.is_empty:
+        return single_pages(rows)
+    small, large = (lookup(rows, large_keys, ["_key"], how) for how in ("left_anti", "left_semi"))
+    return single_pages(small).unionByName(_several_pages(large.where(has_value), keys, values, page_size))
+
 
+def join_pages(pages: DataFrame, keys: Sequence[str], values: Sequence[str], separator: str) -> DataFrame:
+    """One row per key from its pages: each list of `values` as joined text, and its length as `<name>_count`."""
+    counts = {f"{name}_count": F.size(name).cast("long") for name in values}
+    texts = {name: F.array_join(F.col(name).cast("array<string>"), separator) for name in values}
+    pieces = pages.withColumns({**counts, **texts})
 
-def paged_values(rows: DataFrame, keys: Sequence[str], value: str, page_size: int = 100_000) -> DataFrame:
-    """Each key's non-null values in ascending order, as arrays `values` of `page_size`, numbered from 1 in `page`.
+    def whole_text(name: str) -> Column:
+        return joined_in_order("page", F.when(F.col(f"{name}_count") > 0, F.col(name)), separator).alias(name)
 
-    No task sees more of a key than one slice or page, so a key may hold any number of values.
+    totals = [F.sum(name).alias(name) for name in counts]
+    long_lists = pieces.where("page_count > 1").groupBy(*keys).agg(*map(whole_text, values), *totals)
+    return pieces.where("page_count = 1").select(*long_lists.columns).unionByName(long_lists)
+
+
+def join_values(rows: DataFrame, keys: Sequence[str], value: str, separator: str) -> DataFrame:
+    """One row per key with its `value_count` and its non-null `values`, in ascending order, as joined text.
+
+    This suits values that repeat a lot, such as quantities: a key reaches its task as one count per distinct value,
+    however many rows it has. Values that are mostly distinct need `gather_pages`.
     """
-    runs = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    placed = running_totals(runs, keys, [value], copies=F.col("copies"))
-    end, page = F.col("running_copies"), F.col("page")
-    start = end - F.col("copies")
-    pages = F.sequence(F.floor(start / page_size) + 1, F.ceil(end / page_size))
-    on_page = F.least(end, page * page_size) - F.greatest(start, (page - 1) * page_size)
-    pieces = placed.withColumn("page", F.explode(pages)).withColumn("copies", on_page)
-    return pieces.groupBy(*keys, "page").agg(_sorted_list(value).alias("values"))
+    runs = rows.groupBy(*keys, value).agg(F.count(value).alias("_copies"))
+    text = F.col(value).cast("string")
+    ordered = F.sort_array(F.collect_list(F.struct(value, text.alias("_text"), "_copies")))
+
+    def spelt_out(run: Column) -> Column:
+        further_copies = (run["_copies"] - 1).cast("int")
+        return F.concat(run["_text"], F.repeat(F.concat(F.lit(separator), run["_text"]), further_copies))
+
+    joined = F.array_join(F.transform(ordered, spelt_out), separator)
+    return runs.groupBy(*keys).agg(F.sum("_copies").alias("value_count"), joined.alias("values"))
+
+
+def joined_in_order(position: str, text: Column, separator: str) -> Column:
+    """Aggregate: a group's non-null pieces of text, joined in the order of `position`."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"], separator)
 
 
 def _value_column(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -50,7 +101,22 @@ def _value_column(rows: DataFrame, keys: Sequence[str]) -> str:
     return others[0]
 
 
-def _sorted_list(value: str) -> Column:
-    run = F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("value"), "copies"))
+def _several_pages(rows: DataFrame, keys: Sequence[str], values: Sequence[str], page_size: int) -> DataFrame:
+    """Place each run of equal values in its key's order, and hand every page its part of the runs that it overlaps."""
+    runs = rows.groupBy(*keys, *values).agg(F.sum("_copies").alias("_length"))
+    placed = running_totals(runs, keys, list(map(F.asc_nulls_last, values)), places=F.col("_length"))
+    end, page = F.col("running_places"), F.col("page")
+    start = end - F.col("_length")
+    overlapped = F.sequence(F.floor(start / page_size) + 1, F.ceil(end / page_size))
+    return (
+        placed.withColumn("page", F.explode(overlapped))
+        .withColumn("_copies", F.least(end, page * page_size) - F.greatest(start, (page - 1) * page_size))
+        .groupBy(*keys, "page", F.ceil(F.col("total_places") / page_size).alias("page_count"))
+        .agg(*map(_expanded_runs, values))
+    )
+
+
+def _expanded_runs(value: str) -> Column:
+    run = F.when(F.isnotnull(value), F.struct(value, F.col("_copies").cast("int").alias("_copies")))
     runs = F.sort_array(F.collect_list(run))
-    return F.flatten(F.transform(runs, lambda each: F.array_repeat(each["value"], each["copies"].cast("int"))))
+    return F.flatten(F.transform(runs, lambda each: F.array_repeat(each[value], each["_copies"]))).alias(value)

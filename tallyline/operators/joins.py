@@ -1,6 +1,8 @@
 """Joins of a large, possibly skewed table with a keyed table of unknown size."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +18,42 @@ _HOT_SHARE = 0.001
 _SALTS_PER_PARTITION = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+@dataclass(frozen=True)
+class MeasuredTable:
+    """A table as a checkpoint, with the bytes that its rows take uncompressed and any further `figures` about them."""
+
+    rows: DataFrame
+    size: int
+    figures: dict[str, Any]
+
+    @classmethod
+    def of(cls, rows: DataFrame, /, **figures: Column) -> "MeasuredTable":
+        """Compute `rows`, their size and the aggregates `figures` in one pass."""
+        rows, measured = measure(rows, materialize, _size=F.sum(_row_size(rows.schema)), **figures)
+        return cls(rows, measured.pop("_size") or 0, measured)
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.size == 0
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast under `spark.sql.autoBroadcastJoinThreshold`."""
+        return self.size <= self.rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` with a `table` that has one row per key. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
-    The table is computed first and measured. Within `spark.sql.autoBroadcastJoinThreshold` it is broadcast, and
-    `rows` is not shuffled at all; adaptive execution would find that out only after starting the shuffle. A larger
-    table is joined by a shuffle in which the hot keys of `rows` are salted.
+    The table is computed first and measured, unless the caller has done that to use it several times. A small one is
+    broadcast, and `rows` is not shuffled at all; adaptive execution would find that out only after starting the
+    shuffle. A larger table is joined by a shuffle in which the hot keys of `rows` are salted.
     """
-    table, size = measured_table(table)
-    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    measured = table if isinstance(table, MeasuredTable) else MeasuredTable.of(table)
+    if measured.is_small:
+        return rows.join(F.broadcast(measured.rows), list(keys), how)
+    return salted_join(rows, measured.rows, keys, how)
 
 
 def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,12 +82,6 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def measured_table(table: DataFrame) -> tuple[DataFrame, int]:
-    """The table as a checkpoint, and the number of bytes that its rows take uncompressed."""
-    table, measured = measure(table, materialize, size=F.sum(_row_size(table.schema)))
-    return table, measured["size"] or 0
-
-
 def _row_size(schema: StructType) -> Column:
     terms = [f"{_BYTES_PER_FIELD * len(schema)}L"]
     for column in schema:

@@ -1,4 +1,4 @@
-"""Runs in ordered rows.
+"""Runs and gaps in ordered rows.
 
 A window over a whole key would sort that key in one task. These operators work within blocks of the order, and
 then stitch together only the few rows that touch a block's edge.
@@ -20,27 +20,47 @@ def value_periods(
 
     `readings` has one non-null value per key and time.
     """
-    in_block = Window.partitionBy(*keys, period_number("valid_from", block_seconds)).orderBy("valid_from")
-    in_key = Window.partitionBy(*keys).orderBy("valid_from")
+    in_block = Window.partitionBy(*keys, "_block").orderBy("valid_from")
     runs = (
         readings.select(*keys, F.col(time).alias("valid_from"), value)
-        .withColumn("before", F.lag(value).over(in_block))
-        .where(~F.col("before").eqNullSafe(F.col(value)))
+        .withColumn("_block", period_number("valid_from", block_seconds))
+        .withColumn("_before", F.lag(value).over(in_block))
+        .where(~F.col("_before").eqNullSafe(F.col(value)))
         .withColumn("valid_to", F.lead("valid_from").over(in_block))
     )
-    at_edge = F.col("before").isNull() | F.col("valid_to").isNull()
-    continues = F.col("before").isNull() & F.lag(value).over(in_key).eqNullSafe(F.col(value))
-    end = F.coalesce("valid_to", F.lead("valid_from").over(in_key))
-    is_closed = F.count("valid_to") == F.count("*")
-    stitched = (
-        runs.where(at_edge)
-        .withColumns({"begins": ~continues, "valid_to": end})
-        .withColumn("period", F.count_if("begins").over(in_key))
-        .groupBy(*keys, "period", value)
-        .agg(F.min("valid_from").alias("valid_from"), F.when(is_closed, F.max("valid_to")).alias("valid_to"))
+
+    # The first and last runs of all a key's blocks meet. The runs between them are final and stay with their block.
+    is_first = F.isnull("_before")
+    across_blocks = Window.partitionBy(*keys, "_inner_block").orderBy("valid_from")
+    continues = is_first & F.lag(value).over(across_blocks).eqNullSafe(F.col(value))
+    next_change = F.expr("lead(_change) IGNORE NULLS").over(across_blocks)
+    return (
+        runs.withColumn("_inner_block", F.when(~is_first & F.isnotnull("valid_to"), F.col("_block")))
+        .withColumn("_continues", continues)
+        .withColumn("_change", F.when(F.col("_continues"), F.col("valid_to")).otherwise(F.col("valid_from")))
+        .withColumn("valid_to", F.coalesce("valid_to", next_change))
+        .where("NOT _continues")
+        .select(*keys, "valid_from", "valid_to", value)
+    )
+
+
+def filled_gaps(readings: DataFrame, keys: Sequence[str], time: str, value: str, block_seconds: int = DAY) -> DataFrame:
+    """The readings whose `value` is null, each with its key's latest value up to that time if there is one.
+
+    Keys and times are not null, and each pair of them has at most one value. Only blocks with a gap are put in order.
+    """
+    blocks, is_gap = [*keys, "_block"], F.isnull(value)
+    placed = materialize(readings.withColumn("_block", period_number(time, block_seconds)))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        placed.groupBy(*blocks)
+        .agg(F.max_by(value, F.when(~is_gap, F.col(time))).alias("_closing"), F.bool_or(is_gap).alias("_has_gap"))
+        .withColumn("_opening", F.last("_closing", ignorenulls=True).over(earlier_blocks))
+        .where("_has_gap")
     )
-    columns = [*keys, "valid_from", "valid_to", value]
-    return runs.where(~at_edge).select(*columns).unionByName(stitched.select(*columns))
+    latest_in_block = F.last(value, ignorenulls=True).over(Window.partitionBy(*blocks).orderBy(time))
+    gaps = placed.join(openings, blocks).withColumn("_latest", latest_in_block).where(is_gap)
+    return gaps.withColumn(value, F.coalesce("_latest", "_opening")).select(*readings.columns)
 
 
 def with_run_start(

@@ -14,21 +14,23 @@ from tallyline.sources.tables import CONTACT_TABLES, read_table, read_tables
 
 
 def cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each name's emails and phone numbers, rendered as a line of the directory."""
+    """Each name's emails and phone numbers as lines of the directory, with up to 100 of them on a line."""
     emails, phones = read_tables(spark, data_dir, CONTACT_TABLES)
-    return grouping.cogroup({"emails": emails, "phones": phones}, ["name"]).select("name", entry_line().alias("line"))
+    pages = grouping.cogroup({"emails": emails, "phones": phones}, ["name"], page_size=100)
+    return pages.select("name", "page", "page_count", entry_line().alias("line"))
 
 
 def group_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All quantities sold of each product, sorted and cut into pages of 1,000 so that no row outgrows a task."""
-    pages = grouping.paged_values(read_table(spark, data_dir, "sale_records"), ["product_id"], "quantity", 1000)
-    return pages.selectExpr("product_id", "page", "array_join(CAST(values AS array<string>), ',') AS quantities")
+    sales = read_table(spark, data_dir, "sale_records").where("quantity IS NOT NULL")
+    pages = grouping.gather_pages(sales, ["product_id"], ["quantity"], page_size=1000)
+    return pages.selectExpr("product_id", "page", "array_join(CAST(quantity AS array<string>), ',') AS quantities")
 
 
 def sort_group_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discounts on offer for each product, in ascending order."""
-    lists = grouping.gather_values(read_table(spark, data_dir, "offers"), ["product_id"], ["discount"])
-    return lists.selectExpr("product_id", "array_join(CAST(discount AS array<string>), ',') AS discounts")
+    lists = grouping.join_values(read_table(spark, data_dir, "offers"), ["product_id"], "discount", ",")
+    return lists.selectExpr("product_id", "values AS discounts")
 
 
 def count_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

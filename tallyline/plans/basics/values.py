@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import fields, numbers, text, times
 from tallyline.functions.columns import with_computed
+from tallyline.plans.sales.layouts import SALE_COLUMNS
 from tallyline.sources.tables import read_table
 
 
@@ -71,7 +72,7 @@ def ascii_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale as a line of the tab-separated feed, with nulls as empty fields."""
-    texts = ["product_id", "sold_at", "product_name", *(F.col(name).cast("string") for name in ("unit_price", "quantity"))]
+    texts = [F.col(name).cast("string") for name in SALE_COLUMNS]
     return _per_sale(spark, data_dir, line=fields.join_fields(texts, "\t"))
 
 

@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from tallyline.functions.fields import bracketed_list
 from tallyline.functions.text import ascii_lower
 from tallyline.operators.bags import count_by_side, union_labelled
-from tallyline.operators.grouping import cogroup
-from tallyline.sources.readers import from_rows
+from tallyline.operators.grouping import PAGE_SIZE, cogroup, join_pages
+from tallyline.sources.readers import from_rows, read_delimited
+from tallyline.sources.tables import EMAIL, PHONE
+from tallyline.sources.writers import write_lines
+from tallyline.workspace import report
 
 Contacts = DataFrame | Iterable[tuple[str | None, str | None]]
 
 
-def directory(spark: SparkSession, emails: Contacts, phones: Contacts) -> DataFrame:
-    """One entry per `name`, with sorted arrays `emails` and `phones`. Each input is a table or literal pairs."""
+def directory(spark: SparkSession, emails: Contacts, phones: Contacts, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each `name` with its sorted arrays `emails` and `phones`. Each input is a table or literal pairs.
 
-    def pairs(contacts: Contacts, value: str) -> DataFrame:
-        if isinstance(contacts, DataFrame):
-            return contacts.select("name", value)
-        return from_rows(spark, contacts, f"name string, {value} string")
+    An entry with more than `page_size` contacts goes on in further rows, which `page` numbers.
+    """
+
+    def pairs(contacts: Contacts, value: str, schema: str) -> DataFrame:
+        return contacts.select("name", value) if isinstance(contacts, DataFrame) else from_rows(spark, contacts, schema)
 
-    return cogroup({"emails": pairs(emails, "email"), "phones": pairs(phones, "phone")}, ["name"])
+    sides = {"emails": pairs(emails, "email", EMAIL), "phones": pairs(phones, "phone", PHONE)}
+    return cogroup(sides, ["name"], page_size)
 
 
 def entry_line() -> Column:
@@ -31,14 +36,19 @@ def entry_line() -> Column:
 
 
 def flat_entries(entries: DataFrame) -> DataFrame:
-    """Entries for tools without arrays: each list joined by '|', with its length beside it."""
-    return entries.selectExpr(
-        "name",
-        "array_join(emails, '|') AS emails",
-        "array_join(phones, '|') AS phones",
-        "bigint(size(emails)) AS email_count",
-        "bigint(size(phones)) AS phone_count",
-    )
+    """One row per name, for tools without arrays: each whole list joined by '|', with its length beside it."""
+    joined = join_pages(entries, ["name"], ["emails", "phones"], "|")
+    return joined.withColumnsRenamed({"emails_count": "email_count", "phones_count": "phone_count"})
+
+
+def run_contact_directory(
+    spark: SparkSession, emails_path: str, phones_path: str, output_path: str, page_size: int = PAGE_SIZE
+) -> dict:
+    """Write each name's emails and phone numbers as a line, from comma-separated lists with a header line."""
+    emails = read_delimited(spark, emails_path, EMAIL, header=True)
+    phones = read_delimited(spark, phones_path, PHONE, header=True)
+    entries = directory(spark, emails, phones, page_size)
+    return report("contact_directory", rows=write_lines(entries, output_path, entry_line()))
 
 
 def stack_contacts(emails: DataFrame, phones: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import with_computed
 from tallyline.plans.measurements.flowers import MAX_COMMON_CLASSES, MEASURES, complete, lowest
 from tallyline.sources.readers import from_rows
 from tallyline.sources.writers import write_table
@@ -97,7 +96,7 @@ def train_and_label(flowers: DataFrame, output_folder: str) -> tuple[DataFrame,
     """
     spark, rows = flowers.sparkSession, with_roles(flowers)
     save_model(spark, train(rows.where("role = 'train'")), f"{output_folder}/model")
-    labelled = with_computed(rows, predicted_class=prediction(load_model(spark, f"{output_folder}/model")))
+    labelled = rows.withColumn("predicted_class", prediction(load_model(spark, f"{output_folder}/model")))
 
     correct = F.sum(F.when(F.col("class") == F.col("predicted_class"), F.col("count")).otherwise(0))
     _, figures = measure(

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import with_computed
 from tallyline.operators.custom import map_with_side_input
 from tallyline.plans.measurements.flowers import MEASURES, common_class_means, complete, lowest
 from tallyline.sources.readers import from_rows
@@ -42,7 +41,7 @@ def cluster_from_classes(flowers: DataFrame, clusters: int = 3, iterations: int
         centres = {row["seed_class"]: row["centre"] for row in sorted(seeds)}
         sizes = {}
         for _ in range(iterations if centres else 0):
-            found = _weighted_means(with_computed(points, seed_class=_nearest_centre(centres))).collect()
+            found = _weighted_means(points.withColumn("seed_class", _nearest_centre(centres))).collect()
             sizes = {row["seed_class"]: (row["row_count"], row["same_class_rows"]) for row in found}
             previous, centres = centres, {**centres, **{row["seed_class"]: row["centre"] for row in found}}
             if centres == previous:

@@ -29,6 +29,8 @@ def common_class_means(flowers: DataFrame) -> DataFrame:
 
 
 def lowest(scores: Sequence[Column]) -> Column:
-    """The position, counted from 0, of the lowest score. The first wins a tie."""
-    listed = F.array(*scores)
-    return (F.array_position(listed, F.array_min(listed)) - 1).cast("int")
+    """The position, counted from 0, of the lowest score. The first wins a tie.
+
+    Each score is named twice, so Spark generates a method for it. One method for all would be too long for the JIT.
+    """
+    return (F.array_position(F.array(*scores), F.least(*scores, scores[0])) - 1).cast("int")

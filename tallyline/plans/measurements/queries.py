@@ -7,7 +7,7 @@ from tallyline.plans.measurements import classifier, clusters, reports, statisti
 from tallyline.plans.measurements.flowers import MEASURES
 from tallyline.sources.raw_files import restore_files
 from tallyline.sources.readers import read_csv
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_spread, read_table
 from tallyline.workspace import scratch_folder
 
 TABLE = "flower_measurements"
@@ -52,7 +52,7 @@ def class_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int
 
 def side_input_nearest_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flower's nearest class, found by a Python rule that sees all the class means."""
-    return clusters.nearest_classes(read_table(spark, data_dir, TABLE)).drop(*MEASURES)
+    return clusters.nearest_classes(read_spread(spark, data_dir, TABLE)).drop(*MEASURES)
 
 
 def measurement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyline.sources.readers import read_csv, read_json, read_lines
 from tallyline.sources.stored import AppendTable
 from tallyline.sources.tables import SALE, SALE_RECORD
 from tallyline.sources.writers import write_csv, write_json
-from tallyline.workspace import materialize, report, run_together
+from tallyline.workspace import report, run_together
 
 TEXT_COLUMNS = ["product_id", "sold_at", "product_name"]
 EXPORT_HEADER = ("Product ID", "Sold At", "Product Name", "Unit Price", "Quantity", "Delivered At")
@@ -32,13 +32,13 @@ def start_archive(archive: AppendTable, sales: DataFrame) -> None:
 
 def sales_missing_from(table: AppendTable, sales: DataFrame) -> DataFrame:
     """One copy of each sale that a table partitioned by `sale_week` lacks. Only the weeks of these sales are read."""
-    incoming = materialize(with_sale_week(sales.select(*SALE_COLUMNS)))
-    return distinct_new_rows(incoming, table.read(table.partitions_of(incoming)))
+    incoming = with_sale_week(sales.select(*SALE_COLUMNS))
+    return distinct_new_rows(incoming, table.read_near(incoming, SALE_COLUMNS))
 
 
 def merge_feed(archive: AppendTable, lines: DataFrame, quarantine_path: str | None = None) -> str:
     """Add the sales in feed lines that the archive lacks, all or none of them. Returns the name of the new batch."""
-    sales = keep_well_formed(parse_feed(lines), quarantine_path)
+    sales, _ = keep_well_formed(parse_feed(lines), quarantine_path)
     sales = sales.withColumns({name: empty_to_null(name) for name in TEXT_COLUMNS})
     batch = f"feed-{uuid.uuid4().hex[:8]}"
     archive.append(batch, sales_missing_from(archive, sales).withColumn("origin", F.lit("feed")))

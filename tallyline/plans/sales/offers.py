@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.numbers import line_revenue
 from tallyline.operators.bags import union_all
 from tallyline.operators.bloom import bloom_filter, passing_bloom_filter
+from tallyline.operators.joins import lookup
 from tallyline.plans.sales.layouts import timed_sales
 from tallyline.plans.sales.weekly_jobs import LARGE_SALE_MIN, tier_routes
 
@@ -37,6 +38,19 @@ def coverage(sales: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(sales: DataFrame, offers: DataFrame, min_quantity: int = LARGE_SALE_MIN) -> DataFrame:
+    """Products with large sales that miss an offer only by outer spaces or leading zeros in one of the two ids.
+
+    Ids match as exact text everywhere else, so the report on offers leaves these out. `offered_id` is the first of
+    the offered spellings.
+    """
+    plain_id = F.ltrim(F.trim("product_id"), F.lit("0")).alias("plain_id")
+    offered = offers.select("product_id").distinct()
+    spellings = offers.groupBy(plain_id).agg(F.min("product_id").alias("offered_id")).where("plain_id != ''")
+    unmatched = _top_sellers(sales, min_quantity).join(offered, "product_id", "left_anti").select("*", plain_id)
+    return lookup(unmatched, spellings, ["plain_id"]).select("product_id", "offered_id", "top_sale_count")
+
+
 def type_performance(sales: DataFrame, offers: DataFrame) -> DataFrame:
     """The sales of the products under each kind of offer, and under none. A sale counts once for each of its kinds."""
     products = sales.groupBy("product_id").agg(
@@ -102,6 +116,10 @@ def save_offer_screen(offers: DataFrame, path: str) -> None:
 
 def screen_top_sellers(sales: DataFrame, screen_path: str, min_quantity: int = LARGE_SALE_MIN) -> DataFrame:
     """Products with large sales that pass a stored screen: every offered one, and about 0.4% of the others."""
+    screen = sales.sparkSession.read.parquet(screen_path)
+    return passing_bloom_filter(_top_sellers(sales, min_quantity), "product_id", screen)
+
+
+def _top_sellers(sales: DataFrame, min_quantity: int) -> DataFrame:
     large = sales.where(F.col("quantity") >= min_quantity)
-    candidates = large.groupBy("product_id").agg(F.count("*").alias("top_sale_count"))
-    return passing_bloom_filter(candidates, "product_id", sales.sparkSession.read.parquet(screen_path))
+    return large.groupBy("product_id").agg(F.count("*").alias("top_sale_count"))

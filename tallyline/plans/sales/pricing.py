@@ -1,7 +1,7 @@
 """Models of price: how quantities respond to it, and what a product's name says about it."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +50,10 @@ def train_price_model(names: DataFrame, name_count: int, hashed_words: int = 1 <
     Words are hashed, which fixes the model's size in advance. The penalty weighs as much as one of the `name_count`
     names: it halves the effect of a word seen once, such as a model number, and barely touches common ones.
     """
+    # A regex tokenizer stage would compile its pattern again for every name.
+    words = f'regexp_extract_all(lower(product_name), r"{UNICODE_WORD}", 0)'
     stages = [
-        RegexTokenizer(inputCol="product_name", outputCol="words", pattern=UNICODE_WORD, gaps=False),
+        SQLTransformer(statement=f"SELECT *, {words} AS words FROM __THIS__"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True),
         LinearRegression(
             labelCol="log_price",
@@ -60,7 +62,7 @@ def train_price_model(names: DataFrame, name_count: int, hashed_words: int = 1 <
             standardization=False,
             solver="l-bfgs",
             maxIter=40,
-            tol=1e-4,
+            tol=1e-3,
         ),
     ]
     return Pipeline(stages=stages).fit(names)

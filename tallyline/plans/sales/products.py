@@ -7,7 +7,7 @@ from tallyline.functions.numbers import line_revenue
 from tallyline.functions.text import words
 from tallyline.functions.times import week_start
 from tallyline.operators.graphs import link_by_shared_values, with_component_totals
-from tallyline.operators.grouping import gather_values
+from tallyline.operators.grouping import join_values
 from tallyline.operators.ranking import running_totals, shared_rank, top_per_group
 from tallyline.operators.sequences import value_periods
 from tallyline.plans.sales.layouts import timed_sales
@@ -27,9 +27,9 @@ def best_and_worst_sellers(sales: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def daily_quantities(sales: DataFrame) -> DataFrame:
-    """The sorted array of all `quantities` of each product on each day."""
-    quantities = timed_sales(sales).withColumnRenamed("quantity", "quantities")
-    return gather_values(quantities, ["product_id", "sale_date"], ["quantities"])
+    """All `quantities` of each product on each day, in ascending order and joined by commas, and their number."""
+    lists = join_values(timed_sales(sales), ["product_id", "sale_date"], "quantity", ",")
+    return lists.withColumnRenamed("values", "quantities")
 
 
 def price_history(sales: DataFrame) -> DataFrame:

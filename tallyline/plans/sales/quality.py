@@ -1,14 +1,16 @@
-"""Reports on the state of the sales data itself: disagreements, delays, gaps and skew."""
+"""Reports on the state of the sales data itself: disagreements, delays, repeats and missing prices."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import with_computed
 from tallyline.functions.fields import field, split_fields
+from tallyline.functions.numbers import line_revenue
 from tallyline.functions.text import ascii_fold
-from tallyline.functions.times import DAY, HOUR, epoch_seconds, event_seconds
+from tallyline.functions.times import DAY, HOUR, WEEK, epoch_seconds, event_seconds
 from tallyline.operators.bags import count_by_side
-from tallyline.plans.sales.layouts import EXPORT_FIELDS, FEED_FIELDS
+from tallyline.operators.sequences import filled_gaps
+from tallyline.plans.sales.layouts import EXPORT_FIELDS, FEED_FIELDS, SALE_COLUMNS, timed_sales
 
 
 def reconcile(feed_lines: DataFrame, export_lines: DataFrame) -> DataFrame:
@@ -47,6 +49,50 @@ def delivery_delays(sales: DataFrame) -> DataFrame:
     )
 
 
+def resent_sales(sales: DataFrame) -> DataFrame:
+    """How much the sales that arrived more than once inflate the reports, by how far apart their copies came."""
+    gap, extra = F.col("gap"), F.col("copies") - 1
+    band = (
+        F.when(gap == 0, "same_delivery")
+        .when(gap <= DAY, "within_day")
+        .when(gap <= WEEK, "within_week")
+        .otherwise("later")
+    )
+    first, last = epoch_seconds(F.min("delivered_at")), epoch_seconds(F.max("delivered_at"))
+    return (
+        sales.groupBy(*SALE_COLUMNS)
+        .agg(F.count("*").alias("copies"), (last - first).alias("gap"))
+        .where(extra > 0)
+        .groupBy(band.alias("band"))
+        .agg(
+            F.count("*").alias("resent_sales"),
+            F.sum(extra).alias("extra_rows"),
+            F.sum(line_revenue() * extra).alias("extra_revenue"),
+        )
+    )
+
+
+def unpriced_sales(sales: DataFrame) -> DataFrame:
+    """The revenue that the reports miss because a sale's price is null or 0, per product and second.
+
+    Such sales are valued at their product's highest price in the latest second, up to their own, that has one. Price
+    and revenue stay null for a product that has had no price yet.
+    """
+    is_unpriced = F.coalesce("unit_price", F.lit(0)) == 0
+    seconds = (
+        timed_sales(sales.dropna(subset=["product_id"]))
+        .groupBy("product_id", "sale_time", is_unpriced.alias("is_unpriced"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.sum("quantity").alias("units"),
+            F.max(F.when(~is_unpriced, F.col("unit_price"))).alias("unit_price"),
+        )
+        .drop("is_unpriced")
+    )
+    valued = filled_gaps(seconds, ["product_id"], "sale_time", "unit_price")
+    return valued.withColumn("missed_revenue", line_revenue("unit_price", "units"))
+
+
 def name_collisions(sales: DataFrame) -> DataFrame:
     """ASCII forms that several product names share, and that the revenue report therefore lists more than once."""
     names = sales.dropna(subset=["product_name"]).groupBy("product_name").count()

@@ -28,7 +28,7 @@ from tallyline.plans.sales import (
 from tallyline.plans.sales.layouts import SALE_COLUMNS
 from tallyline.sources.raw_files import restore_files
 from tallyline.sources.readers import from_rows, read_csv, read_delimited, read_json, read_lines
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_spread, read_table
 from tallyline.sources.writers import write_table
 from tallyline.workspace import scratch_folder
 
@@ -138,6 +138,16 @@ def late_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_delays(_sales(spark, data_dir))
 
 
+def resent_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and revenue that resent sales add to the reports, by how far apart their copies arrived."""
+    return decimals_to_doubles(quality.resent_sales(_sales(spark, data_dir)))
+
+
+def unpriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose price is missing or 0, valued at the price for which their product last sold."""
+    return decimals_to_doubles(quality.unpriced_sales(_sales(spark, data_dir)))
+
+
 def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, distinct values and most frequent value of each field of the sales."""
     return column_profile(_sales(spark, data_dir), SALE_COLUMNS)
@@ -155,12 +165,7 @@ def top_bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_day_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """All quantities of each product on each day, as one sorted list."""
-    return products.daily_quantities(_sales(spark, data_dir)).select(
-        "product_id",
-        "sale_date",
-        F.size("quantities").cast("long").alias("value_count"),
-        F.array_join(F.col("quantities").cast("array<string>"), ",").alias("quantities"),
-    )
+    return products.daily_quantities(_sales(spark, data_dir))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +195,7 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_map_product_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its product name turned into an ASCII slug by a Python rule."""
-    return rules.product_slugs(_sales(spark, data_dir)).select("product_id", "sold_at", "slug")
+    return rules.product_slugs(read_spread(spark, data_dir, "sale_records")).select("product_id", "sold_at", "slug")
 
 
 def custom_reduce_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +208,11 @@ def offer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.coverage(_sales(spark, data_dir), _offers(spark, data_dir))
 
 
+def missed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products with large sales that miss an offer only because an id is padded with spaces or zeros."""
+    return offers.near_misses(_sales(spark, data_dir), _offers(spark, data_dir))
+
+
 def offer_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales under each kind of offer and under none."""
     return decimals_to_doubles(offers.type_performance(_sales(spark, data_dir), _offers(spark, data_dir)))

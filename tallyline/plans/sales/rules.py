@@ -2,22 +2,23 @@
 
 import re
 import unicodedata
-from bisect import bisect_left
 from collections.abc import Iterator
 from decimal import Decimal
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from tallyline.operators.custom import filter_rows, map_rows, reduce_by_key
 
+_NOT_ASCII = re.compile(r"[^\x00-\x7f]+")
+_SLUG_WORD = re.compile("[a-z0-9]+")
+
 
 def slugify(name: str | None) -> str | None:
     """A name as lower-case ASCII words joined by hyphens: 'Café Mug | 2' becomes 'cafe-mug-2'."""
     if name is None:
         return None
-    folded = "".join(filter(str.isascii, unicodedata.normalize("NFKD", name)))
-    return "-".join(re.findall("[a-z0-9]+", folded.lower()))
+    folded = name if name.isascii() else _NOT_ASCII.sub("", unicodedata.normalize("NFKD", name))
+    return "-".join(_SLUG_WORD.findall(folded.lower()))
 
 
 def product_slugs(sales: DataFrame) -> DataFrame:
@@ -25,12 +26,15 @@ def product_slugs(sales: DataFrame) -> DataFrame:
     return filter_rows(map_rows(sales, slugify, ["product_name"], "slug", "string"), bool, ["slug"])
 
 
-def median_unit_price(levels: Iterator[tuple[Decimal, int, int]]) -> tuple[int, int, Decimal]:
+def median_unit_price(
+    levels: Iterator[tuple[Decimal, int, int]], sale_count: int, units: int
+) -> tuple[int, int, Decimal]:
     """From `(price, sales, units)` by rising price: all sales, all units, and the price that reaches half of them."""
-    prices, sale_counts, units = zip(*levels, strict=True)
-    sold_so_far = list(accumulate(units))
-    half = (sold_so_far[-1] + 1) // 2
-    return sum(sale_counts), sold_so_far[-1], prices[bisect_left(sold_so_far, half)]
+    price, _, reached = next(levels)
+    while 2 * reached < units:
+        price, _, sold = next(levels)
+        reached += sold
+    return sale_count, units, price
 
 
 def median_prices(sales: DataFrame) -> DataFrame:
@@ -41,5 +45,6 @@ def median_prices(sales: DataFrame) -> DataFrame:
         keys=["product_id"],
         values=["unit_price"],
         sums=["quantity"],
+        with_totals=True,
         schema="sale_count bigint, units bigint, median_price decimal(12,2)",
     )

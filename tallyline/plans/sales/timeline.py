@@ -26,7 +26,8 @@ def spikes(sales: DataFrame, baseline_days: int = 7, factor: int = 3) -> DataFra
 
     A window is a spike if it has sales and at least `factor` times their mean over the `baseline_days` before.
     """
-    counts = count_per_window(timed_sales(sales), "sale_time").select(F.unix_seconds("window_start").alias("id"), "count")
+    windows = count_per_window(timed_sales(sales), "sale_time")
+    counts = windows.select(F.unix_seconds("window_start").alias("id"), "count")
     counts, span = measure(counts, materialize, first=F.min("id"), end=F.max("id") + 1)
     starts = sales.sparkSession.range(span["first"] or 0, span["end"] or 0, SLIDE_SECONDS)
 

@@ -15,7 +15,8 @@ from tallyline.functions.times import week_start
 from tallyline.plans.sales.layouts import timed_sales
 from tallyline.sources import paths
 from tallyline.sources.stored import KeyedTable
-from tallyline.workspace import scratch_folder
+from tallyline.sources.tables import SALE_RECORD
+from tallyline.workspace import materialize, report, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -28,12 +29,15 @@ class SalesSummary:
 
     def load(self, batch: str, sales: DataFrame) -> None:
         """Fold one batch of sales into the table. A batch whose name is already loaded changes nothing."""
-        self.table.merge(batch, self.contributions(sales).groupBy(*self.table.keys).agg(*self.combine), self.combine)
+        if batch not in self.table.batches():
+            summary = self.contributions(sales).groupBy(*self.table.keys).agg(*self.combine)
+            self.table.merge(batch, materialize(summary), self.combine)
 
-    def catch_up(self, sales: DataFrame, period: str) -> None:
+    def catch_up(self, sales: DataFrame, period: str) -> list[str]:
         """Load one batch per 'week' or 'month' of `delivered_at`, oldest first, skipping those already loaded.
 
         A period is loaded only once, so pass complete ones. The sales are read a single time for all batches.
+        Returns the names of the new batches, which are the first days of their periods.
         """
         spark = sales.sparkSession
         batch = F.trunc(F.col("delivered_at").cast("date"), period).cast("string")
@@ -41,9 +45,11 @@ class SalesSummary:
         summaries = pending.groupBy("batch", *self.table.keys).agg(*self.combine)
         staged = f"{scratch_folder(spark, 'batches')}/summaries"
         summaries.write.parquet(staged, partitionBy="batch")
-        for folder in paths.find(spark, f"{staged}/batch=*"):
-            rows = spark.read.schema(summaries.drop("batch").schema).parquet(folder)
-            self.table.merge(folder.rpartition("=")[2], rows, self.combine)
+        batches = [folder.rpartition("=")[2] for folder in paths.find(spark, f"{staged}/batch=*")]
+        for name in batches:
+            rows = spark.read.schema(summaries.drop("batch").schema).parquet(f"{staged}/batch={name}")
+            self.table.merge(name, rows, self.combine)
+        return batches
 
 
 def daily_totals(spark: SparkSession, path: str) -> SalesSummary:
@@ -57,6 +63,12 @@ def daily_totals(spark: SparkSession, path: str) -> SalesSummary:
     return SalesSummary(table, _daily_contributions, [*sums, F.max("last_delivered_at").alias("last_delivered_at")])
 
 
+def run_daily_totals(spark: SparkSession, sales_path: str, table_path: str) -> dict:
+    """Bring the stored daily totals up to date with the whole weeks of deliveries in a Parquet table of sales."""
+    sales = spark.read.schema(SALE_RECORD).parquet(sales_path)
+    return report("daily_totals", loaded=daily_totals(spark, table_path).catch_up(sales, "week"))
+
+
 def _daily_contributions(sales: DataFrame) -> DataFrame:
     return timed_sales(sales.dropna(subset=["product_id"])).withColumns(
         {
@@ -84,6 +96,12 @@ def product_catalog(spark: SparkSession, path: str) -> SalesSummary:
     return SalesSummary(KeyedTable(spark, path, schema, ["product_id"]), _catalog_contributions, combine)
 
 
+def run_product_catalog(spark: SparkSession, sales_path: str, table_path: str) -> dict:
+    """Bring the stored catalogue up to date with the whole months of deliveries in a Parquet table of sales."""
+    sales = spark.read.schema(SALE_RECORD).parquet(sales_path)
+    return report("product_catalog", loaded=product_catalog(spark, table_path).catch_up(sales, "month"))
+
+
 def _catalog_contributions(sales: DataFrame) -> DataFrame:
     complete = timed_sales(sales.dropna(subset=["product_id", "product_name", "unit_price"]))
     return complete.selectExpr("*", "sale_time AS first_sale_time", "sale_time AS last_sale_time")

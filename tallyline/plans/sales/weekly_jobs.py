@@ -1,7 +1,7 @@
 """The five jobs that run on each week's raw sales files.
 
 A malformed line fails a job, unless the job is given a `quarantine_path` to write such lines to. Each entry point
-returns the number of rows in its outputs.
+returns the number of rows in its outputs and of the lines that it set aside.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,10 @@ from tallyline.functions.fields import csv_field, join_fields
 from tallyline.functions.numbers import line_revenue
 from tallyline.functions.text import ascii_fold
 from tallyline.functions.times import event_time, leading_date
-from tallyline.operators.joins import semi_join
+from tallyline.operators.joins import MeasuredTable, lookup
 from tallyline.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane, sum_panes, with_iso_bounds
 from tallyline.plans.sales.layouts import parse_export, parse_feed, parse_feed_quantities, read_offered_ids
-from tallyline.sources.malformed import keep_well_formed, select_well_formed, write_well_formed
+from tallyline.sources.malformed import select_well_formed, total_well_formed, write_well_formed
 from tallyline.sources.readers import read_lines
 from tallyline.sources.writers import write_csv, write_json, write_lines
 from tallyline.workspace import materialize, measure, report
@@ -28,10 +28,14 @@ POOR_SELLER_MAX = 5
 ON_OFFER_HEADER = ["Product_ID", " Product_Name"]
 
 
-def large_sales_on_offer(sales: DataFrame, offers: DataFrame, min_quantity: int = LARGE_SALE_MIN) -> DataFrame:
-    """The sales of at least `min_quantity` whose product is on offer. Ids match as exact text; empty ones never do."""
-    large = sales.where(F.col("quantity") >= min_quantity)
-    return semi_join(large, offers.where("product_id != ''"), ["product_id"])
+def offered_products(offers: DataFrame) -> MeasuredTable:
+    """The distinct ids on offer, ready to be matched as exact text. Null and empty ids are not among them."""
+    return MeasuredTable.of(offers.select("product_id").where("product_id != ''").distinct())
+
+
+def large_sales_on_offer(sales: DataFrame, offered: MeasuredTable, min_quantity: int = LARGE_SALE_MIN) -> DataFrame:
+    """The sales of at least `min_quantity` whose product is one of `offered_products`."""
+    return lookup(sales.where(F.col("quantity") >= min_quantity), offered, ["product_id"], "left_semi")
 
 
 def run_top_sellers_on_offer(
@@ -44,19 +48,23 @@ def run_top_sellers_on_offer(
 ) -> dict:
     """List the id and name of each large sale whose product is on offer, as CSV shards with a header."""
     parsed = parse_feed_quantities(read_lines(spark, sales_path))
-    sales = select_well_formed(parsed, F.col("quantity") >= min_quantity, quarantine_path)
-    matches = large_sales_on_offer(sales, read_offered_ids(spark, offers_path), min_quantity)
+    sales, quarantined = select_well_formed(parsed, F.col("quantity") >= min_quantity, quarantine_path)
+    matches = large_sales_on_offer(sales, offered_products(read_offered_ids(spark, offers_path)), min_quantity)
     rows = write_csv(matches.select("product_id", "product_name"), output_path, ON_OFFER_HEADER)
-    return report("top_sellers_on_offer", rows=rows)
+    return report("top_sellers_on_offer", rows=rows, quarantined=quarantined)
+
+
+def clean_sales(sales: DataFrame) -> DataFrame:
+    """The sales with a `sale_date` in place of their id and time, and with their `revenue`."""
+    dated = sales.withColumns({"sale_date": leading_date("sold_at"), "revenue": line_revenue()})
+    return dated.drop("product_id", "sold_at")
 
 
 def run_clean_sales(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None) -> dict:
     """Rewrite the feed as headerless CSV of date, product name, unit price, quantity and revenue."""
-    numbers = [F.col("unit_price"), F.col("quantity"), line_revenue()]
-    line = join_fields(
-        [leading_date("sold_at").cast("string"), csv_field("product_name"), *(n.cast("string") for n in numbers)]
-    )
-    sales = parse_feed(read_lines(spark, input_path))
+    sales = clean_sales(parse_feed(read_lines(spark, input_path)))
+    date, *numbers = (F.col(name).cast("string") for name in ("sale_date", "unit_price", "quantity", "revenue"))
+    line = join_fields([date, csv_field("product_name"), *numbers])
     counts = write_well_formed(sales, line, {"rows": (F.lit(True), output_path)}, quarantine_path)
     return report("clean_sales", **counts)
 
@@ -95,9 +103,9 @@ def run_hourly_sales(
     return report("hourly_sales", rows=rows, untimed_lines=measured["untimed"] or 0)
 
 
-def revenue_per_name(sales: DataFrame) -> DataFrame:
-    """`sale_count` and exact `revenue` for each distinct `product_name`."""
-    return sales.groupBy("product_name").agg(F.count("*").alias("sale_count"), F.sum(line_revenue()).alias("revenue"))
+def revenue_totals() -> list[Column]:
+    """Aggregates over sales: their `sale_count` and their exact `revenue`."""
+    return [F.count("*").alias("sale_count"), F.sum(line_revenue()).alias("revenue")]
 
 
 def run_product_revenue(
@@ -107,6 +115,7 @@ def run_product_revenue(
 
     Names are folded after summing, so 'Café' and 'Cafe' stay two records.
     """
-    sales = keep_well_formed(parse_export(read_lines(spark, input_path)), quarantine_path)
-    totals = revenue_per_name(sales).select(ascii_fold("product_name").alias("product"), "revenue")
-    return report("product_revenue", rows=write_json(totals, output_path))
+    sales = parse_export(read_lines(spark, input_path))
+    totals, quarantined = total_well_formed(sales, ["product_name"], revenue_totals(), quarantine_path)
+    records = totals.select(ascii_fold("product_name").alias("product"), "revenue")
+    return report("product_revenue", rows=write_json(records, output_path), quarantined=quarantined)

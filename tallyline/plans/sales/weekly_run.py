@@ -23,7 +23,9 @@ OUTPUTS = {
 _COUNT_MARKER = "_ROWS-"
 
 
-def run_weekly_sales(spark: SparkSession, sales_path: str, export_path: str, offers_path: str, output_folder: str) -> dict:
+def run_weekly_sales(
+    spark: SparkSession, sales_path: str, export_path: str, offers_path: str, output_folder: str
+) -> dict:
     """Run the five weekly jobs into six outputs, with each job's malformed lines under quarantine/<job>.
 
     Jobs write to a staging folder, and an output is moved into place only when it is complete. A rerun keeps the

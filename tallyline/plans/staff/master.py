@@ -11,6 +11,9 @@ from tallyline.sources.stored import KeyedTable
 from tallyline.sources.tables import EMPLOYEE, EMPLOYEE_COLUMNS
 from tallyline.workspace import materialize, report, run_together
 
+# Records that differ in any of these fields are taken to be of different people.
+PERSON_COLUMNS = ["first_name", "last_name", "birth_date"]
+
 
 def open_master(spark: SparkSession, path: str) -> KeyedTable:
     """The stored 37-column table, keyed by `emp_id`."""
@@ -46,6 +49,13 @@ def run_employee_upsert(spark: SparkSession, input_path: str, master_path: str,
     return report("employee_upsert", **dict(actions.groupBy("action").count().collect()))
 
 
+def id_conflicts(employees: DataFrame) -> DataFrame:
+    """The ids that several `people` hold. An upsert keeps only one record per id, and so would lose the others."""
+    people = employees.dropna(subset=["emp_id"]).groupBy("emp_id", *PERSON_COLUMNS).count()
+    holders = people.groupBy("emp_id").agg(F.count("*").alias("people"), F.sum("count").alias("row_count"))
+    return holders.where("people > 1")
+
+
 def line_differences(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """The lines of which one employee table has more copies than the other."""
     return bag_diff(expected.select(employee_line()), actual.select(employee_line()))

@@ -36,6 +36,11 @@ def employee_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.fillna({"action": "kept"}).select("emp_id", "action", "line")
 
 
+def employee_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee ids that different people hold, across both files."""
+    return master.id_conflicts(union_all(read_tables(spark, data_dir, EMPLOYEE_TABLES)))
+
+
 def employee_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed, field by field, for the employees of both files."""
     return master.field_changes(*read_tables(spark, data_dir, EMPLOYEE_TABLES))

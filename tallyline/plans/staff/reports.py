@@ -58,8 +58,9 @@ def report_paths(output_prefix: str, gender: str = "M", month: str = "Jan") -> d
 
 def report_lines(employees: DataFrame, gender: str = "M", month: str = "Jan") -> DataFrame:
     """The data lines of all four reports, each with its report as `tag`."""
-    line = F.when(F.col("tag") == "short_info", join_fields(SHORT_COLUMNS)).otherwise(employee_line())
-    return route(employees, report_routes(gender, month)).select("tag", line.alias("line"))
+    lines = employees.select("gender", "join_month_short", employee_line(), join_fields(SHORT_COLUMNS).alias("short"))
+    line = F.when(F.col("tag") == "short_info", F.col("short")).otherwise(F.col("line"))
+    return route(lines, report_routes(gender, month)).select("tag", line.alias("line"))
 
 
 def run_employee_reports(

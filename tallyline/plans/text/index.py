@@ -1,8 +1,9 @@
 """Which words occur in which files: an inverted index, and the keywords of each file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.operators.grouping import joined_in_order
 from tallyline.operators.joins import lookup
 from tallyline.operators.ranking import top_per_group
 from tallyline.plans.text.counts import count_words
@@ -26,7 +27,7 @@ def build_index(lines: DataFrame, path: str, block_bits: int = BLOCK_BITS) -> Da
         .agg(
             F.count("*").alias("file_count"),
             F.sum("count").alias("occurrences"),
-            _joined_in_order("file_id", F.concat_ws(":", "file_id", "count")).alias("postings"),
+            joined_in_order("file_id", F.concat_ws(":", "file_id", "count"), ",").alias("postings"),
         )
     )
     return write_table(blocks.sortWithinPartitions("word", "block"), path)
@@ -37,7 +38,7 @@ def whole_entries(index: DataFrame) -> DataFrame:
     return index.groupBy("word").agg(
         F.sum("file_count").alias("file_count"),
         F.sum("occurrences").alias("occurrences"),
-        _joined_in_order("block", F.col("postings")).alias("postings"),
+        joined_in_order("block", F.col("postings"), ",").alias("postings"),
     )
 
 
@@ -55,10 +56,6 @@ def keywords(lines: DataFrame, limit: int = 5) -> DataFrame:
     spread = counts.groupBy("word").count().where(F.col("count") < file_count)
     rarity = spread.select("word", F.log(file_count / F.col("count")).alias("rarity"))
     scored = lookup(counts, rarity, ["word"]).withColumn("score", F.col("count") * F.col("rarity"))
-    # Rounding makes scores that differ only by floating-point noise tie, so that the word decides between them.
-    best = top_per_group(scored, ["file_id"], [F.round("score", 8).desc(), "word"], limit)
+    # At eight decimals, scores that differ only by floating-point noise tie, so that the word decides between them.
+    best = top_per_group(scored, ["file_id"], [F.rint(F.col("score") * 1e8).desc(), "word"], limit)
     return best.select("file_id", "rank", "word", "count", "score")
-
-
-def _joined_in_order(position: str, text: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"], ",")

@@ -7,7 +7,7 @@ from tallyline.operators.bags import union_labelled
 from tallyline.plans.text import counts, index, neighbours, search, topics
 from tallyline.sources.raw_files import restore_files
 from tallyline.sources.readers import read_lines
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_spread, read_table
 from tallyline.workspace import scratch_folder
 
 # The counts that `word_count_check` expects, and the texts that `winery_term_search` looks for.
@@ -85,7 +85,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent words of each language in the documents."""
-    return counts.top_words(read_table(spark, data_dir, "documents"), "text", "lang")
+    return counts.top_words(read_spread(spark, data_dir, "documents"), "text", "lang")
 
 
 def winery_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def search_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_flat_map_word_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every word of ten or more characters, found by a Python rule."""
-    return search.long_word_offsets(_text(spark, data_dir))
+    return search.long_word_offsets(read_spread(spark, data_dir, "text_lines"))
 
 
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.plans.text.counts import count_words
+from tallyline.functions import text
 from tallyline.sources.readers import from_rows
 from tallyline.workspace import materialize, measure
 
@@ -38,7 +38,8 @@ def file_topics(lines: DataFrame, topics: int = 10, vocabulary_size: int = 20_00
 
     A file without any word of the vocabulary gives no evidence and gets an even mix.
     """
-    counts = materialize(count_words(lines.withColumn("line", F.lower("line")), per=["file_id"]))
+    occurrences = lines.select("file_id", F.explode(text.words("line")).alias("word"))
+    counts = materialize(occurrences.groupBy("file_id", F.lower("word").alias("word")).count())
     files, measured = measure(lines.select("file_id").distinct(), materialize, files=F.count("*"))
     vocabulary = topical_words(counts, measured["files"], vocabulary_size)
 

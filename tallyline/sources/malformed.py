@@ -3,7 +3,7 @@
 Parsers keep every line, with its text in `line` and their verdict in the boolean `well_formed`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,30 +18,43 @@ WELL_FORMED = "well_formed"
 def fail_on_malformed(parsed: DataFrame) -> DataFrame:
     """The same rows, but a malformed one raises an error when it is read.
 
-    The error names the file and not the line, whose fields may be personal. The check sits in a generator, where
-    no later filter or column pruning can get ahead of it and hide a bad line.
+    The error names the file and not the line, whose fields may be personal. Spark treats that name as
+    nondeterministic, so it moves no later filter ahead of the check, where it could hide a bad line.
     """
     message = F.format_string("Malformed line in '%s'. Give a quarantine path to set it aside.", F.input_file_name())
-    row = F.array(F.struct("*"))
-    return parsed.select(F.inline(F.when(F.col(WELL_FORMED), row).otherwise(F.raise_error(message))))
+    return parsed.where(F.col(WELL_FORMED) | F.raise_error(message))
 
 
-def keep_well_formed(parsed: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """The parsed columns of the good lines. Malformed lines are written, unchanged, to `quarantine_path` or fail."""
+def keep_well_formed(parsed: DataFrame, quarantine_path: str | None = None) -> tuple[DataFrame, int]:
+    """The parsed columns of the good lines, and how many others were written, unchanged, to `quarantine_path`."""
     if quarantine_path is None:
-        return fail_on_malformed(parsed).drop("line", WELL_FORMED)
-    write_lines(parsed.where(~F.col(WELL_FORMED)), quarantine_path)
-    return parsed.where(WELL_FORMED).drop("line", WELL_FORMED)
+        return fail_on_malformed(parsed).drop("line", WELL_FORMED), 0
+    quarantined = write_lines(parsed.where(~F.col(WELL_FORMED)), quarantine_path)
+    return parsed.where(WELL_FORMED).drop("line", WELL_FORMED), quarantined
 
 
-def select_well_formed(parsed: DataFrame, wanted: Column, quarantine_path: str | None = None) -> DataFrame:
+def select_well_formed(parsed: DataFrame, wanted: Column, quarantine_path: str | None = None) -> tuple[DataFrame, int]:
     """Like `keep_well_formed`, for jobs that want only a few of the good lines.
 
     A single scan checks every line at once and sets aside both the wanted and the malformed ones.
     """
     if quarantine_path is None:
-        return materialize(keep_well_formed(parsed).where(wanted))
-    return keep_well_formed(materialize(parsed.where(wanted | ~F.col(WELL_FORMED))), quarantine_path)
+        return materialize(fail_on_malformed(parsed).where(wanted).drop("line", WELL_FORMED)), 0
+    return keep_well_formed(materialize(_only_bad_text(parsed.where(wanted | ~F.col(WELL_FORMED)))), quarantine_path)
+
+
+def total_well_formed(
+    parsed: DataFrame, keys: Sequence[str], totals: Sequence[Column], quarantine_path: str | None = None
+) -> tuple[DataFrame, int]:
+    """Like `keep_well_formed`, for jobs that want only the aggregates `totals` of the good lines per key.
+
+    A single scan serves both outputs: each malformed line passes through the aggregate as a group of its own.
+    """
+    if quarantine_path is None:
+        return fail_on_malformed(parsed).groupBy(*keys).agg(*totals), 0
+    own_group = F.when(~F.col(WELL_FORMED), F.monotonically_increasing_id())
+    groups = _only_bad_text(parsed).withColumn("_serial", own_group).groupBy(*keys, WELL_FORMED, "line", "_serial")
+    return keep_well_formed(materialize(groups.agg(*totals).drop("_serial")), quarantine_path)
 
 
 def write_well_formed(
@@ -60,3 +73,7 @@ def write_well_formed(
     routed = route(parsed, {name: condition for name, (condition, _) in targets.items()})
     lines = routed.withColumn("line", F.when(is_good, line).otherwise(F.col("line")))
     return write_routed_lines(lines, {name: path for name, (_, path) in targets.items()})
+
+
+def _only_bad_text(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line", F.when(~F.col(WELL_FORMED), F.col("line")))

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import join_fields
-from tallyline.sources.tables import EMPLOYEE, NUMBERED_LINE, OFFER, SCHEMAS, read_table
+from tallyline.sources.tables import EMPLOYEE, NUMBERED_LINE, OFFER, SCHEMAS, read_spread, read_table
 from tallyline.sources.writers import write_csv, write_lines, write_routed_lines
 from tallyline.workspace import run_together
 
@@ -28,5 +28,6 @@ def _restore(spark: SparkSession, data_dir: str, name: str, folder: str) -> None
         header = ",".join(rows.columns) + "\r"
         write_routed_lines(rows.select(F.lit(name).alias("tag"), line.alias("line")), {name: path}, {name: header})
     else:
-        fields = rows.drop("file_id", "line_no")
+        # A quoted file cannot be split, so it takes several of them to keep all cores reading.
+        fields = read_spread(spark, data_dir, name).drop("file_id", "line_no")
         write_csv(fields, path, header=fields.columns)

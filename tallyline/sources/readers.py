@@ -81,7 +81,8 @@ def read_delimited(
     columns = StructType.fromDDL(schema)
     read_fields = _quoted_fields if quoted else _plain_fields
     fields = read_fields(spark, path, columns.names, separator, header)
-    return keep_well_formed(_typed(fields, columns), quarantine_path)
+    rows, _ = keep_well_formed(_typed(fields, columns), quarantine_path)
+    return rows
 
 
 def read_csv(spark: SparkSession, path: Paths, schema: str, header: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.operators.joins import MeasuredTable
 from tallyline.sources import paths
 from tallyline.sources.readers import from_rows
 
@@ -53,22 +54,21 @@ class AppendTable:
             self._commit(batch, rows)
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The rows of all loaded batches, or those that satisfy `where`."""
-        return self._visible(self._scan(self._folders, where))
+        """The table's rows, or those that satisfy `where`."""
+        return self._current(self._scan(self._live_folders(), where))
+
+    def read_near(self, rows: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+        """Like `read`, but free to leave out the stored rows that equal none of `rows` in `columns`.
+
+        Partitions in which none of `rows` belongs are not read. If `rows` are few enough to broadcast a hash of each,
+        the other stored rows are dropped at the scan as well, so a small batch never shuffles a large table.
+        """
+        return self._current(self._scan_near(rows, columns, where))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
         return self._visible(self._scan([folder for folder in self._folders if _batch_of(folder) == batch]))
 
-    def partitions_of(self, rows: DataFrame) -> Column | None:
-        """A filter for `read` that skips the partitions in which none of `rows` belongs."""
-        if self._partition_by is None:
-            return None
-        column = F.col(self._partition_by)
-        values = [row[0] for row in rows.select(column).distinct().collect()]
-        is_listed = column.isin([value for value in values if value is not None])
-        return is_listed | column.isNull() if None in values else is_listed
-
     def _commit(self, batch: str, rows: DataFrame) -> None:
         folder = f"{_COMMIT}={len(self._folders):010d}-{uuid.uuid4().hex[:8]}-{batch}"
         columns = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
@@ -84,6 +84,27 @@ class AppendTable:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows if where is None else rows.where(where)
 
+    def _scan_near(self, rows: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+        stored = self._scan(self._live_folders(), where)
+        if not self._folders:
+            return stored
+        fingerprint = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in columns))
+        if self._partition_by is None:
+            probes = MeasuredTable.of(rows.select(fingerprint.alias("_probe")))
+        else:
+            part = F.col(self._partition_by)
+            probes = MeasuredTable.of(rows.select(fingerprint.alias("_probe"), part), parts=F.collect_set(part))
+            stored = stored.where(part.isin(list(probes.figures["parts"])) | part.isNull())
+        if not probes.is_small:
+            return stored
+        return stored.join(F.broadcast(probes.rows.select("_probe")), fingerprint == F.col("_probe"), "left_semi")
+
+    def _live_folders(self) -> list[str]:
+        return self._folders
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._visible(rows)
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"{REMOVED} IS NOT TRUE").select(*self.schema.names)
 
@@ -93,6 +114,9 @@ class KeyedTable(AppendTable):
 
     A batch writes only the rows it changes, and reading picks the newest version of each key. Every
     `compact_every` batches the current rows are written out as a snapshot, which bounds the versions of a key.
+
+    Filters reach the scan, ahead of the choice between versions. `read_near` may therefore compare only key columns,
+    and a `where` must hold for a key's newest version whenever it holds for an older one.
     """
 
     def __init__(
@@ -121,8 +145,7 @@ class KeyedTable(AppendTable):
         if batch in self.batches():
             return
         if self._folders:
-            stored = self._scan(self._live_folders(), self.partitions_of(rows))
-            versions = stored.unionByName(rows, allowMissingColumns=True)
+            versions = self._scan_near(rows, self.keys).unionByName(rows, allowMissingColumns=True)
             # An incoming row has no commit yet, so it sorts first and the current stored row comes second.
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_first(_COMMIT))
             is_needed = F.first(_COMMIT).over(newest_first).isNull() & (F.row_number().over(newest_first) <= 2)
@@ -130,19 +153,6 @@ class KeyedTable(AppendTable):
             rows = pairs.groupBy(*self.keys).agg(*combine)
         self.upsert(batch, rows)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, or those that satisfy `where`.
-
-        The filter reaches the scan, ahead of the choice between versions. It must therefore hold for a key's newest
-        version whenever it holds for an older one, as any condition on the keys does.
-        """
-        folders = self._live_folders()
-        rows = self._scan(folders, where)
-        if len(folders) > 1:
-            successor = F.lead(_COMMIT).over(Window.partitionBy(*self.keys).orderBy(_COMMIT))
-            rows = rows.withColumn("successor", successor).where("successor IS NULL")
-        return self._visible(rows)
-
     def compact(self) -> None:
         """Write the current rows as a snapshot that stands in for all earlier commits."""
         self._commit(_SNAPSHOT, self.read())
@@ -155,3 +165,9 @@ class KeyedTable(AppendTable):
     def _live_folders(self) -> list[str]:
         snapshots = [index for index, folder in enumerate(self._folders) if _batch_of(folder) == _SNAPSHOT]
         return self._folders[max(snapshots, default=0) :]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if len(self._live_folders()) > 1:
+            successor = F.lead(_COMMIT).over(Window.partitionBy(*self.keys).orderBy(_COMMIT))
+            rows = rows.withColumn("successor", successor).where("successor IS NULL")
+        return self._visible(rows)

@@ -14,6 +14,8 @@ EMPLOYEE = ", ".join(f"{name} string" for name in EMPLOYEE_COLUMNS)
 SALE = "product_id string, sold_at string, product_name string, unit_price decimal(12,2), quantity bigint"
 SALE_RECORD = f"{SALE}, delivered_at timestamp_ntz"
 OFFER = "product_id string, offer_type string, discount int"
+EMAIL = "name string, email string"
+PHONE = "name string, phone string"
 MEASUREMENT = "sepal_length double, sepal_width double, petal_length double, petal_width double, class string"
 NUMBERED_LINE = "file_id bigint, line_no bigint, line string"
 
@@ -24,8 +26,8 @@ SCHEMAS = {
     "offers": OFFER,
     "employees_first": EMPLOYEE,
     "employees_second": EMPLOYEE,
-    "contact_emails": "name string, email string",
-    "contact_phones": "name string, phone string",
+    "contact_emails": EMAIL,
+    "contact_phones": PHONE,
     "flower_measurements": f"file_id bigint, line_no bigint, {MEASUREMENT}",
     "text_lines": NUMBERED_LINE,
     "winery_lines": NUMBERED_LINE,
@@ -40,6 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly work per row. It is shuffled only if its splits would leave half of the cores idle."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: list[str]) -> list[DataFrame]:
     """Read several tables."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -26,7 +26,8 @@ def product_bursts(sales: DataFrame, folder: str, pause_seconds: int = HOUR // 2
         spans, measured = measure(_spans(rows, pause_seconds), materialize, reach=earliest - pause_seconds)
         # A burst's end only ever moves forward, which makes this filter safe to apply ahead of its versions.
         within_reach = F.col("last_sale_time") >= F.timestamp_seconds(F.lit(measured["reach"]).cast("long"))
-        table.upsert(batch, _changes(spans, table.read(within_reach), pause_seconds))
+        stored = table.read_near(spans.select("product_id").distinct(), ["product_id"], within_reach)
+        table.upsert(batch, _changes(spans, stored, pause_seconds))
 
     timed = timed_sales(sales.dropna(subset=["product_id"])).select("product_id", "sale_time", "quantity")
     return StreamJob(folder, {"bursts": each_batch(timed, load)}, table.read)

@@ -21,8 +21,9 @@ def top_seller_milestones(sales: DataFrame, folder: str, mark: int = TOP_SELLER_
     announcements = AppendTable(sales.sparkSession, f"{folder}/announcements", TOTAL_SCHEMA)
 
     def load(batch: str, rows: DataFrame) -> None:
+        stored = totals.read_near(rows.select("product_id").distinct(), ["product_id"])
         # After a stop between these two steps, the first is skipped and the second finds the same rows.
-        totals.upsert(batch, _advance(rows, totals.read(), mark))
+        totals.upsert(batch, _advance(rows, stored, mark))
         announcements.append(batch, totals.read_batch(batch).where(F.col("units") >= mark))
 
     counted = sales.select("product_id", "delivered_at", "quantity").dropna()

@@ -1,6 +1,7 @@
 """Streams of arriving files, and the running of jobs on them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,24 @@ class StreamJob:
             for name, writer in self.writers.items()
         ]
 
-    def drain(self) -> None:
-        """Process everything that has arrived since the last run, and stop."""
-        queries = self.start(availableNow=True)
-        try:
+    def drain(self) -> int:
+        """Process everything that has arrived since the last run, stop, and return the number of batches that took."""
+        with self._running(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
+        return max(sum(progress.numInputRows > 0 for progress in query.recentProgress) for query in queries)
+
+    def follow(self, interval: str) -> None:
+        """Process new files every `interval`, such as '1 minute'. If one writer fails or is stopped, all stop."""
+        with self._running(processingTime=interval) as queries:
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                continue
+
+    @contextmanager
+    def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+        queries = self.start(**trigger)
+        try:
+            yield queries
         finally:
             for query in queries:
                 query.stop()

@@ -15,6 +15,7 @@ from tallyline.plans.sales.weekly_jobs import (
     POOR_SELLER_MAX,
     TOP_SELLER_MIN,
     large_sales_on_offer,
+    offered_products,
     tier_routes,
 )
 from tallyline.sources import paths
@@ -57,7 +58,7 @@ def closed_windows(sales: DataFrame, folder: str, wait_seconds: int = 2 * HOUR)
 def seller_tiers(
     sales: DataFrame, folder: str, top_min: int = TOP_SELLER_MIN, poor_max: int = POOR_SELLER_MAX
 ) -> StreamJob:
-    """Append sales to `<folder>/tiers/tag=<tier>`. One sink commits both folders together; read them through `tiers`."""
+    """Append sales to `<folder>/tiers/tag=<tier>`. One sink commits both folders, so read them through `tiers`."""
     tagged = route(sales, tier_routes(top_min, poor_max)).select("tag", "product_name", "quantity")
     writer = appends_to(tagged, f"{folder}/tiers").partitionBy("tag")
     return StreamJob(folder, {"tiers": writer}, _reader(tagged, f"{folder}/tiers"))
@@ -69,9 +70,10 @@ def top_sellers_on_offer(
     """Append the large sales of products in the fixed table `offers` to `<folder>/matches`."""
     schema = "product_id string, product_name string, sold_at string, quantity bigint"
     table = AppendTable(sales.sparkSession, f"{folder}/matches", schema)
+    offered = offered_products(offers)
 
     def load(batch: str, rows: DataFrame) -> None:
-        table.append(batch, large_sales_on_offer(rows, offers, min_quantity))
+        table.append(batch, large_sales_on_offer(rows, offered, min_quantity))
 
     # A batch is opaque to the optimizer, so the filter and the columns reach the scan only if they are stated here.
     large = sales.where(F.col("quantity") >= min_quantity).select(*table.schema.names)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from tallyline.functions.columns import with_computed
 from tallyline.functions.text import ascii_fold
 from tallyline.functions.times import event_time
-from tallyline.operators.bags import union_all
-from tallyline.operators.grouping import gather_values
+from tallyline.operators.grouping import gather_pages, stack_sides
 from tallyline.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, sliding_window
 from tallyline.plans.sales.layouts import parse_export
-from tallyline.plans.sales.weekly_jobs import revenue_per_name
+from tallyline.plans.sales.weekly_jobs import revenue_totals
 from tallyline.plans.text.counts import COUNT_SCHEMA, count_words
 from tallyline.sources.malformed import WELL_FORMED
 from tallyline.sources.stored import KeyedTable
-from tallyline.streaming.runner import StreamJob, appends_to, each_batch, upserts_into
+from tallyline.streaming.runner import StreamJob, appends_to, upserts_into
+from tallyline.workspace import materialize
 
 
 def hourly_sales(
@@ -35,11 +35,11 @@ def hourly_sales(
 def product_revenue(lines: DataFrame, folder: str) -> StreamJob:
     """Keep the export's revenue per product name in `<folder>/revenue`, and its bad lines in `<folder>/quarantine`."""
     sales = parse_export(lines)
-    totals = revenue_per_name(sales.where(WELL_FORMED)).withColumn("product", ascii_fold("product_name"))
+    totals = sales.where(WELL_FORMED).groupBy("product_name").agg(*revenue_totals())
     schema = "product_name string, product string, sale_count bigint, revenue decimal(38,5)"
     table = KeyedTable(lines.sparkSession, f"{folder}/revenue", schema, ["product_name"])
     writers = {
-        "revenue": upserts_into(totals, table),
+        "revenue": upserts_into(totals.withColumn("product", ascii_fold("product_name")), table),
         "quarantine": appends_to(sales.where(~F.col(WELL_FORMED)).select("line"), f"{folder}/quarantine", "text"),
     }
     return StreamJob(folder, writers, table.read)
@@ -52,17 +52,18 @@ def word_counts(lines: DataFrame, folder: str) -> StreamJob:
 
 
 def contact_directory(emails: DataFrame, phones: DataFrame, folder: str) -> StreamJob:
-    """Keep each name's sorted emails and phone numbers in `<folder>/directory`. Entries never expire.
+    """Keep each name's emails and phone numbers in `<folder>/directory`. Entries never expire.
 
-    The two streams are stacked and not joined, so neither waits for the other and the table is the only state.
+    The two streams are stacked and not joined, so neither waits for the other. An entry is stored as a row per
+    contact with its number of copies, so adding to a long entry costs no more than adding to a short one. Reading the
+    job gives the same sorted pages as the batch directory.
     """
-    schema = "name string, emails array<string>, phones array<string>"
-    table = KeyedTable(emails.sparkSession, f"{folder}/directory", schema, ["name"])
     lists = ["emails", "phones"]
-    combine = [F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in lists]
+    schema = "name string, emails string, phones string, count bigint"
+    table = KeyedTable(emails.sparkSession, f"{folder}/directory", schema, ["name", *lists])
+    counts = stack_sides({"emails": emails, "phones": phones}, ["name"]).groupBy(*table.keys).count()
 
-    def load(batch: str, contacts: DataFrame) -> None:
-        table.merge(batch, gather_values(contacts, ["name"], lists), combine)
+    def entries() -> DataFrame:
+        return gather_pages(materialize(table.read()), ["name"], lists, copies="count")
 
-    sides = [emails.selectExpr("name", "email AS emails"), phones.selectExpr("name", "phone AS phones")]
-    return StreamJob(folder, {"directory": each_batch(union_all(sides, fill_missing=True), load)}, table.read)
+    return StreamJob(folder, {"directory": upserts_into(counts, table)}, entries)

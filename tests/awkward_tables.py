@@ -39,7 +39,13 @@ QUANTITIES = [-600, -2, 0, 1, 5, 6, 89, 90, 400, 999, 1000]
 ODD_NUMBERS = ["", "n/a", "80.0", "+5", " 12 ", "1,299", "1e3", "9" * 22, "٣", "5\r", "1.234", ".5", "5.", "\u00a090"]
 WORDS = [
     *("the", "the", "the", "the", "The", "of", "of", "Delhi", "Delhiite", "NewDelhi", "Company's", "company", "'"),
-    *("'Company", "naïve", "nai\u0308ve", "it’s", "a_b", "x²", "1947", "слово", "𝐚𝐛𝐜𝐝𝐞𝐟𝐠𝐡𝐢𝐣", "😀", "well-being", "ninelette"),
+    *("'Company", "naïve", "nai\u0308ve", "it’s", "a_b", "x²", "1947", "слово", "𝐚𝐛𝐜𝐝𝐞𝐟𝐠𝐡𝐢𝐣", "😀"),
+    *("well-being", "ninelette"),
+]
+JOIN_DATES = ["1/5/24", "01/05/24", "2/29/00", "2/29/24", "2/30/24", "13/1/24", "1/5/2024", "0/5/24", "1/5/24\r"]
+WINERY_PARTS = [
+    *("California", "Californian", "california", "Califórnia"),
+    *("St.", "Sty", "100%", "rosé", '"a,b"', ".*.*", "\r"),
 ]
 BLANKS = ["", " ", "\t", "\u00a0\u2003", "\u200b", "\x1c", "\x85", "...", "\r"]
 
@@ -123,7 +129,7 @@ def _employee(random: Random) -> tuple:
         "last_name": ["Doe", "DOE ", "Desk"],
         "gender": ["M", "M", "F", "m", " M"],
         "email": ["p0@mail.test", "P1@mail.test", "other@mail.test"],
-        "join_date": ["1/5/24", "01/05/24", "2/29/00", "2/29/24", "2/30/24", "13/1/24", "1/5/2024", "0/5/24", "1/5/24\r"],
+        "join_date": JOIN_DATES,
         "join_year": ["2024", "2024", "1924", "2000", "1900", "2124", "24"],
         "join_month_short": ["Jan", "Jan", "Feb", "JAN"],
         "join_weekday_short": ["Fri", "Sat", "Tue", "Thu", "fri"],
@@ -165,5 +171,4 @@ def _sentence(random: Random) -> str:
 
 
 def _winery(random: Random) -> str:
-    parts = ["California", "Californian", "california", "Califórnia", "St.", "Sty", "100%", "rosé", '"a,b"', ".*.*", "\r"]
-    return random.choice(["", " "]) + ",".join(random.choices(parts, k=random.randint(0, 4)))
+    return random.choice(["", " "]) + ",".join(random.choices(WINERY_PARTS, k=random.randint(0, 4)))

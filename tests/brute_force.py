@@ -10,6 +10,7 @@ import numpy as np
 
 from tallyline import sqltext
 
+EXPORT_LINE = r"[^,]*,([^,]*), *([+-]?\d{1,9}(?:\.\d{1,3})?) *, *([+-]?\d{1,10}(?:\.\d\d?)?) *"
 COMPLETE_FLOWERS = """
     SELECT class, [sepal_length, sepal_width, petal_length, petal_width] AS measures, file_id, line_no
     FROM flower_measurements WHERE isfinite(sepal_length + sepal_width + petal_length + petal_width)
@@ -37,7 +38,7 @@ def components(nodes, linked_sets):
 def stream_product_revenue(sql):
     amounts = defaultdict(list)
     for (line,) in sql("SELECT line FROM sale_export"):
-        sale = re.fullmatch(r"[^,]*,([^,]*), *([+-]?\d{1,9}(?:\.\d{1,3})?) *, *([+-]?\d{1,10}(?:\.\d\d?)?) *", line, re.A)
+        sale = re.fullmatch(EXPORT_LINE, line, re.ASCII)
         if sale:
             amounts[sale[1]].append(Decimal(sale[2]) * Decimal(sale[3]))
     return [(name, fold(name), len(sold), float(sum(sold))) for name, sold in amounts.items()]
@@ -63,16 +64,16 @@ def ascii_fold(sql):
 
 def custom_map_product_slugs(sql):
     sales = sql("SELECT product_id, sold_at, product_name FROM sale_records WHERE product_name IS NOT NULL")
-    slugged = [(product, time, re.sub("[^a-z0-9]+", "-", fold(name).lower()).strip("-")) for product, time, name in sales]
-    return [row for row in slugged if row[2]]
+    slugs = {name: re.sub("[^a-z0-9]+", "-", fold(name).lower()).strip("-") for *_, name in sales}
+    return [(product, time, slugs[name]) for product, time, name in sales if slugs[name]]
 
 
 def product_name_collisions(sql):
     spellings = defaultdict(Counter)
     for (name,) in sql("SELECT product_name FROM sale_records WHERE product_name IS NOT NULL"):
         spellings[fold(name)][name] += 1
-    shared = {product: names for product, names in spellings.items() if len(names) > 1}
-    return [(product, len(names), names.total(), max(sorted(names), key=names.get)) for product, names in shared.items()]
+    shared = [(product, names) for product, names in spellings.items() if len(names) > 1]
+    return [(product, len(names), names.total(), max(sorted(names), key=names.get)) for product, names in shared]
 
 
 def product_identity_groups(sql):

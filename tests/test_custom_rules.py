@@ -35,15 +35,28 @@ def test_a_one_to_many_rule_takes_parameters_and_may_return_nothing(frame):
 
 
 def test_a_reducer_gets_each_key_as_one_sorted_histogram(frame, settings):
+    def describe(histogram):
+        return (str(list(histogram)),)
+
     values = [("hot", n % 5, 2) for n in range(1000)] + [(None, None, 1), (None, 3, None)]
     rows = frame("key string, value int, weight int", values).repartition(4)
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        seen = custom.reduce_by_key(rows, lambda group: (str(list(group)),), ["key"], ["value"], "seen string", ["weight"])
+        seen = custom.reduce_by_key(rows, describe, ["key"], ["value"], "seen string", ["weight"])
         firsts = custom.reduce_by_key(rows, next, ["key"], ["value"], "value int, count bigint")
         assert_rows(seen, [("hot", str([(n, 200, 400) for n in range(5)])), (None, "[(None, 1, 1), (3, 1, None)]")])
         assert_rows(firsts, [("hot", 0, 200), (None, None, 1)])
 
 
+def test_a_reducer_can_have_its_totals_before_the_first_value(frame):
+    def first_and_totals(histogram, row_count, weight):
+        return next(histogram)[0], row_count, weight
+
+    rows = frame("key string, value int, weight int", [("a", 9, 1), ("a", 4, 2), ("a", 9, 4), (None, 1, None)])
+    schema = "least int, row_count bigint, weight bigint"
+    reduced = custom.reduce_by_key(rows, first_and_totals, ["key"], ["value"], schema, ["weight"], with_totals=True)
+    assert_rows(reduced, [("a", 4, 3, 7), (None, 1, 1, None)])
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
 def test_a_rule_sees_the_whole_side_input_whatever_its_size(spark, frame, max_broadcast_bytes):
     def below(side, n):
@@ -55,12 +68,14 @@ def test_a_rule_sees_the_whole_side_input_whatever_its_size(spark, frame, max_br
         assert_rows(counted, [(3, min(3, size)), (500, size)])
 
 
-@pytest.mark.parametrize(("name", "slug"), [("Café Mug | 2", "cafe-mug-2"), ("--ﬁne--", "fine"), ("a茶b", "ab"), ("茶", "")])
+@pytest.mark.parametrize(
+    ("name", "slug"), [("Café Mug | 2", "cafe-mug-2"), ("--ﬁne--", "fine"), ("a茶b", "ab"), ("茶", "")]
+)
 def test_slugs_are_stable(name, slug):
     assert slugify(name) == slug == slugify(slug)
 
 
 def test_the_median_takes_the_lower_price_at_exactly_half():
     low, high = Decimal(1), Decimal(9)
-    assert median_unit_price(iter([(low, 1, 5), (high, 2, 5)])) == (3, 10, low)
-    assert median_unit_price(iter([(low, 1, 5), (high, 2, 6)])) == (3, 11, high)
+    assert median_unit_price(iter([(low, 1, 5), (high, 2, 5)]), 3, 10) == (3, 10, low)
+    assert median_unit_price(iter([(low, 1, 5), (high, 2, 6)]), 3, 11) == (3, 11, high)

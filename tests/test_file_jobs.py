@@ -1,4 +1,4 @@
-"""The entry points from files to files. All sales and employee records here are made up for the tests."""
+"""The entry points from files to files. All sales, employee records and contacts here are made up for the tests."""
 
 import json
 
@@ -12,6 +12,7 @@ from tallyline.plans.sales import archive, validation, weekly_jobs, weekly_run
 from tallyline.plans.staff import checks, master
 from tallyline.plans.staff import reports as staff_reports
 from tallyline.plans.text import counts, search
+from tallyline.sources.stored import KeyedTable
 from tallyline.sources.tables import EMPLOYEE_COLUMNS
 from tests.support import assert_rows, lines_in, shards, write_file
 
@@ -45,8 +46,8 @@ def employee(**fields):
 
 
 def test_top_sellers_on_offer(spark, tmp_path, feed, offers):
-    figures = weekly_jobs.run_top_sellers_on_offer(spark, feed, offers, str(tmp_path / "out"), 90, str(tmp_path / "bad"))
-    assert figures["rows"] == 2
+    out, bad = str(tmp_path / "out"), str(tmp_path / "bad")
+    assert weekly_jobs.run_top_sellers_on_offer(spark, feed, offers, out, 90, bad) == {"rows": 2, "quarantined": 1}
     assert shards(tmp_path / "out") == [["Product_ID, Product_Name", '7,"Mug, large"', "7,Long"]]
     assert lines_in(tmp_path / "bad") == [CUT]
 
@@ -86,6 +87,15 @@ def test_product_revenue_folds_names_after_summing(spark, tmp_path, export):
     assert lines_in(tmp_path / "bad") == EXPORT[3:]
 
 
+def test_product_revenue_quarantines_every_copy_of_a_bad_line(spark, tmp_path):
+    bad = ["", "", "t,Mug,1,1,extra", "t,Mug,n/a,1", "t,Mug,n/a,1"]
+    export = write_file(tmp_path / "export.csv", *bad, "t,Mug,2,3")
+    figures = weekly_jobs.run_product_revenue(spark, export, str(tmp_path / "out"), str(tmp_path / "bad"))
+    assert figures == {"rows": 1, "quarantined": 5}
+    assert list(map(json.loads, lines_in(tmp_path / "out"))) == [{"product": "Mug", "revenue": 6.0}]
+    assert lines_in(tmp_path / "bad") == bad
+
+
 @pytest.mark.parametrize("job", ["top_sellers_on_offer", "clean_sales", "seller_tiers", "product_revenue"])
 def test_malformed_lines_fail_a_job_by_default(spark, tmp_path, feed, offers, job):
     inputs = [feed, offers] if job == "top_sellers_on_offer" else [feed]
@@ -116,7 +126,9 @@ def test_a_restarted_weekly_run_redoes_only_what_is_missing(spark, tmp_path, mon
     kept = files()
     assert (week / "top_seller").exists() and not (week / "poor_seller").exists()
 
-    expected = dict(clean_sales=4, top_seller=1, poor_seller=1, top_sellers_on_offer=2, hourly_sales=5, product_revenue=2)
+    expected = dict(
+        clean_sales=4, top_seller=1, poor_seller=1, top_sellers_on_offer=2, hourly_sales=5, product_revenue=2
+    )
     assert weekly_run.run_weekly_sales(spark, feed, export, offers, str(week)) == expected
     finished = files()
     assert kept.items() < finished.items()
@@ -127,9 +139,11 @@ def test_a_restarted_weekly_run_redoes_only_what_is_missing(spark, tmp_path, mon
 
 def test_validation_gives_each_bad_line_a_position_and_a_reason(spark, tmp_path, feed):
     figures = validation.run_feed_validation(spark, feed, str(tmp_path / "out"))
-    assert {status: n for status, n in figures.items() if n} == dict(ok=3, missing_id=1, too_many_fields=1, too_few_fields=1)
+    found = {status: n for status, n in figures.items() if n}
+    assert found == dict(ok=3, missing_id=1, too_many_fields=1, too_few_fields=1)
     quarantine = spark.read.parquet(str(tmp_path / "out" / "outcome=quarantined")).select("line_no", "status", "line")
-    assert_rows(quarantine, [(4, "missing_id", GOOD_FEED[3]), (5, "too_many_fields", EXTRA_FIELD), (6, "too_few_fields", CUT)])
+    expected = [(4, "missing_id", GOOD_FEED[3]), (5, "too_many_fields", EXTRA_FIELD), (6, "too_few_fields", CUT)]
+    assert_rows(quarantine, expected)
     loaded = spark.read.parquet(str(tmp_path / "out" / "outcome=loaded"))
     assert_rows(loaded.select("product_id", "quantity"), [("7", 90), ("7", 89), ("007", 1000)])
 
@@ -171,7 +185,10 @@ def test_search_is_literal_and_takes_uris(spark, tmp_path):
 def test_employee_reports_as_single_files(spark, tmp_path):
     man = employee(emp_id="007", gender="M", join_month_short="Feb", password='"made\\up')
     other = employee(emp_id="8", gender="m", join_month_short="Jan", email="e@x.test")
-    inputs = [write_file(tmp_path / "a", "any header", man, ending="\r\n"), write_file(tmp_path / "b", "ID", man, other)]
+    inputs = [
+        write_file(tmp_path / "a", "any header", man, ending="\r\n"),
+        write_file(tmp_path / "b", "ID", man, other),
+    ]
     staff_reports.run_employee_reports(spark, inputs, str(tmp_path / "staff"), single_file=True)
     expected = {
         "staff.csv": (staff_reports.FULL_HEADER, [man, man, other]),
@@ -209,7 +226,19 @@ def test_employee_checks_split_the_records(spark, tmp_path):
 def test_directory_takes_literal_rows_or_tables(spark, frame):
     emails = [("ann", "b@x.test"), ("ann", "a@x.test")]
     entries = directory.directory(spark, emails, frame("name string, phone string", [("bo", "000-1")]))
-    assert_rows(entries.select(directory.entry_line()), [("ann; ['a@x.test', 'b@x.test']; []",), ("bo; []; ['000-1']",)])
+    lines = entries.select(directory.entry_line())
+    assert_rows(lines, [("ann; ['a@x.test', 'b@x.test']; []",), ("bo; []; ['000-1']",)])
+
+
+def test_a_long_directory_entry_goes_on_in_further_lines(spark, tmp_path):
+    emails = write_file(tmp_path / "emails", "name,email", "desk,c@x.test", "desk,a@x.test", "desk,b@x.test")
+    phones = write_file(tmp_path / "phones", "name,phone", "desk,000-1", "bo,000-2")
+    assert directory.run_contact_directory(spark, emails, phones, str(tmp_path / "out"), page_size=2) == {"rows": 3}
+    assert lines_in(tmp_path / "out") == [
+        "bo; []; ['000-2']",
+        "desk; ['a@x.test', 'b@x.test']; []",
+        "desk; ['c@x.test']; ['000-1']",
+    ]
 
 
 def test_class_reports_are_single_files(spark, tmp_path):
@@ -227,13 +256,38 @@ def test_an_unused_measure_that_is_no_number_still_fails_the_job(spark, tmp_path
         measurement_reports.run_class_mean_sepal_width(spark, flowers, str(tmp_path / "means.csv"))
 
 
-def test_command_line_passes_typed_options_and_prints_figures(spark, tmp_path, monkeypatch, capsys, data_dirs, feed):
+@pytest.fixture
+def run(spark, monkeypatch, capsys):
+    """Run the command line on the tests' session and return the figures that it prints."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
-    def run(*arguments):
+    def run_command(*arguments):
         cli.main(list(map(str, arguments)))
         return json.loads(capsys.readouterr().out)
 
+    return run_command
+
+
+def test_command_line_passes_typed_options_and_prints_figures(run, tmp_path, data_dirs, feed):
     assert run("hourly-sales", feed, tmp_path / "a", "--window-seconds", 86400, "--slide-seconds", 86400)["rows"] == 2
     assert run("filtered-word-count", feed, tmp_path / "b", "--pattern", "Mu", "--expected", "Mug=2")["matched"] == 1
     assert run("query", "text_counters", data_dirs["awkward"], tmp_path / "c") == {"rows": 1}
+
+
+@pytest.mark.parametrize(("job", "first_batch"), [("product-catalog", "2024-03-01"), ("daily-totals", "2024-03-25")])
+def test_command_line_loads_each_period_of_deliveries_once(run, tmp_path, data_dirs, job, first_batch):
+    sales = f"{data_dirs['awkward']}/sale_records.parquet"
+    assert run(job, sales, tmp_path)["loaded"][:2] == [first_batch, "2024-04-01"]
+    assert run(job, sales, tmp_path) == {"loaded": []}
+
+
+def test_command_line_resumes_a_streaming_job(spark, run, tmp_path):
+    command = ("follow", "word-count", tmp_path / "inbox", tmp_path / "job")
+    for name in ("monday", "tuesday"):
+        write_file(tmp_path / "inbox" / name, f"on {name}")
+        assert run(*command) == {"batches": 1}
+    assert run(*command) == {"batches": 0}
+    stored = KeyedTable(spark, str(tmp_path / "job" / "counts"), counts.COUNT_SCHEMA, ["word"])
+    assert_rows(stored.read(), [("on", 2), ("monday", 1), ("tuesday", 1)])
+    with pytest.raises(ValueError, match="2 input"):
+        run("follow", "contact-directory", tmp_path / "inbox", tmp_path / "other")

@@ -68,7 +68,8 @@ def test_ascii_fold_agrees_with_python_on_every_character(frame):
 
 @pytest.mark.parametrize("separator", ["\t", "|", ".", "\\", ": "])
 def test_separators_are_literal_and_empty_fields_count(check, separator):
-    check(lambda value: fields.split_fields(value, separator), {separator.join(['"a', "", "b", ""]): ['"a', "", "b", ""]})
+    parts = ['"a', "", "b", ""]
+    check(lambda value: fields.split_fields(value, separator), {separator.join(parts): parts})
 
 
 def test_fields_beyond_the_end_are_null(check):
@@ -101,6 +102,8 @@ def test_means_round_exact_ties_away_from_zero(frame):
         ([math.nan, math.inf, None, 3.0], 3.0),
         ([math.nan, None], None),
         ([1e30, 3e30], 2e30),
+        ([0.01, 100.0], 50.01),
+        ([0.125, 0.12499999999999999], 0.12),
     ]
     values = frame("key int, value double", [(key, value) for key, (group, _) in enumerate(groups) for value in group])
     means = values.groupBy("key").agg(numbers.rounded_mean("value"))
@@ -132,7 +135,8 @@ def test_event_time_can_fall_back(frame):
 
 def test_dates_and_iso_text_are_in_utc(check):
     late, before_epoch = "2024-09-28 23:30:00.000000", "1969-12-31 23:59:59.000000"
-    check(lambda value: times.utc_date(times.event_time(value)), {late: date(2024, 9, 28), before_epoch: date(1969, 12, 31)})
+    dates = {late: date(2024, 9, 28), before_epoch: date(1969, 12, 31)}
+    check(lambda value: times.utc_date(times.event_time(value)), dates)
     check(lambda value: times.iso_text(times.event_time(value)), {late: "2024-09-28T23:30:00"})
 
 

@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 from itertools import product
+from math import prod
 from random import Random
 
 import pytest
@@ -50,7 +51,7 @@ def test_the_catalogue_does_not_depend_on_the_order_of_batches(spark, data_dirs,
 
 
 def test_any_range_of_days_is_answered_from_the_summaries(frame):
-    sold = [(str(n), f"2024-03-0{day} 10:00:00.000000") for day in (1, 2, 3) for n in range(day * 1000, day * 1000 + 3000)]
+    sold = [(str(day * 1000 + n), f"2024-03-0{day} 10:00:00.000000") for day in (1, 2, 3) for n in range(3000)]
     summaries = estimates.daily_product_summaries(frame("product_id string, sold_at string", sold))
     assert estimates.products_between(summaries, date(2024, 3, 2), date(2024, 3, 9)) == pytest.approx(4000, rel=0.03)
     assert estimates.products_between(summaries, date(2023, 1, 1), date(2023, 1, 2)) == 0
@@ -80,7 +81,7 @@ def test_the_forecast_ignores_one_rush_and_the_week_it_predicts(frame):
 
 def test_held_out_prices_do_not_reach_the_saved_model(spark, frame, tmp_path):
     factors = [{"Gold": 20, "Tin": 1, "Cedar": 3}, {"Mug": 2, "Wardrobe": 90, "Spoon": 1}, {"S": 1, "XL": 2, "Mini": 1}]
-    prices = {" ".join(words): factors[0][words[0]] * factors[1][words[1]] * factors[2][words[2]] for words in product(*factors)}
+    prices = {" ".join(words): prod(map(dict.get, factors, words)) for words in product(*factors)}
 
     def predictions(markup):
         rows = [(name, Decimal(price * (1 if len(name) % 5 else markup))) for name, price in prices.items()]

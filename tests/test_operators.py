@@ -29,7 +29,8 @@ def largest_partition(rows):
 def test_bag_diff_counts_copies_and_matches_nulls(frame):
     expected = frame("a string, b int", [("x", 1)] * 3 + [(None, None), ("y", 1)])
     actual = frame("a string, b int", [("x", 1), (None, None), ("y", 2)])
-    assert_rows(bags.bag_diff(expected, actual), [("x", 1, "missing", 2), ("y", 1, "missing", 1), ("y", 2, "unexpected", 1)])
+    differences = bags.bag_diff(expected, actual)
+    assert_rows(differences, [("x", 1, "missing", 2), ("y", 1, "missing", 1), ("y", 2, "unexpected", 1)])
     bags.assert_same_rows(expected, expected.select("b", "a").repartition(3))
     with pytest.raises(bags.RowsDifferError, match="missing"):
         bags.assert_same_rows(expected, expected.distinct())
@@ -81,8 +82,10 @@ def test_a_sample_depends_on_the_seed_and_not_on_row_order(spark):
 
 def test_running_totals_carry_across_the_slices_of_a_large_group(frame):
     random = Random(1)
-    groups = {key: [random.randint(-5, 20) for _ in range(size)] for key, size in [("hot", 900), (None, 90), ("one", 1)]}
-    rows = frame("key string, place int, n int", [(k, *each) for k, values in groups.items() for each in enumerate(values)])
+    sizes = {"hot": 900, None: 90, "one": 1}
+    groups = {key: [random.randint(-5, 20) for _ in range(size)] for key, size in sizes.items()}
+    placed = [(key, place, n) for key, values in groups.items() for place, n in enumerate(values)]
+    rows = frame("key string, place int, n int", placed)
     totals = ranking.running_totals(rows, ["key"], ["place"], n=F.col("n"))
     expected = [
         (key, place, values[place], running, sum(values))
@@ -106,14 +109,42 @@ def test_cogroup_keeps_repeats_and_one_sided_keys(frame):
         "nothing": frame("key string, n int", []),
     }
     expected = [("a", ["", "z", "z"], [9, 10], []), ("b", [], [], []), (None, ["n"], [], []), ("c", [], [1], [])]
-    assert_rows(grouping.cogroup(sides, ["key"]), expected)
+    assert_rows(grouping.cogroup(sides, ["key"]), [(key, 1, 1, *lists) for key, *lists in expected])
 
 
-def test_pages_cut_through_runs_of_equal_values(frame):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("copies", [None, "count"])
+def test_pages_cut_through_runs_of_equal_values(frame, settings, copies, broadcast_limit):
     values = sorted([3] * 25 + list(range(15)))
-    rows = frame("key string, n int", [(None, n) for n in [*values, None]] + [("a", 1)])
-    pages = [(None, start // 10 + 1, values[start : start + 10]) for start in range(0, 40, 10)]
-    assert_rows(grouping.paged_values(rows, ["key"], "n", 10), [*pages, ("a", 1, [1])])
+    others = [("full", 1)] * 10 + [("valueless", None)] * 30
+    rows = frame("key string, n int", [(None, n) for n in [*values, None]] + others)
+    rows = rows.groupBy("key", "n").count() if copies else rows
+    expected = [(None, start // 10 + 1, 4, values[start : start + 10]) for start in range(0, 40, 10)]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        pages = grouping.gather_pages(rows, ["key"], ["n"], 10, copies)
+        assert_rows(pages, [*expected, ("full", 1, 1, [1] * 10), ("valueless", 1, 1, [])])
+
+
+@pytest.mark.parametrize("page_size", [1, 3, 100])
+def test_joined_pages_are_the_whole_lists_whatever_their_size(frame, page_size):
+    sides = {
+        "words": frame("key string, w string", [("hot", w) for w in ("b", "", "😀", "", "\uffee", "b")] + [("a", "")]),
+        "numbers": frame("key string, n int", [("hot", 10), ("hot", 9), ("hot", None), (None, None)]),
+    }
+    joined = grouping.join_pages(grouping.cogroup(sides, ["key"], page_size), ["key"], list(sides), "|")
+    assert_rows(joined, [("hot", "||b|b|\uffee|😀", "9|10", 6, 2), ("a", "", "", 1, 0), (None, "", "", 0, 0)])
+
+
+def test_the_pages_of_a_hot_key_are_built_by_many_tasks(spark):
+    rows = spark.range(6000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    pages = grouping.gather_pages(rows, ["key"], ["id"], page_size=20).where("key = 0")
+    assert pages.count() == 100
+    assert largest_partition(pages) < 100 / 3
+
+
+def test_joined_values_keep_repeats_in_the_order_of_their_type(frame):
+    rows = frame("key string, n int", [("a", n) for n in (12, 5, None, -2, 5)] + [(None, None)])
+    assert_rows(grouping.join_values(rows, ["key"], "n", ", "), [("a", 4, "-2, 5, 5, 12"), (None, 0, "")])
 
 
 @pytest.mark.parametrize(("size", "slide"), [(3600, 1800), (600, 600), (1000, 300)])
@@ -139,6 +170,20 @@ def test_periods_do_not_depend_on_the_blocks(frame, block_seconds):
     assert_rows(sequences.value_periods(rows, ["key"], "time", "value", block_seconds), expected)
 
 
+@pytest.mark.parametrize("block_seconds", [1, 7, 1000])
+def test_a_gap_takes_the_latest_value_from_any_earlier_block(frame, block_seconds):
+    random, start = Random(7), datetime(2024, 1, 1)
+    readings, expected = [], []
+    for key, value_count in [("dense", 90), ("sparse", 3), ("never", 0)]:
+        values = {start + timedelta(seconds=s): random.randrange(99) for s in random.sample(range(200), value_count)}
+        readings += [(key, time, value) for time, value in values.items()]
+        for gap in (start + timedelta(seconds=s) for s in random.sample(range(200), 40)):
+            readings.append((key, gap, None))
+            expected.append((key, gap, values.get(max((time for time in values if time <= gap), default=None))))
+    rows = frame("key string, time timestamp, value int", readings)
+    assert_rows(sequences.filled_gaps(rows, ["key"], "time", "value", block_seconds), expected)
+
+
 @pytest.mark.parametrize("block_size", [1, 4, 1000])
 def test_runs_do_not_depend_on_the_blocks(frame, block_size):
     random, starts = Random(3), {}
@@ -183,6 +228,14 @@ def test_rank_is_the_same_when_a_hub_is_split(frame, settings, broadcast_limit):
         assert_rows(graphs.weighted_rank(edges, iterations=3, neighbours_per_part=4), expected)
 
 
+def test_nodes_whose_hashes_collide_keep_their_own_ranks(frame, monkeypatch):
+    monkeypatch.setattr(graphs, "_short_id", lambda node: F.col(node) % 2)
+    weights = {(1, 2): 5, (2, 3): 1, (3, 4): 2}
+    edges = frame("a int, b int, weight bigint", [(*ends, weight) for ends, weight in weights.items()])
+    expected = brute_force.rank_scores(weights | {(b, a): weight for (a, b), weight in weights.items()}, iterations=2)
+    assert_rows(graphs.weighted_rank(edges, iterations=2), expected)
+
+
 def test_frequent_values_stand_out_of_a_tail_that_overflows_the_sketch(spark):
     value = "CASE WHEN id % 100 = 0 THEN 'common' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END AS value"
     found = rows_of(sketches.frequent_values(spark.range(200_000, numPartitions=20).selectExpr(value), "value", 0.01))

@@ -18,11 +18,12 @@ BOUNDED = set()
 PYTHON_QUERIES = {
     *("ascii_fold", "product_name_collisions", "custom_map_product_slugs", "custom_flat_map_word_offsets"),
     *("custom_reduce_median_price", "side_input_nearest_class", "map_udf", "flat_map_udtf", "group_reduce_udf"),
-    "side_input_udf",
+    *("side_input_udf", "file_topics"),
 }
 
 TIMED_SALES = r"""(
-    SELECT *, try_strptime(regexp_extract(sold_at, '(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\.\d{6}', 1), '%Y-%m-%d %H:%M:%S') AS t
+    SELECT *,
+        try_strptime(regexp_extract(sold_at, '(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\.\d{6}', 1), '%Y-%m-%d %H:%M:%S') AS t
     FROM sale_records WHERE year(t) > 0
 )"""
 
@@ -62,7 +63,8 @@ def test_products_per_window_are_within_five_percent(result):
 
 @bounds_of("approx_weekly_products")
 def test_daily_and_weekly_products_are_within_five_percent(result):
-    sold = dict(result.sql(f"SELECT t::DATE, list(product_id) FROM {TIMED_SALES} WHERE product_id NOTNULL GROUP BY ALL"))
+    ids_per_day = f"SELECT t::DATE, list(product_id) FROM {TIMED_SALES} WHERE product_id NOTNULL GROUP BY ALL"
+    sold = dict(result.sql(ids_per_day))
     assert sorted(row[:2] for row in result.rows) == sorted((day, len(ids)) for day, ids in sold.items())
     for day, _, day_products, week_products in result.rows:
         week = set().union(*(sold.get(day - timedelta(days=age), []) for age in range(7)))
@@ -119,7 +121,8 @@ def test_sample_draws_whole_rows_evenly_from_each_class(result):
 def test_classifier_is_no_worse_than_the_nearest_mean_on_held_out_rows(result):
     flowers = result.sql(brute_force.COMPLETE_FLOWERS)
     roles = ["unlabelled" if name is None else "train" if line_no % 5 else "test" for name, _, _, line_no in flowers]
-    assert_rows([row[:4] for row in result.rows], [(*f[2:], role, f[0]) for f, role in zip(flowers, roles, strict=True)])
+    expected = [(*position, role, name) for (name, _, *position), role in zip(flowers, roles, strict=True)]
+    assert_rows([row[:4] for row in result.rows], expected)
 
     training = defaultdict(list)
     for (name, measures, *_), role in zip(flowers, roles, strict=True):
@@ -127,7 +130,10 @@ def test_classifier_is_no_worse_than_the_nearest_mean_on_held_out_rows(result):
             training[name].append(measures)
     means = {name: np.mean(rows, axis=0) for name, rows in training.items() if 100 * len(rows) >= roles.count("train")}
     held_out = [flower for flower, role in zip(flowers, roles, strict=True) if role == "test"]
-    baseline = sum(min((math.dist(mean, row[1]), name) for name, mean in means.items())[1] == row[0] for row in held_out)
+    baseline = sum(
+        min((math.dist(mean, measures), name) for name, mean in means.items())[1] == true_name
+        for true_name, measures, *_ in held_out
+    )
     assert {row[4] for row in result.rows} <= set(training)
     assert sum(row[2] == "test" and row[3] == row[4] for row in result.rows) >= baseline
 

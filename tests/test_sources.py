@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallyline.sources import readers, writers
-from tests.support import assert_rows, lines_in, rows_of, shards, write_file
+from tallyline.sources import readers, tables, writers
+from tests.support import assert_rows, lines_in, plan_of, rows_of, shards, write_file
 
 AWKWARD_TEXTS = [
     *("a,b", '"', '""', '"q', ' "x" ', '",', "\\", 'a\\"b', " lead", "trail ", "\t", "#c", "null", "\\N", "007"),
@@ -53,7 +53,8 @@ def test_malformed_lines_fail_even_if_the_query_ignores_them(spark, tmp_path, ba
 @pytest.mark.parametrize("quoted", [False, True])
 def test_malformed_lines_can_be_quarantined(spark, tmp_path, quoted):
     path = write_file(tmp_path / "input", "a,1", "b", "b,1,2", "b,many", "c,")
-    rows = readers.read_delimited(spark, path, "name string, n int", quoted=quoted, quarantine_path=str(tmp_path / "bad"))
+    quarantine = str(tmp_path / "bad")
+    rows = readers.read_delimited(spark, path, "name string, n int", quoted=quoted, quarantine_path=quarantine)
     assert_rows(rows, [("a", 1), ("c", None)])
     assert lines_in(tmp_path / "bad") == ["b", "b,1,2", "b,many"]
 
@@ -114,3 +115,13 @@ def test_literal_rows_must_fit_their_schema(spark):
     assert readers.from_rows(spark, [], "a string, b int").dtypes == [("a", "string"), ("b", "int")]
     with pytest.raises(ValueError):
         readers.from_rows(spark, [("a",)], "a string, b int")
+
+
+def test_a_table_is_spread_only_if_it_has_too_few_splits(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in {1, cores}:
+        emails = spark.range(1000, numPartitions=files).selectExpr("string(id) AS name", "'' AS email")
+        emails.write.parquet(str(tmp_path / str(files) / "contact_emails.parquet"))
+        rows = tables.read_spread(spark, str(tmp_path / str(files)), "contact_emails")
+        assert ("Exchange" in plan_of(rows)) == (files < cores)
+        assert (rows.rdd.getNumPartitions(), rows.count()) == (cores, 1000)

@@ -62,9 +62,19 @@ def test_merges_and_compaction_keep_one_running_total(spark, frame, tmp_path):
     assert not any(folder in file for folder in table().obsolete_folders() for file in table().read().inputFiles())
 
 
-def test_a_batch_reads_only_its_own_partitions(spark, frame, tmp_path):
+def test_a_large_batch_reads_only_its_own_partitions(spark, frame, settings, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA, partition_by="part")
     table.append("all", frame(SCHEMA, [("p", "a", 1), ("q", "b", 2), (None, "c", 3)]))
-    nearby = table.read(table.partitions_of(frame(SCHEMA, [("q", "x", 0), (None, "y", 0)])))
-    assert "PartitionFilters" in plan_of(nearby)
-    assert_rows(nearby, [("q", "b", 2), (None, "c", 3)])
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nearby = table.read_near(frame(SCHEMA, [("q", "x", 0), (None, "y", 0)]), KEYS)
+        assert "PartitionFilters" in plan_of(nearby) and "Broadcast" not in plan_of(nearby)
+        assert_rows(nearby, [("q", "b", 2), (None, "c", 3)])
+
+
+def test_a_small_batch_gets_only_the_current_rows_of_its_own_keys(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert_rows(table.read_near(frame("key string", [("a",)]), ["key"]), [])
+    table.upsert("one", frame(SCHEMA, [("p", "a", 1), ("p", "b", 1), ("p", None, 1)]))
+    table.upsert("two", frame(SCHEMA, [("p", "a", 2)]))
+    nearby = table.read_near(frame("key string", [("a",), ("a",), (None,), ("new",)]), ["key"])
+    assert_rows(nearby, [("p", "a", 2), ("p", None, 1)])

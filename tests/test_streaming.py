@@ -13,7 +13,7 @@ from tallyline.sources.stored import AppendTable
 from tallyline.sources.tables import CONTACT_TABLES, SALE_RECORD, read_table
 from tallyline.streaming import bursts, milestones, sales, totals
 from tallyline.streaming.replay import Feed
-from tallyline.streaming.runner import arriving_lines, arriving_rows
+from tallyline.streaming.runner import StreamJob, arriving_lines, arriving_rows, each_batch
 from tests import brute_force
 from tests.support import assert_rows, database, lines_in, rows_of, write_file
 
@@ -134,3 +134,15 @@ def test_a_milestone_is_announced_once_despite_returns_and_a_stop(deliver, monke
         deliver(milestones.top_seller_milestones, sale(0, 60, 1), sale(0, 120, -900))
     job = deliver(milestones.top_seller_milestones, sale(0, 180, 5000))
     assert_rows(job.read(), [("7", at(60), 1000, 3)])
+
+
+def test_a_failing_writer_stops_the_whole_running_job(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "file", "line")
+    lines = arriving_lines(spark, str(tmp_path / "inbox"))
+    writers = {
+        "sound": each_batch(lines, lambda batch, rows: None).queryName("sound"),
+        "failing": each_batch(lines, lambda batch, rows: 1 / 0),
+    }
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        StreamJob(str(tmp_path / "job"), writers, lambda: lines).follow("1 second")
+    assert "sound" not in [query.name for query in spark.streams.active]

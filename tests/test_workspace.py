@@ -29,6 +29,7 @@ def test_metrics_come_from_the_same_pass_as_the_action(spark):
 
 def test_a_failure_is_raised_after_the_other_actions_have_finished(spark):
     finished = []
+    actions = {"fails": lambda: 1 / 0, "works": lambda: finished.append(spark.range(3).count())}
     with pytest.raises(ZeroDivisionError):
-        workspace.run_together(spark, {"fails": lambda: 1 / 0, "works": lambda: finished.append(spark.range(3).count())})
+        workspace.run_together(spark, actions)
     assert finished == [3]
