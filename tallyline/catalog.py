@@ -23,19 +23,28 @@ from tallyline.streaming import queries as stream_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_QUERY_MODULES = [
-    *(sales_queries, text_queries, staff_queries, contact_queries, measurement_queries, stream_queries),
-    *(files, rows, groups, values, python_rules),
-]
+_SUBJECT_MODULES = [sales_queries, text_queries, staff_queries, contact_queries, measurement_queries, stream_queries]
+_BASIC_MODULES = [files, rows, groups, values, python_rules]
 _JOB_MODULES = [
-    *(weekly_jobs, weekly_run, validation, archive, upserts),
-    *(counts, search, staff_reports, master, checks, directory, measurement_reports, inboxes),
+    weekly_jobs,
+    weekly_run,
+    validation,
+    archive,
+    upserts,
+    counts,
+    search,
+    staff_reports,
+    master,
+    checks,
+    directory,
+    measurement_reports,
+    inboxes,
 ]
 
 
 def queries() -> dict[str, Query]:
     """Every public function of `(spark, data_dir)` in the query modules."""
-    functions = _public_functions(_QUERY_MODULES)
+    functions = _public_functions(_SUBJECT_MODULES + _BASIC_MODULES)
     return {name: query for name, query in functions.items() if "data_dir" in inspect.signature(query).parameters}
 
 

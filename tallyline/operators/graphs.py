@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import lookup
+from tallyline.operators.joins import MeasuredTable, lookup
 from tallyline.workspace import materialize, measure
 
 # A graph that has shrunk to this many edges is finished by one task, which saves many tiny shuffles.
@@ -45,15 +45,15 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
         edges, measured = measure(edges.where("a != b"), materialize, edges=F.count("*"))
         if measured["edges"] <= small_graph_edges:
             break
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(MeasuredTable.of(_lowest_neighbours(edges, seed=len(merges))))
         for end in ("a", "b"):
-            renamed = lookup(edges, merges[-1].toDF(end, "merged"), [end])
+            renamed = lookup(edges, merges[-1].renamed(end, "merged"), [end])
             edges = renamed.withColumn(end, F.col("merged")).drop("merged")
         edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     labels = edges.select("a", "b").coalesce(1).mapInPandas(_union_find, edges.toDF("node", "component").schema)
     for merge in reversed(merges):
-        resolved = lookup(merge, labels.toDF("merged", "component"), ["merged"], "left")
+        resolved = lookup(merge.rows, labels.toDF("merged", "component"), ["merged"], "left")
         labels = resolved.select("node", F.coalesce("component", "merged").alias("component"))
     return labels
 

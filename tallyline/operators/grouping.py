@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.bags import union_all
 from tallyline.operators.joins import MeasuredTable, lookup
 from tallyline.operators.ranking import running_totals
+from tallyline.workspace import materialize
 
 PAGE_SIZE = 100_000
 
@@ -54,7 +55,8 @@ def gather_pages(
     if large_keys.is_empty:
         return single_pages(rows)
     small, large = (lookup(rows, large_keys, ["_key"], how) for how in ("left_anti", "left_semi"))
-    return single_pages(small).unionByName(_several_pages(large.where(has_value), keys, values, page_size))
+    long_lists = materialize(_several_pages(large.where(has_value), keys, values, page_size))
+    return single_pages(small).unionByName(long_lists)
 
 
 def join_pages(pages: DataFrame, keys: Sequence[str], values: Sequence[str], separator: str) -> DataFrame:

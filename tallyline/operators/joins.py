@@ -1,7 +1,7 @@
 """Joins of a large, possibly skewed table with a keyed table of unknown size."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,10 @@ class MeasuredTable:
         rows, measured = measure(rows, materialize, _size=F.sum(_row_size(rows.schema)), **figures)
         return cls(rows, measured.pop("_size") or 0, measured)
 
+    def renamed(self, *names: str) -> "MeasuredTable":
+        """The same table under other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
     @property
     def is_empty(self) -> bool:
         """Whether the table has no rows."""

@@ -80,6 +80,7 @@ def with_run_start(
         .withColumn(name, F.max(name).over(in_block))
     )
 
+    # A run that reaches the end of its block hands its start to the next block, and on through any blocks it fills.
     next_block = F.col("_block") + block_size
     at_block_start = F.col(name) == F.col("_block")
     in_key = Window.partitionBy(*keys).orderBy("_block")

@@ -4,35 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.sources import readers, writers
-from tallyline.sources.raw_files import restore_files
-from tallyline.sources.tables import EMPLOYEE, OFFER, SCHEMAS, read_table
-from tallyline.workspace import scratch_folder
+from tallyline.sources.raw_files import restored_files
+from tallyline.sources.tables import EMAIL, EMPLOYEE, OFFER, read_table
+from tallyline.workspace import materialize, scratch_folder
 
 WEEKEND = [("Sat", "weekend"), ("Sun", "weekend")]
 WORKING_DAYS = [(day, "working day") for day in ("Mon", "Tue", "Wed", "Thu", "Fri")]
 
 
-def _files_of(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    return restore_files(spark, data_dir, scratch_folder(spark, "files"), table)
-
-
 def _new_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_folder(spark, 'files')}/{name}"
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the text files, blank ones included."""
-    return readers.read_lines(spark, _files_of(spark, data_dir, "text_lines"))
+    with restored_files(spark, data_dir, "text_lines") as files:
+        return materialize(readers.read_lines(spark, files))
 
 
 def read_csv_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older employee file, read from unquoted CSV with header lines and CRLF endings."""
-    return readers.read_delimited(spark, _files_of(spark, data_dir, "employees_first"), EMPLOYEE, header=True)
+    with restored_files(spark, data_dir, "employees_first") as files:
+        return materialize(readers.read_delimited(spark, files, EMPLOYEE, header=True))
 
 
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers, read from headerless tab-separated files into typed columns."""
-    return readers.read_delimited(spark, _files_of(spark, data_dir, "offers"), OFFER, "\t")
+    with restored_files(spark, data_dir, "offers") as files:
+        return materialize(readers.read_delimited(spark, files, OFFER, "\t"))
 
 
 def from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +67,4 @@ def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The email list, written as JSON lines and read back."""
     path = _new_path(spark, "emails")
     writers.write_json(read_table(spark, data_dir, "contact_emails"), path)
-    return readers.read_json(spark, path, SCHEMAS["contact_emails"])
+    return readers.read_json(spark, path, EMAIL)

@@ -39,6 +39,7 @@ class ClassShape(NamedTuple):
 
     def distance(self) -> Column:
         """The squared distance of a row's measures from the centre, after whitening."""
+        # As SQL text, the formula takes one call into the JVM instead of several for each of its terms.
         offsets = [f"({name} - double('{mean!r}'))" for name, mean in zip(MEASURES, self.centre, strict=True)]
         axes = (
             " + ".join(f"{weight!r}D * {offset}" for weight, offset in zip(weights, offsets, strict=True))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators.ranking import sample_per_group
 from tallyline.plans.measurements import classifier, clusters, reports, statistics
 from tallyline.plans.measurements.flowers import MEASURES
-from tallyline.sources.raw_files import restore_files
+from tallyline.sources.raw_files import restored_files
 from tallyline.sources.readers import read_csv
 from tallyline.sources.tables import read_spread, read_table
 from tallyline.workspace import scratch_folder
@@ -16,16 +16,16 @@ TABLE = "flower_measurements"
 def class_mean_sepal_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean sepal width of each class."""
     folder = scratch_folder(spark, "mean-sepal-width")
-    (files,) = restore_files(spark, data_dir, folder, TABLE)
-    reports.run_class_mean_sepal_width(spark, files, f"{folder}/means.csv", quoted=True)
+    with restored_files(spark, data_dir, TABLE) as (files,):
+        reports.run_class_mean_sepal_width(spark, files, f"{folder}/means.csv", quoted=True)
     return read_csv(spark, f"{folder}/means.csv", "class string, mean_sepal_width double")
 
 
 def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four rounded means and the row count of each class."""
     folder = scratch_folder(spark, "class-profile")
-    (files,) = restore_files(spark, data_dir, folder, TABLE)
-    reports.run_class_profile(spark, files, f"{folder}/profile.csv", quoted=True)
+    with restored_files(spark, data_dir, TABLE) as (files,):
+        reports.run_class_profile(spark, files, f"{folder}/profile.csv", quoted=True)
     schema = ", ".join(["class string", *(f"{name} double" for name in MEASURES), "counts bigint"])
     return read_csv(spark, f"{folder}/profile.csv", schema, header=True)
 

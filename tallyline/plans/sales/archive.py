@@ -37,10 +37,13 @@ def sales_missing_from(table: AppendTable, sales: DataFrame) -> DataFrame:
 
 
 def merge_feed(archive: AppendTable, lines: DataFrame, quarantine_path: str | None = None) -> str:
-    """Add the sales in feed lines that the archive lacks, all or none of them. Returns the name of the new batch."""
-    sales, _ = keep_well_formed(parse_feed(lines), quarantine_path)
-    sales = sales.withColumns({name: empty_to_null(name) for name in TEXT_COLUMNS})
+    """Add the sales in feed lines that the archive lacks, all or none of them. Returns the name of the new batch.
+
+    Malformed lines go to `<quarantine_path>/batch=<name>`, so a stopped merge can be rerun just as it was started.
+    """
     batch = f"feed-{uuid.uuid4().hex[:8]}"
+    sales, _ = keep_well_formed(parse_feed(lines), quarantine_path and f"{quarantine_path}/batch={batch}")
+    sales = sales.withColumns({name: empty_to_null(name) for name in TEXT_COLUMNS})
     archive.append(batch, sales_missing_from(archive, sales).withColumn("origin", F.lit("feed")))
     return batch
 

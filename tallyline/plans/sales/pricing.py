@@ -12,6 +12,8 @@ from tallyline.workspace import materialize, measure, report
 
 # Names whose length is a multiple of this are kept out of training. The choice is the same in every run.
 HOLD_OUT_LENGTH = 5
+# Each iteration of the solver is a pass over all names. Later ones only refine words that are too rare to matter.
+_ITERATIONS = 20
 
 
 def price_elasticity(sales: DataFrame, min_sales: int = 30) -> DataFrame:
@@ -61,8 +63,7 @@ def train_price_model(names: DataFrame, name_count: int, hashed_words: int = 1 <
             regParam=1 / name_count,
             standardization=False,
             solver="l-bfgs",
-            maxIter=40,
-            tol=1e-3,
+            maxIter=_ITERATIONS,
         ),
     ]
     return Pipeline(stages=stages).fit(names)

@@ -5,7 +5,6 @@ turned into a double only at the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import decimals_to_doubles
 from tallyline.operators.bags import union_labelled
@@ -26,7 +25,7 @@ from tallyline.plans.sales import (
     weekly_run,
 )
 from tallyline.plans.sales.layouts import SALE_COLUMNS
-from tallyline.sources.raw_files import restore_files
+from tallyline.sources.raw_files import restored_files
 from tallyline.sources.readers import from_rows, read_csv, read_delimited, read_json, read_lines
 from tallyline.sources.tables import read_spread, read_table
 from tallyline.sources.writers import write_table
@@ -44,16 +43,16 @@ def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sellers_on_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sales of 90 units or more whose product is on offer."""
     folder = scratch_folder(spark, "top-sellers-on-offer")
-    inputs = restore_files(spark, data_dir, folder, "sale_feed", "offers")
-    weekly_jobs.run_top_sellers_on_offer(spark, *inputs, f"{folder}/report", quarantine_path=f"{folder}/quarantine")
+    with restored_files(spark, data_dir, "sale_feed", "offers") as inputs:
+        weekly_jobs.run_top_sellers_on_offer(spark, *inputs, f"{folder}/report", quarantine_path=f"{folder}/quarantine")
     return read_csv(spark, f"{folder}/report", "product_id string, product_name string", header=True)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's valid sales without id and time of day, and with their revenue."""
     folder = scratch_folder(spark, "clean-sales")
-    (feed,) = restore_files(spark, data_dir, folder, "sale_feed")
-    weekly_jobs.run_clean_sales(spark, feed, f"{folder}/clean", f"{folder}/quarantine")
+    with restored_files(spark, data_dir, "sale_feed") as (feed,):
+        weekly_jobs.run_clean_sales(spark, feed, f"{folder}/clean", f"{folder}/quarantine")
     schema = "sale_date date, product_name string, unit_price double, quantity bigint, revenue double"
     return read_csv(spark, f"{folder}/clean", schema).fillna({"product_name": ""})
 
@@ -61,16 +60,16 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's revenue per product name, with the names folded to ASCII."""
     folder = scratch_folder(spark, "product-revenue")
-    (export,) = restore_files(spark, data_dir, folder, "sale_export")
-    weekly_jobs.run_product_revenue(spark, export, f"{folder}/revenue", f"{folder}/quarantine")
+    with restored_files(spark, data_dir, "sale_export") as (export,):
+        weekly_jobs.run_product_revenue(spark, export, f"{folder}/revenue", f"{folder}/quarantine")
     return read_json(spark, f"{folder}/revenue", "product string, revenue double")
 
 
 def seller_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names of the feed's top-seller and poor-seller sales."""
     folder = scratch_folder(spark, "seller-tiers")
-    (feed,) = restore_files(spark, data_dir, folder, "sale_feed")
-    weekly_jobs.run_seller_tiers(spark, feed, f"{folder}/products", quarantine_path=f"{folder}/quarantine")
+    with restored_files(spark, data_dir, "sale_feed") as (feed,):
+        weekly_jobs.run_seller_tiers(spark, feed, f"{folder}/products", quarantine_path=f"{folder}/quarantine")
     tiers = {tag: read_lines(spark, f"{folder}/products_{tag}", crlf=False) for tag in weekly_jobs.tier_routes()}
     return union_labelled("tag", tiers).withColumnRenamed("line", "product_name")
 
@@ -78,16 +77,16 @@ def seller_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of feed lines in one-hour windows that slide by half an hour."""
     folder = scratch_folder(spark, "hourly-sales")
-    (feed,) = restore_files(spark, data_dir, folder, "sale_feed")
-    weekly_jobs.run_hourly_sales(spark, feed, f"{folder}/windows")
+    with restored_files(spark, data_dir, "sale_feed") as (feed,):
+        weekly_jobs.run_hourly_sales(spark, feed, f"{folder}/windows")
     return read_delimited(spark, f"{folder}/windows", "window_start string, window_end string, count bigint")
 
 
 def weekly_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each output of a run of all five weekly jobs."""
     folder = scratch_folder(spark, "weekly-sales")
-    inputs = restore_files(spark, data_dir, folder, "sale_feed", "sale_export", "offers")
-    counts = weekly_run.run_weekly_sales(spark, *inputs, f"{folder}/week")
+    with restored_files(spark, data_dir, "sale_feed", "sale_export", "offers") as inputs:
+        counts = weekly_run.run_weekly_sales(spark, *inputs, f"{folder}/week")
     return from_rows(spark, counts.items(), "output_name string, row_count bigint")
 
 
@@ -195,7 +194,8 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_map_product_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its product name turned into an ASCII slug by a Python rule."""
-    return rules.product_slugs(read_spread(spark, data_dir, "sale_records")).select("product_id", "sold_at", "slug")
+    sales = read_spread(spark, data_dir, "sale_records", by=["sold_at"])
+    return rules.product_slugs(sales).select("product_id", "sold_at", "slug")
 
 
 def custom_reduce_median_price(spark: SparkSession, data_dir: str) -> DataFrame:

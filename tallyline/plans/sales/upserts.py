@@ -16,7 +16,7 @@ from tallyline.plans.sales.layouts import timed_sales
 from tallyline.sources import paths
 from tallyline.sources.stored import KeyedTable
 from tallyline.sources.tables import SALE_RECORD
-from tallyline.workspace import materialize, report, scratch_folder
+from tallyline.workspace import materialize, report, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,13 @@ class SalesSummary:
         batch = F.trunc(F.col("delivered_at").cast("date"), period).cast("string")
         pending = self.contributions(sales.withColumn("batch", batch).where(~F.col("batch").isin(self.table.batches())))
         summaries = pending.groupBy("batch", *self.table.keys).agg(*self.combine)
-        staged = f"{scratch_folder(spark, 'batches')}/summaries"
-        summaries.write.parquet(staged, partitionBy="batch")
-        batches = [folder.rpartition("=")[2] for folder in paths.find(spark, f"{staged}/batch=*")]
-        for name in batches:
-            rows = spark.read.schema(summaries.drop("batch").schema).parquet(f"{staged}/batch={name}")
-            self.table.merge(name, rows, self.combine)
+        with temporary_folder(spark, "batches") as folder:
+            staged = f"{folder}/summaries"
+            summaries.write.parquet(staged, partitionBy="batch")
+            batches = [path.rpartition("=")[2] for path in paths.find(spark, f"{staged}/batch=*")]
+            for name in batches:
+                rows = spark.read.schema(summaries.drop("batch").schema).parquet(f"{staged}/batch={name}")
+                self.table.merge(name, rows, self.combine)
         return batches
 
 

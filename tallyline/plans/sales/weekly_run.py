@@ -47,17 +47,16 @@ def _finish(spark: SparkSession, output_folder: str, job_name: str, job: Callabl
     missing = [name for name in OUTPUTS[job_name] if not paths.exists(spark, f"{output_folder}/{name}")]
     if not missing:
         return
-    staging = staging_folder(spark, f"{output_folder}/{job_name}")
-    counts = job(f"{staging}/output", quarantine_path=f"{staging}/quarantine")
-
     quarantine = f"{output_folder}/quarantine/{job_name}"
-    if paths.exists(spark, f"{staging}/quarantine") and not paths.exists(spark, quarantine):
-        paths.move(spark, f"{staging}/quarantine", quarantine)
-    for name in missing:
-        # A job with several outputs takes its output path as a prefix and counts each by name.
-        staged, rows = (f"output_{name}", counts[name]) if name != job_name else ("output", counts["rows"])
-        paths.write_small_file(spark, f"{staging}/{staged}/{_COUNT_MARKER}{rows}")
-        paths.move(spark, f"{staging}/{staged}", f"{output_folder}/{name}")
+    with staging_folder(spark, f"{output_folder}/{job_name}") as staging:
+        counts = job(f"{staging}/output", quarantine_path=f"{staging}/quarantine")
+        if paths.exists(spark, f"{staging}/quarantine") and not paths.exists(spark, quarantine):
+            paths.move(spark, f"{staging}/quarantine", quarantine)
+        for name in missing:
+            # A job with several outputs takes its output path as a prefix and counts each by name.
+            staged, rows = (f"output_{name}", counts[name]) if name != job_name else ("output", counts["rows"])
+            paths.write_small_file(spark, f"{staging}/{staged}/{_COUNT_MARKER}{rows}")
+            paths.move(spark, f"{staging}/{staged}", f"{output_folder}/{name}")
 
 
 def _row_count(spark: SparkSession, output: str) -> int:

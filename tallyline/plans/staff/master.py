@@ -23,9 +23,10 @@ def open_master(spark: SparkSession, path: str) -> KeyedTable:
 def upsert_employees(master: KeyedTable, employees: DataFrame, quarantine_path: str) -> DataFrame:
     """Replace stored records whole, and return each incoming id's `action`: 'inserted', 'updated' or 'unchanged'.
 
-    Of several rows for one id, the one whose line sorts last counts. Rows without an id go to the quarantine table.
-    Only records that differ are written, so repeating an upsert leaves the table as it is.
+    Of several rows for one id, the one whose line sorts last counts. Only records that differ are written, so
+    repeating an upsert leaves the table as it is. Rows without an id go to a new partition of the quarantine table.
     """
+    batch = f"employees-{uuid.uuid4().hex[:8]}"
     latest = F.max_by(F.struct(*EMPLOYEE_COLUMNS), employee_line()).alias("record")
     records = employees.dropna(subset=["emp_id"]).groupBy("emp_id").agg(latest).select("record.*")
     stored = master.read().select("emp_id", employee_line().alias("stored_line"))
@@ -36,10 +37,10 @@ def upsert_employees(master: KeyedTable, employees: DataFrame, quarantine_path:
     )
     steps = {
         "compare": lambda: materialize(records.join(stored, "emp_id", "left").withColumn("action", action)),
-        "quarantine": lambda: employees.where("emp_id IS NULL").write.parquet(quarantine_path),
+        "quarantine": lambda: employees.where("emp_id IS NULL").write.parquet(f"{quarantine_path}/batch={batch}"),
     }
     compared = run_together(employees.sparkSession, steps)["compare"]
-    master.upsert(f"employees-{uuid.uuid4().hex[:8]}", compared.where("action != 'unchanged'"))
+    master.upsert(batch, compared.where("action != 'unchanged'"))
     return compared.select("emp_id", "action")
 
 

@@ -1,11 +1,10 @@
 """The employee jobs, ready to run on the tables of a data folder. The second employee table is the newer one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.operators.bags import union_all, union_labelled
 from tallyline.plans.staff import checks, master, reports, summaries
-from tallyline.sources.raw_files import restore_files
+from tallyline.sources.raw_files import restored_files
 from tallyline.sources.readers import read_lines
 from tallyline.sources.tables import EMPLOYEE_TABLES, read_tables
 from tallyline.workspace import scratch_folder
@@ -14,7 +13,8 @@ from tallyline.workspace import scratch_folder
 def employee_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the four employee reports, for men and for January."""
     folder = scratch_folder(spark, "employee-reports")
-    reports.run_employee_reports(spark, restore_files(spark, data_dir, folder, *EMPLOYEE_TABLES), f"{folder}/staff")
+    with restored_files(spark, data_dir, *EMPLOYEE_TABLES) as inputs:
+        reports.run_employee_reports(spark, inputs, f"{folder}/staff")
     written = reports.report_paths(f"{folder}/staff")
     lines = {name: read_lines(spark, path, header=True, crlf=False) for name, path in written.items()}
     return union_labelled("report", lines)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.functions.text import ASCII_WORD
 from tallyline.operators.bags import union_labelled
 from tallyline.plans.text import counts, index, neighbours, search, topics
-from tallyline.sources.raw_files import restore_files
+from tallyline.sources.raw_files import restored_files
 from tallyline.sources.readers import read_lines
 from tallyline.sources.tables import read_spread, read_table
 from tallyline.workspace import scratch_folder
@@ -22,24 +22,24 @@ def _text(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the text files."""
     folder = scratch_folder(spark, "word-count")
-    (files,) = restore_files(spark, data_dir, folder, "text_lines")
-    counts.run_word_count(spark, files, f"{folder}/counts")
+    with restored_files(spark, data_dir, "text_lines") as (files,):
+        counts.run_word_count(spark, files, f"{folder}/counts")
     return counts.read_counts(spark, f"{folder}/counts")
 
 
 def filtered_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each ASCII word that starts with Company or Delhi occurs in the text files."""
     folder = scratch_folder(spark, "filtered-word-count")
-    (files,) = restore_files(spark, data_dir, folder, "text_lines")
-    counts.run_filtered_word_count(spark, files, f"{folder}/counts")
+    with restored_files(spark, data_dir, "text_lines") as (files,):
+        counts.run_filtered_word_count(spark, files, f"{folder}/counts")
     return counts.read_counts(spark, f"{folder}/counts")
 
 
 def winery_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the winery lists that mention California."""
     folder = scratch_folder(spark, "winery-search")
-    (files,) = restore_files(spark, data_dir, folder, "winery_lines")
-    search.run_search(spark, files, f"{folder}/matches")
+    with restored_files(spark, data_dir, "winery_lines") as (files,):
+        search.run_search(spark, files, f"{folder}/matches")
     return read_lines(spark, f"{folder}/matches", crlf=False)
 
 
@@ -85,7 +85,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent words of each language in the documents."""
-    return counts.top_words(read_spread(spark, data_dir, "documents"), "text", "lang")
+    return counts.top_words(read_spread(spark, data_dir, "documents", by=["doc_id"]), "text", "lang")
 
 
 def winery_term_search(spark: SparkSession, data_dir: str) -> DataFrame:

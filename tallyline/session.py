@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A task that writes to only a few outputs can keep them all open, and need not sort its rows by output first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

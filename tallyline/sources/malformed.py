@@ -48,7 +48,8 @@ def total_well_formed(
 ) -> tuple[DataFrame, int]:
     """Like `keep_well_formed`, for jobs that want only the aggregates `totals` of the good lines per key.
 
-    A single scan serves both outputs: each malformed line passes through the aggregate as a group of its own.
+    A single scan serves both outputs: each malformed line passes through the aggregate as a group of its own. Its
+    position identifies it, so the lines must come in an order that a retried task repeats, as those of files do.
     """
     if quarantine_path is None:
         return fail_on_malformed(parsed).groupBy(*keys).agg(*totals), 0

@@ -1,5 +1,7 @@
 """File system calls, made through Hadoop so that they work wherever Spark can read and write."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -39,27 +41,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in a file or under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that did not exist before, and have it removed when the application ends."""
-    require_absent(spark, path)
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def write_small_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a file holding a marker or a header."""
     file_system, location = _locate(spark, path)
@@ -77,3 +64,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     make_folder(spark, parent(spark, target))
     if not file_system.rename(_locate(spark, source)[1], location):
         raise OSError(f"Could not move {source} to {target}")
+
+
+class TemporaryFolder:
+    """A new folder under `parent_folder`, with a name of its own making. Nothing else is ever deleted by this library.
+
+    It is removed on request, at the end of a `with` block, or at the latest when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent_folder: str, label: str):
+        self.path = f"{parent_folder}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder and what is in it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *exception) -> None:
+        self.remove()

@@ -1,22 +1,29 @@
 """Turning a table back into the files it was loaded from, so that a file job can be rerun on stored data."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import join_fields
-from tallyline.sources.tables import EMPLOYEE, NUMBERED_LINE, OFFER, SCHEMAS, read_spread, read_table
+from tallyline.sources.tables import EMPLOYEE, NUMBERED_LINE, OFFER, POSITION, SCHEMAS, read_spread, read_table
 from tallyline.sources.writers import write_csv, write_lines, write_routed_lines
-from tallyline.workspace import run_together
+from tallyline.workspace import run_together, temporary_folder
 
 
-def restore_files(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> list[str]:
-    """Write each table to `<folder>/<table>` in the layout of its source files, and return these locations."""
-    run_together(spark, {name: lambda name=name: _restore(spark, data_dir, name, folder) for name in tables})
-    return [f"{folder}/{name}" for name in tables]
+@contextmanager
+def restored_files(spark: SparkSession, data_dir: str, *tables: str) -> Iterator[list[str]]:
+    """For the length of a `with` block, a folder per table that holds its rows in the layout of its source files."""
+    with temporary_folder(spark, "files") as folder:
+        locations = {name: f"{folder}/{name}" for name in tables}
+        run_together(spark, {name: partial(_restore, spark, data_dir, name, path) for name, path in locations.items()})
+        yield list(locations.values())
 
 
-def _restore(spark: SparkSession, data_dir: str, name: str, folder: str) -> None:
-    rows, path = read_table(spark, data_dir, name), f"{folder}/{name}"
+def _restore(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
+    rows = read_table(spark, data_dir, name)
     # CRLF endings let a carriage return at the end of a line survive being read again.
     carriage_return = F.lit("\r")
     if SCHEMAS[name] == NUMBERED_LINE:
@@ -29,5 +36,5 @@ def _restore(spark: SparkSession, data_dir: str, name: str, folder: str) -> None
         write_routed_lines(rows.select(F.lit(name).alias("tag"), line.alias("line")), {name: path}, {name: header})
     else:
         # A quoted file cannot be split, so it takes several of them to keep all cores reading.
-        fields = read_spread(spark, data_dir, name).drop("file_id", "line_no")
+        fields = read_spread(spark, data_dir, name).drop(*POSITION)
         write_csv(fields, path, header=fields.columns)

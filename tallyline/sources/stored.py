@@ -92,8 +92,9 @@ class AppendTable:
         if self._partition_by is None:
             probes = MeasuredTable.of(rows.select(fingerprint.alias("_probe")))
         else:
-            part = F.col(self._partition_by)
-            probes = MeasuredTable.of(rows.select(fingerprint.alias("_probe"), part), parts=F.collect_set(part))
+            part = F.col(self._partition_by).cast("string")
+            placed = rows.select(fingerprint.alias("_probe"), self._partition_by)
+            probes = MeasuredTable.of(placed, parts=F.collect_set(part))
             stored = stored.where(part.isin(list(probes.figures["parts"])) | part.isNull())
         if not probes.is_small:
             return stored

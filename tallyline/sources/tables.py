@@ -1,5 +1,7 @@
 """The Parquet tables that the ready-made queries read, each at `<data_dir>/<name>.parquet`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The fields of an employee file, in order.
@@ -19,6 +21,9 @@ PHONE = "name string, phone string"
 MEASUREMENT = "sepal_length double, sepal_width double, petal_length double, petal_width double, class string"
 NUMBERED_LINE = "file_id bigint, line_no bigint, line string"
 
+# The columns that identify a line or a measurement.
+POSITION = ("file_id", "line_no")
+
 SCHEMAS = {
     "sale_records": SALE_RECORD,
     "sale_feed": NUMBERED_LINE,
@@ -42,10 +47,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work per row. It is shuffled only if its splits would leave half of the cores idle."""
+def read_spread(spark: SparkSession, data_dir: str, name: str, by: Sequence[str] = POSITION) -> DataFrame:
+    """Read a table for costly work per row, dealt out `by` some columns if its splits would leave half the cores idle.
+
+    A large table always has enough splits, and so is never shuffled.
+    """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: list[str]) -> list[DataFrame]:

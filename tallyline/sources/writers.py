@@ -1,7 +1,6 @@
 """Writers for text, CSV, JSON and Parquet. None overwrites; those for text formats return the rows written."""
 
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +56,9 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def staging_folder(spark: SparkSession, beside: str) -> str:
+def staging_folder(spark: SparkSession, beside: str) -> paths.TemporaryFolder:
     """A new hidden folder next to an output, where that output can be finished before it gets its name."""
-    return paths.make_temporary_folder(spark, f"{paths.parent(spark, beside)}/_staging-{uuid.uuid4().hex[:12]}")
+    return paths.TemporaryFolder(spark, paths.parent(spark, beside), "_staging")
 
 
 def write_single_file(rows: DataFrame, path: str, write: Callable[..., int] = write_csv, **options) -> int:
@@ -69,9 +68,9 @@ def write_single_file(rows: DataFrame, path: str, write: Callable[..., int] = wr
     """
     spark = rows.sparkSession
     paths.require_absent(spark, path)
-    folder = f"{staging_folder(spark, path)}/report"
-    written = write(rows.repartition(1), folder, **options)
-    _move_only_shard(spark, folder, path)
+    with staging_folder(spark, path) as staging:
+        written = write(rows.repartition(1), f"{staging}/report", **options)
+        _move_only_shard(spark, f"{staging}/report", path)
     return written
 
 
@@ -96,25 +95,27 @@ def write_routed_lines(
     headers = headers or {}
     for path in outputs.values():
         paths.require_absent(spark, path)
-    staged = f"{staging_folder(spark, next(iter(outputs.values())))}/routed"
+    lines = routed.select("tag", "line")
+    with staging_folder(spark, next(iter(outputs.values()))) as staging:
+        counts = _write_by_tag(lines.repartition(1) if single_file else lines, f"{staging}/routed", outputs, headers)
+        for tag, path in outputs.items():
+            folder = f"{staging}/routed/tag={tag}"
+            if not paths.exists(spark, folder):
+                paths.write_small_file(spark, f"{folder}/part-00000.txt", f"{headers[tag]}\n" if tag in headers else "")
+            if single_file:
+                _move_only_shard(spark, folder, path)
+            else:
+                paths.move(spark, folder, path)
+                paths.write_small_file(spark, f"{path}/{paths.SUCCESS_MARKER}")
+    return counts
 
-    def write(lines: DataFrame) -> None:
-        headed = _with_headers(lines, headers) if headers else lines
-        headed.write.partitionBy("tag").option("maxRecordsPerFile", 0).text(staged)
 
-    lines = routed.select("tag", "line")
-    counters = {tag: F.count_if(F.col("tag") == tag) for tag in outputs}
-    _, counts = measure(lines.repartition(1) if single_file else lines, write, **counters)
-
-    for tag, path in outputs.items():
-        folder = f"{staged}/tag={tag}"
-        if not paths.exists(spark, folder):
-            paths.write_small_file(spark, f"{folder}/part-00000.txt", f"{headers[tag]}\n" if tag in headers else "")
-        if single_file:
-            _move_only_shard(spark, folder, path)
-        else:
-            paths.move(spark, folder, path)
-            paths.write_small_file(spark, f"{path}/{paths.SUCCESS_MARKER}")
+def _write_by_tag(lines: DataFrame, folder: str, tags: Iterable[str], headers: Mapping[str, str]) -> dict[str, int]:
+    def write(counted: DataFrame) -> None:
+        headed = _with_headers(counted, headers) if headers else counted
+        headed.write.partitionBy("tag").option("maxRecordsPerFile", 0).text(folder)
+
+    _, counts = measure(lines, write, **{tag: F.count_if(F.col("tag") == tag) for tag in tags})
     return counts
 
 

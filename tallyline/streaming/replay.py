@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import epoch_seconds
 from tallyline.sources import paths
 from tallyline.streaming.runner import StreamJob, arriving_rows
-from tallyline.workspace import scratch_folder
+from tallyline.workspace import temporary_folder
 
 DELIVERIES = 3
 
@@ -16,7 +16,8 @@ class Feed:
 
     def __init__(self, rows: DataFrame, number: Column):
         self._spark = rows.sparkSession
-        folder = scratch_folder(self._spark, "replay")
+        self._files = temporary_folder(self._spark, "replay")
+        folder = self._files.path
         rows.withColumn("delivery", number).write.parquet(f"{folder}/waiting", partitionBy="delivery")
         waiting = paths.find(self._spark, f"{folder}/waiting/delivery=*")
         self._waiting = sorted((int(path.rpartition("=")[2]), path) for path in waiting)
@@ -44,9 +45,17 @@ class Feed:
         paths.move(self._spark, path, f"{self._inbox}/{number}")
         return True
 
+    def close(self) -> None:
+        """Remove the feed's copy of the table. Its stream cannot be read after this."""
+        self._files.remove()
+
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Run a job over all deliveries and return its result. It stops after each and resumes from its checkpoint."""
-    while sum(feed.deliver_next() for feed in feeds):
-        job.drain()
+    try:
+        while sum(feed.deliver_next() for feed in feeds):
+            job.drain()
+    finally:
+        for feed in feeds:
+            feed.close()
     return job.read()

@@ -3,7 +3,6 @@
 import logging
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -32,14 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
         elif current is None:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            local = f"file://{tempfile.gettempdir()}/tallyline-{uuid.uuid4().hex}"
-            context.setCheckpointDir(paths.make_temporary_folder(spark, local))
+            context.setCheckpointDir(paths.TemporaryFolder(spark, f"file://{tempfile.gettempdir()}", "tallyline").path)
         return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession, label: str) -> paths.TemporaryFolder:
+    """A new, empty folder in the shared folder, for data that is done with at the end of a `with` block."""
+    return paths.TemporaryFolder(spark, shared_folder(spark), label)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder. It lasts as long as the application."""
-    return paths.make_temporary_folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+    """A new, empty folder in the shared folder, for results that are read later. It lasts until Spark ends."""
+    return temporary_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -25,27 +25,27 @@ ARROW_TYPES = {
 
 IDS = ["7"] * 6 + ["007", "7 ", "10", "9", "", '"7"', "é", "😀", "\uffee", "#1"]
 NAMES = [
-    *("Café", "Cafe", "Cafe\u0301", "ﬁne Mug", "fine Mug", "茶碗", "чашка", "", " ", " padded ", "Mug Mug | 2"),
-    *('"quoted', 'a "b" c', '""', "a,b", "back\\slash\\", "ends in CR\r", "#hash", "null", "½ x²", "long " * 300),
+    "Café", "Cafe", "Cafe\u0301", "ﬁne Mug", "fine Mug", "茶碗", "чашка", "", " ", " padded ", "Mug Mug | 2",
+    '"quoted', 'a "b" c', '""', "a,b", "back\\slash\\", "ends in CR\r", "#hash", "null", "½ x²", "long " * 300,
 ]
 BROKEN_TIMES = [
-    *("2024-02-30 10:00:00.000000", "2024-03-01 24:00:00.000000", "2024-03-01 10:00:60.000000", "pending", ""),
-    *("0000-00-00 00:00:00.000000", "0000-01-01 00:00:00.000000", "2024-03-01 10:00:00.123", "2024-03-01"),
-    *("2024-03-01T10:00:00.000000", "2024-03-01 10:00:00x000000", "2024-3-1 10:00:00.000000"),
+    "2024-02-30 10:00:00.000000", "2024-03-01 24:00:00.000000", "2024-03-01 10:00:60.000000", "pending", "",
+    "0000-00-00 00:00:00.000000", "0000-01-01 00:00:00.000000", "2024-03-01 10:00:00.123", "2024-03-01",
+    "2024-03-01T10:00:00.000000", "2024-03-01 10:00:00x000000", "2024-3-1 10:00:00.000000",
     "2024-13-01 10:00:00.000000 2024-04-01 10:00:00.000000",
 ]
 PRICES = ["0", "1", "1.5", "2.50", "19.99", "-3.10", "9999999999.99"]
 QUANTITIES = [-600, -2, 0, 1, 5, 6, 89, 90, 400, 999, 1000]
 ODD_NUMBERS = ["", "n/a", "80.0", "+5", " 12 ", "1,299", "1e3", "9" * 22, "٣", "5\r", "1.234", ".5", "5.", "\u00a090"]
 WORDS = [
-    *("the", "the", "the", "the", "The", "of", "of", "Delhi", "Delhiite", "NewDelhi", "Company's", "company", "'"),
-    *("'Company", "naïve", "nai\u0308ve", "it’s", "a_b", "x²", "1947", "слово", "𝐚𝐛𝐜𝐝𝐞𝐟𝐠𝐡𝐢𝐣", "😀"),
-    *("well-being", "ninelette"),
+    "the", "the", "the", "the", "The", "of", "of", "Delhi", "Delhiite", "NewDelhi", "Company's", "company", "'",
+    "'Company", "naïve", "nai\u0308ve", "it’s", "a_b", "x²", "1947", "слово", "𝐚𝐛𝐜𝐝𝐞𝐟𝐠𝐡𝐢𝐣", "😀",
+    "well-being", "ninelette",
 ]
 JOIN_DATES = ["1/5/24", "01/05/24", "2/29/00", "2/29/24", "2/30/24", "13/1/24", "1/5/2024", "0/5/24", "1/5/24\r"]
 WINERY_PARTS = [
-    *("California", "Californian", "california", "Califórnia"),
-    *("St.", "Sty", "100%", "rosé", '"a,b"', ".*.*", "\r"),
+    "California", "Californian", "california", "Califórnia",
+    "St.", "Sty", "100%", "rosé", '"a,b"', ".*.*", "\r",
 ]
 BLANKS = ["", " ", "\t", "\u00a0\u2003", "\u200b", "\x1c", "\x85", "...", "\r"]
 

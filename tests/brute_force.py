@@ -148,8 +148,8 @@ def petal_width_regression(sql):
 QUERIES = {
     query.__name__: query
     for query in (
-        *(product_revenue, stream_product_revenue, weekly_sales_run, ascii_fold, custom_map_product_slugs),
-        *(product_name_collisions, product_identity_groups, contact_identity_clusters, word_rank),
-        *(measurement_clusters, petal_width_regression),
+        product_revenue, stream_product_revenue, weekly_sales_run, ascii_fold, custom_map_product_slugs,
+        product_name_collisions, product_identity_groups, contact_identity_clusters, word_rank,
+        measurement_clusters, petal_width_regression,
     )
 }

@@ -12,7 +12,7 @@ from tallyline.plans.sales import archive, validation, weekly_jobs, weekly_run
 from tallyline.plans.staff import checks, master
 from tallyline.plans.staff import reports as staff_reports
 from tallyline.plans.text import counts, search
-from tallyline.sources.stored import KeyedTable
+from tallyline.sources.stored import AppendTable, KeyedTable
 from tallyline.sources.tables import EMPLOYEE_COLUMNS
 from tests.support import assert_rows, lines_in, shards, write_file
 
@@ -155,6 +155,26 @@ def test_merging_the_same_sales_again_adds_nothing(spark, tmp_path):
     assert added == [{"added": 4}, {"added": 0}, {"added": 1}]
 
 
+def test_a_stopped_merge_is_rerun_with_the_same_arguments(spark, tmp_path, monkeypatch, feed):
+    def stop(*arguments):
+        raise InterruptedError
+
+    arguments = (spark, feed, str(tmp_path / "archive"), str(tmp_path / "bad"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendTable, "append", stop)
+        archive.run_archive_merge(*arguments)
+    assert archive.run_archive_merge(*arguments) == {"added": 4}
+    (batch,) = archive.open_archive(spark, str(tmp_path / "archive")).batches()
+    assert lines_in(tmp_path / "bad" / f"batch={batch}") == [CUT, EXTRA_FIELD]
+
+
+def test_the_archive_recognises_sales_from_the_ends_of_the_calendar(spark, tmp_path):
+    days = ["0001-01-01", "1582-10-12", "9999-12-31"]
+    feed = write_file(tmp_path / "feed", *(f"7\t{day} 10:00:00.000000\tMug\t1\t1" for day in days))
+    added = [archive.run_archive_merge(spark, feed, str(tmp_path / "archive")) for _ in range(2)]
+    assert added == [{"added": 3}, {"added": 0}]
+
+
 def test_word_count_writes_counts_and_reports_statistics(spark, tmp_path):
     text = write_file(tmp_path / "text", "The the the, Bhārat's", "", "\t", "...")
     figures = counts.run_word_count(spark, text, str(tmp_path / "out"))
@@ -206,13 +226,14 @@ def test_repeating_an_employee_upsert_changes_nothing(spark, tmp_path):
     older = write_file(tmp_path / "older", "header", employee(emp_id="1", city="A"), employee(emp_id="2"))
     newer = write_file(tmp_path / "newer", "header", employee(emp_id="1"), employee(emp_id="3"), employee(city="No id"))
     figures = [
-        master.run_employee_upsert(spark, path, str(tmp_path / "master"), str(tmp_path / f"bad{run}"))
-        for run, path in enumerate([older, newer, newer])
+        master.run_employee_upsert(spark, path, str(tmp_path / "master"), str(tmp_path / "bad"))
+        for path in (older, newer, newer)
     ]
     assert figures == [{"inserted": 2}, {"inserted": 1, "updated": 1}, {"unchanged": 2}]
     stored = master.open_master(spark, str(tmp_path / "master")).read()
     assert_rows(stored.select("emp_id", "city"), [("1", None), ("2", None), ("3", None)])
-    assert_rows(spark.read.parquet(str(tmp_path / "bad1")).select("city"), [("No id",)])
+    quarantine = spark.read.parquet(str(tmp_path / "bad")).groupBy("batch", "city").count()
+    assert_rows(quarantine.drop("batch"), [("No id", 1), ("No id", 1)])
 
 
 def test_employee_checks_split_the_records(spark, tmp_path):

@@ -31,7 +31,7 @@ def test_unicode_words_keep_case_digits_and_apostrophes(check):
     cases = {
         "Bhārat's 1947 a_b": ["Bhārat's", "1947", "a_b"],
         "it’s well-known": ["it", "s", "well", "known"],
-        "naïve x² ' 😀": ["nai", "ve", "x²", "'"],
+        "nai\u0308ve x² ' 😀": ["nai", "ve", "x²", "'"],
         " \t": [],
     }
     check(text.words, cases)
@@ -42,8 +42,8 @@ def test_ascii_words_end_at_digits_and_accents(check):
 
 
 def test_strip_and_blank_know_all_white_space(check):
-    check(text.strip, {"\t a b 　": "a b", "​": "​", " ": ""})
-    check(text.is_blank, {"": True, "\t \x85": True, "​": False, "\x1c": False, " .": False})
+    check(text.strip, {"\t a b\u00a0\u3000": "a b", "\u200b": "\u200b", " ": ""})
+    check(text.is_blank, {"": True, "\t\u00a0\x85": True, "\u200b": False, "\x1c": False, " .": False})
 
 
 def test_start_anchor_covers_every_alternative(check):
@@ -112,10 +112,10 @@ def test_means_round_exact_ties_away_from_zero(frame):
 
 def test_event_time_is_the_first_full_time_cut_to_seconds(check):
     unusable = [
-        *("2024-02-30 10:00:00.000000", "2024-03-01 24:00:00.000000", "2024-03-01 10:00:60.000000", ""),
-        *("0000-01-01 00:00:00.000000", "2024-03-01 10:00:00.12345", "2024-03-01 10:00:00x000000", "pending"),
-        *("2024-03-01T10:00:00.000000", "2024-03-01 10:00:00.12345Z", "2024-03-01 10:00:00.+12345", "2024-03-01"),
-        *("2024-03-01 10:00:00.1234.5", "2024-03-01 10:00:00. 12345", "2024-03-01 10:00:0Z.000000"),
+        "2024-02-30 10:00:00.000000", "2024-03-01 24:00:00.000000", "2024-03-01 10:00:60.000000", "",
+        "0000-01-01 00:00:00.000000", "2024-03-01 10:00:00.12345", "2024-03-01 10:00:00x000000", "pending",
+        "2024-03-01T10:00:00.000000", "2024-03-01 10:00:00.12345Z", "2024-03-01 10:00:00.+12345", "2024-03-01",
+        "2024-03-01 10:00:00.1234.5", "2024-03-01 10:00:00. 12345", "2024-03-01 10:00:0Z.000000",
         "2024-13-01 10:00:00.000000 2024-04-01 10:00:00.000000",
     ]
     cases = {

@@ -16,9 +16,9 @@ from tests.support import assert_rows, database, plan_of
 STATEMENTS = sqltext.statements()
 BOUNDED = set()
 PYTHON_QUERIES = {
-    *("ascii_fold", "product_name_collisions", "custom_map_product_slugs", "custom_flat_map_word_offsets"),
-    *("custom_reduce_median_price", "side_input_nearest_class", "map_udf", "flat_map_udtf", "group_reduce_udf"),
-    *("side_input_udf", "file_topics"),
+    "ascii_fold", "product_name_collisions", "custom_map_product_slugs", "custom_flat_map_word_offsets",
+    "custom_reduce_median_price", "side_input_nearest_class", "map_udf", "flat_map_udtf", "group_reduce_udf",
+    "side_input_udf", "file_topics",
 }
 
 TIMED_SALES = r"""(

@@ -10,8 +10,8 @@ from tallyline.sources import readers, tables, writers
 from tests.support import assert_rows, lines_in, plan_of, rows_of, shards, write_file
 
 AWKWARD_TEXTS = [
-    *("a,b", '"', '""', '"q', ' "x" ', '",', "\\", 'a\\"b', " lead", "trail ", "\t", "#c", "null", "\\N", "007"),
-    *("a\rb", "a\r", "a\nb", "a\r\nb", "\n", "é😀\x85", "\x00z", "x" * 50_000, "", None),
+    "a,b", '"', '""', '"q', ' "x" ', '",', "\\", 'a\\"b', " lead", "trail ", "\t", "#c", "null", "\\N", "007",
+    "a\rb", "a\r", "a\nb", "a\r\nb", "\n", "é😀\x85", "\x00z", "x" * 50_000, "", None,
 ]
 
 
@@ -122,6 +122,6 @@ def test_a_table_is_spread_only_if_it_has_too_few_splits(spark, tmp_path):
     for files in {1, cores}:
         emails = spark.range(1000, numPartitions=files).selectExpr("string(id) AS name", "'' AS email")
         emails.write.parquet(str(tmp_path / str(files) / "contact_emails.parquet"))
-        rows = tables.read_spread(spark, str(tmp_path / str(files)), "contact_emails")
+        rows = tables.read_spread(spark, str(tmp_path / str(files)), "contact_emails", by=["name"])
         assert ("Exchange" in plan_of(rows)) == (files < cores)
         assert (rows.rdd.getNumPartitions(), rows.count()) == (cores, 1000)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline import workspace
+from tallyline.sources import paths
 
 
 def test_checkpoints_and_scratch_folders_lie_in_the_configured_folder(spark):
@@ -16,6 +17,14 @@ def test_checkpoints_and_scratch_folders_lie_in_the_configured_folder(spark):
     assert spark.sparkContext.getCheckpointDir().startswith(configured)
 
 
+def test_a_temporary_folder_goes_with_its_block_and_takes_nothing_else(spark):
+    kept = workspace.scratch_folder(spark, "label")
+    with pytest.raises(InterruptedError), workspace.temporary_folder(spark, "label") as folder:
+        paths.write_small_file(spark, f"{folder}/part")
+        raise InterruptedError
+    assert paths.exists(spark, kept) and not paths.exists(spark, folder)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
