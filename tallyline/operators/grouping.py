@@ -45,7 +45,7 @@ def gather_pages(
     whole_key = F.struct(*keys).alias("_key")
     rows = rows.select(whole_key, *keys, *values, weight.alias("_copies"))
     sizes = rows.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
-    large_keys = MeasuredTable.of(sizes.where(F.col("_size") > page_size).select(whole_key))
+    large_keys = MeasuredTable.of(sizes.where(F.col("_size") > page_size).select(whole_key, "_size"))
 
     def single_pages(small: DataFrame) -> DataFrame:
         lists = (_expanded_runs(name) if copies else F.sort_array(F.collect_list(name)).alias(name) for name in values)
@@ -54,9 +54,9 @@ def gather_pages(
 
     if large_keys.is_empty:
         return single_pages(rows)
-    small, large = (lookup(rows, large_keys, ["_key"], how) for how in ("left_anti", "left_semi"))
-    long_lists = materialize(_several_pages(large.where(has_value), keys, values, page_size))
-    return single_pages(small).unionByName(long_lists)
+    sized = lookup(rows, large_keys, ["_key"], "left")
+    long_lists = _several_pages(sized.where(has_value & F.isnotnull("_size")), keys, values, page_size)
+    return single_pages(sized.where("_size IS NULL")).unionByName(materialize(long_lists))
 
 
 def join_pages(pages: DataFrame, keys: Sequence[str], values: Sequence[str], separator: str) -> DataFrame:

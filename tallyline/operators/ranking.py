@@ -40,23 +40,27 @@ def running_totals(
     `order` must leave no ties within a group, and `groups` may be empty. The rows are cut into sorted slices of
     similar size, so a large group spans many tasks. Only one subtotal per group and slice is summed across slices.
     """
-    sliced = materialize(
-        rows.withColumns({f"_{name}": amount for name, amount in amounts.items()})
-        .repartitionByRange(*groups, *order)
-        .withColumn("_slice", F.struct(*groups, F.spark_partition_id().alias("_number")))
-    )
-    subtotals = sliced.groupBy("_slice").agg(*(F.sum(f"_{name}").alias(name) for name in amounts))
-    whole_group = Window.partitionBy(*(f"_slice.{group}" for group in groups))
-    earlier = whole_group.orderBy("_slice._number").rowsBetween(Window.unboundedPreceding, -1)
+    # Inside a struct, null groups join with themselves. The constant stands in where there are no groups.
+    place = {"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(0), *groups)}
+    counted = rows.withColumns({f"_{name}": amount for name, amount in amounts.items()})
+    sliced = materialize(counted.repartitionByRange(*groups, *order).withColumns(place))
+
+    subtotals = sliced.groupBy(*place).agg(*(F.sum(f"_{name}").alias(name) for name in amounts))
+    whole_group = Window.partitionBy("_group")
+    earlier = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = subtotals.select(
-        "_slice",
+        *place,
         *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts),
     )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # Each slice gets a task of its own. Hashing would give several to some tasks and none to others.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced, offsets = (side.repartitionById(tasks, "_slice") for side in (sliced, offsets))
+    so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(f"_{name}").over(so_far) for name in amounts}
-    joined = sliced.join(offsets.hint("shuffle_hash"), "_slice")
-    return joined.withColumns(running).drop("_slice", *(f"_{name}" for name in amounts))
+    joined = sliced.join(offsets.hint("shuffle_hash"), list(place)).withColumns(running)
+    return joined.select(*rows.columns, *running, *(f"total_{name}" for name in amounts))
 
 
 def shared_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str = "rank") -> DataFrame:
