@@ -44,7 +44,7 @@ class MeasuredTable:
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast under `spark.sql.autoBroadcastJoinThreshold`."""
-        return self.size <= self.rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return self.is_empty or self.size <= self.rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], how: str = "inner") -> DataFrame:

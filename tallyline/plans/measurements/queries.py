@@ -26,8 +26,7 @@ def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "class-profile")
     with restored_files(spark, data_dir, TABLE) as (files,):
         reports.run_class_profile(spark, files, f"{folder}/profile.csv", quoted=True)
-    schema = ", ".join(["class string", *(f"{name} double" for name in MEASURES), "counts bigint"])
-    return read_csv(spark, f"{folder}/profile.csv", schema, header=True)
+    return read_csv(spark, f"{folder}/profile.csv", reports.PROFILE_SCHEMA, header=True)
 
 
 def class_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from tallyline.sources.tables import MEASUREMENT
 from tallyline.sources.writers import write_single_file
 from tallyline.workspace import report
 
+PROFILE_SCHEMA = ", ".join(["class string", *(f"{name} double" for name in MEASURES), "counts bigint"])
+
 
 def mean_sepal_width(flowers: DataFrame) -> DataFrame:
     """Each class's unrounded mean sepal width."""

@@ -240,6 +240,11 @@ def top_products_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.top_products_per_window(_sales(spark, data_dir))
 
 
+def hourly_sales_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of every sliding hour, with those that have no usable time counted at their delivery."""
+    return timeline.complete_counts(_sales(spark, data_dir))
+
+
 def hourly_sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sliding hour, flagged if it is far above the same time in the week before."""
     return timeline.spikes(_sales(spark, data_dir))

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import DAY, HOUR, period_number
+from tallyline.functions.times import DAY, HOUR, epoch_seconds, event_time, period_number
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.windows import SLIDE_SECONDS, count_per_window, sliding_window
 from tallyline.plans.sales.layouts import timed_sales
 from tallyline.workspace import materialize, measure
 
 
+def complete_counts(sales: DataFrame) -> DataFrame:
+    """The sales per sliding hour with none left out: one without a usable time counts when it was delivered."""
+    arrival = F.timestamp_seconds(epoch_seconds("delivered_at"))
+    return count_per_window(sales, event_time("sold_at", fallback=arrival))
+
+
 def top_products_per_window(sales: DataFrame, limit: int = 3) -> DataFrame:
     """The products with the most units in every sliding hour. Ties go to the id that sorts first."""
     units = (

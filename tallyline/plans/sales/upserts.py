@@ -6,6 +6,7 @@ commutative, so late sales and the division into batches cannot change the outco
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,9 @@ def daily_totals(spark: SparkSession, path: str) -> SalesSummary:
     return SalesSummary(table, _daily_contributions, [*sums, F.max("last_delivered_at").alias("last_delivered_at")])
 
 
-def run_daily_totals(spark: SparkSession, sales_path: str, table_path: str) -> dict:
-    """Bring the stored daily totals up to date with the whole weeks of deliveries in a Parquet table of sales."""
-    sales = spark.read.schema(SALE_RECORD).parquet(sales_path)
+def run_daily_totals(spark: SparkSession, sales_path: str, table_path: str, today: str | None = None) -> dict:
+    """Bring the stored daily totals up to date from Parquet sales, with each week of deliveries that has ended."""
+    sales = _ended_periods(spark, sales_path, "week", today)
     return report("daily_totals", loaded=daily_totals(spark, table_path).catch_up(sales, "week"))
 
 
@@ -97,12 +98,19 @@ def product_catalog(spark: SparkSession, path: str) -> SalesSummary:
     return SalesSummary(KeyedTable(spark, path, schema, ["product_id"]), _catalog_contributions, combine)
 
 
-def run_product_catalog(spark: SparkSession, sales_path: str, table_path: str) -> dict:
-    """Bring the stored catalogue up to date with the whole months of deliveries in a Parquet table of sales."""
-    sales = spark.read.schema(SALE_RECORD).parquet(sales_path)
+def run_product_catalog(spark: SparkSession, sales_path: str, table_path: str, today: str | None = None) -> dict:
+    """Bring the stored catalogue up to date from Parquet sales, with each month of deliveries that has ended."""
+    sales = _ended_periods(spark, sales_path, "month", today)
     return report("product_catalog", loaded=product_catalog(spark, table_path).catch_up(sales, "month"))
 
 
 def _catalog_contributions(sales: DataFrame) -> DataFrame:
     complete = timed_sales(sales.dropna(subset=["product_id", "product_name", "unit_price"]))
     return complete.selectExpr("*", "sale_time AS first_sale_time", "sale_time AS last_sale_time")
+
+
+def _ended_periods(spark: SparkSession, sales_path: str, period: str, today: str | None) -> DataFrame:
+    """The sales delivered before the period of `today`. That one must wait, because a period is loaded only once."""
+    day = date.fromisoformat(today) if today else datetime.now(timezone.utc).date()
+    sales = spark.read.schema(SALE_RECORD).parquet(sales_path)
+    return sales.where(F.col("delivered_at") < F.trunc(F.lit(day), period).cast("timestamp_ntz"))

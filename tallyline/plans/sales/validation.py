@@ -22,7 +22,7 @@ TYPED_FIELDS = ["product_id", "sale_time", "product_name", "unit_price", "quanti
 
 
 def validate_feed(lines: DataFrame) -> DataFrame:
-    """Every line with its position columns and `status`: the typed fields if it is 'ok', otherwise its text."""
+    """Every line with its position, `status` and `outcome`: the typed fields if it is 'ok', otherwise its text."""
     cases = " ".join(f"WHEN {condition} THEN '{status}'" for status, condition in PROBLEMS.items())
     judged = with_sale_time(parse_feed(lines)).selectExpr("*", f"CASE {cases} ELSE 'ok' END AS status")
     return judged.selectExpr(
@@ -30,6 +30,7 @@ def validate_feed(lines: DataFrame) -> DataFrame:
         "status",
         *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in TYPED_FIELDS),
         "if(status = 'ok', NULL, line) AS line",
+        "if(status = 'ok', 'loaded', 'quarantined') AS outcome",
     )
 
 
@@ -38,10 +39,8 @@ def load_feed(lines: DataFrame, output_folder: str) -> tuple[DataFrame, dict]:
 
     Returns all rows as stored, and the number of lines per status.
     """
-    outcome = F.when(F.col("status") == "ok", "loaded").otherwise("quarantined")
     counters = {status: F.count_if(F.col("status") == status) for status in ["ok", *PROBLEMS]}
-    judged = validate_feed(lines).withColumn("outcome", outcome)
-    stored, counts = measure(judged, lambda rows: write_table(rows, output_folder, "outcome"), **counters)
+    stored, counts = measure(validate_feed(lines), lambda rows: write_table(rows, output_folder, "outcome"), **counters)
     return stored, report("feed_validation", **counts)
 
 

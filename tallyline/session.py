@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +15,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A task that writes to only a few outputs can keep them all open, and need not sort its rows by output first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Running totals keep a row per key for ever. The default state store would hold them all on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tallyline.plans.sales.layouts import read_offered_ids
-from tallyline.sources.tables import EMAIL, PHONE, SALE_RECORD
+from tallyline.sources.tables import EMAIL, MEASUREMENT, PHONE, SALE_RECORD
 from tallyline.streaming import bursts, milestones, sales, totals
 from tallyline.streaming.runner import arriving_lines, arriving_rows
 from tallyline.workspace import report
@@ -13,12 +13,15 @@ from tallyline.workspace import report
 _arriving_sales = partial(arriving_rows, schema=SALE_RECORD)
 _arriving_emails = partial(arriving_rows, schema=EMAIL)
 _arriving_phones = partial(arriving_rows, schema=PHONE)
+_arriving_flowers = partial(arriving_rows, schema=MEASUREMENT)
 
 # Each job, with a reader for each of its inputs.
 JOBS = {
     "hourly-sales": (totals.hourly_sales, [arriving_lines]),
     "product-revenue": (totals.product_revenue, [arriving_lines]),
     "word-count": (totals.word_counts, [arriving_lines]),
+    "feed-validation": (sales.feed_validation, [arriving_lines]),
+    "class-profile": (totals.class_profile, [_arriving_flowers]),
     "contact-directory": (totals.contact_directory, [_arriving_emails, _arriving_phones]),
     "closed-windows": (sales.closed_windows, [_arriving_sales]),
     "seller-tiers": (sales.seller_tiers, [_arriving_sales]),

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.numbers import decimals_to_doubles
 from tallyline.plans.contacts.directory import flat_entries
-from tallyline.sources.tables import CONTACT_TABLES, read_table, read_tables
+from tallyline.plans.sales.validation import TYPED_FIELDS
+from tallyline.sources.tables import CONTACT_TABLES, POSITION, read_table, read_tables
 from tallyline.streaming import bursts, milestones, sales, totals
 from tallyline.streaming.replay import Feed, replay
 from tallyline.workspace import scratch_folder
 
 
-def _line_feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
+def _unordered_feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
     return Feed.shuffled(read_table(spark, data_dir, table))
 
 
@@ -20,22 +21,35 @@ def _sales_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hourly counts, kept current while the feed's files arrive."""
-    feed = _line_feed(spark, data_dir, "sale_feed")
+    feed = _unordered_feed(spark, data_dir, "sale_feed")
     return replay(totals.hourly_sales(feed.stream, scratch_folder(spark, "hourly-sales")), feed)
 
 
 def stream_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue per product name, kept current while the export's files arrive."""
-    feed = _line_feed(spark, data_dir, "sale_export")
+    feed = _unordered_feed(spark, data_dir, "sale_export")
     return decimals_to_doubles(replay(totals.product_revenue(feed.stream, scratch_folder(spark, "revenue")), feed))
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts, kept current while text files arrive."""
-    feed = _line_feed(spark, data_dir, "text_lines")
+    feed = _unordered_feed(spark, data_dir, "text_lines")
     return replay(totals.word_counts(feed.stream, scratch_folder(spark, "word-counts")), feed)
 
 
+def stream_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed sales that were loaded from the feed's files as they arrived, with all bad lines quarantined."""
+    feed = _unordered_feed(spark, data_dir, "sale_feed")
+    written = replay(sales.feed_validation(feed.stream, scratch_folder(spark, "validation")), feed)
+    return decimals_to_doubles(written.where("outcome = 'loaded'").select(*POSITION, *TYPED_FIELDS))
+
+
+def stream_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rounded means and row count of each flower class, kept current while measurements arrive."""
+    feed = _unordered_feed(spark, data_dir, "flower_measurements")
+    return replay(totals.class_profile(feed.stream, scratch_folder(spark, "class-profile")), feed)
+
+
 def stream_contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact directory, kept current from a stream of emails and a stream of phone numbers."""
     emails, phones = map(Feed.shuffled, read_tables(spark, data_dir, CONTACT_TABLES))

@@ -1,7 +1,7 @@
 """Streams of arriving files, and the running of jobs on them."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,35 +31,29 @@ class StreamJob:
     writers: Mapping[str, DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start or resume every writer with a trigger such as `processingTime='1 minute'`."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers.items()
-        ]
+    @contextmanager
+    def running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+        """Start or resume every writer for the length of a `with` block, with a trigger such as `availableNow=True`."""
+        with ExitStack() as started:
+            queries = []
+            for name, writer in self.writers.items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
+                started.callback(queries[-1].stop)
+            yield queries
 
     def drain(self) -> int:
         """Process everything that has arrived since the last run, stop, and return the number of batches that took."""
-        with self._running(availableNow=True) as queries:
+        with self.running(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
         return max(sum(progress.numInputRows > 0 for progress in query.recentProgress) for query in queries)
 
     def follow(self, interval: str) -> None:
         """Process new files every `interval`, such as '1 minute'. If one writer fails or is stopped, all stop."""
-        with self._running(processingTime=interval) as queries:
+        with self.running(processingTime=interval) as queries:
             while not any(query.awaitTermination(timeout=1) for query in queries):
                 continue
 
-    @contextmanager
-    def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
-        queries = self.start(**trigger)
-        try:
-            yield queries
-        finally:
-            for query in queries:
-                query.stop()
-
 
 def each_batch(stream: DataFrame, load: Callable[[str, DataFrame], None]) -> DataStreamWriter:
     """A writer that calls `load(name, rows)`. A batch that is repeated after a failure comes with the same name."""

@@ -1,4 +1,4 @@
-"""Jobs that append to their outputs as sale records arrive, and never revise what they wrote."""
+"""Jobs that append to their outputs as sales arrive, and never revise what they wrote."""
 
 from collections.abc import Callable
 
@@ -10,6 +10,7 @@ from tallyline.operators.routing import route
 from tallyline.operators.windows import sliding_window
 from tallyline.plans.sales.archive import sales_missing_from
 from tallyline.plans.sales.layouts import with_sale_time
+from tallyline.plans.sales.validation import validate_feed
 from tallyline.plans.sales.weekly_jobs import (
     LARGE_SALE_MIN,
     POOR_SELLER_MAX,
@@ -24,6 +25,16 @@ from tallyline.sources.tables import SALE
 from tallyline.streaming.runner import StreamJob, appends_to, each_batch
 
 
+def feed_validation(lines: DataFrame, folder: str) -> StreamJob:
+    """Append good feed lines, typed, to `<folder>/feed/outcome=loaded` and all others to `outcome=quarantined`.
+
+    One sink commits both, so no line is ever in neither or in both. Read them through `feed`.
+    """
+    judged = validate_feed(lines)
+    writer = appends_to(judged, f"{folder}/feed").partitionBy("outcome")
+    return StreamJob(folder, {"feed": writer}, _reader(judged, f"{folder}/feed"))
+
+
 def closed_windows(sales: DataFrame, folder: str, wait_seconds: int = 2 * HOUR) -> StreamJob:
     """Publish each product's sales per sliding hour to `<folder>/windows` once that window is final.
 

@@ -8,6 +8,7 @@ from tallyline.functions.text import ascii_fold
 from tallyline.functions.times import event_time
 from tallyline.operators.grouping import gather_pages, stack_sides
 from tallyline.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, sliding_window
+from tallyline.plans.measurements import reports
 from tallyline.plans.sales.layouts import parse_export
 from tallyline.plans.sales.weekly_jobs import revenue_totals
 from tallyline.plans.text.counts import COUNT_SCHEMA, count_words
@@ -51,6 +52,13 @@ def word_counts(lines: DataFrame, folder: str) -> StreamJob:
     return StreamJob(folder, {"counts": upserts_into(count_words(lines), table)}, table.read)
 
 
+def class_profile(flowers: DataFrame, folder: str) -> StreamJob:
+    """Keep each flower class's rounded means and row count in `<folder>/profile`. The state holds exact sums."""
+    profile = reports.class_profile(flowers)
+    table = KeyedTable(flowers.sparkSession, f"{folder}/profile", reports.PROFILE_SCHEMA, ["class"])
+    return StreamJob(folder, {"profile": upserts_into(profile, table)}, table.read)
+
+
 def contact_directory(emails: DataFrame, phones: DataFrame, folder: str) -> StreamJob:
     """Keep each name's emails and phone numbers in `<folder>/directory`. Entries never expire.
 

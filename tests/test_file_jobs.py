@@ -296,9 +296,10 @@ def test_command_line_passes_typed_options_and_prints_figures(run, tmp_path, dat
 
 
 @pytest.mark.parametrize(("job", "first_batch"), [("product-catalog", "2024-03-01"), ("daily-totals", "2024-03-25")])
-def test_command_line_loads_each_period_of_deliveries_once(run, tmp_path, data_dirs, job, first_batch):
+def test_command_line_loads_each_period_once_it_has_ended(run, tmp_path, data_dirs, job, first_batch):
     sales = f"{data_dirs['awkward']}/sale_records.parquet"
-    assert run(job, sales, tmp_path)["loaded"][:2] == [first_batch, "2024-04-01"]
+    assert run(job, sales, tmp_path, "--today", "2024-04-03") == {"loaded": [first_batch]}
+    assert run(job, sales, tmp_path)["loaded"][0] == "2024-04-01"
     assert run(job, sales, tmp_path) == {"loaded": []}
 
 

@@ -24,6 +24,8 @@ JOBS = {
     "stream_hourly_sales": (totals.hourly_sales, ["sale_feed"]),
     "stream_product_revenue": (totals.product_revenue, ["sale_export"]),
     "stream_word_count": (totals.word_counts, ["text_lines"]),
+    "stream_feed_validation": (sales.feed_validation, ["sale_feed"]),
+    "stream_class_profile": (totals.class_profile, ["flower_measurements"]),
     "stream_contact_directory": (totals.contact_directory, CONTACT_TABLES),
     "stream_closed_windows": (sales.closed_windows, ["sale_records"]),
     "stream_top_sellers_on_offer": (sales.top_sellers_on_offer, ["sale_records"]),
@@ -76,7 +78,11 @@ def results_after_crash(spark, data_dirs, tmp_path_factory):
             job.drain()
             if delivery == 0:
                 forget_last_commit(folder)
-        result = flat_entries(job.read()) if build is totals.contact_directory else job.read()
+        result = job.read()
+        if build is totals.contact_directory:
+            result = flat_entries(result)
+        if build is sales.feed_validation:
+            result = result.where("outcome = 'loaded'").drop("status", "line", "outcome")
         return rows_of(decimals_to_doubles(result))
 
     with ThreadPoolExecutor(5) as pool:
