@@ -136,7 +136,7 @@ def _apply(rule: Callable[..., Any], inputs: Sequence[str], data_type: str) -> C
     def evaluate(*columns: pa.Array) -> pa.Array:
         # Text repeats a lot within a batch, so the rule runs once for each distinct combination.
         is_text = all(pa.types.is_string(column.type) for column in columns)
-        results = map(cache(rule) if is_text else rule, *(column.to_pylist() for column in columns))
+        results = map(cache(rule) if is_text else rule, *map(_python_values, columns))
         return pa.array(list(results), arrow_type)
 
     # Declaring it nondeterministic stops Catalyst from running the rule again inside every filter on its result.
@@ -153,7 +153,15 @@ def _numbered_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        yield from zip(*map(_python_values, batch.columns), strict=True)
+
+
+def _python_values(column: pa.Array) -> list:
+    """NumPy converts ten times as fast as Arrow, but would turn a null among numbers into NaN."""
+    is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+    if pa.types.is_string(column.type) or (is_number and column.null_count == 0):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
 
 
 def _batches(tuples: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -62,15 +62,17 @@ def gather_pages(
 def join_pages(pages: DataFrame, keys: Sequence[str], values: Sequence[str], separator: str) -> DataFrame:
     """One row per key from its pages: each list of `values` as joined text, and its length as `<name>_count`."""
     counts = {f"{name}_count": F.size(name).cast("long") for name in values}
-    texts = {name: F.array_join(F.col(name).cast("array<string>"), separator) for name in values}
-    pieces = pages.withColumns({**counts, **texts})
 
-    def whole_text(name: str) -> Column:
-        return joined_in_order("page", F.when(F.col(f"{name}_count") > 0, F.col(name)), separator).alias(name)
+    def text(name: str) -> Column:
+        # Null keeps a page without values apart from one that holds only the empty string.
+        return F.when(F.size(name) > 0, F.array_join(F.col(name).cast("array<string>"), separator))
 
+    pieces = pages.withColumns({**counts, **{name: text(name) for name in values}})
+    whole_texts = [joined_in_order(name, "page", separator).alias(name) for name in values]
     totals = [F.sum(name).alias(name) for name in counts]
-    long_lists = pieces.where("page_count > 1").groupBy(*keys).agg(*map(whole_text, values), *totals)
-    return pieces.where("page_count = 1").select(*long_lists.columns).unionByName(long_lists)
+    long_lists = pieces.where("page_count > 1").groupBy(*keys).agg(*whole_texts, *totals)
+    short_lists = pieces.where("page_count = 1").fillna("", list(values))
+    return short_lists.select(*long_lists.columns).unionByName(long_lists)
 
 
 def join_values(rows: DataFrame, keys: Sequence[str], value: str, separator: str) -> DataFrame:
@@ -80,20 +82,19 @@ def join_values(rows: DataFrame, keys: Sequence[str], value: str, separator: str
     however many rows it has. Values that are mostly distinct need `gather_pages`.
     """
     runs = rows.groupBy(*keys, value).agg(F.count(value).alias("_copies"))
-    text = F.col(value).cast("string")
-    ordered = F.sort_array(F.collect_list(F.struct(value, text.alias("_text"), "_copies")))
-
-    def spelt_out(run: Column) -> Column:
-        further_copies = (run["_copies"] - 1).cast("int")
-        return F.concat(run["_text"], F.repeat(F.concat(F.lit(separator), run["_text"]), further_copies))
-
-    joined = F.array_join(F.transform(ordered, spelt_out), separator)
-    return runs.groupBy(*keys).agg(F.sum("_copies").alias("value_count"), joined.alias("values"))
+    text, further_copies = F.col(value).cast("string"), (F.col("_copies") - 1).cast("int")
+    return (
+        runs.withColumn("_text", F.concat(text, F.repeat(F.concat(F.lit(separator), text), further_copies)))
+        .groupBy(*keys)
+        .agg(F.sum("_copies").alias("value_count"), joined_in_order("_text", value, separator).alias("values"))
+    )
 
 
-def joined_in_order(position: str, text: Column, separator: str) -> Column:
-    """Aggregate: a group's non-null pieces of text, joined in the order of `position`."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"], separator)
+def joined_in_order(text: str, position: str, separator: str) -> Column:
+    """Aggregate: a group's non-null pieces of `text`, joined in the order of `position`. Empty if there are none."""
+    # Only SQL can state the order. In hexadecimal, any separator is a safe literal.
+    joined = f"listagg(`{text}`, string(X'{separator.encode().hex()}')) WITHIN GROUP (ORDER BY `{position}`)"
+    return F.coalesce(F.expr(joined), F.lit(""))
 
 
 def _value_column(rows: DataFrame, keys: Sequence[str]) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import DAY, period_number
+from tallyline.operators.joins import lookup
 from tallyline.workspace import materialize
 
 
@@ -92,4 +93,4 @@ def with_run_start(
         .select(*keys, next_block.alias("_block"), "_carried")
     )
     start = F.coalesce(F.when(at_block_start, F.col("_carried")), F.col(name))
-    return local.join(carried.hint("shuffle_hash"), blocks, "left").select(*rows.columns, start.alias(name))
+    return lookup(local, carried, blocks, "left").select(*rows.columns, start.alias(name))

@@ -22,9 +22,10 @@ def shared_contacts(emails: DataFrame, phones: DataFrame) -> DataFrame:
         .where("plain != ''")
         .selectExpr("kind", "plain AS contact", "name")
         .distinct()
-        .groupBy("kind", "contact")
+        .groupBy("contact", "kind")
         .agg(F.count("*").alias("name_count"), F.min("name").alias("lowest_name"), F.max("name").alias("highest_name"))
         .where("name_count > 1")
+        .select("kind", "contact", "name_count", "lowest_name", "highest_name")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import varies
+from tallyline.functions.columns import varies, with_computed
 from tallyline.functions.text import UNICODE_WORD
 from tallyline.workspace import materialize, measure, report
 
@@ -21,14 +21,14 @@ def price_elasticity(sales: DataFrame, min_sales: int = 30) -> DataFrame:
 
     The fit needs only running moments, so it is a single aggregate however many sales a product has.
     """
-    log_quantity, log_price = F.log("quantity"), F.log("unit_price")
+    usable = sales.where("product_id IS NOT NULL AND unit_price > 0 AND quantity > 0")
     return (
-        sales.where("product_id IS NOT NULL AND unit_price > 0 AND quantity > 0")
+        with_computed(usable, log_quantity=F.log("quantity"), log_price=F.log("unit_price"))
         .groupBy("product_id")
         .agg(
             F.count("*").alias("sale_count"),
-            F.regr_slope(log_quantity, log_price).alias("elasticity"),
-            F.regr_intercept(log_quantity, log_price).alias("intercept"),
+            F.regr_slope("log_quantity", "log_price").alias("elasticity"),
+            F.regr_intercept("log_quantity", "log_price").alias("intercept"),
             (varies("unit_price") & varies("quantity")).alias("both_vary"),
         )
         .where(F.col("both_vary") & (F.col("sale_count") >= min_sales))

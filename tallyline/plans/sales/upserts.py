@@ -41,9 +41,9 @@ class SalesSummary:
         Returns the names of the new batches, which are the first days of their periods.
         """
         spark = sales.sparkSession
-        batch = F.trunc(F.col("delivered_at").cast("date"), period).cast("string")
-        pending = self.contributions(sales.withColumn("batch", batch).where(~F.col("batch").isin(self.table.batches())))
-        summaries = pending.groupBy("batch", *self.table.keys).agg(*self.combine)
+        batched = sales.withColumn("batch", F.trunc(F.col("delivered_at").cast("date"), period))
+        pending = batched.where(~F.col("batch").cast("string").isin(self.table.batches()))
+        summaries = self.contributions(pending).groupBy(*self.table.keys, "batch").agg(*self.combine)
         with temporary_folder(spark, "batches") as folder:
             staged = f"{folder}/summaries"
             summaries.write.parquet(staged, partitionBy="batch")
@@ -60,7 +60,7 @@ def daily_totals(spark: SparkSession, path: str) -> SalesSummary:
         sale_date date, product_id string, sale_count bigint, units bigint, revenue decimal(38,2),
         last_delivered_at timestamp_ntz, sale_week date
     """
-    table = KeyedTable(spark, path, schema, ["sale_week", "sale_date", "product_id"], partition_by="sale_week")
+    table = KeyedTable(spark, path, schema, ["product_id", "sale_date", "sale_week"], partition_by="sale_week")
     sums = [F.sum(name).alias(name) for name in ("sale_count", "units", "revenue")]
     return SalesSummary(table, _daily_contributions, [*sums, F.max("last_delivered_at").alias("last_delivered_at")])
 

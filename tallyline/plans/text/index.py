@@ -23,11 +23,12 @@ def build_index(lines: DataFrame, path: str, block_bits: int = BLOCK_BITS) -> Da
         count_words(lines, per=["file_id"])
         .withColumn("block", F.shiftright("file_id", block_bits))
         .repartitionByRange("word", "block")
+        .withColumn("posting", F.concat_ws(":", "file_id", "count"))
         .groupBy("word", "block")
         .agg(
             F.count("*").alias("file_count"),
             F.sum("count").alias("occurrences"),
-            joined_in_order("file_id", F.concat_ws(":", "file_id", "count"), ",").alias("postings"),
+            joined_in_order("posting", "file_id", ",").alias("postings"),
         )
     )
     return write_table(blocks.sortWithinPartitions("word", "block"), path)
@@ -38,7 +39,7 @@ def whole_entries(index: DataFrame) -> DataFrame:
     return index.groupBy("word").agg(
         F.sum("file_count").alias("file_count"),
         F.sum("occurrences").alias("occurrences"),
-        joined_in_order("block", F.col("postings"), ",").alias("postings"),
+        joined_in_order("postings", "block", ",").alias("postings"),
     )
 
 

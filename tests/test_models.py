@@ -1,10 +1,12 @@
 """Stored summaries, indexes and models: what they keep, and what must not influence them."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from itertools import product
 from math import prod
 from random import Random
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +130,12 @@ def test_planted_topics_are_recovered(frame):
     assert sorted(leading) == list(range(80))
     assert all(word.startswith(f"t{file_id % planted}") for file_id, words in leading.items() for word in words.split())
     assert [weight for file_id, _, weight, _ in mixes if file_id == 999] == [1 / planted] * planted
+
+
+def test_one_half_of_a_file_predicts_the_leading_topic_of_the_other(spark, data_dirs):
+    lines = read_table(spark, data_dirs["realistic"], "text_lines")
+    halves = lines.withColumn("file_id", 2 * F.col("file_id") + F.col("line_no") % 2)
+    leading = dict(rows_of(topics.file_topics(halves).groupBy("file_id").agg(F.max_by("topic", "weight"))))
+    agreement = fmean(topic == leading[half ^ 1] for half, topic in leading.items() if half ^ 1 in leading)
+    by_chance = sum((count / len(leading)) ** 2 for count in Counter(leading.values()).values())
+    assert agreement > 0.7 and by_chance < 0.25
