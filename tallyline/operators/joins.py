@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, StructType
 
 from tallyline.operators.sketches import frequent_values
 from tallyline.workspace import materialize, measure
@@ -68,8 +68,7 @@ def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled join that spreads each hot key of `rows` over many tasks, and copies its row of `table` to each.
 
-    One sketching pass over the key columns finds at most 2,000 hot keys, which get salts in proportion to their
-    rows. A row's salt comes from its input partition and not from chance, so a retried task repeats its choice.
+    One sketching pass over the key columns finds at most 2,000 hot keys. Each gets salts in proportion to its rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_hash")
@@ -81,11 +80,20 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return side.select("*", key_hash).join(hot_keys, "_hash", "left").select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    salted = with_salt(rows, F.spark_partition_id() % salts)
+    salted = with_salt(rows, F.pmod(_row_hash(rows.schema), salts))
     copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(schema: StructType) -> Column:
+    """A hash that a retried task repeats, so it uses neither chance nor fields that floating-point noise can change.
+
+    The number of the input partition is added, which deals even exact copies of a row out to all salts in turn.
+    """
+    exact = [column.name for column in schema if isinstance(column.dataType, StringType | IntegralType)]
+    return F.hash(F.lit(0), *exact).cast("long") + F.spark_partition_id()
+
+
 def _row_size(schema: StructType) -> Column:
     terms = [f"{_BYTES_PER_FIELD * len(schema)}L"]
     for column in schema:

@@ -34,6 +34,7 @@ def value_periods(
     is_first = F.isnull("_before")
     across_blocks = Window.partitionBy(*keys, "_inner_block").orderBy("valid_from")
     continues = is_first & F.lag(value).over(across_blocks).eqNullSafe(F.col(value))
+    # A run that only continues an earlier one changes the value at its end, if at all. Any other does so at its start.
     next_change = F.expr("lead(_change) IGNORE NULLS").over(across_blocks)
     return (
         runs.withColumn("_inner_block", F.when(~is_first & F.isnotnull("valid_to"), F.col("_block")))

@@ -63,6 +63,14 @@ def test_salting_spreads_a_key_with_half_of_the_rows(spark, settings):
         assert largest_partition(joined) < 16_000 / 4
 
 
+def test_salting_also_spreads_a_hot_key_that_lies_in_one_partition(spark, settings):
+    rows = spark.range(16_000, numPartitions=2).selectExpr("if(id < 8000, 0, id) AS key", "id")
+    with settings(NO_BROADCAST):
+        joined = joins.lookup(rows, spark.range(16_000).toDF("key"), ["key"])
+        assert joined.count() == 16_000
+        assert largest_partition(joined) < 16_000 / 4
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_per_group_with_and_without_help_from_spark(frame, settings, threshold):
     rows = frame("key string, n int", [("a", n) for n in range(50)] + [(None, 1), (None, 2)]).repartition(5)
