@@ -13,6 +13,7 @@ from tallyline.workspace import materialize, measure
 SMALL_GRAPH_EDGES = 100_000
 # A node with more neighbours than this has its edges spread over several tasks.
 NEIGHBOURS_PER_PART = 50_000
+_EDGES_PER_TASK = 1_000_000
 # Short plans are quick to optimise, and every repeat of one reuses its compiled code.
 _ITERATIONS_PER_CHECKPOINT = 2
 
@@ -96,7 +97,8 @@ def weighted_rank(
     Scores start at 1 and keep summing to the number of nodes. The edges are partitioned once and cached, so an
     iteration shuffles only scores. A hub's edges are split into parts, each of which gets a copy of its score.
     """
-    arcs = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
+    edges, measured = measure(edges, materialize, edges=F.count("*"))
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     shape = [F.sum("weight").alias("strength"), F.ceil(F.count("*") / neighbours_per_part).alias("parts")]
     nodes = materialize(arcs.groupBy("node").agg(*shape))
     to_id = _id_rule(nodes)
@@ -106,14 +108,17 @@ def weighted_rank(
     hubs = nodes.where("parts > 1").select("id", "parts")
     part = F.coalesce(F.pmod(F.xxhash64("neighbour"), "parts"), F.lit(0))
     arcs = lookup(arcs, hubs, ["id"], "left").withColumn("part", part).drop("parts")
-    arcs = arcs.repartition("id", "part").persist()
+    # Adaptive execution does not resize cached data, so the number of tasks follows the edges here.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, measured["edges"] // _EDGES_PER_TASK)
+    arcs = arcs.repartition(tasks, "id", "part").persist()
     try:
         own_parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
         per_weight = (F.col("score") / F.col("strength")).alias("per_weight")
         score = ((1 - damping) + damping * F.sum(F.col("per_weight") * F.col("weight"))).alias("score")
         scores = nodes.withColumn("score", F.lit(1.0))
         for iteration in range(1, iterations + 1):
-            sent = arcs.join(scores.select("id", own_parts, per_weight).hint("shuffle_hash"), ["id", "part"])
+            shares = scores.select("id", own_parts, per_weight).repartition(tasks, "id", "part")
+            sent = arcs.join(shares.hint("shuffle_hash"), ["id", "part"])
             # Every arc has a twin the other way, so the arcs into a node also restate its strength and parts.
             scores = sent.groupBy(F.col("neighbour").alias("id")).agg(*shape, score)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.custom import map_with_side_input
 from tallyline.plans.measurements.flowers import MEASURES, common_class_means, complete, lowest
 from tallyline.sources.readers import from_rows
+from tallyline.workspace import materialize
 
 CENTRE_SCHEMA = ", ".join(
     ["seed_class string", *(f"{name} double" for name in MEASURES), "row_count bigint", "same_class_rows bigint"]
@@ -34,20 +35,17 @@ def cluster_from_classes(flowers: DataFrame, clusters: int = 3, iterations: int
     Returns each centre with the rows assigned to it last, and how many of them have the class it started from.
     Equal rows are merged into one weighted point first. An iteration is then one aggregate with a row per centre.
     """
-    points = complete(flowers).groupBy("class", *MEASURES).count().persist()
-    try:
-        classes = _weighted_means(points.dropna(subset=["class"]).withColumn("seed_class", F.col("class")))
-        seeds = classes.orderBy(F.desc("row_count"), "seed_class").take(clusters)
-        centres = {row["seed_class"]: row["centre"] for row in sorted(seeds)}
-        sizes = {}
-        for _ in range(iterations if centres else 0):
-            found = _weighted_means(points.withColumn("seed_class", _nearest_centre(centres))).collect()
-            sizes = {row["seed_class"]: (row["row_count"], row["same_class_rows"]) for row in found}
-            previous, centres = centres, {**centres, **{row["seed_class"]: row["centre"] for row in found}}
-            if centres == previous:
-                break
-    finally:
-        points.unpersist()
+    points = materialize(complete(flowers).groupBy("class", *MEASURES).count())
+    classes = _weighted_means(points.dropna(subset=["class"]).withColumn("seed_class", F.col("class")))
+    seeds = classes.orderBy(F.desc("row_count"), "seed_class").take(clusters)
+    centres = {row["seed_class"]: row["centre"] for row in sorted(seeds)}
+    sizes = {}
+    for _ in range(iterations if centres else 0):
+        found = _weighted_means(points.withColumn("seed_class", _nearest_centre(centres))).collect()
+        sizes = {row["seed_class"]: (row["row_count"], row["same_class_rows"]) for row in found}
+        previous, centres = centres, {**centres, **{row["seed_class"]: row["centre"] for row in found}}
+        if centres == previous:
+            break
     rows = [(name, *centre, *sizes.get(name, (0, 0))) for name, centre in centres.items()]
     return from_rows(flowers.sparkSession, rows, CENTRE_SCHEMA)
 
