@@ -1,13 +1,18 @@
 """A Bloom filter that is an ordinary table, built by an aggregate and probed by a join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup
+from tallyline.workspace import materialize
 
 # Four keys per 64-bit block, each setting six of its bits, let about 0.4% of other keys through.
 _KEYS_PER_BLOCK = 4
 _BITS_PER_KEY = 6
+# The most blocks that are broadcast as a screen: 16 MiB of rows.
+MAX_SCREEN_BLOCKS = 1 << 20
 
 
 def bloom_filter(rows: DataFrame, key: str) -> DataFrame:
@@ -32,6 +37,26 @@ def passing_bloom_filter(rows: DataFrame, key: str, blocks: DataFrame) -> DataFr
     return lookup(probes, blocks.drop("block_count"), ["block"]).where("bits & mask = mask").select(*rows.columns)
 
 
+def flag_possible_members(rows: DataFrame, keys: Sequence[str], members: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean `flag`, without shuffling `rows`: true for all whose `keys` occur in `members`, and a few more.
+
+    It spares an exact join the rows that cannot match. The filter has at most `MAX_SCREEN_BLOCKS` rows and is
+    broadcast; beyond some millions of members it flags ever more of the other rows. Null keys equal each other.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key")
+    hashes = members.select(key_hash)
+    block_count = min(hashes.count() // _KEYS_PER_BLOCK + 1, MAX_SCREEN_BLOCKS)
+    block, mask = _block("_key", block_count).alias("_block"), _bit_mask("_key")
+    blocks = materialize(hashes.groupBy(block).agg(F.bit_or(mask).alias("_bits")))
+    probed = rows.select("*", key_hash).select("*", block).join(F.broadcast(blocks), "_block", "left")
+    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask).alias(flag))
+
+
+def possible_members(rows: DataFrame, keys: Sequence[str], members: DataFrame) -> DataFrame:
+    """The rows that `flag_possible_members` flags."""
+    return flag_possible_members(rows, keys, members, "_possible").where("_possible").drop("_possible")
+
+
 def _block(key: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(block_count))
 

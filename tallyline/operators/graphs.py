@@ -1,16 +1,15 @@
 """Connected components and centrality, as loops of joins and aggregates with checkpoints in between."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import MeasuredTable, lookup
 from tallyline.workspace import materialize, measure
 
-# A graph that has shrunk to this many edges is finished by one task, which saves many tiny shuffles.
-SMALL_GRAPH_EDGES = 100_000
+# Two passes under one order of the nodes collapse any star: the first moves its centre to its lowest node.
+_PASSES_PER_ORDER = 2
 # A node with more neighbours than this has its edges spread over several tasks.
 NEIGHBOURS_PER_PART = 50_000
 _EDGES_PER_TASK = 1_000_000
@@ -33,52 +32,45 @@ def link_by_shared_values(
     return lookup(spokes, hubs.drop("holders"), values).select("a", "b")
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Label the nodes of undirected edges `(a, b)`: connected nodes get one `component`, itself one of these nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` of the undirected edges `(a, b)` with the smallest node connected to it, its `component`.
 
-    Each pass merges every node into the neighbour with the lowest hash, under a new hash function. That removes a
-    constant share of the nodes whatever the shape of the graph, so long chains need only logarithmically many
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A node that is linked to
-    no other gets no row.
+    Each pass merges every node into its lowest neighbour, until no edge is left. The first passes use the nodes' own
+    order, which finishes stars and cliques. Later ones order them by changing hashes. That removes a constant share
+    of the nodes whatever the shape of the graph, so long chains need only logarithmically many passes (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020). A node that is linked to no other gets no row.
     """
     merges = []
     while True:
-        edges, measured = measure(edges.where("a != b"), materialize, edges=F.count("*"))
-        if measured["edges"] <= small_graph_edges:
+        edges, measured = measure(edges.select("a", "b").where("a != b"), materialize, edges=F.count("*"))
+        if not measured["edges"]:
             break
-        merges.append(MeasuredTable.of(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(MeasuredTable.of(_lowest_neighbours(edges, seed=len(merges) // _PASSES_PER_ORDER)))
         for end in ("a", "b"):
             renamed = lookup(edges, merges[-1].renamed(end, "merged"), [end])
             edges = renamed.withColumn(end, F.col("merged")).drop("merged")
         edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    labels = edges.select("a", "b").coalesce(1).mapInPandas(_union_find, edges.toDF("node", "component").schema)
-    for merge in reversed(merges):
+    labels = (merges[-1].rows if merges else edges).toDF("node", "component")
+    for number, merge in reversed(list(enumerate(merges[:-1], start=1))):
+        if number == _PASSES_PER_ORDER:
+            labels = _named_after_smallest(labels)
         resolved = lookup(merge.rows, labels.toDF("merged", "component"), ["merged"], "left")
         labels = resolved.select("node", F.coalesce("component", "merged").alias("component"))
     return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
-    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("merged"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("node"))
 
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower"))
+    return ends.groupBy("node").agg(F.min("lower")["node"].alias("merged"))
 
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents = {}
 
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"], strict=True):
-            parents[root(a)] = root(b)
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+def _named_after_smallest(labels: DataFrame) -> DataFrame:
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup(labels, smallest, ["component"]).select("node", F.col("smallest").alias("component"))
 
 
 def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, **totals: Column) -> DataFrame:

@@ -47,16 +47,21 @@ class MeasuredTable:
         return self.is_empty or self.size <= self.rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame | MeasuredTable, keys: Sequence[str], how: str = "inner", skewed: bool = True
+) -> DataFrame:
     """Join `rows` with a `table` that has one row per key. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
     The table is computed first and measured, unless the caller has done that to use it several times. A small one is
     broadcast, and `rows` is not shuffled at all; adaptive execution would find that out only after starting the
-    shuffle. A larger table is joined by a shuffle in which the hot keys of `rows` are salted.
+    shuffle. A larger table is joined by a shuffle in which the hot keys of `rows` are salted. A caller who knows
+    that no key of `rows` can be hot turns `skewed` off, which saves the pass that looks for them.
     """
     measured = table if isinstance(table, MeasuredTable) else MeasuredTable.of(table)
     if measured.is_small:
         return rows.join(F.broadcast(measured.rows), list(keys), how)
+    if not skewed:
+        return rows.join(measured.rows.hint("merge"), list(keys), how)
     return salted_join(rows, measured.rows, keys, how)
 
 

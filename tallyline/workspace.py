@@ -14,6 +14,7 @@ from tallyline.sources import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_UNKNOWN_SIZE = 1 << 63
 _folder_lock = threading.Lock()
 
 
@@ -47,8 +48,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for results that are read twice or end a long lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved = rows.checkpoint()
+    plan = saved._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() < _UNKNOWN_SIZE:
+        return saved
+    # A checkpoint inherits its plan's size estimate, and joins multiply those. In a loop the estimate would soon have
+    # millions of digits and stall the optimiser, so one that says nothing is dropped.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """As `materialize`, for a result of large shuffles. Their disk space is freed now, not at some garbage collection."""
+    saved = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return saved
 
 
 def measure(rows: DataFrame, action: Callable[[DataFrame], Any], /, **metrics: Column) -> tuple[Any, dict[str, Any]]:

@@ -1,6 +1,6 @@
 """Operators against brute force, with their limits turned down so that small inputs take the paths of large ones."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, groupby, pairwise
 from random import Random
@@ -203,21 +203,17 @@ def test_runs_do_not_depend_on_the_blocks(frame, block_size):
     assert_rows(runs, [(*position, start) for position, start in starts.items()])
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_scattered_edges(frame, small_graph_edges):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_components_of_a_long_chain_a_star_and_scattered_edges(frame, settings, broadcast_limit):
     random = Random(4)
-    chain = list(pairwise(random.sample(range(200), 200)))
-    star = [(1000, leaf) for leaf in range(1001, 1100)]
+    chain = list(pairwise(random.sample(range(200), 200))) + list(pairwise(range(300, 400)))
+    star = [(1050, leaf) for leaf in range(1001, 1100)]
     scattered = [tuple(random.sample(range(2000, 2100), 2)) for _ in range(40)]
     edges = [(str(a), str(b)) for a, b in chain + star + scattered + scattered[:5]]
-    labels = rows_of(graphs.connected_components(frame("a string, b string", [*edges, ("5", "5")]), small_graph_edges))
-
-    found = defaultdict(set)
-    for node, component in labels:
-        found[component].add(node)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        labels = rows_of(graphs.connected_components(frame("a string, b string", [*edges, ("x", "x")])))
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
-    assert len(labels) == len(expected)
-    assert all(members == expected[component] for component, members in found.items())
+    assert_rows(labels, [(node, min(members)) for node, members in expected.items()])
 
 
 def test_a_shared_value_gives_one_edge_per_holder(frame):
@@ -256,3 +252,12 @@ def test_bloom_filter_passes_all_members_and_few_others(spark):
     assert {data_type for _, data_type in blocks.dtypes} == {"bigint"} and blocks.count() < 6000
     assert bloom.passing_bloom_filter(members, "key", blocks).count() == 20_000
     assert bloom.passing_bloom_filter(others, "key", blocks).count() < 200
+
+
+@pytest.mark.parametrize("max_blocks, most_flagged", [(bloom.MAX_SCREEN_BLOCKS, 10_200), (10, 30_001)])
+def test_a_screen_flags_all_members_without_a_shuffle_even_when_it_is_full(spark, monkeypatch, max_blocks, most_flagged):
+    monkeypatch.setattr(bloom, "MAX_SCREEN_BLOCKS", max_blocks)
+    rows = spark.range(30_000).selectExpr("nullif(id, 0) AS a", "string(id % 7) AS b", "id % 3 = 0 AS is_member")
+    flagged = bloom.flag_possible_members(rows, ["a", "b"], rows.where("is_member"), "flag")
+    assert flagged.where("is_member AND NOT flag").isEmpty() and flagged.where("flag").count() < most_flagged
+    assert flagged.count() == 30_000 and "hashpartitioning" not in plan_of(flagged)
