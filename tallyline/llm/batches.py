@@ -31,7 +31,9 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive rows that hold at most `max_bytes` of text beside their last one."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [*np.flatnonzero(np.diff(starts // max_bytes, prepend=-1)).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    # A worker outlives its task, and Arrow would hold on to what the slices needed.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

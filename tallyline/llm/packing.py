@@ -15,14 +15,19 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tallyline.llm import tokens
 from tallyline.operators.joins import lookup
 from tallyline.workspace import materialize, measure
 
+NEARLY_FULL = 0.99
+FAN_IN = 16
+OPEN_BINS = 2048
+
 # A partition is packed in windows, which end at this many rows or bytes.
 _WINDOW_ROWS = 200_000
-_WINDOW_BYTES = 32 << 20
+_WINDOW_BYTES = 16 << 20
 # A bin's number holds its partition above this many bits.
 _SERIAL_BITS = 33
 _PLACE = "bin bigint, offset bigint, load bigint, open boolean"
@@ -32,9 +37,9 @@ def pack(
     items: DataFrame,
     capacity: int,
     size_col: str = "length",
-    nearly_full: float = 0.99,
-    fan_in: int = 16,
-    open_bins: int = 2048,
+    nearly_full: float = NEARLY_FULL,
+    fan_in: int = FAN_IN,
+    open_bins: int = OPEN_BINS,
 ) -> DataFrame:
     """Add `sequence_id` and `offset`, so that the rows of a sequence lie end to end within `capacity`.
 
@@ -45,25 +50,29 @@ def pack(
     A row whose size is null, below 1 or above `capacity` fits nowhere and gets nulls. Rows of equal size are placed
     in their order, and repeated rows each get a place. Other columns stay, unless they bear one of the two new names.
     """
-    if capacity < 1 or fan_in < 2:
-        raise ValueError("capacity must be at least 1 and fan_in at least 2")
-    packer = _Packer(capacity, nearly_full * capacity, open_bins)
+    packer = _Packer(capacity, nearly_full, fan_in, open_bins)
     size = F.when(F.col(size_col).between(1, capacity), F.col(size_col)).otherwise(0).cast("long")
     rows = items.select(F.struct("*").alias("row"), size.alias("size"))
-    local = rows.mapInArrow(packer.pack_partition, StructType([*rows.schema, *StructType.fromDDL(_PLACE)]))
-    partition = F.shiftright("bin", _SERIAL_BITS)
-    placed, measured = measure(local, materialize, last_node=F.max(partition))
+    return _with_final_places(rows.mapInArrow(packer.pack_partition, _packed_schema(items.schema)), packer)
 
-    residue = placed.where("open AND offset = 0").select(
-        partition.alias("node"), F.col("bin").alias("origin"), "bin", "offset", "load", "open"
-    )
-    moves = _merge_upwards(residue, packer, measured["last_node"] or 0, fan_in)
-    moved = lookup(placed.where("open"), moves, ["bin"], "left", skewed=False)
-    rows = moved.unionByName(placed.where("NOT open"), allowMissingColumns=True)
-    fits = F.col("size") > 0
-    row = F.col("row").withField("sequence_id", F.when(fits, F.coalesce("new_bin", "bin")))
-    row = row.withField("offset", F.when(fits, F.col("offset") + F.coalesce("shift", F.lit(0))))
-    return rows.select(row.alias("row")).select("row.*")
+
+def pack_documents(
+    docs: DataFrame,
+    capacity: int,
+    end_id: int,
+    tokenizer_path: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """`tokens.token_pieces` and then `pack`, in one Python worker per task, so the token ids leave Python only once."""
+    texts, cut, schema = tokens.piece_cutter(docs, capacity, end_id, tokenizer_path, id_col, text_col)
+    packer = _Packer(capacity, NEARLY_FULL, FAN_IN, OPEN_BINS)
+
+    def cut_and_pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = (pa.record_batch({"row": pieces.to_struct_array(), "size": pieces["length"]}) for pieces in cut(parts))
+        return packer.pack_partition(items)
+
+    return _with_final_places(texts.mapInArrow(cut_and_pack, _packed_schema(schema)), packer)
 
 
 def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -77,13 +86,34 @@ def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
 
 
-def _merge_upwards(residue: DataFrame, packer: "_Packer", last_node: int, fan_in: int) -> DataFrame:
+def _packed_schema(row: StructType) -> StructType:
+    return StructType([StructField("row", row), *StructType.fromDDL(f"size bigint, {_PLACE}")])
+
+
+def _with_final_places(local: DataFrame, packer: "_Packer") -> DataFrame:
+    """From the partitions' own bins to sequences. Only the rows of bins that stayed open are joined with their moves."""
+    partition = F.shiftright("bin", _SERIAL_BITS)
+    placed, measured = measure(local, materialize, last_node=F.max(partition))
+
+    residue = placed.where("open AND offset = 0").select(
+        partition.alias("node"), F.col("bin").alias("origin"), "bin", "offset", "load", "open"
+    )
+    moves = _merge_upwards(residue, packer, measured["last_node"] or 0)
+    moved = lookup(placed.where("open"), moves, ["bin"], "left", skewed=False)
+    rows = moved.unionByName(placed.where("NOT open"), allowMissingColumns=True)
+    fits = F.col("size") > 0
+    row = F.col("row").withField("sequence_id", F.when(fits, F.coalesce("new_bin", "bin")))
+    row = row.withField("offset", F.when(fits, F.col("offset") + F.coalesce("shift", F.lit(0))))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _merge_upwards(residue: DataFrame, packer: "_Packer", last_node: int) -> DataFrame:
     """Where the tree puts each underfull `bin` that it moves: into `new_bin`, after `shift` tokens."""
     finished = residue.limit(0)
     while True:
-        parents = residue.withColumn("node", F.expr(f"node DIV {fan_in}")).groupBy("node")
+        parents = residue.withColumn("node", F.expr(f"node DIV {packer.fan_in}")).groupBy("node")
         merged = parents.applyInArrow(lambda bins: packer.merge_bins(bins), f"node bigint, origin bigint, {_PLACE}")
-        last_node //= fan_in
+        last_node //= packer.fan_in
         if last_node == 0:
             moves = finished.unionByName(merged).where("bin != origin")
             return moves.select("origin", "bin", "offset").toDF("bin", "new_bin", "shift")
@@ -94,9 +124,14 @@ def _merge_upwards(residue: DataFrame, packer: "_Packer", last_node: int, fan_in
 @dataclass(frozen=True)
 class _Packer:
     capacity: int
-    full_load: float
+    nearly_full: float
+    fan_in: int
     open_bins: int
 
+    def __post_init__(self):
+        if self.capacity < 1 or self.fan_in < 2:
+            raise ValueError("capacity must be at least 1 and fan_in at least 2")
+
     def pack_partition(self, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_bin = TaskContext.get().partitionId() << _SERIAL_BITS
         for window in _windows(parts):
@@ -122,7 +157,7 @@ class _Packer:
 
     def _stays_open(self, loads: np.ndarray) -> np.ndarray:
         rank = np.argsort(np.argsort(loads, kind="stable"))
-        return (loads < self.full_load) & (rank < self.open_bins)
+        return (loads < self.nearly_full * self.capacity) & (rank < self.open_bins)
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

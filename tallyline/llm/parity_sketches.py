@@ -17,7 +17,7 @@ import xxhash
 from tallyline.llm import batches
 from tallyline.llm.linking import distinct
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -1,7 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyline.llm import batches
@@ -17,8 +18,8 @@ from tallyline.llm import batches
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
-_MAX_CACHED_WORDS = 750_000
+_SLICE_BYTES = 1 << 20
+_MAX_CACHED_WORDS = 640_000
 _WORDS_PER_CALL = 256
 
 
@@ -39,6 +40,14 @@ def token_pieces(
     A null or empty text is one piece, the end id. Every row is cut on its own, whether its id is null or repeated.
     Other columns are left out, and nothing is shuffled.
     """
+    texts, cut, schema = piece_cutter(docs, max_tokens, end_id, tokenizer_path, id_col, text_col)
+    return texts.mapInArrow(cut, schema)
+
+
+def piece_cutter(
+    docs: DataFrame, max_tokens: int, end_id: int, tokenizer_path: str | None, id_col: str, text_col: str
+) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], StructType]:
+    """The input, task function and schema of `token_pieces`, for a step that goes on in the same Python worker."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
     ending = np.array([end_id], ID_TYPE).tobytes()
@@ -48,11 +57,11 @@ def token_pieces(
         for part in parts:
             for rows in batches.slices(part["text"], _SLICE_BYTES):
                 ids = pc.binary_join_element_wise(encoder.encode(part["text"][rows]), ending, b"")
-                yield _pieces(part["id"][rows], ids, max_tokens)
+                yield _pieces(part["id"][rows], ids, max_tokens).rename_columns({"id": id_col})
 
     texts = docs.select(F.col(id_col).alias("id"), batches.text_or_empty(text_col).alias("text"))
-    schema = f"id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    schema = f"`{id_col}` {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
+    return texts, cut, StructType.fromDDL(schema)
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.Array, max_tokens: int) -> pa.RecordBatch:

@@ -100,9 +100,10 @@ def test_rows_that_fit_nowhere_get_nulls_and_other_columns_stay(frame):
 
 def test_assembled_sequences_decode_to_the_documents(frame):
     texts = [corpora.prose(Random(n), n, "bb") for n in range(12)]
-    pieces = tokens.token_pieces(frame("doc_id int, text string", enumerate(texts)), 16, end_id=50256)
-    found = defaultdict(dict)
-    for _, ids, layout in rows_of(packing.assemble_sequences(packing.pack(pieces, 16))):
+    docs, found = frame("doc_id int, text string", enumerate(texts)), defaultdict(dict)
+    packed = packing.pack_documents(docs, 16, end_id=50256)
+    assert_rows(packed, rows_of(packing.pack(tokens.token_pieces(docs, 16, end_id=50256), 16)))
+    for _, ids, layout in rows_of(packing.assemble_sequences(packed)):
         for piece in layout:
             found[piece["doc_id"]][piece["piece"]] = np.frombuffer(ids, "<u4")[piece["offset"] :][: piece["length"]]
     joined = [np.concatenate([found[doc][piece] for piece in sorted(found[doc])]).tolist() for doc in range(12)]
