@@ -7,7 +7,7 @@ columns of `documents`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import jaccard, language, mixing, packing, pii, tokens
+from tallyline.llm import jaccard, language, mixing, packing, pii
 from tallyline.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, SOURCE_WEIGHTS, pii_key
 from tallyline.llm.tables import read_table
 from tallyline.workspace import temporary_folder
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row as pieces with their places. `packing.assemble_sequences` joins them into rows."""
-    return packing.pack(tokens.token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT), SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 STAGES = [
