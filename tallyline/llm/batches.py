@@ -5,10 +5,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = ord(" ")
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send text to Python 2 MB at a time, unless it has a setting of its own. No result depends on it.
+
+    Each running task holds several copies of a batch outside the heap, and Spark's default allows 64 MB for each.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
 
 
 def text_or_empty(text_col: str) -> Column:

@@ -78,6 +78,7 @@ def _groups(
 ) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
+    batches.use_small_batches(docs.sparkSession)
     scheme = SketchScheme(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(F.col(id_col).alias("id"), batches.text_or_empty(text_col).alias("text"))
     described = f"id {texts.dtypes[0][1]}, size bigint, digest binary"

@@ -83,6 +83,7 @@ def identify_languages(docs: DataFrame, languages: list[Language], text_col: str
     A text that is null or has no letter, like any text if no language was learned, gets `UNDETERMINED`, score 0 and a
     null entropy. Every row stays, with all columns that do not bear one of the three names. Nothing is shuffled.
     """
+    batches.use_small_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(languages)
 
     @F.arrow_udf("winner int, score double, entropy double")

@@ -48,6 +48,7 @@ def piece_cutter(
     docs: DataFrame, max_tokens: int, end_id: int, tokenizer_path: str | None, id_col: str, text_col: str
 ) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], StructType]:
     """The input, task function and schema of `token_pieces`, for a step that goes on in the same Python worker."""
+    batches.use_small_batches(docs.sparkSession)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
     ending = np.array([end_id], ID_TYPE).tobytes()

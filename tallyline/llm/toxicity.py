@@ -101,6 +101,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     Every row stays, with all its columns but an earlier `score`. Nothing is shuffled.
     """
+    batches.use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

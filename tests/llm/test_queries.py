@@ -1,8 +1,9 @@
 """What holds for all corpus queries: their columns on odd and empty tables, and the same result after lost executors."""
 
+import pyarrow as pa
 import pytest
 
-from tallyline.llm import queries
+from tallyline.llm import batches, queries
 from tests.llm import corpora
 from tests.support import assert_rows, rows_of
 from tests.test_lost_executors import lose_executor_data
@@ -44,3 +45,14 @@ def test_odd_tables_give_the_same_rows_after_a_loss_at_every_checkpoint(spark, o
 
     monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_lose)
     assert_rows(query(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("own_setting, largest_batch", [(None, 21), ("8m", 84)])
+def test_long_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark, own_setting, largest_batch):
+    session = spark.newSession()
+    if own_setting:
+        session.conf.set(batches.BATCH_BYTES_SETTING, own_setting)
+    batches.use_small_batches(session)
+    texts = session.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = texts.mapInArrow(lambda parts: (pa.record_batch({"n": [part.num_rows]}) for part in parts), "n bigint")
+    assert max(rows_of(sizes)) == (largest_batch,)
