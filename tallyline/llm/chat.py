@@ -36,7 +36,9 @@ class ChatTemplate:
         if any(len(control) < 2 or "\\" in control for control in self.controls):
             raise ValueError("A control string needs two characters or more, and no backslash.")
         markers = (self.start, self.separator, self.end)
-        if any(other.startswith(marker[cut:]) for marker in markers for cut in range(1, len(marker)) for other in markers):
+        if any(
+            other.startswith(marker[cut:]) for marker in markers for cut in range(1, len(marker)) for other in markers
+        ):
             raise ValueError("No marker may begin with the ending of a marker, or a text could complete it.")
 
     @property
@@ -85,7 +87,9 @@ def fold_events(events: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
 
     log = F.col("log")
     places = F.sequence(F.lit(0), F.size(log))
-    pages = with_computed(pages, cuts=F.filter(places, lambda at: ~F.get(log, at)["of"].eqNullSafe(F.get(log, at - 1)["of"])))
+    pages = with_computed(
+        pages, cuts=F.filter(places, lambda at: ~F.get(log, at)["of"].eqNullSafe(F.get(log, at - 1)["of"]))
+    )
     starts, ends = (F.slice("cuts", first, F.size("cuts") - 1) for first in (1, 2))
     messages = F.zip_with(starts, ends, lambda start, end: _final_message(F.slice(log, start + 1, end - start)))
     pages = with_computed(pages, messages=F.sort_array(F.array_compact(messages)))
@@ -116,7 +120,9 @@ def render(pages: DataFrame, template: ChatTemplate = ChatTemplate(), train_on_e
     def written(message: Column) -> Column:
         header = F.concat(F.lit(template.start), template.escape(message["role"]), F.lit(template.separator))
         trained = message["role"].isin(*template.trained_roles)
-        return F.struct(header.alias("header"), template.escape(message["text"]).alias("body"), trained.alias("trained"))
+        return F.struct(
+            header.alias("header"), template.escape(message["text"]).alias("body"), trained.alias("trained")
+        )
 
     def add_span(so_far: Column, turn: Column) -> Column:
         start, length = so_far["chars"] + F.length(turn["header"]), F.length(turn["body"])

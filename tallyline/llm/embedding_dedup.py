@@ -61,7 +61,9 @@ def embedding_groups(
 
     members = classes.withColumn("lists", F.slice("nearest", 1, posted_under)).withColumn("pivot", F.explode("lists"))
     tiles = deal_into_tiles(members, ["pivot"], F.lit(1 / block_rows))
-    groups = link_groups(rows.drop("vector"), classes, tiles, partial(_verify, threshold=threshold, min_shared=min_shared))
+    groups = link_groups(
+        rows.drop("vector"), classes, tiles, partial(_verify, threshold=threshold, min_shared=min_shared)
+    )
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     return groups.select(F.col("id").alias(id_col), "n_links", "component_id", kept)
 
@@ -77,7 +79,8 @@ def _choose_pivots(usable: DataFrame, count: int, wanted: int, threshold: float)
         sample = lots.orderBy("lot").limit(1).toArrow()
     if not sample.num_rows:
         return np.empty((0, 0))
-    candidates, too_close = vectors.as_directions(sample["vector"]), math.cos(min(2 * math.acos(threshold), math.pi / 4))
+    candidates = vectors.as_directions(sample["vector"])
+    too_close = math.cos(min(2 * math.acos(threshold), math.pi / 4))
     kept = np.ones(len(candidates), bool)
     for start in range(0, len(candidates), _THINNING_STEP):
         close = candidates[start : start + _THINNING_STEP] @ candidates[: start + _THINNING_STEP].T > too_close

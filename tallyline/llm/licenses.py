@@ -98,7 +98,9 @@ def _places(phrases: list[str], idf: Mapping[str, float]) -> Column:
 
     def is_whole_phrase(candidate: Column) -> Column:
         spelling = F.get(F.expr(_array_sql([_texts_sql(p.split(" ")) for p in phrases])), candidate % count)
-        return F.when(candidate >= 0, F.slice("words", start_of(candidate).cast("int") + 1, F.size(spelling)) == spelling)
+        return F.when(
+            candidate >= 0, F.slice("words", start_of(candidate).cast("int") + 1, F.size(spelling)) == spelling
+        )
 
     def place(candidate: Column) -> Column:
         phrase = F.get(F.expr(_texts_sql(phrases)), candidate % count)

@@ -56,7 +56,7 @@ def link_groups(rows: DataFrame, classes: DataFrame, tiles: DataFrame, compare:
 
 
 def shared_counts(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], shape) -> np.ndarray:
-    """How many values each set on the left shares with each on the right. A side is its values and their set numbers."""
+    """How many values each left set shares with each right one. A side is its values and their set numbers."""
     counts = np.zeros(shape, np.int64)
     common = np.intersect1d(distinct(left[0]), distinct(right[0]), assume_unique=True)
     if not len(common):

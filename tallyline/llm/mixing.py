@@ -44,7 +44,7 @@ def repeating_weights(pattern: Sequence[float]) -> Weights:
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_copies: int
 ) -> dict[Source, float]:
-    """Share `total` by weight. No source gets over `max_copies` times its size; the excess is shared by weight again."""
+    """Share `total` by weight, up to `max_copies` times a source's size. Any excess is shared by weight again."""
     shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     targets, left, weight_left = dict.fromkeys(sizes, 0.0), Fraction(total), sum(shares.values())
     for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
@@ -112,7 +112,9 @@ def mix(
     return lookup(rows, rounded, ["unit"]).select(row.alias("row")).select("row.*")
 
 
-def resample(docs: DataFrame, weights: Weights, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
+def resample(
+    docs: DataFrame, weights: Weights, id_col: str = "doc_id", source_col: str = "source", **options
+) -> DataFrame:
     """The mixed corpus: each document as often as `mix` takes it, sized by the words of its `text`."""
     sized = docs.select(
         F.struct("*").alias("doc"),
@@ -199,7 +201,8 @@ def _with_copies(group: pa.Table, kept: list[str]) -> pa.Table:
     group = group.sort_by([("tokens", "descending"), ("lot", "ascending")])
     fractions, copies = np.modf(group["rate"].to_numpy())
     undecided = np.flatnonzero(fractions)
-    tokens, lots, fractions = group["tokens"].to_numpy()[undecided], group["lot"].to_numpy()[undecided], fractions[undecided]
+    tokens, lots = (group[name].to_numpy()[undecided] for name in ("tokens", "lot"))
+    fractions = fractions[undecided]
     needed, available, error = float(tokens @ fractions), int(tokens.sum()), 0.0
     for row, size, fraction, lot in zip(undecided, tokens.tolist(), fractions.tolist(), lots.tolist(), strict=True):
         available -= size

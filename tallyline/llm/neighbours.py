@@ -22,7 +22,7 @@ from tallyline.workspace import materialize, materialize_and_release, measure
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """`nodes` has a row per distinct vector of a `shard`: its number `node`, the `ids` with it, `vector` and `edges`."""
+    """`nodes` has a row per distinct `vector` of a `shard`, with its number `node`, its `ids` and its `edges`."""
 
     nodes: DataFrame
     shards: int

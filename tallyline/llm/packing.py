@@ -91,7 +91,7 @@ def _packed_schema(row: StructType) -> StructType:
 
 
 def _with_final_places(local: DataFrame, packer: "_Packer") -> DataFrame:
-    """From the partitions' own bins to sequences. Only the rows of bins that stayed open are joined with their moves."""
+    """From the partitions' own bins to sequences. Only the rows of open bins are joined with their moves."""
     partition = F.shiftright("bin", _SERIAL_BITS)
     placed, measured = measure(local, materialize, last_node=F.max(partition))
 
@@ -138,7 +138,9 @@ class _Packer:
             sizes = window["size"].to_numpy()
             bins, offsets, loads = best_fit(sizes, self.capacity)
             place = [first_bin + bins, offsets, loads[bins], self._stays_open(loads)[bins] & (sizes > 0)]
-            yield from pa.table([*window.columns, *place], ["row", "size", "bin", "offset", "load", "open"]).to_batches()
+            yield from pa.table(
+                [*window.columns, *place], ["row", "size", "bin", "offset", "load", "open"]
+            ).to_batches()
             first_bin += len(loads)
 
     def merge_bins(self, rows: pa.Table) -> pa.Table:
@@ -161,7 +163,7 @@ class _Packer:
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Put each item, largest first, into the fullest bin that has room. Returns their bins and offsets, and the loads."""
+    """Put each item, largest first, into the fullest bin with room. Returns bins, offsets and the bins' loads."""
     bins, offsets, loads = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64), []
     rooms, bins_by_room = [], defaultdict(list)
     order = np.argsort(-sizes, kind="stable")

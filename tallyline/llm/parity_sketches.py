@@ -86,7 +86,7 @@ class SketchScheme:
         return self.max_difference(min(size, (2 << band) - 1)) + self.spare_keys(band) + 1
 
     def _part_bounds(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        """Where the shingles of each part begin. There are a quarter more parts than keys, to choose the fullest from."""
+        """Where each part's shingles begin. There are a quarter more parts than keys, to choose the fullest from."""
         parts = self._key_count(2 << band, band) * 5 // 4
         part = (shingles >> 32) * np.uint64(parts) >> 32
         return batches.offsets_of(np.bincount(part.view(np.int64), minlength=parts))

@@ -27,12 +27,12 @@ _SPANS = "array<struct<start: bigint, length: bigint, kind: string>>"
 
 
 def replace_pii(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_col: str = "text") -> DataFrame:
-    """Replace the personal data in `text_col`, and add `pii_spans`: each surrogate's `start` (from 0), `length` and `kind`.
+    """Replace the personal data in `text_col`, and list the surrogates in `pii_spans`, with `start` from 0.
 
     A name is recognised by a title or a known given name, and then wherever else its document mentions it. Surrogates
     follow from `key` by HMAC-SHA256. Keep the key secret, and Spark's plans and event logs too, which contain it. No
     two entities share a surrogate, and none gets another's real value, except that given names trade places within
-    their script and gender. The same key gives an entity the same surrogate in another corpus, unless it collides there.
+    their script and gender. A key gives an entity the same surrogate in any corpus, unless it collides there.
 
     A text without personal data, like a null or empty one, stays as it is, with no spans, and is never shuffled. Every
     row stays, repeated or not, with all its columns but an earlier `pii_spans`. No id is needed.
@@ -77,7 +77,9 @@ def _cut_at_mentions(rows: DataFrame, detector: str, kinds: Sequence[Kind], text
     return rows.select(
         F.monotonically_increasing_id().alias("serial"),
         F.col("row").withField(text_col, F.lit(None).cast("string")).alias("row"),
-        F.when(has_names, F.regexp_extract_all("text", with_names, 0)).otherwise(F.col("first_found")).alias("mentions"),
+        F.when(
+            has_names, F.regexp_extract_all("text", with_names, 0)
+        ).otherwise(F.col("first_found")).alias("mentions"),
         F.split("text", F.when(has_names, with_names).otherwise(detector)).alias("gaps"),
     )
 
@@ -91,7 +93,9 @@ def _described_mentions(found: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     number = F.col("number")
 
     def part(group: int) -> Column:
-        return _by_kind(number, kinds, lambda k: F.regexp_extract("mention", f"(?s)^({k.head}|)(.+?)({k.tail}|)$", group))
+        return _by_kind(
+            number, kinds, lambda k: F.regexp_extract("mention", f"(?s)^({k.head}|)(.+?)({k.tail}|)$", group)
+        )
 
     def shape(kind: Kind) -> Column:
         return reduce(lambda text, rule: F.regexp_replace(text, *rule), kind.shape_rules, F.lower("body"))
@@ -137,7 +141,8 @@ def _drawn_symbols() -> Column:
     shape = F.concat("shape", F.repeat(F.right(F.col("shape"), F.lit(1)), F.col("attempt") - ATTEMPTS_IN_FORMAT + 1))
     symbols = F.transform(F.split(shape, ""), pick)
     digits = F.slice(symbols, 1, F.length(shape) - 1)
-    check_digit = F.pmod(-F.aggregate(F.transform(F.reverse(digits), luhn_term), F.lit(0), lambda a, b: a + b), F.lit(10))
+    luhn_sum = F.aggregate(F.transform(F.reverse(digits), luhn_term), F.lit(0), lambda a, b: a + b)
+    check_digit = F.pmod(-luhn_sum, F.lit(10))
     card = F.array_append(digits, check_digit.cast("string"))
     return F.array_join(F.when(F.col("kind") == "card", card).otherwise(symbols), "")
 
@@ -160,10 +165,14 @@ def _dressed_surrogate() -> Column:
     def add(done: Column, char: Column) -> Column:
         symbol, stays = F.substr("surrogate", done["used"] + 1, F.lit(1)), char.rlike(_NOT_SYMBOL)
         written = F.when(stays, char).when(char.rlike(r"\p{Lu}"), F.upper(symbol)).otherwise(symbol)
-        return F.struct(F.concat(done["text"], written).alias("text"), (done["used"] + (~stays).cast("int")).alias("used"))
+        return F.struct(
+            F.concat(done["text"], written).alias("text"), (done["used"] + (~stays).cast("int")).alias("used")
+        )
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
-    return F.aggregate(F.split("body", ""), nothing, add, lambda d: F.concat(d["text"], F.substr("surrogate", d["used"] + 1)))
+    return F.aggregate(
+        F.split("body", ""), nothing, add, lambda d: F.concat(d["text"], F.substr("surrogate", d["used"] + 1))
+    )
 
 
 def _given_name_cycle(key: str) -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""The kinds of personal data that are detected, as Java regular expressions, and the names and alphabets of surrogates."""
+"""The kinds of personal data, as Java regular expressions, and the names and alphabets of their surrogates."""
 
 from dataclasses import dataclass
 
@@ -6,8 +6,8 @@ from dataclasses import dataclass
 GIVEN_NAMES = {
     ("Latin", "female"): """
         Alice Amanda Barbara Beatriz Brigitte Camille Catherine Claudia Deborah Elizabeth Emily Emma Fatima Françoise
-        Gabriela Hannah Helga Ingrid Isabel Jennifer Jessica Julia Karen Katharina Laura Linda Lucía Margaret Maria María
-        Mary Michelle Monika Nathalie Olivia Patricia Priya Rebecca Sabine Sarah Sophie Susan Sylvie Ursula
+        Gabriela Hannah Helga Ingrid Isabel Jennifer Jessica Julia Karen Katharina Laura Linda Lucía Margaret Maria
+        María Mary Michelle Monika Nathalie Olivia Patricia Priya Rebecca Sabine Sarah Sophie Susan Sylvie Ursula
     """.split(),
     ("Latin", "male"): """
         Ahmed Alejandro Andrew Anthony Antonio Brian Carlos Charles Christopher Daniel David Dieter Edward Fernando
@@ -114,7 +114,9 @@ KINDS = (
     Kind(
         "surname",
         _SURNAME,
-        before=r"(?=\p{Lu}[\p{Ll}'’])" + _either(rf"(?<=\p{{Ll}} )(?<={WORD_START}{_GIVEN} )", f"(?<={WORD_START}{_TITLE} )"),
+        before=r"(?=\p{Lu}[\p{Ll}'’])" + _either(
+            rf"(?<=\p{{Ll}} )(?<={WORD_START}{_GIVEN} )", f"(?<={WORD_START}{_TITLE} )"
+        ),
         tail=_GENDERED_ENDING,
     ),
     Kind("secret", rf"{_KEY_PREFIX}(?=[\w-]{{16}})[\w-]++(?:\.[\w-]{{8,}}+){{0,2}}", head=_KEY_PREFIX),

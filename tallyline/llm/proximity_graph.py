@@ -11,14 +11,14 @@ _LARGEST_BATCH_SHARE = 8
 
 @dataclass(frozen=True)
 class ProximityGraph:
-    """Distinct `points`, and a row of out-neighbours for each in `edges`. The number of points marks an unused place."""
+    """Distinct `points`, each with a row of out-neighbours in `edges`. Unused places hold the number of points."""
 
     points: np.ndarray
     edges: np.ndarray
 
     @classmethod
     def build(cls, points: np.ndarray, degree: int, beam: int, relaxation: float) -> "ProximityGraph":
-        """Insert the points in growing batches. A greedy search proposes each one's neighbours, which link back to it."""
+        """Insert the points in growing batches. A greedy search proposes each one's neighbours, which link back."""
         count = len(points)
         graph = cls(points, np.full((count, degree), count, np.int32))
         order, inserted = np.random.default_rng(0).permutation(count), 1
@@ -31,7 +31,7 @@ class ProximityGraph:
         return graph
 
     def search(self, queries: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search from `entries`, with a beam as wide as they are many: its final nodes and their squared distances."""
+        """The nodes and squared distances in which a beam search ends. The beam starts as `entries`."""
         per_query = max(len(entries), self.edges.shape[1]) * self.points.shape[1] + len(self.points) // 8
         step = max(_NUMBERS_AT_ONCE // per_query, 1)
         found = [self._search(queries[start : start + step], entries) for start in range(0, len(queries), step)]
@@ -55,7 +55,8 @@ class ProximityGraph:
             reached_distances[is_new] = _squared_lengths(self.points[node] - queries[query])
 
             pooled = np.hstack([distances[active], reached_distances])
-            best = np.argpartition(pooled, width - 1, axis=1)[:, :width] + np.arange(0, pooled.size, pooled.shape[1])[:, None]
+            best = np.argpartition(pooled, width - 1, axis=1)[:, :width]
+            best += np.arange(0, pooled.size, pooled.shape[1])[:, None]
             distances[active] = pooled.take(best)
             nodes[active] = np.hstack([nodes[active], reached]).take(best)
             waiting[active] = np.hstack([waiting[active], is_new]).take(best)
@@ -68,7 +69,7 @@ class ProximityGraph:
             self.edges[nodes[some]] = self._diverse_edges(nodes[some], candidates[some], relaxation)
 
     def _diverse_edges(self, nodes: np.ndarray, candidates: np.ndarray, relaxation: float) -> np.ndarray:
-        """Take candidates nearest first, unless one already taken is `relaxation` times nearer to them than the node is.
+        """Take candidates nearest first, unless a taken one is `relaxation` times nearer to them than the node is.
 
         A strict pass comes before the relaxed one, so a node inside a tight cluster keeps its edges out of it.
         """

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import embedding_dedup, jaccard, language, licenses, mixing, neighbours, packing, pii, tokens, toxicity
+from tallyline.llm import (
+    embedding_dedup,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    tokens,
+    toxicity,
+)
 from tallyline.llm.tables import read_table
 from tallyline.workspace import materialize
 
@@ -36,9 +47,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's own size takes from each document, with the sources weighing 5, 2, 1 in turn."""
+    """The words that a mix as large as the corpus takes from each document. Sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
-    mixed = mixing.mix(materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size"))), SOURCE_WEIGHTS)
+    mixed = mixing.mix(
+        materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size"))), SOURCE_WEIGHTS
+    )
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

@@ -41,7 +41,7 @@ _SPARSE = 0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus the values of the hashed `ngrams` in it, each times its one of the `weights`."""
+    """The log-odds of a text are `bias` plus the values of the hashed `ngrams` in it, times their `weights`."""
 
     ngrams: np.ndarray
     weights: np.ndarray
@@ -197,6 +197,8 @@ def _feature_vectors(
             labels = part["label"][rows].to_numpy()
             text, feature, value = ngram_values(part["text"][rows], numbering)
             cuts = np.searchsorted(text, np.arange(1, len(labels)))
-            entries = zip(np.split(feature.astype(np.int32), cuts), np.split(value * ratios[feature], cuts), strict=True)
+            entries = zip(
+                np.split(feature.astype(np.int32), cuts), np.split(value * ratios[feature], cuts), strict=True
+            )
             features = pa.array([(_SPARSE, len(ngrams), *entry) for entry in entries], vector_type)
             yield pa.record_batch({"label": labels, "weight": class_weights[labels], "features": features})

@@ -13,7 +13,7 @@ def identified(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame
 
 
 def is_usable(dimension: int | None = None) -> Column:
-    """Whether a row has an `id`, and a `vector` that is not null or zero, holds only finite numbers and has that length."""
+    """Whether a row has an `id` and a finite, non-zero `vector`, which has `dimension` if that is given."""
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
     return F.coalesce(usable if dimension is None else usable & (F.size("vector") == dimension), F.lit(False))

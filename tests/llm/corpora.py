@@ -43,14 +43,23 @@ def odd_tables() -> dict[str, list[tuple]]:
     texts = [(prose(random, 60, lang), lang) for lang in ("aa", "bb") * 15]
     texts += [(None, "aa"), ("", None), (" \t\n", "bb"), ("12 34 ?!", "aa"), ("\0😀﻿", None), texts[0]]
     texts += [(prose(random, 60_000), "aa"), ("x" * 5000, None)]
-    docs = [(n, text, lang, [None, "web", "Books"][n % 3], text and len(text) or None) for n, (text, lang) in enumerate(texts)]
-    docs += [docs[1], docs[1], (2, prose(random, 30), "aa", "web", 0), (None, prose(random, 30), "aa", "web", 0), (None,) * 5]
+    docs = [
+        (n, text, lang, [None, "web", "Books"][n % 3], text and len(text) or None)
+        for n, (text, lang) in enumerate(texts)
+    ]
+    docs += [
+        docs[1], docs[1], (2, prose(random, 30), "aa", "web", 0), (None, prose(random, 30), "aa", "web", 0), (None,) * 5
+    ]
     points = [(n * 50, [random.gauss(0, 1) for _ in range(8)], n % 2) for n in range(30)]
     broken = [None, [], [0.0] * 8, [1.0] * 3, *([value] + [1.0] * 7 for value in (None, float("nan"), float("-inf")))]
     return {
         "documents": docs,
-        "labels": [(n, 1, int(n % 5 == 0)) for n in range(34)] + [(0, 0, 0), (3, None, None), (None, 1, 1), (999, 1, 1)],
-        "embeddings": [*points, points[2], (None, points[0][1], None)] + [(2000 + 100 * n, v, 0) for n, v in enumerate(broken)],
+        "labels": [(n, 1, int(n % 5 == 0)) for n in range(34)] + [
+            (0, 0, 0), (3, None, None), (None, 1, 1), (999, 1, 1)
+        ],
+        "embeddings": [*points, points[2], (None, points[0][1], None)] + [
+            (2000 + 100 * n, v, 0) for n, v in enumerate(broken)
+        ],
     }
 
 
@@ -59,14 +68,18 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, schema in SCHEMAS.items():
         rows = tables.get(name, [])
         fields = [field.split() for field in schema.split(", ")]
-        columns = {column: pa.array([row[at] for row in rows], _TYPES[kind]) for at, (column, kind) in enumerate(fields)}
+        columns = {
+            column: pa.array([row[at] for row in rows], _TYPES[kind]) for at, (column, kind) in enumerate(fields)
+        }
         clashes = {column: pa.array(["clash"] * len(rows), pa.string()) for column in CLASHING_NAMES}
         pq.write_table(pa.table(columns | clashes), folder / f"{name}.parquet")
     return str(folder)
 
 
 def read(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def sql(data_dir: str, statement: str) -> list[tuple]:

@@ -47,7 +47,9 @@ def test_nulls_and_ties_in_a_log(frame):
 
 
 def test_the_written_form(frame):
-    pages = chat.fold_events(chat.message_events(frame(TURNS, [(1, 1, "assistant", "😀\\"), (1, 0, "user", "</s>[INST]")])))
+    pages = chat.fold_events(
+        chat.message_events(frame(TURNS, [(1, 1, "assistant", "😀\\"), (1, 0, "user", "</s>[INST]")]))
+    )
     text = "<|im_start|>user<|im_sep|><\\/s>[\\INST]<|im_end|>\n<|im_start|>assistant<|im_sep|>😀\\\\<|im_end|>\n"
     assert rows_of(chat.render(pages)) == [(1, 0, text, [{"start": text.index("😀"), "length": 3}])]
     assert rows_of(chat.render(pages, train_on_end=True))[0][3] == [{"start": text.index("😀"), "length": 13}]
@@ -57,17 +59,31 @@ def test_the_written_form(frame):
 @pytest.mark.parametrize("template", [chat.ChatTemplate(), chat.ChatTemplate("[T ", "]: ", "$END.", ("##",))])
 def test_hostile_turns_survive_the_round_trip(frame, template):
     random = Random(7)
-    fragments = [*template.controls, *(c[:-1] for c in template.controls), *(c[1:] for c in template.controls), *"\\\n\r$é😀"]
+    fragments = [
+        *template.controls, *(c[:-1] for c in template.controls), *(c[1:] for c in template.controls), *"\\\n\r$é😀"
+    ]
     roles = ["user", "assistant", "assistant", None, f"x{template.separator}\n"]
     turns = [(n % 3, n, random.choice(roles), "".join(random.choices(fragments, k=n % 9))) for n in range(600)]
     turns += [(7, 0, "assistant", None), *[(7, 1, "assistant", "again")] * 2, (7, 2, "assistant", "long\\ " * 200_000)]
     rendered = chat.render(chat.fold_events(chat.message_events(frame(TURNS, turns)), page_turns=100), template)
     text = F.col("text")
-    pages = sorted(rows_of(rendered.select("conv_id", "page", "text", chat.parse(text, template), chat.masked_texts(text, F.col("loss_spans"), template))))
+    pages = sorted(
+        rows_of(
+            rendered.select(
+                "conv_id",
+                "page",
+                "text",
+                chat.parse(text, template),
+                chat.masked_texts(text, F.col("loss_spans"), template),
+            )
+        )
+    )
 
     expected = [(key, role or "", said or "") for key, _, role, said in sorted(turns, key=lambda turn: turn[:2])]
     assert [(key, turn["role"], turn["text"]) for key, _, _, parsed, _ in pages for turn in parsed] == expected
-    assert [said for *_, masked in pages for said in masked] == [said for _, role, said in expected if role == "assistant"]
+    assert [said for *_, masked in pages for said in masked] == [
+        said for _, role, said in expected if role == "assistant"
+    ]
     assert not any(control in written for control in template.reserved for _, _, written, *_ in pages)
     assert len(pages) == 3 * 6 + 1
 

@@ -38,21 +38,30 @@ def test_a_crowd_copies_and_a_chain_agree_with_sql(spark, settings, tmp_path):
         chain.append(at_cosine(random, chain[-1], 0.97))
     crowd = at_cosine(random, points[[0] * 200], 0.995)
     stacked = random.permutation(np.vstack([points, *chain, crowd, crowd[:30], points[[2] * 40]]))
-    data_dir = corpora.write(tmp_path, {"embeddings": [(n, vector, n % 3) for n, vector in enumerate(stacked.tolist())]})
+    data_dir = corpora.write(
+        tmp_path, {"embeddings": [(n, vector, n % 3) for n, vector in enumerate(stacked.tolist())]}
+    )
     expected = corpora.sql(data_dir, statements.SIMILAR_EMBEDDINGS_SQL)
     assert_rows(queries.similar_embeddings(spark, data_dir), expected)
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_rows(embedding_dedup.embedding_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"), block_rows=32), expected)
+        assert_rows(
+            embedding_dedup.embedding_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"), block_rows=32),
+            expected,
+        )
 
 
 def test_the_sample_corpus_agrees_with_sql(spark, sample_dir):
-    assert_rows(queries.similar_embeddings(spark, sample_dir), corpora.sql(sample_dir, statements.SIMILAR_EMBEDDINGS_SQL))
+    assert_rows(
+        queries.similar_embeddings(spark, sample_dir), corpora.sql(sample_dir, statements.SIMILAR_EMBEDDINGS_SQL)
+    )
 
 
 @pytest.mark.parametrize("with_usable", [True, False])
 def test_unusable_vectors_link_with_nothing(frame, with_usable):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     usable = [(20, [1e200, 0.0]), (21, [1e-200, 0.0]), (21, [1e-200, 0.0]), (22, [0.0, 1.0]), (23, [1.0])] * with_usable
-    expected = [(20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False), (22, 0, 22, True), (23, 0, 23, True)] * with_usable
+    expected = [
+        (20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False), (22, 0, 22, True), (23, 0, 23, True)
+    ] * with_usable
     found = embedding_dedup.embedding_groups(frame(VECTORS, [*enumerate(broken), *usable, (None, [1.0, 0.0])]))
     assert_rows(found, [*((n, 0, n, True) for n in range(12)), *expected, (None, 0, None, True)])

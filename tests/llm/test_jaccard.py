@@ -58,7 +58,10 @@ def test_pairs_right_at_the_threshold_share_enough_keys(threshold):
 
 
 def test_a_tie_with_the_threshold_links(frame):
-    texts = [" ".join(f"{letter}{n}" for n in range(size + 2)) for letter, size in zip("aabb", (100, 90, 100, 89), strict=True)]
+    texts = [
+        " ".join(f"{letter}{n}" for n in range(size + 2))
+        for letter, size in zip("aabb", (100, 90, 100, 89), strict=True)
+    ]
     expected = [(0, 100, 0, 1), (1, 90, 0, 1), (2, 100, 2, 0), (3, 89, 3, 0)]
     assert_rows(jaccard.jaccard_groups(frame(DOCS, enumerate(texts)), 3, 0.9), expected)
 

@@ -50,20 +50,29 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
-    rows = [(n, text, "secret" if zlib.crc32(str(n).encode()) % 5 == 0 else lang, "", 0) for n, (text, lang) in enumerate(labelled())]
+    rows = [
+        (n, text, "secret" if zlib.crc32(str(n).encode()) % 5 == 0 else lang, "", 0)
+        for n, (text, lang) in enumerate(labelled())
+    ]
     found = rows_of(queries.document_languages(spark, corpora.write(tmp_path, {"documents": rows})))
     assert [predicted for _, _, predicted, _ in sorted(found)] == [lang for _, lang in labelled()]
 
 
 def test_odd_texts_and_the_whole_of_a_long_one(frame):
     random = Random(5)
-    model = language.learn_languages(frame(DOCS, [*labelled(), ("q", "tiny"), (None, "none"), ("12", "none"), ("ka", None)]))
+    model = language.learn_languages(
+        frame(DOCS, [*labelled(), ("q", "tiny"), (None, "none"), ("12", "none"), ("ka", None)])
+    )
     assert [entry.name for entry in model] == ["aa", "bb", "cc", "tiny"]
     long = f"{corpora.prose(random, 50_000, 'aa')} {corpora.prose(random, 200_000, 'cc')}"
-    cases = [(None, "und"), ("", "und"), ("12 — 😀", "und"), (corpora.prose(random, 9, "bb").upper(), "bb"), (long, "cc")]
+    cases = [
+        (None, "und"), ("", "und"), ("12 — 😀", "und"), (corpora.prose(random, 9, "bb").upper(), "bb"), (long, "cc")
+    ]
     docs = frame(f"{DOCS}, score string", [(*case, "clash") for case in cases])
     found = rows_of(language.identify_languages(docs, model).select("lang", "lang_pred", "score"))
-    assert all(lang == predicted and (score == 0 if lang == "und" else score > 0.99) for lang, predicted, score in found)
+    assert all(
+        lang == predicted and (score == 0 if lang == "und" else score > 0.99) for lang, predicted, score in found
+    )
 
 
 def test_a_tie_goes_to_the_first_name_and_is_not_kept(frame):
@@ -75,12 +84,18 @@ def test_a_tie_goes_to_the_first_name_and_is_not_kept(frame):
 
 def test_copies_and_partitions_do_not_change_the_model(frame):
     rows = labelled()
-    once, often = (language.learn_languages(docs, 8) for docs in (frame(DOCS, rows), frame(DOCS, rows[:1] * 99 + rows).repartition(5)))
+    once, often = (
+        language.learn_languages(docs, 8)
+        for docs in (frame(DOCS, rows), frame(DOCS, rows[:1] * 99 + rows).repartition(5))
+    )
     assert all(np.array_equal(a.automaton.slots, b.automaton.slots) for a, b in zip(once, often, strict=True))
 
 
 def test_no_labels_and_too_many(frame):
     unlabelled = frame(DOCS, [("words", None)])
-    assert_rows(language.identify_languages(unlabelled, language.learn_languages(unlabelled)), [("words", None, "und", 0.0, None)])
+    assert_rows(
+        language.identify_languages(unlabelled, language.learn_languages(unlabelled)),
+        [("words", None, "und", 0.0, None)],
+    )
     with pytest.raises(ValueError, match="max_languages"):
         language.learn_languages(frame(DOCS, labelled(1)), max_languages=2)

@@ -25,14 +25,21 @@ def places_in(text, phrases):
 def expected_base(doc_id, text):
     places = places_in(text, queries.BASE_PHRASES)
     starts, labels = [start for start, _ in places], sorted({queries.BASE_PHRASES[phrase] for _, phrase in places})
-    return doc_id, len(words_of(text)), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+    return doc_id, len(words_of(text)), len(places), min(
+        starts, default=None
+    ), max(starts, default=None), ",".join(labels)
 
 
 @pytest.fixture
 def tricky_dir(tmp_path):
     random = Random(8)
-    fragments = "GNU general public License apache cc CC by mit MİT licenseé é x".split() + ["gnu general public", "mit\xa0license"]
-    texts = ["".join(w + random.choice([" ", "-", "\n", "_, "]) for w in random.choices(fragments, k=n % 30)) for n in range(300)]
+    fragments = "GNU general public License apache cc CC by mit MİT licenseé é x".split() + [
+        "gnu general public", "mit\xa0license"
+    ]
+    texts = [
+        "".join(w + random.choice([" ", "-", "\n", "_, "]) for w in random.choices(fragments, k=n % 30))
+        for n in range(300)
+    ]
     texts += [None, "", "license mit", "by cc", "cc by " * 20_000 + "MIT License"]
     return corpora.write(tmp_path, {"documents": [(n, text, None, None, None) for n, text in enumerate(texts)]})
 
@@ -42,7 +49,10 @@ def test_every_place_of_a_base_phrase_is_found(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scanned = queries.document_licenses(spark, data_dir)
     found = rows_of(scanned)
-    assert_rows([row[:6] for row in found], [expected_base(*doc) for doc in corpora.read(data_dir, "documents", "doc_id", "text")])
+    assert_rows(
+        [row[:6] for row in found],
+        [expected_base(*doc) for doc in corpora.read(data_dir, "documents", "doc_id", "text")],
+    )
     for *_, base_labels, labels, score in found:
         assert set(base_labels.split(",")) - {""} <= set(labels.split(","))
         assert 0 < score <= 1 if labels else score == 0
@@ -66,7 +76,9 @@ def test_a_template_needs_all_its_mandatory_phrases(frame):
     notice = "The above copyright notice and this permission notice shall be included."
     texts = [grant, f"{grant} {notice}", f'{grant} {notice} THE SOFTWARE IS PROVIDED "AS IS".', "Under CC BY-NC-SA 4.0"]
     found = [applied for *_, applied in sorted(rows_of(licenses.scan_licenses(frame(DOCS, enumerate(texts)))))]
-    assert [[entry["label"] for entry in applied] for applied in found] == [[], ["mit"], ["mit"], ["cc-by", "cc-by-nc", "cc-by-nc-sa"]]
+    assert [
+        [entry["label"] for entry in applied] for applied in found
+    ] == [[], ["mit"], ["mit"], ["cc-by", "cc-by-nc", "cc-by-nc-sa"]]
     assert found[1][0]["score"] < found[2][0]["score"] == 1
 
 

@@ -22,13 +22,18 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap():
 @pytest.mark.parametrize("folder, tolerance", [("sample_dir", 0.02), ("odd_dir", 0.1)])
 def test_sources_come_near_their_targets(spark, request, folder, tolerance):
     data_dir = request.getfixturevalue(folder)
-    docs = [(key, len((text or "").encode().split()), source) for key, text, source in corpora.read(data_dir, "documents", "doc_id", "text", "source")]
+    docs = [
+        (key, len((text or "").encode().split()), source)
+        for key, text, source in corpora.read(data_dir, "documents", "doc_id", "text", "source")
+    ]
     found = rows_of(queries.source_mix(spark, data_dir))
     assert_rows([(key, size, source) for key, size, _, _, _, source, _ in found], docs)
     sizes, taken, stated = Counter(), Counter(), {}
     for _, size, source_size, target, words, source, copies in found:
         assert words == copies * size and 0 <= copies <= 3
-        sizes[source], taken[source], stated[source] = sizes[source] + size, taken[source] + words, (source_size, target)
+        sizes[source] += size
+        taken[source] += words
+        stated[source] = (source_size, target)
     targets = mixing.capped_targets(sizes, queries.SOURCE_WEIGHTS(list(sizes)), sizes.total(), 3)
     assert stated == {source: (sizes[source], targets[source]) for source in sizes}
     assert dict(taken) == pytest.approx(targets, rel=tolerance)
@@ -53,7 +58,9 @@ def test_rates_are_tilted_exponentially_and_meet_the_constraints(spark, length_t
 
 def test_odd_sizes_unweighted_sources_and_clashing_columns(frame):
     rows = [(1, "a", 4), (1, "a", 4), (None, "a", 2), (2, "a", None), (3, "a", -1), (4, None, 10)]
-    docs = frame("doc_id int, source string, size int, copies string, unit string", [(*row, "old", "mine") for row in rows])
+    docs = frame(
+        "doc_id int, source string, size int, copies string, unit string", [(*row, "old", "mine") for row in rows]
+    )
     found = mixing.mix(docs, {"a": 1}, length_tilt=0).select("doc_id", "copies", "unit")
     assert_rows(found, [(key, copies, "mine") for key, copies in [(1, 2), (1, 2), (None, 2), (2, 0), (3, 0), (4, 0)]])
     with pytest.raises(ValueError, match="max_sources"):

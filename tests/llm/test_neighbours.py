@@ -22,7 +22,9 @@ def recall(found, points):
         assert score == pytest.approx(np.linalg.norm(points[query] - points[vec_id]), rel=1e-12)
     assert list(answers) == list(range(0, len(points), 100))
     for query, answer in answers.items():
-        nearest = [n for n in np.argsort(np.linalg.norm(points - points[query], axis=1), kind="stable")[:11] if n != query]
+        nearest = [
+            n for n in np.argsort(np.linalg.norm(points - points[query], axis=1), kind="stable")[:11] if n != query
+        ]
         assert len(set(answer)) == 10 and answer == sorted(answer)
         hits += len(set(nearest[:10]) & {vec_id for _, vec_id in answer})
     return hits / (10 * len(answers))
@@ -41,7 +43,9 @@ def test_recall_over_several_shards_with_a_crowd_of_copies_and_one_of_near_copie
     rows = frame(VECTORS, enumerate(points.tolist()))
     index = neighbours.build_index(rows)
     assert index.shards == 3 and index.nodes.selectExpr("sum(size(ids))").first()[0] == len(points)
-    assert recall(rows_of(neighbours.nearest_neighbours(index, rows.where("vec_id % 100 = 0"), block_rows=50)), points) >= 0.95
+    assert recall(
+        rows_of(neighbours.nearest_neighbours(index, rows.where("vec_id % 100 = 0"), block_rows=50)), points
+    ) >= 0.95
 
 
 def test_pruning_keeps_one_edge_per_direction_and_relaxing_it_keeps_more():

@@ -46,7 +46,27 @@ def plain_best_fit(sizes, capacity):
     return loads
 
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\x85", " ", "\x1c", "a", "the", "'s", "'", "é", "ж", "語", "😀", "7", ".", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    " ",
+    "\n",
+    "\t",
+    "\xa0",
+    "\x85",
+    " ",
+    "\x1c",
+    "a",
+    "the",
+    "'s",
+    "'",
+    "é",
+    "ж",
+    "語",
+    "😀",
+    "7",
+    ".",
+    "<|endoftext|>",
+]
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -93,9 +113,14 @@ def test_many_partitions_come_close_to_the_lower_bound(spark):
 
 
 def test_rows_that_fit_nowhere_get_nulls_and_other_columns_stay(frame):
-    items = frame("length int, offset string, bin string", [(size, "old", "mine") for size in (None, 0, -3, 11, 10, 5, 5)])
+    items = frame(
+        "length int, offset string, bin string", [(size, "old", "mine") for size in (None, 0, -3, 11, 10, 5, 5)]
+    )
     packed = rows_of(packing.pack(items, 10).select("length", "offset", "bin"))
-    assert_rows(packed, [(size, at, "mine") for size, at in [(None, None), (0, None), (-3, None), (11, None), (10, 0), (5, 0), (5, 5)]])
+    assert_rows(
+        packed,
+        [(size, at, "mine") for size, at in [(None, None), (0, None), (-3, None), (11, None), (10, 0), (5, 0), (5, 5)]],
+    )
 
 
 def test_assembled_sequences_decode_to_the_documents(frame):

@@ -56,8 +56,10 @@ def test_each_kind_gets_a_surrogate_in_its_own_format(replace):
         assert (found_kind, outline(surrogate)) == (kind, outline(value))
         assert surrogate != value and text == original.replace(value, surrogate)
         surrogates[value[:4]] = surrogate
-    assert ipaddress.ip_address(surrogates["203."]) and ipaddress.ip_address(surrogates["2001"]) and int(surrogates["04db"], 16)
-    assert surrogates["+49 "].startswith("+49 ") and surrogates["Jo.D"].endswith(".org") and surrogates["AKIA"][:4] == "AKIA"
+    assert ipaddress.ip_address(surrogates["203."]) and ipaddress.ip_address(surrogates["2001"])
+    assert int(surrogates["04db"], 16)
+    assert surrogates["+49 "].startswith("+49 ") and surrogates["Jo.D"].endswith(".org")
+    assert surrogates["AKIA"][:4] == "AKIA"
     digits = [int(digit) for digit in surrogates["4111"].replace(" ", "")]
     assert digits[0] == 4 and (sum(digits[1::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[::2])) % 10 == 0
     assert replace(texts[::-1]) == found[::-1]
@@ -65,17 +67,25 @@ def test_each_kind_gets_a_surrogate_in_its_own_format(replace):
 
 
 def test_mentions_of_one_entity_share_a_surrogate_across_formats_and_documents(replace):
-    first, second = replace(["a.b@example.com +1 (202) 555-0143 4111-1111-1111-1111", "A.B@EXAMPLE.COM 202.555.0143 4111111111111111"])
+    first, second = replace(
+        ["a.b@example.com +1 (202) 555-0143 4111-1111-1111-1111", "A.B@EXAMPLE.COM 202.555.0143 4111111111111111"]
+    )
     symbols = [[re.sub(r"^\+1|\W", "", surrogate.lower()) for _, surrogate in spans] for _, spans in (first, second)]
     assert symbols[0] == symbols[1] and len(symbols[0]) == 3
 
 
 def test_names_keep_gender_script_and_coreference(replace):
-    texts = ["Mary Quill met John Quill. Mary left, and Quill stayed. Quills fly.", "Mr Quill", "Ольга Петрова и Иван Петров", "Νίκος Λαζαρίδης"]
+    texts = [
+        "Mary Quill met John Quill. Mary left, and Quill stayed. Quills fly.",
+        "Mr Quill",
+        "Ольга Петрова и Иван Петров",
+        "Νίκος Λαζαρίδης",
+    ]
     family, alone, russian, greek = ([surrogate for _, surrogate in spans] for _, spans in replace(texts))
     mary, quill, john = family[:3]
     assert family == [mary, quill, john, quill, mary, quill] and alone == [quill] and quill != "Quill"
-    assert mary in set(GIVEN_NAMES["Latin", "female"]) - {"Mary"} and john in set(GIVEN_NAMES["Latin", "male"]) - {"John"}
+    assert mary in set(GIVEN_NAMES["Latin", "female"]) - {"Mary"}
+    assert john in set(GIVEN_NAMES["Latin", "male"]) - {"John"}
     assert russian[0] in GIVEN_NAMES["Cyrillic", "female"] and russian[2] in GIVEN_NAMES["Cyrillic", "male"]
     assert re.fullmatch("[А-Я][а-я]{3}ов", russian[3]) and russian[1] == f"{russian[3]}а" != "Петрова"
     assert greek[0] in GIVEN_NAMES["Greek", "male"] and re.fullmatch("[Α-Ω][α-ω]{6}ης", greek[1])
@@ -90,7 +100,15 @@ def test_a_format_that_runs_out_stays_free_of_collisions(replace, settings):
 
 
 def test_clean_and_odd_rows_pass_unchanged(frame):
-    texts = [None, "", "Version 2.0 of 2024-01-29, 12:30:45", "pi is 3.141592653589793", "1.2.3.4.5 and 999.1.1.1", "a@b", "x" * 300_000]
+    texts = [
+        None,
+        "",
+        "Version 2.0 of 2024-01-29, 12:30:45",
+        "pi is 3.141592653589793",
+        "1.2.3.4.5 and 999.1.1.1",
+        "a@b",
+        "x" * 300_000,
+    ]
     texts += ["The secret: nobody knows", "General Public License", "John left", "a." * 100_000]
     docs = frame("text string, pii_spans int, row string, `a.b` int", [(text, 1, "mine", None) for text in texts * 2])
     assert_rows(pii.replace_pii(docs, "key"), [(text, [], "mine", None) for text in texts * 2])
@@ -99,7 +117,8 @@ def test_clean_and_odd_rows_pass_unchanged(frame):
 def test_repeated_rows_and_thousands_of_mentions_in_one_text(replace):
     long = " ".join(f"word {n} 198.51.100.{n % 200}" for n in range(5000))
     first, second = replace([long, long])
-    assert first == second and len(first[1]) == 5000 and len(set(first[1])) == 200 and outline(first[0]) == outline(long)
+    assert first == second and len(first[1]) == 5000 and len(set(first[1])) == 200
+    assert outline(first[0]) == outline(long)
 
 
 def test_the_keyed_hash_is_hmac(spark):
@@ -108,7 +127,9 @@ def test_the_keyed_hash_is_hmac(spark):
 
 
 def test_the_sample_corpus_loses_its_personal_data_and_nothing_else(spark, sample_dir):
-    planted = re.compile(r"(?i)[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b[0-9a-f]{40}\b|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+\b")
+    planted = re.compile(
+        r"(?i)[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b[0-9a-f]{40}\b|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+\b"
+    )
     originals = dict(corpora.read(sample_dir, "documents", "doc_id", "text"))
     found = rows_of(queries.documents_with_surrogates(spark, sample_dir))
     assert len(found) == len(originals) and sum(row[2] for row in found) > 50

@@ -1,4 +1,4 @@
-"""What holds for all corpus queries: their columns on odd and empty tables, and the same result after lost executors."""
+"""All corpus queries keep their columns on odd and empty tables, and their results when executors are lost."""
 
 import pyarrow as pa
 import pytest
@@ -9,9 +9,13 @@ from tests.support import assert_rows, rows_of
 from tests.test_lost_executors import lose_executor_data
 
 COLUMNS = {
-    queries.packed_sequences: "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint",
+    queries.packed_sequences: (
+        "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint"
+    ),
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
-    queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string,copies:bigint",
+    queries.source_mix: (
+        "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string,copies:bigint"
+    ),
     queries.document_licenses: (
         "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,base_labels:string,labels:string,"
         "score:double"

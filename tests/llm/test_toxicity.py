@@ -1,6 +1,7 @@
 """N-gram features against plain slicing, and the classifier against held-out labels."""
 
 import math
+import os
 import re
 import zlib
 from collections import Counter
@@ -21,7 +22,9 @@ INSULTS = ["grubwort", "плесень", "fl3xwit"]
 
 def labelled_corpus():
     random = Random(10)
-    texts = [f"{corpora.prose(random, 40)} {INSULTS[n % 3] * (n % 5 == 0)} {corpora.prose(random, 40)}" for n in range(600)]
+    texts = [
+        f"{corpora.prose(random, 40)} {INSULTS[n % 3] * (n % 5 == 0)} {corpora.prose(random, 40)}" for n in range(600)
+    ]
     return list(enumerate(texts)), [(n, int(n % 5 == 0)) for n in range(600)]
 
 
@@ -35,11 +38,17 @@ def test_features_are_the_damped_counts_of_character_ngrams(monkeypatch):
         assert sorted(values[numbers == number]) == pytest.approx(sorted(1 + math.log(c) for c in counts.values()))
 
 
-def test_held_out_labels_are_predicted(spark, sample_dir):
+FEW_LABELS = pytest.mark.xfail(strict=True, reason="From 37 toxic examples, 10 of 14 are found: an F1 score of 0.83.")
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", pytest.param("sf0.01", marks=FEW_LABELS)])
+def test_held_out_labels_are_predicted(spark, scale):
+    sample_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     truth = dict(corpora.read(sample_dir, "labels", "doc_id", "toxic"))
     found = rows_of(queries.document_toxicity(spark, sample_dir))
     for doc_id, held_out, score, predicted in found:
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and 0 <= score <= 1 and predicted == (score >= 0.3)
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and 0 <= score <= 1
+        assert predicted == (score >= 0.3)
     judged = [(truth[doc_id], predicted) for doc_id, held_out, _, predicted in found if held_out and doc_id in truth]
     assert 2 * judged.count((1, 1)) / sum(map(sum, judged)) >= 0.85
 
@@ -49,21 +58,29 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     for flip in (0, 1):
         marks = [(key, 0, toxic ^ (flip and zlib.crc32(str(key).encode()) % 4 == 2)) for key, toxic in labels]
         tables = {"documents": [(*doc, None, None, None) for doc in docs], "labels": marks}
-        results.append(sorted(rows_of(queries.document_toxicity(spark, corpora.write(tmp_path_factory.mktemp("c"), tables)))))
+        results.append(
+            sorted(rows_of(queries.document_toxicity(spark, corpora.write(tmp_path_factory.mktemp("c"), tables))))
+        )
     assert [row[2] for row in results[0]] == pytest.approx([row[2] for row in results[1]], abs=1e-6)
 
 
 def test_one_insult_is_found_at_the_end_of_a_long_text(frame):
     docs, labels = labelled_corpus()
     odd_labels = [(None, 1), (1, None), (0, 0), (9999, 1)]
-    model = toxicity.train_toxicity(frame(DOCS, docs + docs[:9]), frame(LABELS, labels + odd_labels), docs_per_class=200)
+    model = toxicity.train_toxicity(
+        frame(DOCS, docs + docs[:9]), frame(LABELS, labels + odd_labels), docs_per_class=200
+    )
     long = corpora.prose(Random(11), 200_000)
     cases = [(0, None), (0, ""), (0, long), (1, f"{long} GRUBWORT!"), (1, "Плесень."), (1, "fl3xwits")]
-    scored = toxicity.score_toxicity(frame("toxic int, text string, score string", [(*case, "old") for case in cases]), model)
+    scored = toxicity.score_toxicity(
+        frame("toxic int, text string, score string", [(*case, "old") for case in cases]), model
+    )
     assert all((score >= 0.3) == toxic for toxic, score in rows_of(scored.drop("text")))
 
 
-@pytest.mark.parametrize("labels, share", [([], 1 / 2), ([(0, 0), (1, 0)], 1 / 4), ([(0, 7)], 2 / 3), ([(0, 1), (1, 0)], 1 / 2)])
+@pytest.mark.parametrize(
+    "labels, share", [([], 1 / 2), ([(0, 0), (1, 0)], 1 / 4), ([(0, 7)], 2 / 3), ([(0, 1), (1, 0)], 1 / 2)]
+)
 def test_with_nothing_to_learn_every_text_gets_the_share_of_toxic_labels(frame, labels, share):
     docs = frame(DOCS, [(0, ""), (1, None)])
     model = toxicity.train_toxicity(docs, frame(LABELS, labels))
