@@ -22,12 +22,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets, and recount `n_chars` where the text changed. All rows stay."""
+    """Put surrogates in place of personal data and secrets, and recount `n_chars` there. All rows stay."""
     replaced = pii.replace_pii(docs.select(F.struct("*").dropFields("text").alias("doc"), "text"), pii_key(spark))
     n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
