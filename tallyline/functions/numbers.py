@@ -9,8 +9,8 @@ from pyspark.sql.types import DecimalType
 from tallyline.functions.columns import ColumnOrName, as_column
 from tallyline.functions.text import matches_fully
 
-# From here on a double has no hundredths left to round, and sums could outgrow a decimal.
-_LARGEST_EXACT = 1e14
+# From here on a mean no longer fits the quotient of two decimals.
+_LARGEST_SUMMED = 1e32
 # Below this, the thousandths of 90 trillion values still fit a 64-bit sum.
 _LARGEST_PLAIN = 100
 
@@ -53,27 +53,40 @@ def rounded_ratio(total: ColumnOrName, count: ColumnOrName, places: int = 2) ->
 
     Decimal division rounds its quotient first, which can turn a near tie into a tie. Integral division does not.
     """
-    step = Decimal(1).scaleb(-places)
-    half_steps = F.call_function("div", F.abs(total), as_column(count) * F.lit(step / 2))
-    steps = F.shiftright(half_steps + 1, 1) * F.signum(total).cast("long")
-    return F.when(as_column(count) > 0, (steps * F.lit(step)).cast("double"))
+    fraction = as_column(total) % 1
+    return _rounded_quotient(as_column(total) - fraction, fraction, as_column(count), places)
 
 
 def rounded_mean(value: ColumnOrName, places: int = 2) -> Column:
     """Aggregate: the rounded mean of the finite doubles in a group, each taken as the decimal it prints as.
 
-    A floating-point sum depends on row order and can land on either side of a tie such as 0.125.
+    A floating-point sum depends on row order and can land on either side of a tie such as 0.125. Here whole parts and
+    fractions, of up to 24 places, are summed apart and exactly. A value of 1e32 or more in magnitude is an error.
     """
-    usable, total = finite(value), _decimal_sum(as_column(value))
-    is_exact = total.isNotNull() & (F.max(F.abs(usable)) < _LARGEST_EXACT)
-    return F.when(is_exact, rounded_ratio(total, F.count(usable), places)).otherwise(F.round(F.avg(usable), places))
-
-
-def _decimal_sum(value: Column) -> Column:
-    """Small values with up to three places are summed as whole thousandths, far faster than as decimals."""
+    value = as_column(value)
+    # Small values with up to three places are summed as whole thousandths, far faster than as decimals.
     thousandths = F.rint(value * 1000)
     is_plain = (F.abs(value) < _LARGEST_PLAIN) & (thousandths / 1000 == value)
-    plain_total = F.sum(F.when(is_plain, thousandths.try_cast("long")).otherwise(0)) * F.lit(Decimal("0.001"))
+    plain = F.sum(F.when(is_plain, thousandths.try_cast("long")).otherwise(0))
+    whole, fraction = F.call_function("div", plain, F.lit(1000)), plain % 1000 * F.lit(Decimal("0.001"))
+
     other = F.when(~is_plain & is_finite(value), value)
-    other_total = F.when(F.count(other) > 0, F.try_sum(other.try_cast("decimal(38,18)"))).otherwise(0)
-    return plain_total.cast("decimal(19,3)") + other_total.try_cast("decimal(37,18)")
+    other_fraction = F.coalesce(other.try_cast("decimal(38,24)") % 1, other.try_cast("decimal(38,6)") % 1)
+    whole += F.coalesce(F.sum((other - other % 1).try_cast("decimal(38,0)")), F.lit(0))
+    fraction = fraction.cast("decimal(3,3)") + F.coalesce(F.sum(other_fraction), F.lit(0))
+    too_large = F.raise_error(f"Values from {_LARGEST_SUMMED} on cannot be averaged exactly.")
+    mean = _rounded_quotient(whole, fraction, F.count(finite(value)), places)
+    return F.when(F.max(F.abs(other)) >= _LARGEST_SUMMED, too_large).otherwise(mean)
+
+
+def _rounded_quotient(whole: Column, fraction: Column, count: Column, places: int) -> Column:
+    """`(whole + fraction) / count`, by counting the sum in half steps of the last place. The signs may differ."""
+    if not 0 <= places <= 6:
+        raise ValueError("places must be from 0 to 6")
+    per_unit, half_step = 2 * 10**places, F.lit(Decimal(5).scaleb(-places - 1))
+    halves = whole.cast("decimal(38,0)") * per_unit + F.call_function("div", fraction, half_step)
+    falls_short = F.signum(halves) * F.signum(fraction % half_step) < 0
+    raised = F.abs(halves) - falls_short.cast("int") + count
+    magnitude = (raised - raised % (2 * count)) / (count.cast("decimal(20,0)") * per_unit)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(count > 0, magnitude.cast("double") * F.signum(halves) + 0.0)

@@ -4,21 +4,18 @@ A rule receives the values of its input columns as arguments, with None for null
 because a lost task is run again. Rows cross into Python in Arrow batches, and only the columns that are named do.
 """
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache, partial
+from functools import cache
 from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
-from pyarrow.dataset import dataset
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tallyline.operators.joins import MeasuredTable
-from tallyline.workspace import scratch_folder
 
 MAX_BROADCAST_BYTES = 64 << 20
 _OUTPUT_BATCH_ROWS = 10_000
@@ -43,31 +40,18 @@ def map_with_side_input(
     data_type: str,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Like `map_rows`, but calls `rule(side_rows, *inputs)`, where `side_rows` iterates over all of `side` as tuples.
+    """Like `map_rows`, but calls `rule(side_rows, *inputs)`, where `side_rows` lists all of `side` as tuples.
 
-    The side input is measured first, and broadcast only if it fits in `max_broadcast_bytes`. A larger one is left in
-    the shared folder and streamed from there by each call. That needs little memory but much time, so match a large
-    table by key with `joins.lookup` wherever the rule allows it.
+    Every task holds that list, so the side input is measured first, and one above `max_broadcast_bytes` is an error.
     """
-    spark = rows.sparkSession
     measured = MeasuredTable.of(side)
-    if measured.size <= max_broadcast_bytes:
-        shared = spark.sparkContext.broadcast([tuple(row) for row in measured.rows.collect()])
-        return map_rows(rows, lambda *values: rule(shared.value, *values), inputs, name, data_type)
-    path = f"{scratch_folder(spark, 'side-input')}/rows"
-    measured.rows.write.parquet(path)
-    return map_rows(rows, partial(rule, _StoredRows(path)), inputs, name, data_type)
-
-
-class _StoredRows:
-    """The rows of a Parquet table, read a batch at a time whenever they are iterated over."""
-
-    def __init__(self, path: str):
-        # Arrow knows S3 under the plain scheme, not under that of Hadoop's connector.
-        self._uri = re.sub("^s3a:", "s3:", path)
-
-    def __iter__(self) -> Iterator[tuple]:
-        return _tuples(dataset(self._uri).to_batches())
+    if measured.size > max_broadcast_bytes:
+        raise ValueError(
+            f"The side input has {measured.size} bytes, but max_broadcast_bytes is {max_broadcast_bytes}. "
+            "Match a table of this size by key, with joins.lookup."
+        )
+    shared = rows.sparkSession.sparkContext.broadcast([tuple(row) for row in measured.rows.collect()])
+    return map_rows(rows, lambda *values: rule(shared.value, *values), inputs, name, data_type)
 
 
 def flat_map_rows(
@@ -119,16 +103,31 @@ def reduce_by_key(
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (
-            (*head[:key_width], *reducer((row[head_width:] for row in group), *head[key_width:]))
-            for head, group in groupby(_tuples(batches), key=lambda row: row[:head_width])
+            (*head[:key_width], *reducer((row[head_width:-1] for row in group), *head[key_width:head_width]))
+            for head, group in _marked_groups(_tuples(batches))
         )
         return _batches(results, arrow_schema)
 
     histogram = rows.groupBy(*keys, *values).agg(*(amount.alias(name) for name, amount in amounts.items()))
-    by_key = histogram.repartition(*keys).select(*keys, *totals, *values, *amounts)
+    # Spark marks where a key begins, because in Python a NaN would not equal itself.
+    begins = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys, *values)) == 1
+    by_key = histogram.select(*keys, *totals, *values, *amounts, begins)
     return by_key.sortWithinPartitions(*keys, *values).mapInArrow(reduce_partition, output)
 
 
+def _marked_groups(rows: Iterator[tuple]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """The first row and all rows of each group. A row whose last field is true begins one."""
+    number, first = 0, None
+
+    def group_of(row: tuple) -> int:
+        nonlocal number, first
+        if row[-1]:
+            number, first = number + 1, row
+        return number
+
+    return ((first, group) for _, group in groupby(rows, group_of))
+
+
 def _apply(rule: Callable[..., Any], inputs: Sequence[str], data_type: str) -> Column:
     result_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(result_type)

@@ -1,5 +1,6 @@
 """Plain Python rules run through the operators for custom code."""
 
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -57,15 +58,27 @@ def test_a_reducer_can_have_its_totals_before_the_first_value(frame):
     assert_rows(reduced, [("a", 4, 3, 7), (None, 1, 1, None)])
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
-def test_a_rule_sees_the_whole_side_input_whatever_its_size(spark, frame, max_broadcast_bytes):
+def test_nan_keys_and_totals_give_one_row_per_key(frame):
+    def count_values(histogram, *totals):
+        return (len(list(histogram)),)
+
+    rows = frame(
+        "key double, value int, weight double", [(key, n, math.nan) for key in (math.nan, 1.0) for n in range(3)]
+    )
+    reduced = custom.reduce_by_key(rows, count_values, ["key"], ["value"], "values int", ["weight"], with_totals=True)
+    assert_rows(reduced, [(math.nan, 3), (1.0, 3)])
+
+
+def test_a_side_input_is_a_whole_list_or_is_refused(spark, frame):
     def below(side, n):
-        return sum(value < n for (value,) in side)
+        return sum(side[at][0] < n for at in range(len(side)))
 
     rows = frame("n int", [(3,), (500,)])
     for size in (0, 100):
-        counted = custom.map_with_side_input(rows, below, spark.range(size), ["n"], "below", "int", max_broadcast_bytes)
+        counted = custom.map_with_side_input(rows, below, spark.range(size), ["n"], "below", "int", 1600)
         assert_rows(counted, [(3, min(3, size)), (500, size)])
+    with pytest.raises(ValueError, match="joins.lookup"):
+        custom.map_with_side_input(rows, below, spark.range(101), ["n"], "below", "int", 1600)
 
 
 @pytest.mark.parametrize(

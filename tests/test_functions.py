@@ -5,6 +5,7 @@ import sys
 import unicodedata
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,9 @@ def test_means_round_exact_ties_away_from_zero(frame):
         ([math.nan, None], None),
         ([1e30, 3e30], 2e30),
         ([0.01, 100.0], 50.01),
+        *((list(order), 0.17) for order in permutations([1e17, 0.5, -1e17])),
+        ([1e14 + 0.25, -1e14], 0.13),
+        ([200.0, -199.75000000000003], 0.12),
         ([0.125, 0.12499999999999999], 0.12),
     ]
     values = frame("key int, value double", [(key, value) for key, (group, _) in enumerate(groups) for value in group])
@@ -148,3 +152,12 @@ def test_leading_date_must_be_the_whole_first_word(check):
 def test_computed_columns_are_not_copied_into_filters(spark):
     rows = with_computed(spark.range(9), digit=F.regexp_extract(F.col("id").cast("string"), "[1-5]", 0))
     assert plan_of(rows.where("digit != '' AND digit != '3'")).count("regexp_extract") == 1
+
+
+def test_large_ratios_do_not_wrap_and_means_beyond_decimals_fail(frame):
+    rows = frame("total bigint, count bigint", [(10**17, 1), (-(10**18) + 1, 1), (1, 8), (-1, 8), (1, 0)])
+    assert rows_of(
+        rows.select(numbers.rounded_ratio("total", "count"))
+    ) == [(1e17,), (-1e18,), (0.13,), (-0.13,), (None,)]
+    with pytest.raises(Exception, match="averaged exactly"):
+        frame("value double", [(1e300,)]).agg(numbers.rounded_mean("value")).collect()
