@@ -29,7 +29,10 @@ def read_csv_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers, read from headerless tab-separated files into typed columns."""
+    """The offers, read from headerless tab-separated files into typed columns.
+
+    Such files cannot hold a tab or line feed in a field: an id with one is left out, and in a type it becomes a space.
+    """
     with restored_files(spark, data_dir, "offers") as files:
         return materialize(readers.read_delimited(spark, files, OFFER, "\t"))
 

@@ -29,7 +29,9 @@ def _restore(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
     if SCHEMAS[name] == NUMBERED_LINE:
         write_lines(rows, path, F.concat("line", carriage_return))
     elif SCHEMAS[name] == OFFER:
-        write_lines(rows, path, join_fields(["product_id", "offer_type", F.col("discount").cast("string")], "\t"))
+        # The file has no quoting. An id that holds a separator can equal no field of a sales file, and is left out.
+        fields = ["product_id", F.translate("offer_type", "\t\n", "  "), F.col("discount").cast("string")]
+        write_lines(rows.where(r"(product_id RLIKE '[\t\n]') IS NOT TRUE"), path, join_fields(fields, "\t"))
     elif SCHEMAS[name] == EMPLOYEE:
         line = F.concat(join_fields(rows.columns), carriage_return)
         header = ",".join(rows.columns) + "\r"

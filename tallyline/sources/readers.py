@@ -1,21 +1,27 @@
 """Readers for text, delimited and JSON files and for literal rows. Fields bind by position; nothing is inferred."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from tallyline.functions.columns import with_computed
 from tallyline.functions.fields import csv_field, join_fields, split_fields
-from tallyline.operators.joins import lookup
+from tallyline.functions.text import matches_fully
+from tallyline.operators.joins import MeasuredTable, lookup
 from tallyline.sources.malformed import WELL_FORMED, keep_well_formed
+from tallyline.workspace import materialize
 
 Paths = str | list[str]
 
+# A cast alone would also take Java's forms, such as 3d, 4f and 0x1p3.
+_FLOATING_NUMBER = r"\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:nan|inf|infinity))\s*"
+
 
 def without_carriage_return(line: Column) -> Column:
     """A line that was cut at its line feed, less the carriage return of a CRLF ending."""
@@ -30,18 +36,33 @@ def read_lines(spark: SparkSession, path: Paths, header: bool = False, crlf: boo
     """
     if header:
         # Only the CSV source can skip a line per file. No line holds a line feed, so it splits and unquotes nothing.
-        files = spark.read.csv(path, "value string", header=True, lineSep="\n", sep="\n", quote="\n")
+        read = partial(spark.read.csv, path, "value string", lineSep="\n", sep="\n", quote="\n")
+        files = _without_first_lines(spark, path, read, blank=r"[\x00-\x20]*")
     else:
         files = spark.read.text(path, lineSep="\n")
     value = F.col("value")
     return files.select((without_carriage_return(value) if crlf else value).alias("line"))
 
 
+def _without_first_lines(spark: SparkSession, path: Paths, read: Callable[..., DataFrame], blank: str) -> DataFrame:
+    """The CSV source skips `blank` lines before it drops a header, so a file that starts with one is read without."""
+    file_path = F.col("_metadata.file_path").alias("_file")
+    starts = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    starts = starts.select(file_path, "value", F.monotonically_increasing_id().alias("serial"))
+    firsts = starts.groupBy("_file").agg(F.min_by(matches_fully("value", blank), "serial").alias("is_blank"))
+    headless = MeasuredTable.of(firsts.where("is_blank").select("_file"))
+    if headless.is_empty:
+        return read(header=True)
+    headed = lookup(read(header=True).select("*", file_path), headless, ["_file"], "left_anti")
+    unheaded = lookup(read(header=False).select("*", file_path), headless, ["_file"], "left_semi")
+    return headed.union(unheaded).drop("_file")
+
+
 def read_numbered_lines(spark: SparkSession, path: Paths) -> DataFrame:
     """Lines with their positions: `file_path`, its 64-bit hash `file_id`, `line_no` from 1, and `line`.
 
-    A large file stays split over many tasks. One pass counts the lines of each split; a second adds the lines of
-    the file's earlier splits to each line's place in its own.
+    A large file stays split over many tasks. Each line's place in its split is added to the lines of the file's
+    earlier splits. Both come from one stored scan, because a second scan could cut the files elsewhere.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -49,10 +70,11 @@ def read_numbered_lines(spark: SparkSession, path: Paths) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         without_carriage_return(F.col("value")).alias("line"),
     )
+    lines = materialize(lines)
     splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
     shifts = splits.select("file_path", "split", (last_line_no - F.col("last_serial")).alias("shift"))
-    return lookup(lines, shifts, ["file_path", "split"]).select(
+    return lookup(lines, shifts, ["file_path", "split"], skewed=False).select(
         "file_path",
         F.xxhash64("file_path").alias("file_id"),
         (F.col("serial") + F.col("shift")).alias("line_no"),
@@ -105,14 +127,15 @@ def _plain_fields(spark: SparkSession, path: Paths, names: list[str], separator:
 
 def _quoted_fields(spark: SparkSession, path: Paths, names: list[str], separator: str, header: bool) -> DataFrame:
     texts = ", ".join(f"`{name}` string" for name in [*names, "line"])
-    fields = spark.read.csv(path, texts, sep=separator, header=header, columnNameOfCorruptRecord="line", **_quoting())
+    read = partial(spark.read.csv, path, texts, sep=separator, columnNameOfCorruptRecord="line", **_quoting())
+    fields = _without_first_lines(spark, path, read, blank=r"\r?") if header else read()
     # Spark keeps a record's text only if its number of fields is wrong. For any other fault the text is rebuilt.
     rebuilt = join_fields([csv_field(name, separator) for name in names], separator)
     return fields.withColumns({WELL_FORMED: F.isnull("line"), "line": F.coalesce("line", rebuilt)})
 
 
 def _typed(fields: DataFrame, columns: StructType) -> DataFrame:
-    typed = {c.name: F.col(c.name).try_cast(c.dataType) for c in columns if c.dataType != StringType()}
+    typed = {c.name: _converted(c) for c in columns if c.dataType != StringType()}
     if not typed:
         return fields
     fits = "".join(f" AND (`{name}` IS NULL OR `_{name}` IS NOT NULL)" for name in typed)
@@ -121,6 +144,12 @@ def _typed(fields: DataFrame, columns: StructType) -> DataFrame:
     return converted.selectExpr(*values, "line", f"{WELL_FORMED}{fits} AS {WELL_FORMED}")
 
 
+def _converted(column: StructField) -> Column:
+    value = F.col(column.name).try_cast(column.dataType)
+    is_floating = isinstance(column.dataType, DoubleType | FloatType)
+    return F.when(matches_fully(column.name, _FLOATING_NUMBER), value) if is_floating else value
+
+
 def read_json(spark: SparkSession, path: Paths, schema: str) -> DataFrame:
     """Files with one JSON object per line. A line that does not parse fails the job."""
     return spark.read.json(path, schema, mode="FAILFAST")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ColumnOrName
@@ -11,6 +11,7 @@ from tallyline.workspace import measure
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Spark's default formats stop at milliseconds.
 _MICROSECONDS = {
@@ -24,8 +25,19 @@ def _counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
 
 
 def write_lines(rows: DataFrame, path: str, line: ColumnOrName = "line") -> int:
-    """Write one text line per row to a folder of shards."""
-    return _counted(rows.select(line), lambda lines: lines.write.text(path))
+    """Write one text line per row to a folder of shards.
+
+    Readers take a U+FEFF at the start of a file for a byte order mark, so a shard that starts with one gets a mark too.
+    """
+    text = F.col("line")
+    needs_mark = _is_first_of_partition() & text.startswith(_BYTE_ORDER_MARK)
+    marked = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+    lines = rows.select(line).toDF("line").select(marked)
+    return _counted(lines, lambda counted: counted.write.option("maxRecordsPerFile", 0).text(path))
+
+
+def _is_first_of_partition() -> Column:
+    return F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
 
 
 def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None, separator: str = ",") -> int:
@@ -127,6 +139,5 @@ def _with_headers(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
     own = entry("tag", "line", True)
     with_headers = F.array(own, *(entry(F.lit(tag), F.lit(header), False) for tag, header in headers.items()))
-    is_first = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-    entries = lines.select(F.inline(F.when(is_first, with_headers).otherwise(F.array(own))))
+    entries = lines.select(F.inline(F.when(_is_first_of_partition(), with_headers).otherwise(F.array(own))))
     return entries.sortWithinPartitions("tag", "is_data").select("tag", "line")

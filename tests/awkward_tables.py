@@ -65,7 +65,8 @@ def build() -> dict[str, list[tuple]]:
         "offers": [
             (product, random.choice(["Flash", "flash", "Bundle", None]), random.choice([-5, 0, 1, 33, 100, 150, None]))
             for product in ["7", "7", "7", "7", "9", "9", "", None, "😀", '"7"', "unsold"] * 2
-        ],
+        ]
+        + [("unsold", "a\n007", 5), ("10\tx", "Flash", 5), ("x\n7 ", "Flash", 5)],
         "employees_first": older + older[:5],
         "employees_second": older[:20] + changed + [_employee(random) for _ in range(30)],
         "contact_emails": _contacts(random, "p{}@mail.test", [" P1@Mail.test ", "É@x.test", "é@x.test", "a|b"], 0),

@@ -125,3 +125,33 @@ def test_a_table_is_spread_only_if_it_has_too_few_splits(spark, tmp_path):
         rows = tables.read_spread(spark, str(tmp_path / str(files)), "contact_emails", by=["name"])
         assert ("Exchange" in plan_of(rows)) == (files < cores)
         assert (rows.rdd.getNumPartitions(), rows.count()) == (cores, 1000)
+
+
+def test_every_numbered_line_survives_a_change_of_split_size(spark, settings, tmp_path):
+    path = write_file(tmp_path / "text", *map(str, range(1, 3001)))
+    with settings({"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = readers.read_numbered_lines(spark, path)
+    with settings({"spark.sql.files.maxPartitionBytes": "1700"}):
+        assert_rows(lines.select("line_no", "line"), [(n, str(n)) for n in range(1, 3001)])
+
+
+@pytest.mark.parametrize("quoted", [False, True])
+def test_an_empty_first_line_is_the_header(spark, tmp_path, quoted):
+    write_file(tmp_path / "a", "", "a,1", "b,2")
+    write_file(tmp_path / "b", "", "", "c,3", ending="\r\n")
+    write_file(tmp_path / "c", "name,n", "", "d,4")
+    rows = readers.read_delimited(spark, str(tmp_path), "name string, n int", header=True, quoted=quoted)
+    assert_rows(rows, [("a", 1), ("b", 2), ("c", 3), ("d", 4)])
+
+
+def test_only_plain_notation_is_a_double(spark, tmp_path):
+    path = write_file(tmp_path / "input", "3d", "4f", "0x1p3", " 1.5 ", "-.5e1", "5.", "NaN", "-Infinity")
+    rows = readers.read_delimited(spark, path, "x double", quarantine_path=str(tmp_path / "bad"))
+    assert_rows(rows, [(1.5,), (-5.0,), (5.0,), (float("nan"),), (float("-inf"),)])
+    assert lines_in(tmp_path / "bad") == ["0x1p3", "3d", "4f"]
+
+
+def test_a_first_line_keeps_its_leading_zero_width_space(spark, frame, tmp_path):
+    lines = [("\ufeffa",), ("\ufeffb",)]
+    writers.write_lines(frame("line string", lines).coalesce(1), str(tmp_path / "out"))
+    assert_rows(readers.read_lines(spark, str(tmp_path / "out")), lines)
