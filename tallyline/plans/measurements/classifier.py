@@ -1,8 +1,8 @@
 """Learning to tell a flower's class from its measures.
 
-A model has a row per common class with a `centre`, a `whitening` matrix and an `offset`. A flower gets the class
+A model has a row per class with a `centre`, a `whitening` matrix and an `offset`. A flower gets the class
 with the lowest `|whitening (measures - centre)|² + offset`. With each class's Gaussian that is quadratic
-discriminant analysis; with the identity and no offset it is the nearest class mean.
+discriminant analysis; with the identity it is the nearest class mean.
 """
 
 import math
@@ -13,20 +13,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans.measurements.flowers import MAX_COMMON_CLASSES, MEASURES, complete, lowest
+from tallyline.plans.measurements.flowers import MAX_COMMON_CLASSES, MEASURES, complete
 from tallyline.sources.readers import from_rows
 from tallyline.sources.writers import write_table
-from tallyline.workspace import materialize, measure, report
+from tallyline.workspace import measure, report
 
 MODEL_SCHEMA = "name string, centre array<double>, whitening array<array<double>>, offset double"
 
 # Labelled rows whose line number is a multiple of this are kept for testing.
 TEST_LINE_STEP = 5
+# Every task holds the whole model, so more classes than this are an error.
+MAX_CLASSES = 10_000
 
 # The squared Mahalanobis distance that 99.9% of a four-dimensional Gaussian stays within.
 _TYPICAL_DISTANCE = 18.5
 # The variance, in cm², that rounding to a millimetre adds. It keeps a class with a constant measure invertible.
 _ROUNDING_VARIANCE = 0.1**2 / 12
+# Each class's covariance is blended with the pooled one as if that were this many rows, which decides a tiny class's.
+_POOLED_ROWS = 2
 
 
 class ClassShape(NamedTuple):
@@ -37,15 +41,16 @@ class ClassShape(NamedTuple):
     whitening: list[list[float]]
     offset: float
 
-    def distance(self) -> Column:
-        """The squared distance of a row's measures from the centre, after whitening."""
-        # As SQL text, the formula takes one call into the JVM instead of several for each of its terms.
-        offsets = [f"({name} - double('{mean!r}'))" for name, mean in zip(MEASURES, self.centre, strict=True)]
-        axes = (
-            " + ".join(f"{weight!r}D * {offset}" for weight, offset in zip(weights, offsets, strict=True))
-            for weights in self.whitening
-        )
-        return F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
+
+def _distance_sql(shape: str) -> str:
+    """The squared distance of a row's measures from the centre of the struct `shape`, after whitening."""
+    offsets = list(enumerate(f"({name} - {shape}.centre[{at}])" for at, name in enumerate(MEASURES)))
+    axes = (" + ".join(f"{shape}.whitening[{axis}][{at}] * {offset}" for at, offset in offsets) for axis, _ in offsets)
+    return " + ".join(f"pow({axis}, 2)" for axis in axes)
+
+
+def _numbers_sql(value: float | list) -> str:
+    return f"array({', '.join(map(_numbers_sql, value))})" if isinstance(value, list) else f"double('{value!r}')"
 
 
 def with_roles(flowers: DataFrame) -> DataFrame:
@@ -55,20 +60,18 @@ def with_roles(flowers: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> list[ClassShape]:
-    """Fit a Gaussian to each common class, then fit it again without the rows that lie far outside it.
+    """Fit a Gaussian to every class, then fit it again without the rows that lie far outside it.
 
     The second fit sheds wrong labels and values in the wrong unit. If the classes are so unlike Gaussians that
     their plain means classify the training rows as well, those are returned instead.
     """
-    first_fit = _fit_gaussians(labelled)
+    first_fit, plain_means = _fit(labelled)
     if not first_fit:
         return []
-    own_distance = F.coalesce(*(F.when(F.col("class") == shape.name, shape.distance()) for shape in first_fit))
-    identity = np.eye(len(MEASURES)).tolist()
-    models = [
-        [shape._replace(whitening=identity, offset=0.0) for shape in first_fit],
-        _fit_gaussians(labelled.where(own_distance < _TYPICAL_DISTANCE)),
-    ]
+    shapes = from_rows(labelled.sparkSession, first_fit, MODEL_SCHEMA).selectExpr("name AS class", "struct(*) AS shape")
+    typical = labelled.join(F.broadcast(shapes), "class").where(F.expr(_distance_sql("shape")) < _TYPICAL_DISTANCE)
+    second_fit = {shape.name: shape for shape in _fit(typical)[0]}
+    models = [plain_means, [second_fit.get(shape.name, shape) for shape in first_fit]]
     hits = labelled.agg(*(F.count_if(prediction(model) == F.col("class")) for model in models)).first()
     return models[hits.index(max(hits))]
 
@@ -77,7 +80,11 @@ def prediction(model: list[ClassShape]) -> Column:
     """The class that the model picks for a row's measures, or null if the model has no class."""
     if not model:
         return F.lit(None).cast("string")
-    return F.get(F.lit([shape.name for shape in model]), lowest([shape.distance() + shape.offset for shape in model]))
+    # As SQL text, the model takes one call into the JVM instead of several for each of its numbers.
+    fields = (", ".join(f"{_numbers_sql(getattr(shape, f))} AS {f}" for f in ClassShape._fields[1:]) for shape in model)
+    shapes = ", ".join(f"struct({listed})" for listed in fields)
+    scores = f"transform(array({shapes}), (shape, at) -> struct({_distance_sql('shape')} + shape.offset, at AS at))"
+    return F.get(F.lit([shape.name for shape in model]), F.expr(f"array_min({scores}).at"))
 
 
 def save_model(spark: SparkSession, model: list[ClassShape], path: str) -> None:
@@ -87,7 +94,7 @@ def save_model(spark: SparkSession, model: list[ClassShape], path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> list[ClassShape]:
     """Read a stored model."""
-    return sorted(ClassShape(*row) for row in spark.read.schema(MODEL_SCHEMA).parquet(path).take(MAX_COMMON_CLASSES))
+    return sorted(ClassShape(*row) for row in spark.read.schema(MODEL_SCHEMA).parquet(path).collect())
 
 
 def train_and_label(flowers: DataFrame, output_folder: str) -> tuple[DataFrame, dict]:
@@ -109,23 +116,31 @@ def train_and_label(flowers: DataFrame, output_folder: str) -> tuple[DataFrame,
     return labelled, report("flower_class_model", **figures)
 
 
-def _fit_gaussians(labelled: DataFrame) -> list[ClassShape]:
+def _fit(labelled: DataFrame) -> tuple[list[ClassShape], list[ClassShape]]:
+    """Two models of all classes: their Gaussians, and their plain means with a handicap for the uncommon ones."""
     moments = labelled.groupBy("class").agg(
         F.count("*").alias("rows"),
         F.array(*map(F.avg, MEASURES)).alias("centre"),
         F.array(*(F.covar_pop(*sorted(pair)) for pair in product(MEASURES, repeat=2))).alias("covariance"),
     )
-    moments, overall = measure(moments, materialize, total=F.sum("rows"), most=F.max("rows"))
-    largest = moments.orderBy(F.desc("rows"), "class").take(MAX_COMMON_CLASSES)
-    if not largest:
-        return []
-    min_rows = min(overall["total"] / MAX_COMMON_CLASSES, overall["most"])
-    return sorted(_gaussian(*row) for row in largest if row["rows"] >= min_rows)
-
-
-def _gaussian(name: str, rows: int, centre: list[float], covariance: list[float]) -> ClassShape:
-    matrix = np.nan_to_num(np.reshape(covariance, (len(centre), len(centre))), posinf=0.0, neginf=0.0)
-    variances, axes = np.linalg.eigh(matrix)
+    classes = moments.orderBy("class").take(MAX_CLASSES + 1)
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"There are more than {MAX_CLASSES} classes.")
+    if not classes:
+        return [], []
+    identity, sizes = np.eye(len(MEASURES)), [row["rows"] for row in classes]
+    covariances = np.nan_to_num([row["covariance"] for row in classes], posinf=0.0, neginf=0.0)
+    pooled = np.average(covariances, axis=0, weights=sizes).reshape(identity.shape)
+    gaussians, means = [], []
+    for (name, rows, centre, _), own in zip(classes, covariances.reshape(-1, *identity.shape), strict=True):
+        gaussians.append(_gaussian(name, rows, centre, own + (pooled - own) * (_POOLED_ROWS / (rows + _POOLED_ROWS))))
+        rarity = max(math.log(sum(sizes) / MAX_COMMON_CLASSES / rows), 0.0)
+        means.append(ClassShape(name, centre, identity.tolist(), rarity * 2 * float(pooled.trace())))
+    return gaussians, means
+
+
+def _gaussian(name: str, rows: int, centre: list[float], covariance: np.ndarray) -> ClassShape:
+    variances, axes = np.linalg.eigh(covariance)
     variances = np.maximum(variances, 0.0) + _ROUNDING_VARIANCE
     whitening = (axes / np.sqrt(variances)).T
     return ClassShape(name, centre, whitening.tolist(), float(np.log(variances).sum()) - 2 * math.log(rows))

@@ -13,7 +13,7 @@ from tallyline.plans.measurements.flowers import MEASURES, complete
 MIN_CLASS_ROWS = 30
 
 # A predictor depends linearly on the earlier ones if they leave less than this share of its variance unexplained.
-_COLLINEAR_SHARE = 1e-10
+_COLLINEAR_SHARE = 1e-13
 
 
 def _covariance_name(a: str, b: str) -> str:
@@ -53,27 +53,25 @@ def correlations(flowers: DataFrame, min_rows: int = MIN_CLASS_ROWS) -> DataFram
 
 def linear_fits(flowers: DataFrame, target: str = "petal_width", min_rows: int = MIN_CLASS_ROWS) -> DataFrame:
     """Per class, the least-squares fit of `target` on the other three measures, if it has exactly one."""
-    x, y, z = predictors = [name for name in MEASURES if name != target]
-
-    # The normal equations are solved by Cramer's rule, which three unknowns allow as plain column arithmetic.
-    def determinant(a: str, b: str, c: str) -> Column:
-        def minor(left: str, right: str) -> Column:
-            return _covariance(y, left) * _covariance(z, right) - _covariance(y, right) * _covariance(z, left)
-
-        return _covariance(x, a) * minor(b, c) - _covariance(x, b) * minor(a, c) + _covariance(x, c) * minor(a, b)
-
-    def coefficient(predictor: str) -> Column:
-        replaced = (target if name == predictor else name for name in predictors)
-        return F.try_divide(determinant(*replaced), "determinant")
-
-    variances = _covariance(x, x) * _covariance(y, y) * _covariance(z, z)
-    fits = (
-        _class_moments(flowers, min_rows)
-        .where(" AND ".join(f"varies_{name}" for name in MEASURES))
-        .withColumn("determinant", determinant(x, y, z))
-        .where(F.col("determinant") > _COLLINEAR_SHARE * variances)
-        .withColumns({f"{name}_coef": coefficient(name) for name in predictors})
-    )
+    predictors = [name for name in MEASURES if name != target]
+    order = [*predictors, target]
+    fits = _class_moments(flowers, min_rows).where(" AND ".join(f"varies_{name}" for name in MEASURES))
+
+    # Cholesky's steps: `rest` ends as the covariance of two measures that the predictors before the first leave over.
+    def rest(a: str, b: str) -> Column:
+        return F.col(f"rest_{a}_{b}")
+
+    fits = fits.withColumns({f"rest_{a}_{b}": _covariance(a, b) for a, b in combinations_with_replacement(order, 2)})
+    for step, pivot in enumerate(predictors, start=1):
+        fits = fits.where(rest(pivot, pivot) > _COLLINEAR_SHARE * _covariance(pivot, pivot)).withColumns(
+            {
+                f"rest_{a}_{b}": rest(a, b) - F.try_divide(rest(pivot, a), rest(pivot, pivot)) * rest(pivot, b)
+                for a, b in combinations_with_replacement(order[step:], 2)
+            }
+        )
+    for step, name in reversed(list(enumerate(predictors, start=1))):
+        by_later = sum(rest(name, later) * F.col(f"{later}_coef") for later in predictors[step:])
+        fits = fits.withColumn(f"{name}_coef", F.try_divide(rest(name, target) - by_later, rest(name, name)))
     fitted_mean = sum(F.col(f"{name}_coef") * F.col(f"mean_{name}") for name in predictors)
     explained = sum(F.col(f"{name}_coef") * _covariance(name, target) for name in predictors)
     return fits.select(

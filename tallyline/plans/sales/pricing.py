@@ -13,7 +13,8 @@ from tallyline.workspace import materialize, measure, report
 # Names whose length is a multiple of this are kept out of training. The choice is the same in every run.
 HOLD_OUT_LENGTH = 5
 # Each iteration of the solver is a pass over all names. Later ones only refine words that are too rare to matter.
-_ITERATIONS = 20
+ITERATIONS = 20
+HASHED_WORDS = 1 << 16
 
 
 def price_elasticity(sales: DataFrame, min_sales: int = 30) -> DataFrame:
@@ -46,7 +47,9 @@ def name_prices(sales: DataFrame) -> DataFrame:
     )
 
 
-def train_price_model(names: DataFrame, name_count: int, hashed_words: int = 1 << 16) -> PipelineModel:
+def train_price_model(
+    names: DataFrame, name_count: int, hashed_words: int = HASHED_WORDS, iterations: int = ITERATIONS
+) -> PipelineModel:
     """Ridge regression of `log_price` on the words of `product_name`, so that each word scales the price.
 
     Words are hashed, which fixes the model's size in advance. The penalty weighs as much as one of the `name_count`
@@ -63,7 +66,7 @@ def train_price_model(names: DataFrame, name_count: int, hashed_words: int = 1 <
             regParam=1 / name_count,
             standardization=False,
             solver="l-bfgs",
-            maxIter=_ITERATIONS,
+            maxIter=iterations,
         ),
     ]
     return Pipeline(stages=stages).fit(names)
@@ -74,7 +77,9 @@ def load_price_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.read().session(spark).load(path)
 
 
-def suggest_prices(sales: DataFrame, model_path: str) -> tuple[DataFrame, dict]:
+def suggest_prices(
+    sales: DataFrame, model_path: str, hashed_words: int = HASHED_WORDS, iterations: int = ITERATIONS
+) -> tuple[DataFrame, dict]:
     """Train and save the price model, and give every name its `predicted_log_price`.
 
     Also returns the root mean squared errors, on the held-out names, of the model and of always guessing the mean.
@@ -85,7 +90,7 @@ def suggest_prices(sales: DataFrame, model_path: str) -> tuple[DataFrame, dict]:
     if not training["names"]:
         return names.withColumn("predicted_log_price", F.lit(0.0)), report("price_model", training_names=0)
 
-    model = train_price_model(names.where("NOT held_out"), training["names"])
+    model = train_price_model(names.where("NOT held_out"), training["names"], hashed_words, iterations)
     model.save(model_path)
     predictions = model.transform(names).select(*names.columns, "predicted_log_price")
     guesses = {"model_error": F.col("predicted_log_price"), "mean_guess_error": F.lit(training["mean"])}

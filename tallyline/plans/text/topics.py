@@ -1,143 +1,128 @@
 """Learning the topics of text files by probabilistic latent semantic analysis.
 
-A topic is a distribution over words, and a file is a mix of topics. Both are fitted by expectation maximisation. In
-each step the tasks fit the mixes of their own files and return expected word counts, whose size is fixed by the
-vocabulary. The first guess comes from anchor words (Arora and others, "A practical algorithm for topic modeling with
-provable guarantees", 2013), because a random one, the only start that Spark's LDA offers, often merges two topics.
+A topic is a distribution over words, and a file is a mix of topics. Both are tables, with a column per topic, and
+expectation maximisation fits them by joining them with the word counts in turn. The first guess comes from anchor
+words (Arora and others, "A practical algorithm for topic modeling with provable guarantees", 2013), because a random
+one, the only start that Spark's LDA offers, often merges two topics.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import text
-from tallyline.sources.readers import from_rows
+from tallyline.operators.joins import MeasuredTable, lookup
+from tallyline.operators.ranking import top_per_group
 from tallyline.workspace import materialize, measure
 
-# Words in a greater share of the files than this belong to the language and not to a topic.
-MAX_FILE_SHARE = 0.3
-ANCHOR_CANDIDATES = 500
 WORDS_PER_LABEL = 5
 
-_MIX_ITERATIONS = 10
+_POWER_ITERATIONS = 5
 # Pseudo-counts that keep every topic possible in every file, and every word in every topic.
 _TOPIC_PRIOR = 0.1
 _WORD_PRIOR = 0.01
-# A summed matrix travels in this many pieces, so that no single task adds up the whole of it.
-_PIECES = 64
+# A direction with less than this share of the strongest one's variance is rounding noise.
+_NOISE_SHARE = 1e-10
 
 
-def file_topics(lines: DataFrame, topics: int = 10, vocabulary_size: int = 20_000, steps: int = 5) -> DataFrame:
+def file_topics(
+    lines: DataFrame, topics: int = 10, steps: int = 5, min_files: int = 2, max_file_share: float = 0.3
+) -> DataFrame:
     """Every file's mix of topics: a `weight` per `topic`, summing to 1, and the `top_words` that label the topic.
 
-    A file without any word of the vocabulary gives no evidence and gets an even mix.
+    Every word counts that is in at least `min_files` files, so that it relates files, and in at most `max_file_share`
+    of them, beyond which it belongs to the language and not to a topic. With 1 for both, no word is left out. A file
+    without any such word gives no evidence and gets an even mix.
     """
     occurrences = lines.select("file_id", F.explode(text.words("line")).alias("word"))
     counts = materialize(occurrences.groupBy("file_id", F.lower("word").alias("word")).count())
     files, measured = measure(lines.select("file_id").distinct(), materialize, files=F.count("*"))
-    vocabulary = topical_words(counts, measured["files"], vocabulary_size)
+    is_topical = F.col("count").between(min_files, max(min_files, max_file_share * measured["files"]))
+    topical = MeasuredTable.of(counts.groupBy("word").count().where(is_topical).select("word"))
 
     mix, labels = F.array_repeat(F.lit(1 / topics), topics), [""] * topics
-    if vocabulary:
-        vectors = materialize(_word_vectors(counts, vocabulary))
-        model = learn_topics(vectors, len(vocabulary), topics, steps)
-        mixes = vectors.mapInArrow(partial(_file_mixes, model), "file_id bigint, mix array<double>")
-        files, mix = files.join(mixes, "file_id", "left"), F.coalesce("mix", mix)
-        labels = [" ".join(vocabulary[word] for word in np.argsort(-topic)[:WORDS_PER_LABEL]) for topic in model.T]
+    if not topical.is_empty:
+        # Counts are damped, so one repeated word cannot be a topic.
+        entries = materialize(
+            lookup(counts, topical, ["word"]).selectExpr("file_id", "word", "1 + ln(count) AS weight")
+        )
+        names = [f"t{topic}" for topic in range(topics)]
+        words, mixes = _fit(entries, _anchored_words(_word_places(entries, names), names), names, steps)
+        files = files.join(mixes.select("file_id", F.array(*names).alias("mix")), "file_id", "left")
+        mix, labels = F.coalesce("mix", mix), _labels(words, names)
 
     return files.select("file_id", F.posexplode(mix).alias("topic", "weight")).select(
         "file_id", F.col("topic").cast("long"), "weight", F.get(F.lit(labels), "topic").alias("top_words")
     )
 
 
-def topical_words(counts: DataFrame, file_count: int, limit: int) -> list[str]:
-    """Up to `limit` words that several files share but most do not, the most widespread first."""
-    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
-    shared = spread.where(F.col("files").between(2, max(2, MAX_FILE_SHARE * file_count)))
-    return shared.orderBy(F.desc("files"), "word").limit(limit).toArrow()["word"].to_pylist()
-
-
-def learn_topics(vectors: DataFrame, word_count: int, topics: int, steps: int) -> np.ndarray:
-    """The probability of each word (row) in each topic (column), from one pass over all files per step."""
-    candidates = min(word_count, max(ANCHOR_CANDIDATES, topics))
-    together = _sum_over_files(vectors, partial(_cooccurrence, candidates), (candidates, candidates))
-    model = np.ones((word_count, topics))
-    model[:candidates] = _anchored_topics(together, topics) + _WORD_PRIOR
-    for _ in range(steps):
-        expected = _sum_over_files(vectors, partial(_expected_counts, model), model.shape) + _WORD_PRIOR
-        model = expected / expected.sum(axis=0)
-    return model
-
-
-def _word_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """A row per file, never longer than the vocabulary. Counts are damped, so one repeated word cannot be a topic."""
-    positions = from_rows(counts.sparkSession, enumerate(vocabulary), "position int, word string")
-    entries = F.collect_list(F.struct("position", (1 + F.log("count")).alias("weight")))
-    known = counts.join(F.broadcast(positions), "word")
-    return known.groupBy("file_id").agg(entries["position"].alias("words"), entries["weight"].alias("weights"))
-
-
-def _sum_over_files(vectors: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(statistic, batches), np.zeros(shape))
-        pieces = np.array_split(total.ravel(), min(_PIECES, total.size))
-        yield pa.record_batch({"piece": range(len(pieces)), "values": pieces})
-
-    partial_sums = vectors.mapInArrow(sum_partition, "piece bigint, values array<double>")
-    sums = dict(partial_sums.groupBy("piece").agg(Summarizer.sum(array_to_vector(F.col("values")))).collect())
-    return np.concatenate([sums[piece].toArray() for piece in sorted(sums)]).reshape(shape)
-
-
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row in the batch, the word and the weight of every entry of every file."""
-    words, weights = batch["words"], batch["weights"]
-    return words.value_parent_indices().to_numpy(), words.flatten().to_numpy(), weights.flatten().to_numpy()
-
-
-def _cooccurrence(candidates: int, batch: pa.RecordBatch) -> np.ndarray:
-    files, words, weights = _entries(batch)
-    shares = np.zeros((len(batch), candidates))
-    listed = words < candidates
-    shares[files[listed], words[listed]] = np.sqrt(weights / np.bincount(files, weights)[files])[listed]
-    return shares.T @ shares
-
-
-def _anchored_topics(together: np.ndarray, topics: int) -> np.ndarray:
-    """Place the words in the leading eigenvectors, take the most outlying as anchors, and express all by those."""
-    places = np.linalg.eigh(together)[1][:, -topics:]
-    unexplained, anchors = places.copy(), []
-    for _ in range(places.shape[1]):
-        anchors.append(np.linalg.norm(unexplained, axis=1).argmax())
-        direction = unexplained[anchors[-1]] / np.linalg.norm(unexplained[anchors[-1]])
-        unexplained -= np.outer(unexplained @ direction, direction)
-    loadings = np.maximum(places @ np.linalg.inv(places[anchors]), 0)
-    return np.pad(loadings, [(0, 0), (0, topics - len(anchors))])
-
-
-def _fit_mixes(model: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each file's mix under the model, and how the weight of each entry divides among the topics."""
-    files, words, weights = _entries(batch)
-    first_entries, likelihoods = np.searchsorted(files, range(len(batch))), model[words]
-    mixes = np.ones((len(batch), model.shape[1]))
-    for _ in range(_MIX_ITERATIONS):
-        credit = likelihoods * mixes[files]
-        credit *= (weights / credit.sum(axis=1))[:, None]
-        mixes = np.add.reduceat(credit, first_entries) + _TOPIC_PRIOR
-    return mixes / mixes.sum(axis=1, keepdims=True), credit
-
-
-def _expected_counts(model: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    (_, words, _), (_, credit) = _entries(batch), _fit_mixes(model, batch)
-    return np.column_stack([np.bincount(words, topic, minlength=len(model)) for topic in credit.T])
-
-
-def _file_mixes(model: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        mixes, _ = _fit_mixes(model, batch)
-        yield pa.record_batch({"file_id": batch["file_id"], "mix": list(mixes)})
+def _sums(rows: DataFrame, key: str, names: list[str], term: str, prior: float = 0.0) -> DataFrame:
+    """Per `key`, `prior` plus the sum of `term` for each of the `names`, which takes the place of `{0}`."""
+    return rows.groupBy(key).agg(*(F.expr(f"sum({term.format(name)}) + {prior}D AS {name}") for name in names))
+
+
+def _combinations(names: list[str], matrix: np.ndarray) -> list[str]:
+    """The product of a row's columns with a matrix, as SQL."""
+    return [
+        " + ".join(f"{name} * {x!r}D" for name, x in zip(names, column, strict=True)) for column in matrix.T.tolist()
+    ]
+
+
+def _word_places(entries: DataFrame, names: list[str]) -> DataFrame:
+    """Each word's place in the leading eigenvectors of the words' co-occurrence, found by subspace iteration."""
+    lengths = entries.groupBy("file_id").agg(F.sum("weight").alias("length"))
+    shares = lookup(entries, lengths, ["file_id"]).selectExpr("file_id", "word", "sqrt(weight / length) AS share")
+    shares = materialize(shares)
+    placed = shares.selectExpr("*", *(f"xxhash64('{name}', file_id) / pow(2, 63) AS {name}" for name in names))
+    for iteration in range(_POWER_ITERATIONS + 1):
+        gram = F.expr(f"array({', '.join(f'sum({min(pair)} * {max(pair)})' for pair in product(names, repeat=2))})")
+        words = MeasuredTable.of(_sums(placed, "word", names, "share * {0}"), gram=gram)
+        variances, axes = np.linalg.eigh(np.reshape(list(words.figures["gram"]), (len(names), -1)))
+        is_signal = variances > _NOISE_SHARE * variances[-1]
+        orthonormal = _combinations(names, axes[:, is_signal] / np.sqrt(variances[is_signal]))
+        if iteration < _POWER_ITERATIONS:
+            files = _sums(lookup(shares, words, ["word"]), "file_id", names, "share * {0}")
+            names = names[: len(orthonormal)]
+            placed = lookup(shares, files.selectExpr("file_id", *orthonormal).toDF("file_id", *names), ["file_id"])
+    return materialize(words.rows.selectExpr("word", *orthonormal).toDF("word", *names[: len(orthonormal)]))
+
+
+def _anchored_words(places: DataFrame, names: list[str]) -> DataFrame:
+    """Take the word that the anchors so far explain least as the next anchor, and express all words by the anchors."""
+    axes, anchors = places.columns[1:], []
+    for found in range(len(axes)):
+        unexplained = np.linalg.svd(anchors)[2][found:].T if anchors else np.eye(len(axes))
+        distance = F.expr(" + ".join(f"pow({axis}, 2)" for axis in _combinations(axes, unexplained)))
+        anchors.append(places.orderBy(F.round(distance, 9).desc(), "word").first()[1:])
+    loadings = _combinations(axes, np.linalg.inv(anchors)) + ["0D"] * (len(names) - len(axes))
+    return places.selectExpr("word", *(f"greatest({x}, 0D) + {_WORD_PRIOR**2}D" for x in loadings)).toDF("word", *names)
+
+
+def _fit(entries: DataFrame, words: DataFrame, names: list[str], steps: int) -> tuple[DataFrame, DataFrame]:
+    """The expected counts of each word per topic, and each file's mix, from a first guess of those counts."""
+    mixed = entries.withColumns({f"mix_{name}": F.lit(1.0) for name in names})
+    for step in range(steps + 1):
+        counted = MeasuredTable.of(words, **{name: F.sum(name) for name in names})
+
+        def credits(rows: DataFrame, key: str, prior: float, counted: MeasuredTable = counted) -> DataFrame:
+            odds = (f"{name} * mix_{name} / {counted.figures[name]!r}D AS {name}" for name in names)
+            rows = lookup(rows, counted, ["word"]).selectExpr(key, "weight", *odds)
+            return _sums(
+                rows.selectExpr("*", f"weight / ({' + '.join(names)}) AS scale"), key, names, "scale * {0}", prior
+            )
+
+        shares = (f"{name} / ({' + '.join(names)}) AS mix_{name}" for name in names)
+        mixes = MeasuredTable.of(credits(mixed, "file_id", _TOPIC_PRIOR).selectExpr("file_id", *shares))
+        if step < steps:
+            mixed = lookup(entries, mixes, ["file_id"])
+            words = credits(mixed, "word", _WORD_PRIOR)
+    return counted.rows, mixes.rows.toDF("file_id", *names)
+
+
+def _labels(words: DataFrame, names: list[str]) -> list[str]:
+    weights = words.select("word", F.posexplode(F.array(*names)).alias("topic", "weight"))
+    best = top_per_group(weights, ["topic"], [F.round("weight", 6).desc(), "word"], WORDS_PER_LABEL)
+    ranked = sorted(best.select("topic", "rank", "word").collect())
+    return [" ".join(row.word for row in ranked if row.topic == topic) for topic in range(len(names))]
