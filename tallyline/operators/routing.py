@@ -1,6 +1,8 @@
 """Sending rows to several named outputs in one pass."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 def route(rows: DataFrame, routes: Mapping[str, Column]) -> DataFrame:
     """A copy of each row, labelled `tag`, for every route whose condition it meets: none, one or several."""
     tags = F.array(*(F.when(condition, tag) for tag, condition in routes.items()))
-    return rows.select(F.explode(tags).alias("tag"), "*").where("tag IS NOT NULL")
+    return rows.where(reduce(or_, routes.values())).select(F.explode(tags).alias("tag"), "*").where("tag IS NOT NULL")
 
 
 def split_by_route(rows: DataFrame, routes: Mapping[str, Column]) -> dict[str, DataFrame]:

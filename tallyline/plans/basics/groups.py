@@ -28,9 +28,10 @@ def group_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_group_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The discounts on offer for each product, in ascending order."""
-    lists = grouping.join_values(read_table(spark, data_dir, "offers"), ["product_id"], "discount", ",")
-    return lists.selectExpr("product_id", "values AS discounts")
+    """The discounts on offer for each product, in ascending order and in pages of 1,000."""
+    offers = read_table(spark, data_dir, "offers").where("discount IS NOT NULL")
+    pages = grouping.gather_pages(offers, ["product_id"], ["discount"], page_size=1000)
+    return pages.selectExpr("product_id", "page", "array_join(CAST(discount AS array<string>), ',') AS discounts")
 
 
 def count_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

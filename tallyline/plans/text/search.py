@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import count_mentions
 from tallyline.operators.bags import union_all
+from tallyline.operators.bloom import possible_members
 from tallyline.operators.custom import flat_map_rows
-from tallyline.operators.joins import semi_join
+from tallyline.operators.joins import MeasuredTable, lookup
 from tallyline.operators.sequences import with_run_start
 from tallyline.sources.readers import from_rows, read_lines, read_numbered_lines
+from tallyline.sources.tables import POSITION
 from tallyline.sources.writers import write_lines, write_table
 from tallyline.workspace import report
 
@@ -61,11 +63,14 @@ def run_term_search(spark: SparkSession, input_path: str, output_path: str, term
 def passages(lines: DataFrame, text: str, context: int = 2) -> DataFrame:
     """The numbered lines within `context` lines of a mention of `text`, with `is_match` and their `passage_start`.
 
-    The wanted positions are derived from the matches and joined back, so no file is ever sorted as a whole.
+    The wanted positions are derived from the matches and joined back, so no file is ever sorted as a whole. If they are
+    too many to broadcast, a Bloom filter of them keeps the other lines out of the shuffle.
     """
     line_no = F.col("line_no")
     nearby = F.explode(F.sequence(line_no - context, line_no + context)).alias("line_no")
-    shown = semi_join(lines, lines_containing(lines, text).select("file_id", nearby), ["file_id", "line_no"])
+    wanted = MeasuredTable.of(lines_containing(lines, text).select("file_id", nearby).distinct())
+    candidates = lines if wanted.is_small else possible_members(lines, POSITION, wanted.rows)
+    shown = lookup(candidates, wanted, POSITION, "left_semi", skewed=False).select(*lines.columns)
     marked = shown.withColumn("is_match", F.col("line").contains(text))
     return with_run_start(marked, ["file_id"], "line_no", "passage_start")
 
