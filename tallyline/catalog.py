@@ -11,7 +11,7 @@ from tallyline.plans.contacts import directory
 from tallyline.plans.contacts import queries as contact_queries
 from tallyline.plans.measurements import queries as measurement_queries
 from tallyline.plans.measurements import reports as measurement_reports
-from tallyline.plans.sales import archive, upserts, validation, weekly_jobs, weekly_run
+from tallyline.plans.sales import archive, hourly_files, upserts, validation, weekly_jobs, weekly_run
 from tallyline.plans.sales import queries as sales_queries
 from tallyline.plans.staff import checks, master
 from tallyline.plans.staff import queries as staff_queries
@@ -30,6 +30,7 @@ _JOB_MODULES = [
     weekly_run,
     validation,
     archive,
+    hourly_files,
     upserts,
     counts,
     search,

@@ -1,5 +1,7 @@
 """Event time. Everything here is in UTC, whatever the time zone of the session or the machine."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def event_time(text: ColumnOrName, fallback: Column | None = None) -> Column:
     return time if fallback is None else F.coalesce(time, fallback)
 
 
+def fixed_time(text: str) -> Column:
+    """A timestamp that is the same in every job and retry: 'now', or a time in ISO form, by default in UTC."""
+    time = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+    return F.timestamp_seconds(F.lit(int(time.replace(tzinfo=time.tzinfo or timezone.utc).timestamp())))
+
+
 def leading_date(text: ColumnOrName) -> Column:
     """The text before the first space, if that is a real date written exactly yyyy-MM-dd. Otherwise null."""
     return F.regexp_extract(text, r"\A((?!0000)\d{4}-\d{2}-\d{2})(?: |\z)", 1).try_cast("date")

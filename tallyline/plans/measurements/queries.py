@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.ranking import sample_per_group
-from tallyline.plans.measurements import classifier, clusters, reports, statistics
+from tallyline.plans.measurements import classifier, clusters, components, reports, statistics
 from tallyline.plans.measurements.flowers import MEASURES
 from tallyline.sources.raw_files import restored_files
 from tallyline.sources.readers import read_csv
@@ -34,6 +34,12 @@ def class_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlations(read_table(spark, data_dir, TABLE))
 
 
+def measurement_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal components of the four measures."""
+    scores_path = f"{scratch_folder(spark, 'components')}/scores"
+    return components.principal_components(read_table(spark, data_dir, TABLE), scores_path)
+
+
 def measurement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values more than three standard deviations from their class's mean."""
     return statistics.outliers(read_table(spark, data_dir, TABLE))

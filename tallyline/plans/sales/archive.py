@@ -8,41 +8,44 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.fields import empty_to_null
 from tallyline.operators.bags import distinct_new_rows, union_labelled
-from tallyline.plans.sales.layouts import SALE_COLUMNS, parse_feed, with_sale_week
-from tallyline.sources.malformed import keep_well_formed
+from tallyline.plans.sales.layouts import SALE_COLUMNS, parse_feed, with_sale_day
+from tallyline.sources.malformed import WELL_FORMED, fail_on_malformed, quarantine_once
 from tallyline.sources.readers import read_csv, read_json, read_lines
 from tallyline.sources.stored import AppendTable
 from tallyline.sources.tables import SALE, SALE_RECORD
-from tallyline.sources.writers import write_csv, write_json
-from tallyline.workspace import report, run_together
+from tallyline.sources.writers import write_csv, write_json, write_lines
+from tallyline.workspace import materialize, report, run_together
 
 TEXT_COLUMNS = ["product_id", "sold_at", "product_name"]
 EXPORT_HEADER = ("Product ID", "Sold At", "Product Name", "Unit Price", "Quantity", "Delivered At")
 
 
 def open_archive(spark: SparkSession, path: str) -> AppendTable:
-    """The archive at `path`, partitioned by the week of sale. `origin` tells how each row came in."""
-    return AppendTable(spark, path, f"{SALE}, origin string, sale_week date", partition_by="sale_week")
+    """The archive at `path`, partitioned by the day of sale. `origin` tells how each row came in."""
+    return AppendTable(spark, path, f"{SALE}, origin string, sale_day date", partition_by="sale_day")
 
 
 def start_archive(archive: AppendTable, sales: DataFrame) -> None:
     """Load the sales known so far, repeats included. An archive is started only once."""
-    archive.append("start", with_sale_week(sales).withColumn("origin", F.lit("archive")))
+    archive.append("start", with_sale_day(sales).withColumn("origin", F.lit("archive")))
 
 
 def sales_missing_from(table: AppendTable, sales: DataFrame) -> DataFrame:
-    """One copy of each sale that a table partitioned by `sale_week` lacks. Only the weeks of these sales are read."""
-    incoming = with_sale_week(sales.select(*SALE_COLUMNS))
-    return distinct_new_rows(incoming, table.read_near(incoming, SALE_COLUMNS))
+    """One copy of each sale that a table partitioned by `sale_day` lacks. Only the days of these sales are read."""
+    incoming = materialize(with_sale_day(sales.select(*SALE_COLUMNS)))
+    # Rebalancing gives each day a few full files, and not a small one from every task.
+    return distinct_new_rows(incoming, table.read_near(incoming, SALE_COLUMNS)).hint("rebalance", "sale_day")
 
 
 def merge_feed(archive: AppendTable, lines: DataFrame, quarantine_path: str | None = None) -> str:
     """Add the sales in feed lines that the archive lacks, all or none of them. Returns the name of the new batch.
 
-    Malformed lines go to `<quarantine_path>/batch=<name>`, so a stopped merge can be rerun just as it was started.
+    Malformed lines go to a folder under `quarantine_path` that is named after the input, so a rerun doubles nothing.
     """
-    batch = f"feed-{uuid.uuid4().hex[:8]}"
-    sales, _ = keep_well_formed(parse_feed(lines), quarantine_path and f"{quarantine_path}/batch={batch}")
+    batch, parsed = f"feed-{uuid.uuid4().hex[:8]}", parse_feed(lines)
+    if quarantine_path is not None:
+        quarantine_once(parsed.select("line", WELL_FORMED), ~F.col(WELL_FORMED), quarantine_path, write_lines)
+    sales = fail_on_malformed(parsed) if quarantine_path is None else parsed.where(WELL_FORMED)
     sales = sales.withColumns({name: empty_to_null(name) for name in TEXT_COLUMNS})
     archive.append(batch, sales_missing_from(archive, sales).withColumn("origin", F.lit("feed")))
     return batch

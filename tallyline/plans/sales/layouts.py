@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.columns import with_computed
 from tallyline.functions.fields import field, split_fields
 from tallyline.functions.numbers import parse_decimal, parse_integer
-from tallyline.functions.times import event_time, leading_date, utc_date, week_start
+from tallyline.functions.times import event_time, leading_date, utc_date
 from tallyline.sources.malformed import WELL_FORMED
 from tallyline.sources.readers import read_lines
 
@@ -68,9 +68,9 @@ def timed_sales(sales: DataFrame) -> DataFrame:
     return with_sale_time(sales).where("sale_time IS NOT NULL")
 
 
-def with_sale_week(sales: DataFrame) -> DataFrame:
-    """Add `sale_week`, by which stored sales are partitioned. All copies of a sale get the same one, possibly null."""
-    return sales.withColumn("sale_week", week_start(leading_date("sold_at")))
+def with_sale_day(sales: DataFrame) -> DataFrame:
+    """Add `sale_day`, by which stored sales are partitioned. All copies of a sale get the same one, possibly null."""
+    return sales.withColumn("sale_day", leading_date("sold_at"))
 
 
 def _price(position: int) -> Column:

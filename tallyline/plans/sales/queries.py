@@ -11,12 +11,15 @@ from tallyline.operators.bags import union_labelled
 from tallyline.operators.profiles import column_profile
 from tallyline.plans.sales import (
     archive,
+    drift,
     estimates,
     forecast,
+    hourly_files,
     offers,
     pricing,
     products,
     quality,
+    retention,
     rules,
     timeline,
     upserts,
@@ -31,6 +34,9 @@ from tallyline.sources.tables import read_spread, read_table
 from tallyline.sources.writers import write_table
 from tallyline.workspace import scratch_folder
 
+# When the feed was processed, on the morning after its week.
+FEED_RUN_TIME = "2024-04-01 06:10:00"
+
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sale_records")
@@ -110,7 +116,27 @@ def sales_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = archive.open_archive(spark, f"{folder}/archive")
     archive.start_archive(table, _sales(spark, data_dir))
     archive.merge_feed(table, read_table(spark, data_dir, "sale_feed"), f"{folder}/quarantine")
-    return decimals_to_doubles(table.read().drop("sale_week"))
+    return decimals_to_doubles(table.read().drop("sale_day"))
+
+
+def sales_archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive on the day of its last delivery, with four weeks of sales in full and daily totals before them."""
+    table, sales = retention.open_tiered_archive(spark, scratch_folder(spark, "retention")), _sales(spark, data_dir)
+    retention.start_tiered_archive(table, sales)
+    if today := sales.selectExpr("date(max(delivered_at))").first()[0]:
+        retention.age_archive(table, today)
+    return decimals_to_doubles(table.read().select("tier", "sale_date", "product_id", "sold_at", *retention.TOTALS))
+
+
+def feed_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's lines as they were stored by hour of sale, with the untimed ones under the hour of the run."""
+    folder = scratch_folder(spark, "hourly-files")
+    return hourly_files.file_by_hour(read_table(spark, data_dir, "sale_feed"), folder, FEED_RUN_TIME)
+
+
+def sale_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's prices, quantities and revenues are distributed unlike those of the archive."""
+    return drift.feed_drift(_sales(spark, data_dir), read_table(spark, data_dir, "sale_feed"))
 
 
 def daily_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ Each summary says what a single sale contributes and how contributions combine.
 commutative, so late sales and the division into batches cannot change the outcome.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ class SalesSummary:
         Returns the names of the new batches, which are the first days of their periods.
         """
         spark = sales.sparkSession
-        batched = sales.withColumn("batch", F.trunc(F.col("delivered_at").cast("date"), period))
-        pending = batched.where(~F.col("batch").cast("string").isin(self.table.batches()))
+        pending = sales.where(outside_periods(self.table.batches(), period))
+        pending = pending.withColumn("batch", F.trunc(F.col("delivered_at").cast("date"), period))
         summaries = self.contributions(pending).groupBy(*self.table.keys, "batch").agg(*self.combine)
         with temporary_folder(spark, "batches") as folder:
             staged = f"{folder}/summaries"
@@ -54,6 +55,23 @@ class SalesSummary:
         return batches
 
 
+def outside_periods(batches: list[str], period: str) -> Column:
+    """Whether a sale was delivered outside each 'week' or 'month' whose first day names one of the batches.
+
+    Neighbouring periods merge into plain ranges of `delivered_at`, so Parquet skips the files that are loaded.
+    """
+    if period not in ("week", "month"):
+        raise ValueError(f"A period is 'week' or 'month', not {period!r}")
+    ranges = {}
+    for start in sorted(date.fromisoformat(name) for name in batches if re.fullmatch(r"\d{4}-\d\d-\d\d", name)):
+        if period == "week" and start.weekday() == 0:
+            ranges[start + timedelta(days=7)] = ranges.pop(start, start)
+        elif period == "month" and start.day == 1:
+            ranges[(start + timedelta(days=31)).replace(day=1)] = ranges.pop(start, start)
+    outside = (f"(delivered_at < timestamp_ntz'{a}' OR delivered_at >= timestamp_ntz'{b}')" for b, a in ranges.items())
+    return F.expr(" AND ".join(["delivered_at IS NOT NULL", *outside]))
+
+
 def daily_totals(spark: SparkSession, path: str) -> SalesSummary:
     """Sales, units and revenue per day of sale and product. A late sale corrects the day on which it was made."""
     schema = """

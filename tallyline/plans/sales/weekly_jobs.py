@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.fields import csv_field, join_fields
 from tallyline.functions.numbers import line_revenue
 from tallyline.functions.text import ascii_fold
-from tallyline.functions.times import event_time, leading_date
+from tallyline.functions.times import event_time, fixed_time, leading_date
 from tallyline.operators.joins import MeasuredTable, lookup
 from tallyline.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane, sum_panes, with_iso_bounds
 from tallyline.plans.sales.layouts import parse_export, parse_feed, parse_feed_quantities, read_offered_ids
@@ -94,10 +94,18 @@ def run_hourly_sales(
     output_path: str,
     window_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
+    untimed_at: str | None = None,
 ) -> dict:
-    """Count the feed's lines per sliding window and write 'start,end,count'. Lines without a time are only reported."""
+    """Count the feed's lines per sliding window and write 'start,end,count'.
+
+    Lines without a time are only reported, unless `untimed_at` gives them one: 'now', or a time in ISO form and UTC.
+    """
     panes = read_lines(spark, input_path).groupBy(pane(event_time("line"), window_seconds, slide_seconds)).count()
     panes, measured = measure(panes, materialize, untimed=F.sum(F.when(F.isnull("pane"), F.col("count"))))
+    if untimed_at:
+        panes = panes.withColumn(
+            "pane", F.coalesce("pane", pane(fixed_time(untimed_at), window_seconds, slide_seconds))
+        )
     windows = with_iso_bounds(sum_panes(panes, window_seconds, slide_seconds))
     rows = write_lines(windows, output_path, F.concat_ws(",", "window_start", "window_end", "count"))
     return report("hourly_sales", rows=rows, untimed_lines=measured["untimed"] or 0)

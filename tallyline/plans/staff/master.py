@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.bags import bag_diff
 from tallyline.plans.staff.reports import employee_line, read_employees
+from tallyline.sources.malformed import quarantine_once
 from tallyline.sources.stored import KeyedTable
 from tallyline.sources.tables import EMPLOYEE, EMPLOYEE_COLUMNS
+from tallyline.sources.writers import write_table
 from tallyline.workspace import materialize, report, run_together
 
 # Records that differ in any of these fields are taken to be of different people.
@@ -24,7 +26,7 @@ def upsert_employees(master: KeyedTable, employees: DataFrame, quarantine_path:
     """Replace stored records whole, and return each incoming id's `action`: 'inserted', 'updated' or 'unchanged'.
 
     Of several rows for one id, the one whose line sorts last counts. Only records that differ are written, so
-    repeating an upsert leaves the table as it is. Rows without an id go to a new partition of the quarantine table.
+    repeating an upsert leaves the table as it is. Rows without an id go to the quarantine table, also only once.
     """
     batch = f"employees-{uuid.uuid4().hex[:8]}"
     latest = F.max_by(F.struct(*EMPLOYEE_COLUMNS), employee_line()).alias("record")
@@ -37,7 +39,7 @@ def upsert_employees(master: KeyedTable, employees: DataFrame, quarantine_path:
     )
     steps = {
         "compare": lambda: materialize(records.join(stored, "emp_id", "left").withColumn("action", action)),
-        "quarantine": lambda: employees.where("emp_id IS NULL").write.parquet(f"{quarantine_path}/batch={batch}"),
+        "quarantine": lambda: quarantine_once(employees, F.isnull("emp_id"), quarantine_path, write_table),
     }
     compared = run_together(employees.sparkSession, steps)["compare"]
     master.upsert(batch, compared.where("action != 'unchanged'"))

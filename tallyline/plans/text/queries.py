@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.text import ASCII_WORD
 from tallyline.operators.bags import union_labelled
-from tallyline.plans.text import counts, index, neighbours, search, topics
+from tallyline.plans.text import counts, index, neighbours, relevance, search, topics
 from tallyline.sources.raw_files import restored_files
 from tallyline.sources.readers import read_lines
 from tallyline.sources.tables import read_spread, read_table
 from tallyline.workspace import scratch_folder
 
+RANKED_SEARCHES = ["California oak", "dry plum cedar", "Reserve old vine", "sparkling honey pear"]
 # The counts that `word_count_check` expects, and the texts that `winery_term_search` looks for.
 EXPECTED_COUNTS = [("Company", 1), ("Delhi", 1)]
 WINERY_TERMS = ["California", "california", "St.", "Reserve (old vine)", "100%", "rosé", ".*"]
@@ -43,6 +44,13 @@ def winery_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, f"{folder}/matches", crlf=False)
 
 
+def winery_ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most relevant lines of the winery lists for each of four searches, from a stored index."""
+    folder = scratch_folder(spark, "line-index")
+    relevance.build_line_index(read_table(spark, data_dir, "winery_lines"), folder)
+    return relevance.ranked_search(spark, folder, RANKED_SEARCHES)
+
+
 def text_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of lines, words, characters in words, and blank lines."""
     return counts.text_counters(_text(spark, data_dir))

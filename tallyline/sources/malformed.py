@@ -3,14 +3,15 @@
 Parsers keep every line, with its text in `line` and their verdict in the boolean `well_formed`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.routing import route
-from tallyline.sources.writers import write_lines, write_routed_lines
-from tallyline.workspace import materialize
+from tallyline.sources import paths
+from tallyline.sources.writers import staging_folder, write_lines, write_routed_lines
+from tallyline.workspace import materialize, measure
 
 WELL_FORMED = "well_formed"
 
@@ -76,5 +77,16 @@ def write_well_formed(
     return write_routed_lines(lines, {name: path for name, (_, path) in targets.items()})
 
 
+def quarantine_once(rows: DataFrame, is_bad: Column, folder: str, write: Callable[[DataFrame, str], object]) -> None:
+    """Write the bad rows to `<folder>/batch=<checksum of all rows>`, unless a run on the same rows has done so."""
+    spark, checksum = rows.sparkSession, F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+    bad, measured = measure(rows, lambda observed: materialize(observed.where(is_bad)), checksum=checksum)
+    path = f"{folder}/batch=input-{int(measured['checksum'] or 0) % 2**64:016x}"
+    if not paths.exists(spark, path):
+        with staging_folder(spark, path) as staging:
+            write(bad, f"{staging}/rows")
+            paths.move(spark, f"{staging}/rows", path)
+
+
 def _only_bad_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(~F.col(WELL_FORMED), F.col("line")))

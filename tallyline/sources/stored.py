@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.operators.bloom import possible_members
 from tallyline.operators.joins import MeasuredTable
 from tallyline.sources import paths
 from tallyline.sources.readers import from_rows
@@ -60,8 +61,8 @@ class AppendTable:
     def read_near(self, rows: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
         """Like `read`, but free to leave out the stored rows that equal none of `rows` in `columns`.
 
-        Partitions in which none of `rows` belongs are not read. If `rows` are few enough to broadcast a hash of each,
-        the other stored rows are dropped at the scan as well, so a small batch never shuffles a large table.
+        Partitions in which none of `rows` belongs are not read. The other stored rows are dropped at the scan, by the
+        hashes of `rows` or, if those are many, by a Bloom filter of them. So a batch does not shuffle the history.
         """
         return self._current(self._scan_near(rows, columns, where))
 
@@ -97,7 +98,7 @@ class AppendTable:
             probes = MeasuredTable.of(placed, parts=F.collect_set(part))
             stored = stored.where(part.isin(list(probes.figures["parts"])) | part.isNull())
         if not probes.is_small:
-            return stored
+            return possible_members(stored.withColumn("_probe", fingerprint), ["_probe"], probes.rows).drop("_probe")
         return stored.join(F.broadcast(probes.rows.select("_probe")), fingerprint == F.col("_probe"), "left_semi")
 
     def _live_folders(self) -> list[str]:
@@ -115,6 +116,7 @@ class KeyedTable(AppendTable):
 
     A batch writes only the rows it changes, and reading picks the newest version of each key. Every
     `compact_every` batches the current rows are written out as a snapshot, which bounds the versions of a key.
+    A snapshot is sorted by `sort_by`, if given, so that a filter on that column can skip most of its files.
 
     Filters reach the scan, ahead of the choice between versions. `read_near` may therefore compare only key columns,
     and a `where` must hold for a key's newest version whenever it holds for an older one.
@@ -128,12 +130,14 @@ class KeyedTable(AppendTable):
         keys: Sequence[str],
         partition_by: str | None = None,
         compact_every: int = 32,
+        sort_by: str | None = None,
     ):
         if partition_by is not None and partition_by not in keys:
             raise ValueError("The partition column must be a key, so that a row never moves between partitions")
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self._compact_every = compact_every
+        self._sort_by = sort_by
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace `rows`, one per key. A row whose optional column `removed` is true deletes its key."""
@@ -156,7 +160,7 @@ class KeyedTable(AppendTable):
 
     def compact(self) -> None:
         """Write the current rows as a snapshot that stands in for all earlier commits."""
-        self._commit(_SNAPSHOT, self.read())
+        self._commit(_SNAPSHOT, self.read().sort(self._sort_by) if self._sort_by else self.read())
 
     def obsolete_folders(self) -> list[str]:
         """Commits behind the latest snapshot. A retention job may drop their data files but must keep the markers."""

@@ -4,10 +4,12 @@ Spark's session windows need a watermark, which drops late sales, and they sort
 Here the bursts live in a keyed table, and a sale of any age can extend one or join two.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import chain, pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import HOUR, period_number
+from tallyline.functions.times import DAY, HOUR, period_number
 from tallyline.operators.bags import union_all
 from tallyline.plans.sales.layouts import timed_sales
 from tallyline.sources.stored import REMOVED, KeyedTable
@@ -15,24 +17,45 @@ from tallyline.streaming.runner import StreamJob, each_batch
 from tallyline.workspace import materialize, measure
 
 BURST_SCHEMA = "product_id string, first_sale_time timestamp, last_sale_time timestamp, sale_count bigint, units bigint"
+# Beyond this many ranges of days, the closest ones are read as one.
+_MAX_RANGES = 16
 
 
 def product_bursts(sales: DataFrame, folder: str, pause_seconds: int = HOUR // 2) -> StreamJob:
     """Keep the bursts in `<folder>/bursts`. A sale more than `pause_seconds` after the one before starts a new one."""
-    table = KeyedTable(sales.sparkSession, f"{folder}/bursts", BURST_SCHEMA, ["product_id", "first_sale_time"])
+    keys = ["product_id", "first_sale_time"]
+    table = KeyedTable(sales.sparkSession, f"{folder}/bursts", BURST_SCHEMA, keys, sort_by="last_sale_time")
 
     def load(batch: str, rows: DataFrame) -> None:
-        earliest = F.unix_seconds(F.min("first_sale_time"))
-        spans, measured = measure(_spans(rows, pause_seconds), materialize, reach=earliest - pause_seconds)
-        # A burst's end only ever moves forward, which makes this filter safe to apply ahead of its versions.
-        within_reach = F.col("last_sale_time") >= F.timestamp_seconds(F.lit(measured["reach"]).cast("long"))
-        stored = table.read_near(spans.select("product_id").distinct(), ["product_id"], within_reach)
+        days = F.collect_set(period_number("first_sale_time", DAY))
+        spans, measured = measure(_spans(rows, pause_seconds), materialize, days=days)
+        reach = within_reach(list(measured["days"]), pause_seconds)
+        stored = table.read_near(spans.select("product_id").distinct(), ["product_id"], reach)
         table.upsert(batch, _changes(spans, stored, pause_seconds))
 
     timed = timed_sales(sales.dropna(subset=["product_id"])).select("product_id", "sale_time", "quantity")
     return StreamJob(folder, {"bursts": each_batch(timed, load)}, table.read)
 
 
+def within_reach(days: list[int], pause_seconds: int) -> Column:
+    """Whether spans that start on these days can touch a burst, as plain ranges that Parquet's statistics answer.
+
+    A very late sale so adds its own day to what is read, and not all days since. A burst's start is its key and its
+    end only ever moves forward, which makes this filter safe to apply ahead of its versions.
+    """
+    if not days:
+        return F.lit(False)
+    gaps = [(before, after) for before, after in pairwise(sorted(days)) if after - before > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    edges, reach = [min(days), *chain(*widest), max(days)], F.lit(False)
+    for first, last in zip(edges[::2], edges[1::2], strict=True):
+        # A span can end a pause after its day does.
+        seconds = first * DAY - pause_seconds, (last + 1) * DAY + 2 * pause_seconds
+        start, end = (F.timestamp_seconds(F.lit(second)) for second in seconds)
+        reach |= (F.col("last_sale_time") >= start) & (F.col("first_sale_time") <= end)
+    return reach
+
+
 def _spans(sales: DataFrame, pause_seconds: int) -> DataFrame:
     """Sales within one period of the pause's length always share a burst, so each such period becomes one row."""
     spans = sales.groupBy("product_id", period_number("sale_time", pause_seconds).alias("period")).agg(

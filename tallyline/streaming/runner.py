@@ -6,21 +6,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallyline.sources.readers import without_carriage_return
 from tallyline.sources.stored import KeyedTable
 
 
-def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """The `line`s of the text files that appear anywhere under a folder."""
-    files = spark.readStream.text(inbox, lineSep="\n", recursiveFileLookup=True)
+def arriving_lines(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The `line`s of the text files that appear anywhere under a folder. See `arriving_rows` for `max_batch_bytes`."""
+    files = _reader(spark, max_batch_bytes).text(inbox, lineSep="\n", recursiveFileLookup=True)
     return files.select(without_carriage_return(F.col("value")).alias("line"))
 
 
-def arriving_rows(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+def arriving_rows(spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere under a folder.
+
+    `max_batch_bytes` cuts a backlog into several batches. Leave it out for jobs that need whole deliveries in order.
+    """
+    return _reader(spark, max_batch_bytes).schema(schema).parquet(inbox, recursiveFileLookup=True)
+
+
+def _reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else spark.readStream
 
 
 @dataclass(frozen=True)

@@ -94,16 +94,16 @@ def top_sellers_on_offer(
 def distinct_sales(sales: DataFrame, folder: str) -> StreamJob:
     """Append each sale to `<folder>/sales` once, however far apart its copies arrive.
 
-    The table itself is the memory of what was seen, and a batch reads only the weeks that it has sales from. A
+    The table itself is the memory of what was seen, and a batch reads only the days that it has sales from. A
     state store would have to hold a second copy of every sale for ever.
     """
-    table = AppendTable(sales.sparkSession, f"{folder}/sales", f"{SALE}, sale_week date", partition_by="sale_week")
+    table = AppendTable(sales.sparkSession, f"{folder}/sales", f"{SALE}, sale_day date", partition_by="sale_day")
 
     def load(batch: str, rows: DataFrame) -> None:
         table.append(batch, sales_missing_from(table, rows))
 
     writer = each_batch(sales.drop("delivered_at"), load)
-    return StreamJob(folder, {"sales": writer}, lambda: table.read().drop("sale_week"))
+    return StreamJob(folder, {"sales": writer}, lambda: table.read().drop("sale_day"))
 
 
 def _reader(stream: DataFrame, path: str) -> Callable[[], DataFrame]:

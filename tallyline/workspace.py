@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """As `materialize`, for a result of large shuffles. Their disk space is freed now, not at some garbage collection."""
+    """As `materialize`, after large shuffles: their disk space is freed now, not at some garbage collection."""
     saved = materialize(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return saved

@@ -164,7 +164,8 @@ def test_a_stopped_merge_is_rerun_with_the_same_arguments(spark, tmp_path, monke
         archive.run_archive_merge(*arguments)
     assert archive.run_archive_merge(*arguments) == {"added": 4}
     (batch,) = archive.open_archive(spark, str(tmp_path / "archive")).batches()
-    assert lines_in(tmp_path / "bad" / f"batch={batch}") == [CUT, EXTRA_FIELD]
+    (quarantined,) = (tmp_path / "bad").glob("batch=*")
+    assert batch.startswith("feed-") and lines_in(quarantined) == [CUT, EXTRA_FIELD]
 
 
 def test_the_archive_recognises_sales_from_the_ends_of_the_calendar(spark, tmp_path):
@@ -232,7 +233,7 @@ def test_repeating_an_employee_upsert_changes_nothing(spark, tmp_path):
     stored = master.open_master(spark, str(tmp_path / "master")).read()
     assert_rows(stored.select("emp_id", "city"), [("1", None), ("2", None), ("3", None)])
     quarantine = spark.read.parquet(str(tmp_path / "bad")).groupBy("batch", "city").count()
-    assert_rows(quarantine.drop("batch"), [("No id", 1), ("No id", 1)])
+    assert_rows(quarantine.drop("batch"), [("No id", 1)])
 
 
 def test_employee_checks_split_the_records(spark, tmp_path):
@@ -274,3 +275,15 @@ def test_an_unused_measure_that_is_no_number_still_fails_the_job(spark, tmp_path
     flowers = write_file(tmp_path / "flowers", "header", "1,2,tall,4,x")
     with pytest.raises(Exception, match="Malformed line"):
         measurement_reports.run_class_mean_sepal_width(spark, flowers, str(tmp_path / "means.csv"))
+
+
+def test_merging_a_feed_twice_quarantines_its_bad_lines_once(spark, feed, tmp_path):
+    for _ in range(2):
+        archive.run_archive_merge(spark, feed, str(tmp_path / "archive"), str(tmp_path / "bad"))
+    assert_rows(spark.read.text(str(tmp_path / "bad")).select("value"), [(EXTRA_FIELD,), (CUT,)])
+
+
+def test_untimed_lines_can_be_counted_at_a_given_time(spark, feed, tmp_path):
+    figures = weekly_jobs.run_hourly_sales(spark, feed, str(tmp_path / "out"), untimed_at="2024-04-01 06:10:00")
+    late = ["2024-04-01T05:30:00,2024-04-01T06:30:00,3", "2024-04-01T06:00:00,2024-04-01T07:00:00,3"]
+    assert figures["untimed_lines"] == 3 and lines_in(tmp_path / "out")[-2:] == late

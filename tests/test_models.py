@@ -8,15 +8,17 @@ from math import prod
 from random import Random
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline import sqltext
 from tallyline.functions.numbers import decimals_to_doubles
-from tallyline.plans.measurements import classifier, clusters
+from tallyline.plans.measurements import classifier, clusters, statistics
 from tallyline.plans.sales import estimates, forecast, pricing, upserts
 from tallyline.plans.text import index, topics
 from tallyline.sources.tables import MEASUREMENT, NUMBERED_LINE, read_table
+from tallyline.streaming import bursts
 from tests.support import assert_rows, database, plan_of, rows_of
 
 
@@ -139,3 +141,44 @@ def test_one_half_of_a_file_predicts_the_leading_topic_of_the_other(spark, data_
     agreement = fmean(topic == leading[half ^ 1] for half, topic in leading.items() if half ^ 1 in leading)
     by_chance = sum((count / len(leading)) ** 2 for count in Counter(leading.values()).values())
     assert agreement > 0.7 and by_chance < 0.25
+
+
+def test_a_topic_among_the_least_widespread_of_many_words_is_found(frame):
+    common = [" ".join(f"t{topic}w{n}" for n in range(11_000)) for topic in (0, 1)]
+    texts = [*common * 3, *[" ".join(f"zz{n}" for n in range(500))] * 2]
+    lines = frame(NUMBERED_LINE, [(file_id, 1, line) for file_id, line in enumerate(texts)])
+    mixes = rows_of(topics.file_topics(lines, topics=3, steps=1, min_files=1, max_file_share=1))
+    assert [words[:2] for _, _, weight, words in sorted(mixes) if weight > 0.9] == [text[:2] for text in texts]
+
+
+def test_a_well_separated_class_with_few_rows_is_predicted(frame):
+    random = Random(8)
+    names = [("a", 1)] * 1000 + [("b", 3)] * 989 + [("rare", 9)] * 10 + [("single", 20)]
+    flowers = frame(MEASUREMENT, [(*(random.gauss(centre, 0.2) for _ in range(4)), name) for name, centre in names])
+    assert flowers.where(classifier.prediction(classifier.train(flowers)) == F.col("class")).count() == 2000
+
+
+def test_one_huge_outlier_leaves_a_fit_unique(frame):
+    points = np.vstack([np.random.default_rng(0).normal(3, 0.4, (500, 4)).round(1), [9999.0] * 4])
+    rows = [(*point, "outlier") for point in points.tolist()] + [
+        (a, b, a + b, c, "collinear") for a, b, c, _ in points.tolist()
+    ]
+    ((name, _, *fit, _),) = rows_of(statistics.linear_fits(frame(MEASUREMENT, rows)))
+    expected = np.linalg.lstsq(np.column_stack([np.ones(501), points[:, :3]]), points[:, 3])[0]
+    assert name == "outlier" and fit == pytest.approx(expected, abs=1e-6)
+
+
+def test_loaded_periods_become_ranges_that_reach_the_scan(spark, data_dirs):
+    sales = read_table(spark, data_dirs["awkward"], "sale_records")
+    pending = sales.where(upserts.outside_periods(["2024-04-01", "2024-03-25", "2024-04-10", "by-hand"], "week"))
+    assert "Or(LessThan(delivered_at,2024-03-25T00:00),GreaterThanOrEqual(delivered_at,2024-04-08T00:00))" in plan_of(
+        pending
+    )
+
+
+def test_a_very_late_sale_reaches_only_the_bursts_of_its_own_day(spark):
+    noons = spark.range(100).selectExpr(
+        "id", *(f"timestamp_seconds((id + 0.5) * 86400) AS {end}_sale_time" for end in ("first", "last"))
+    )
+    assert_rows(noons.where(bursts.within_reach([99, 3, 98], 1800)).select("id"), [(3,), (98,), (99,)])
+    assert noons.where(bursts.within_reach(list(range(0, 100, 2)), 1800)).where("id % 2 = 0").count() == 50

@@ -62,13 +62,16 @@ def test_merges_and_compaction_keep_one_running_total(spark, frame, tmp_path):
     assert not any(folder in file for folder in table().obsolete_folders() for file in table().read().inputFiles())
 
 
-def test_a_large_batch_reads_only_its_own_partitions(spark, frame, settings, tmp_path):
+def test_a_large_batch_reads_only_its_own_partitions_and_shuffles_no_history(spark, frame, settings, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA, partition_by="part")
-    table.append("all", frame(SCHEMA, [("p", "a", 1), ("q", "b", 2), (None, "c", 3)]))
+    table.append("all", frame(SCHEMA, [(part, str(n), n) for part in ("p", "q", None) for n in range(500)]))
+    # Made unreadable on purpose, so that the test fails if this partition is opened.
+    for file in tmp_path.glob("*/part=p/*.parquet"):
+        file.write_bytes(b"unreadable")
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        nearby = table.read_near(frame(SCHEMA, [("q", "x", 0), (None, "y", 0)]), KEYS)
-        assert "PartitionFilters" in plan_of(nearby) and "Broadcast" not in plan_of(nearby)
-        assert_rows(nearby, [("q", "b", 2), (None, "c", 3)])
+        nearby = table.read_near(frame(SCHEMA, [("q", "2", 0), (None, "3", 0), ("q", "new", 0)]), KEYS)
+        assert "PartitionFilters" in plan_of(nearby) and "hashpartitioning" not in plan_of(nearby)
+        assert_rows(nearby, [("q", "2", 2), (None, "3", 3)])
 
 
 def test_a_small_batch_gets_only_the_current_rows_of_its_own_keys(spark, frame, tmp_path):
