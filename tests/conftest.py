@@ -10,7 +10,7 @@ from tallyline import catalog
 from tallyline.session import build_session
 from tallyline.sources.readers import from_rows
 from tests import awkward_tables
-from tests.support import Result
+from tests.support import Result, recording_plans
 
 
 @pytest.fixture(scope="session")
@@ -35,8 +35,13 @@ def data_dirs(tmp_path_factory):
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     awkward_tables.write(awkward, awkward_tables.build())
     awkward_tables.write(empty, {})
-    realistic = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    return {"realistic": realistic, "awkward": str(awkward), "empty": str(empty)}
+    return _DataDirs(awkward=str(awkward), empty=str(empty))
+
+
+class _DataDirs(dict):
+    def __missing__(self, name):
+        """Only the tests that ask for the realistic tables need `TEST_DATA_DIR`."""
+        return os.path.join(os.environ["TEST_DATA_DIR"], {"realistic": "sf0.01"}[name])
 
 
 @pytest.fixture(scope="module")
@@ -44,10 +49,26 @@ def results(request, spark, data_dirs):
     """Futures of the results that the module's selected tests need. Queries this small run best several at a time."""
     tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
     wanted = dict.fromkeys((item.callspec.params["query"], item.callspec.params["tables"]) for item in tests)
-    queries = catalog.queries()
-    pool = ThreadPoolExecutor(5)
-    yield {key: pool.submit(Result.of, queries[key[0]], spark, data_dirs[key[1]]) for key in wanted}
-    pool.shutdown(cancel_futures=True)
+    queries, futures, pool = catalog.queries(), {}, ThreadPoolExecutor(6)
+
+    def without_broadcasts(query, usual):
+        """The query on the awkward tables, joined as large ones are. Without a broadcast it has no other path."""
+        if not any("BroadcastExchange" in plan for plan in usual.result().plans):
+            return usual.result()
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return Result.of(query, session, data_dirs["awkward"])
+
+    def start(name, tables):
+        if (name, tables) not in futures and tables == "unbroadcast":
+            futures[name, tables] = pool.submit(without_broadcasts, queries[name], start(name, "awkward"))
+        elif (name, tables) not in futures:
+            futures[name, tables] = pool.submit(lambda: Result.of(queries[name], spark, data_dirs[tables]))
+        return futures[name, tables]
+
+    with recording_plans(spark):
+        yield {key: start(*key) for key in sorted(wanted, key=lambda key: key[1] == "unbroadcast")}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -2,35 +2,66 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyline.sources.tables import SCHEMAS
 
+# A local property of Spark, which the threads that a query starts inherit.
+_RUN_PROPERTY = "tests.run"
+_PLANS = defaultdict(list)
+
 
 @dataclass
 class Result:
-    """What a query returned on a data folder."""
+    """What a query returned on a data folder, and the plans of its result and of all that it computed on the way."""
 
     data_dir: str
     frame: DataFrame
     rows: list[tuple]
+    plans: list[str]
 
     @classmethod
     def of(cls, query, spark, data_dir: str) -> "Result":
+        run = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty(_RUN_PROPERTY, run)
         frame = query(spark, data_dir)
-        return cls(data_dir, frame, rows_of(frame))
+        return cls(data_dir, frame, rows_of(frame), _PLANS.pop(run))
 
     def sql(self, statement: str) -> list[tuple]:
         """The rows of a DuckDB statement on the same tables."""
         return database(self.data_dir).sql(statement).fetchall()
 
 
+@contextmanager
+def recording_plans(spark):
+    """Note the plan of every DataFrame that is checkpointed, written or fetched, under its thread's run."""
+    frame_type = type(spark.range(0))
+
+    def recording(action):
+        def recorded(frame):
+            plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "simple")
+            _PLANS[spark.sparkContext.getLocalProperty(_RUN_PROPERTY)].append(plan)
+            return action(frame)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+        for name in ("write", "writeStream"):
+            patch.setattr(frame_type, name, property(recording(getattr(frame_type, name).fget)))
+        yield
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -255,7 +255,7 @@ def test_bloom_filter_passes_all_members_and_few_others(spark):
 
 
 @pytest.mark.parametrize("max_blocks, most_flagged", [(bloom.MAX_SCREEN_BLOCKS, 10_200), (10, 30_001)])
-def test_a_screen_flags_all_members_without_a_shuffle_even_when_it_is_full(spark, monkeypatch, max_blocks, most_flagged):
+def test_a_screen_flags_all_members_without_a_shuffle_even_when_full(spark, monkeypatch, max_blocks, most_flagged):
     monkeypatch.setattr(bloom, "MAX_SCREEN_BLOCKS", max_blocks)
     rows = spark.range(30_000).selectExpr("nullif(id, 0) AS a", "string(id % 7) AS b", "id % 3 = 0 AS is_member")
     flagged = bloom.flag_possible_members(rows, ["a", "b"], rows.where("is_member"), "flag")

@@ -18,7 +18,7 @@ BOUNDED = set()
 PYTHON_QUERIES = {
     "ascii_fold", "product_name_collisions", "custom_map_product_slugs", "custom_flat_map_word_offsets",
     "custom_reduce_median_price", "side_input_nearest_class", "map_udf", "flat_map_udtf", "group_reduce_udf",
-    "side_input_udf", "file_topics",
+    "side_input_udf", "product_revenue", "weekly_sales_run", "stream_product_revenue",
 }
 
 TIMED_SALES = r"""(
@@ -27,7 +27,7 @@ TIMED_SALES = r"""(
     FROM sale_records WHERE year(t) > 0
 )"""
 
-on_all_tables = pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
+on_all_tables = pytest.mark.parametrize("tables", ["realistic", "awkward", "empty", "unbroadcast"])
 
 
 def bounds_of(query):
@@ -138,6 +138,17 @@ def test_classifier_is_no_worse_than_the_nearest_mean_on_held_out_rows(result):
     assert sum(row[2] == "test" and row[3] == row[4] for row in result.rows) >= baseline
 
 
+@bounds_of("measurement_components")
+def test_components_are_the_eigenvectors_of_the_correlations(result):
+    measures = [flower[1] for flower in result.sql(brute_force.COMPLETE_FLOWERS)]
+    assert [
+        row[:2] for row in sorted(result.rows, key=lambda row: -row[2])
+    ] == [(n, len(measures)) for n in range(1, 5) if measures]
+    for _, _, variance, share, *loadings in result.rows:
+        assert np.corrcoef(measures, rowvar=False) @ loadings == pytest.approx(np.multiply(variance, loadings))
+        assert (share, math.hypot(*loadings)) == pytest.approx((variance / 4, 1)) and max(loadings, key=abs) > 0
+
+
 @bounds_of("hourly_sales_forecast")
 def test_forecast_covers_the_last_week_and_beats_the_week_before(result, tables):
     counts = Counter(dict(result.sql(f"SELECT date_trunc('hour', t), count(*) FROM {TIMED_SALES} GROUP BY ALL")))
@@ -175,11 +186,17 @@ def test_every_file_gets_a_whole_mix_of_topics(result):
 @pytest.mark.parametrize("tables", ["realistic"])
 @pytest.mark.parametrize("query", catalog.queries())
 def test_plan_pairs_no_rows_blindly_and_stays_in_the_jvm(result, query):
-    plan = plan_of(result.frame)
+    plan = "\n".join(result.plans)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
     assert ("ArrowEvalPython" in plan or "MapInArrow" in plan) == (query in PYTHON_QUERIES)
 
 
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize("query", ["route_tagged"])
+def test_routing_pushes_its_conditions_to_the_scan(result):
+    assert "LessThanOrEqual(quantity,5)" in plan_of(result.frame)
+
+
 def test_every_query_is_checked_in_one_of_these_ways():
     assert sorted([*STATEMENTS, *brute_force.QUERIES, *BOUNDED]) == sorted(catalog.queries())
