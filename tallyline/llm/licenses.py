@@ -18,7 +18,9 @@ from tallyline.functions.columns import with_computed
 from tallyline.llm.license_templates import TEMPLATES, Template
 
 # After A-Z are lower-cased, a word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The separators are listed one by one: Java looks those up in a table, many times faster than it tests ranges.
+_SEPARATORS = [code for code in range(128) if chr(code) not in string.digits + string.ascii_lowercase]
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in _SEPARATORS) + "]+"
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -14,7 +14,7 @@ DOCS = "doc_id int, text string"
 
 
 def words_of(text):
-    return re.findall(licenses.WORD, (text or "").encode().lower().decode())
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
 def places_in(text, phrases):
@@ -88,3 +88,9 @@ def test_rare_words_have_the_higher_idf_and_wordless_phrases_are_refused(frame):
     assert idf == pytest.approx({"by": 1.22314, "cc": 1.91629, "sa": 2.60944}, abs=1e-5)
     with pytest.raises(ValueError):
         licenses.scan_licenses(docs, [Template("x", ("--",))])
+
+
+def test_no_character_beyond_ascii_passes_for_a_letter_or_splits_a_word(frame):
+    others = [chr(code) for code in range(0x80, 0x20000) if not 0xD800 <= code <= 0xDFFF]
+    templates = [Template(letter, (letter,)) for letter in "abcdefghijklmnopqrstuvwxyz"]
+    assert_rows(licenses.scan_licenses(frame(DOCS, [(0, " ".join(others))]), templates), [(0, len(others), [], [])])

@@ -17,8 +17,8 @@ COLUMNS = {
         "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string,copies:bigint"
     ),
     queries.document_licenses: (
-        "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,base_labels:string,labels:string,"
-        "score:double"
+        "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,base_labels:string,"
+        "labels:string,score:double"
     ),
     queries.similar_documents: "doc_id:bigint,n_shingles:bigint,component_id:bigint,n_links:bigint",
     queries.document_toxicity: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
