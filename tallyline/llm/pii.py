@@ -48,7 +48,8 @@ def replace_pii(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, text_c
     found = materialize(_cut_at_mentions(rows.where(has_pii), detector, kinds, text_col))
     mentions = materialize(_described_mentions(found, kinds))
     entity = ["kind", "symbols", "shape"]
-    surrogates = _distinct_surrogates(mentions.where("kind != 'given_name'").select(*entity).distinct(), key)
+    entities = mentions.where("kind != 'given_name' AND symbols != ''").select(*entity).distinct()
+    surrogates = _distinct_surrogates(entities, key)
     replaced = found.join(_replacements(lookup(mentions, surrogates, entity, "left"), key), "serial")
 
     woven = F.zip_with("gaps", "replacements.text", lambda gap, replacement: F.concat_ws("", gap, replacement))
@@ -151,7 +152,9 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
     """Each document's `replacements` in order, with their places in the new text."""
     other_names = F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in _given_name_cycle(key).items())))
     body = F.when(F.col("kind") == "given_name", other_names[F.col("body")]).otherwise(_dressed_surrogate())
-    written = mentions.select("serial", "place", "gap", "kind", F.concat("head", body, "tail").alias("text"))
+    # A mention without any letter or digit, such as a masked password, has no surrogate and stays.
+    text = F.concat("head", F.coalesce(body, "body"), "tail")
+    written = mentions.select("serial", "place", "gap", "kind", text.alias("text"))
     so_far = Window.partitionBy("serial").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     length = F.length("text")
     placed = written.withColumn("start", F.sum(F.col("gap") + length).over(so_far) - length)

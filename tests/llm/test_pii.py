@@ -114,6 +114,10 @@ def test_clean_and_odd_rows_pass_unchanged(frame):
     assert_rows(pii.replace_pii(docs, "key"), [(text, [], "mine", None) for text in texts * 2])
 
 
+def test_a_masked_password_has_nothing_to_replace(replace):
+    assert replace(['password = "******"']) == [('password = "******"', [("secret", "******")])]
+
+
 def test_repeated_rows_and_thousands_of_mentions_in_one_text(replace):
     long = " ".join(f"word {n} 198.51.100.{n % 200}" for n in range(5000))
     first, second = replace([long, long])
