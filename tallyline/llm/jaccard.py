@@ -27,7 +27,7 @@ from tallyline.workspace import materialize, materialize_and_release
 BLOCK_SHINGLES = 1 << 18
 # Counted into the size of each member, this also bounds the members of a block, and so the pairs of a tile.
 _MEMBER_SHINGLES = 256
-_SKETCH_WORDS_AT_ONCE = 1 << 20
+_SKETCH_WORDS_AT_ONCE = 1 << 17
 
 
 def jaccard_groups(

@@ -66,8 +66,8 @@ def shared_counts(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray,
         columns = np.searchsorted(common, values).clip(max=len(common) - 1)
         is_common = common[columns] == values
         sides.append((sets[is_common], columns[is_common]))
-    # The products are taken over so many values at a time that a factor has at most 16 MiB.
-    width = max((1 << 22) // max(shape), 1)
+    # The products are taken over so many values at a time that a factor has at most 4 MiB.
+    width = max((1 << 20) // max(shape), 1)
     for start in range(0, len(common), width):
         factors = [np.zeros((height, min(width, len(common) - start)), np.float32) for height in shape]
         for factor, (sets, columns) in zip(factors, sides, strict=True):
