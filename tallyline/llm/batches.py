@@ -1,5 +1,8 @@
 """Moving text and lists between Spark, Arrow and NumPy, in slices that keep a task's memory bounded."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +24,14 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, "2m")
 
 
+def release_memory() -> None:
+    """Hand back to the system what earlier tasks of this Python worker have freed. Its allocators would keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_or_empty(text_col: str) -> Column:
     """The text as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(text_col), F.lit(""))

@@ -113,6 +113,7 @@ def _with_keys(parts: Iterator[pa.RecordBatch], shingle_words: int, scheme: Sket
         return [(band, band == bands[-1], scheme.spare_keys(band), scheme.keys(shingles, band)) for band in bands]
 
     visit = pa.struct({"band": pa.int64(), "is_home": pa.bool_(), "spare": pa.int64(), "keys": pa.list_(pa.int64())})
+    batches.release_memory()
     for part in parts:
         for rows, sets in shingle_sets(part["text"], shingle_words):
             visited = pa.array(list(map(visits, sets)), pa.list_(visit))
@@ -120,6 +121,7 @@ def _with_keys(parts: Iterator[pa.RecordBatch], shingle_words: int, scheme: Sket
 
 
 def _with_wanted_shingles(parts: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    batches.release_memory()
     for part in parts:
         for rows, sets in shingle_sets(part["text"], shingle_words):
             wanted = zip(part["wanted"][rows].to_pylist(), sets, strict=True)

@@ -90,6 +90,7 @@ def identify_languages(docs: DataFrame, languages: list[Language], text_col: str
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
             yield pa.concat_arrays([_judge(texts[rows], model.value) for rows in batches.slices(texts, _SLICE_BYTES)])
+        batches.release_memory()
 
     if not languages:
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "entropy": F.lit(None).cast("double")}

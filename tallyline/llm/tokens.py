@@ -19,7 +19,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 1 << 20
-_MAX_CACHED_WORDS = 640_000
+_MAX_CACHED_WORDS = 340_000
 _WORDS_PER_CALL = 256
 
 
@@ -54,11 +54,14 @@ def piece_cutter(
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches.release_memory()
         encoder = Encoder(Tokenizer.from_str(definition.value))
         for part in parts:
             for rows in batches.slices(part["text"], _SLICE_BYTES):
                 ids = pc.binary_join_element_wise(encoder.encode(part["text"][rows]), ending, b"")
                 yield _pieces(part["id"][rows], ids, max_tokens).rename_columns({"id": id_col})
+        del encoder
+        batches.release_memory()
 
     texts = docs.select(F.col(id_col).alias("id"), batches.text_or_empty(text_col).alias("text"))
     schema = f"`{id_col}` {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
