@@ -75,19 +75,23 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     One sketching pass over the key columns finds at most 2,000 hot keys. Each gets salts in proportion to its rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_hash")
-    salt_count = F.ceil(F.col("estimated_count") / F.col("total") * partitions * _SALTS_PER_PARTITION)
-    hot_keys = frequent_values(rows.select(key_hash), "_hash", _HOT_SHARE).select("_hash", salt_count.alias("_salts"))
-    hot_keys = F.broadcast(materialize(hot_keys))
+    salts = _salt_counts(rows, F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)))
+    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows.schema), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", key_hash).join(hot_keys, "_hash", "left").select(*side.columns, salt.alias("_salt"))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = with_salt(rows, F.pmod(_row_hash(rows.schema), salts))
-    copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+def _salt_counts(rows: DataFrame, key_hash: Column) -> Column:
+    """The number of salts of a row's key. The few hot hashes become literals, so neither side needs a further join."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_count = F.ceil(F.col("estimated_count") / F.col("total") * partitions * _SALTS_PER_PARTITION).alias("salts")
+    frequent = frequent_values(rows.select(key_hash.alias("hash")), "hash", _HOT_SHARE).select("hash", salt_count)
+    # Spark searches a map from its start, so the hottest keys come first, and a set keeps all other rows out of it.
+    hot = sorted(frequent.where("salts > 1").collect(), key=lambda key: -key.salts)
+    if not hot:
+        return F.lit(1).cast("long")
+    counts = F.expr(f"map({', '.join(f'{key.hash}L, {key.salts}L' for key in hot)})")
+    return F.when(key_hash.isin([key.hash for key in hot]), counts[key_hash]).otherwise(1)
 
 
 def _row_hash(schema: StructType) -> Column:

@@ -63,6 +63,15 @@ def test_salting_spreads_a_key_with_half_of_the_rows(spark, settings):
         assert largest_partition(joined) < 16_000 / 4
 
 
+def test_salting_several_hot_keys_takes_a_single_join(spark, settings):
+    rows = spark.range(6000).selectExpr("nullif(if(id % 2 = 0, id % 200, id), 0) AS key", "id")
+    table = spark.range(1, 5000).selectExpr("id AS key", "-id AS value")
+    with settings(NO_BROADCAST):
+        joined = joins.lookup(rows, table, ["key"], "left")
+        assert "Broadcast" not in plan_of(joined)
+        assert_rows(joined, rows_of(rows.join(table, "key", "left")))
+
+
 def test_salting_also_spreads_a_hot_key_that_lies_in_one_partition(spark, settings):
     rows = spark.range(16_000, numPartitions=2).selectExpr("if(id < 8000, 0, id) AS key", "id")
     with settings(NO_BROADCAST):
