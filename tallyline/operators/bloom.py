@@ -11,8 +11,10 @@ from tallyline.workspace import materialize
 # Four keys per 64-bit block, each setting six of its bits, let about 0.4% of other keys through.
 _KEYS_PER_BLOCK = 4
 _BITS_PER_KEY = 6
-# The most blocks that are broadcast as a screen: 16 MiB of rows.
+# The most blocks that are broadcast as a screen: 8 MiB of bits.
 MAX_SCREEN_BLOCKS = 1 << 20
+# A row of a broadcast table costs several times the bytes of a block, so each row holds a page of them.
+_BLOCKS_PER_PAGE = 64
 
 
 def bloom_filter(rows: DataFrame, key: str) -> DataFrame:
@@ -40,16 +42,20 @@ def passing_bloom_filter(rows: DataFrame, key: str, blocks: DataFrame) -> DataFr
 def flag_possible_members(rows: DataFrame, keys: Sequence[str], members: DataFrame, flag: str) -> DataFrame:
     """Add the boolean `flag`, without shuffling `rows`: true for all whose `keys` occur in `members`, and a few more.
 
-    It spares an exact join the rows that cannot match. The filter has at most `MAX_SCREEN_BLOCKS` rows and is
+    It spares an exact join the rows that cannot match. The filter has at most `MAX_SCREEN_BLOCKS` blocks and is
     broadcast; beyond some millions of members it flags ever more of the other rows. Null keys equal each other.
     """
     key_hash = F.xxhash64(*keys).alias("_key")
     hashes = members.select(key_hash)
     block_count = min(hashes.count() // _KEYS_PER_BLOCK + 1, MAX_SCREEN_BLOCKS)
-    block, mask = _block("_key", block_count).alias("_block"), _bit_mask("_key")
-    blocks = materialize(hashes.groupBy(block).agg(F.bit_or(mask).alias("_bits")))
-    probed = rows.select("*", key_hash).select("*", block).join(F.broadcast(blocks), "_block", "left")
-    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask).alias(flag))
+    block, mask = _block("_key", block_count).cast("int"), _bit_mask("_key")
+    place = [F.floor(block / _BLOCKS_PER_PAGE).alias("_page"), (block % _BLOCKS_PER_PAGE).alias("_slot")]
+    blocks = hashes.groupBy(*place).agg(F.bit_or(mask).alias("_bits"))
+    pages = blocks.groupBy("_page").agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_bits"))).alias("_bits"))
+    in_order = F.transform(F.sequence(F.lit(0), F.lit(_BLOCKS_PER_PAGE - 1)), lambda slot: F.col("_bits")[slot])
+    pages = materialize(pages.withColumn("_bits", in_order))
+    probed = rows.select("*", key_hash).select("*", *place).join(F.broadcast(pages), "_page", "left")
+    return probed.select(*rows.columns, F.get("_bits", "_slot").bitwiseAND(mask).eqNullSafe(mask).alias(flag))
 
 
 def possible_members(rows: DataFrame, keys: Sequence[str], members: DataFrame) -> DataFrame:
