@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import batches
 from tallyline.llm.automata import SuffixAutomaton
-from tallyline.operators.ranking import top_per_group
+from tallyline.llm.sampling import lowest_lots
 from tallyline.workspace import materialize
 
 UNDETERMINED = "und"
@@ -57,14 +57,14 @@ def learn_languages(
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), batches.text_or_empty(text_col).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     labelled = labelled.withColumn("lot", F.xxhash64("text"))
-    drawn = materialize(top_per_group(labelled.drop("text").distinct(), ["lang"], ["lot"], passages_per_language))
+    drawn = materialize(lowest_lots(labelled.drop("text").distinct(), "lang", passages_per_language))
     if (found := drawn.where("rank = 1").count()) > max_languages:
         raise ValueError(f"There are {found} labels in {lang_col}, but max_languages is {max_languages}.")
 
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     passages = labelled.join(F.broadcast(drawn), ["lang", "lot"], "left_semi").withColumn("text", F.explode(cut))
     passages = passages.where(F.col("text").rlike(_HAS_LETTER)).select("lang", "text").distinct()
-    sample = top_per_group(passages, ["lang"], [F.xxhash64(F.lit(1), "text"), "text"], passages_per_language)
+    sample = lowest_lots(passages.withColumn("lot", F.xxhash64(F.lit(1), "text")), "lang", passages_per_language)
     schema = "lang string, size bigint, codes binary, slots binary, slot_type string, root bigint"
     return [
         Language(

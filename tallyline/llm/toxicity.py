@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyline.llm import batches
-from tallyline.operators.ranking import sample_per_group
+from tallyline.llm.sampling import lowest_lots
 from tallyline.workspace import materialize, measure
 
 NGRAM_CHARS = range(3, 7)
@@ -74,7 +74,8 @@ def train_toxicity(
     if not totals.all():
         return constant
 
-    drawn = F.broadcast(materialize(sample_per_group(marks, ["label"], ["id"], docs_per_class, seed=0)))
+    lots = marks.withColumn("lot", F.xxhash64(F.lit(0).cast("long"), "id"))
+    drawn = F.broadcast(materialize(lowest_lots(lots, "label", docs_per_class).select("id", "label")))
     sample = texts.join(drawn, "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     sizes = np.minimum(totals, docs_per_class)
     # Every iteration of the regression visits every partition, so there are only as many as the sample keeps busy.
