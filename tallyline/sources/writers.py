@@ -32,8 +32,9 @@ def write_lines(rows: DataFrame, path: str, line: ColumnOrName = "line") -> int:
     text = F.col("line")
     needs_mark = _is_first_of_partition() & text.startswith(_BYTE_ORDER_MARK)
     marked = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
-    lines = rows.select(line).toDF("line").select(marked)
-    return _counted(lines, lambda counted: counted.write.option("maxRecordsPerFile", 0).text(path))
+    # Marking comes after counting. Straight on literal rows, Spark would do it before it cuts them into shards.
+    lines = rows.select(line).toDF("line")
+    return _counted(lines, lambda counted: counted.select(marked).write.option("maxRecordsPerFile", 0).text(path))
 
 
 def _is_first_of_partition() -> Column:
@@ -102,33 +103,45 @@ def write_routed_lines(
     `outputs` maps every tag, a plain word, to its location; all must be on one file system. Each output is created
     even if it gets no line. `headers` maps tags to a first line for each of their shards. With `single_file`, one
     task writes everything and each output is a file instead of a folder.
+
+    An output without a header in which a line starts with U+FEFF takes a second pass, through `write_lines`.
     """
     spark = routed.sparkSession
     headers = headers or {}
     for path in outputs.values():
         paths.require_absent(spark, path)
-    lines = routed.select("tag", "line")
+    lines = routed.select("tag", "line").repartition(1) if single_file else routed.select("tag", "line")
     with staging_folder(spark, next(iter(outputs.values()))) as staging:
-        counts = _write_by_tag(lines.repartition(1) if single_file else lines, f"{staging}/routed", outputs, headers)
+        counts, marked_tags = _write_by_tag(lines, f"{staging}/routed", outputs, headers)
         for tag, path in outputs.items():
             folder = f"{staging}/routed/tag={tag}"
-            if not paths.exists(spark, folder):
+            if tag in marked_tags and tag not in headers:
+                folder = f"{staging}/marked/{tag}"
+                write_lines(lines.where(F.col("tag") == tag), folder)
+            elif not paths.exists(spark, folder):
                 paths.write_small_file(spark, f"{folder}/part-00000.txt", f"{headers[tag]}\n" if tag in headers else "")
             if single_file:
                 _move_only_shard(spark, folder, path)
             else:
                 paths.move(spark, folder, path)
-                paths.write_small_file(spark, f"{path}/{paths.SUCCESS_MARKER}")
+                if not paths.exists(spark, marker := f"{path}/{paths.SUCCESS_MARKER}"):
+                    paths.write_small_file(spark, marker)
     return counts
 
 
-def _write_by_tag(lines: DataFrame, folder: str, tags: Iterable[str], headers: Mapping[str, str]) -> dict[str, int]:
+def _write_by_tag(
+    lines: DataFrame, folder: str, tags: Iterable[str], headers: Mapping[str, str]
+) -> tuple[dict[str, int], set[str]]:
+    """Returns the lines of each tag, and the tags with a line that starts like a byte order mark."""
+
     def write(counted: DataFrame) -> None:
         headed = _with_headers(counted, headers) if headers else counted
         headed.write.partitionBy("tag").option("maxRecordsPerFile", 0).text(folder)
 
-    _, counts = measure(lines, write, **{tag: F.count_if(F.col("tag") == tag) for tag in tags})
-    return counts
+    marked = F.collect_set(F.when(F.col("line").startswith(_BYTE_ORDER_MARK), F.col("tag")))
+    _, counts = measure(lines, write, _marked=marked, **{tag: F.count_if(F.col("tag") == tag) for tag in tags})
+    marked_tags = set(counts.pop("_marked"))
+    return counts, marked_tags
 
 
 def _with_headers(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:

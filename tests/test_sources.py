@@ -155,3 +155,14 @@ def test_a_first_line_keeps_its_leading_zero_width_space(spark, frame, tmp_path)
     lines = [("\ufeffa",), ("\ufeffb",)]
     writers.write_lines(frame("line string", lines).coalesce(1), str(tmp_path / "out"))
     assert_rows(readers.read_lines(spark, str(tmp_path / "out")), lines)
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_routed_lines_keep_a_leading_zero_width_space(spark, frame, tmp_path, single_file):
+    routed = [("plain", "a"), ("marked", "\ufeffb"), ("marked", "\ufeffc"), ("marked", "d"), ("headed", "\ufeffe")]
+    outputs = {tag: str(tmp_path / tag) for tag, _ in routed}
+    counts = writers.write_routed_lines(frame("tag string, line string", routed), outputs, {"headed": "h"}, single_file)
+    assert counts == {"plain": 1, "marked": 3, "headed": 1}
+    for tag, path in outputs.items():
+        expected = [(line,) for own_tag, line in routed if own_tag == tag]
+        assert_rows(readers.read_lines(spark, path, header=tag == "headed"), expected)
