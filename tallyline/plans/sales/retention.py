@@ -43,7 +43,7 @@ def start_tiered_archive(archive: KeyedTable, sales: DataFrame) -> None:
 def age_archive(archive: KeyedTable, today: date, days_kept: int = DAYS_KEPT) -> None:
     """Replace the sales from `days_kept` or more days before `today` by their totals. Recent days are not read.
 
-    The old sales' files stay until the table is compacted, and then appear among its `obsolete_folders`.
+    The old sales' files stay until the table's `compact` is called, and then appear among its `obsolete_folders`.
     """
     old = materialize(archive.read(F.col("sale_date") <= F.date_sub(F.lit(today), days_kept)))
     is_detail = F.col("tier") == "detail"

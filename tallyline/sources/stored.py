@@ -3,6 +3,9 @@
 Every batch goes to a folder of its own, `commit=<number>-<attempt>-<batch>`, and counts only once Spark has left
 its success marker there. A stopped load is therefore invisible and can simply be repeated. Nothing is overwritten,
 renamed or deleted, so this also holds on object stores. A table takes one writer at a time.
+
+Compaction works in levels. A batch has level 0, and a snapshot stands in for all earlier commits of a lower level.
+Merging recent batches so leaves older snapshots alone, and a row is rewritten only logarithmically often.
 """
 
 import re
@@ -19,6 +22,7 @@ from tallyline.sources import paths
 from tallyline.sources.readers import from_rows
 
 REMOVED = "removed"
+COMPACT_EVERY = 32
 _COMMIT = "commit"
 _SNAPSHOT = "@snapshot"
 
@@ -27,15 +31,30 @@ def _batch_of(folder: str) -> str:
     return folder.split("-", 2)[2]
 
 
+def _level_of(folder: str) -> int:
+    return int(folder.partition(_SNAPSHOT)[2]) if _SNAPSHOT in folder else 0
+
+
 class AppendTable:
-    """A table that grows by whole batches. `partition_by` names a column with few values, such as a week."""
+    """A table that grows by whole batches. `partition_by` names a column with few values, such as a week.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    With `compact_every`, the commits of a level are merged into one snapshot once there are more than that many.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        compact_every: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._file_schema = f"{schema}, {REMOVED} boolean, {_COMMIT} string"
         self._partition_by = partition_by
+        self._compact_every = compact_every
         self.refresh()
 
     def refresh(self) -> None:
@@ -45,7 +64,7 @@ class AppendTable:
 
     def batches(self) -> list[str]:
         """The names of the loaded batches, oldest first."""
-        return [batch for batch in map(_batch_of, self._folders) if batch != _SNAPSHOT]
+        return [_batch_of(folder) for folder in self._folders if _level_of(folder) == 0]
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows, unless a batch of this name is already loaded."""
@@ -53,6 +72,7 @@ class AppendTable:
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-', not {batch!r}")
         if batch not in self.batches():
             self._commit(batch, rows)
+            self._compact_full_levels()
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows, or those that satisfy `where`."""
@@ -70,6 +90,31 @@ class AppendTable:
         """The rows that one batch wrote."""
         return self._visible(self._scan([folder for folder in self._folders if _batch_of(folder) == batch]))
 
+    def compact(self) -> None:
+        """Write the current rows as a snapshot that stands in for all earlier commits."""
+        self._write_snapshot(max(map(_level_of, self._folders), default=0) + 1)
+
+    def obsolete_folders(self) -> list[str]:
+        """Commits that a snapshot stands in for. A retention job may drop their data files but not their markers."""
+        live = set(self._live_folders())
+        return [f"{self.path}/{folder}" for folder in self._folders if folder not in live]
+
+    def _compact_full_levels(self) -> None:
+        level = 0
+        while self._compact_every and list(map(_level_of, self._live_folders())).count(level) > self._compact_every:
+            level += 1
+            self._write_snapshot(level)
+
+    def _write_snapshot(self, level: int) -> None:
+        live = self._live_folders()
+        merged = [folder for folder in live if _level_of(folder) < level]
+        rows = self._newest(self._scan(merged))
+        # A removal must stay for as long as an older snapshot may hold its key.
+        self._commit(f"{_SNAPSHOT}{level}", self._laid_out(self._visible(rows) if merged == live else rows))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows.hint("rebalance")
+
     def _commit(self, batch: str, rows: DataFrame) -> None:
         folder = f"{_COMMIT}={len(self._folders):010d}-{uuid.uuid4().hex[:8]}-{batch}"
         columns = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
@@ -102,10 +147,18 @@ class AppendTable:
         return stored.join(F.broadcast(probes.rows.select("_probe")), fingerprint == F.col("_probe"), "left_semi")
 
     def _live_folders(self) -> list[str]:
-        return self._folders
+        live = []
+        for folder in self._folders:
+            while live and _level_of(live[-1]) < _level_of(folder):
+                live.pop()
+            live.append(folder)
+        return live
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        return self._visible(rows)
+        return self._visible(self._newest(rows))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"{REMOVED} IS NOT TRUE").select(*self.schema.names)
@@ -114,12 +167,12 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one current row per key; null is a key like any other.
 
-    A batch writes only the rows it changes, and reading picks the newest version of each key. Every
-    `compact_every` batches the current rows are written out as a snapshot, which bounds the versions of a key.
-    A snapshot is sorted by `sort_by`, if given, so that a filter on that column can skip most of its files.
+    A batch writes only the rows it changes, and reading picks the newest version of each key. A snapshot keeps only
+    that version, so a key has at most `compact_every` versions per level. It is sorted by `sort_by`, if given, so
+    that a filter on that column can skip most of its files.
 
-    Filters reach the scan, ahead of the choice between versions. `read_near` may therefore compare only key columns,
-    and a `where` must hold for a key's newest version whenever it holds for an older one.
+    Filters reach the scan, ahead of the choice between versions. A `where`, and a match in `read_near`, must
+    therefore hold for a key's newest version whenever they hold for an older one. On key columns they always do.
     """
 
     def __init__(
@@ -129,21 +182,18 @@ class KeyedTable(AppendTable):
         schema: str,
         keys: Sequence[str],
         partition_by: str | None = None,
-        compact_every: int = 32,
+        compact_every: int = COMPACT_EVERY,
         sort_by: str | None = None,
     ):
         if partition_by is not None and partition_by not in keys:
             raise ValueError("The partition column must be a key, so that a row never moves between partitions")
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema, partition_by, compact_every)
         self.keys = list(keys)
-        self._compact_every = compact_every
         self._sort_by = sort_by
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace `rows`, one per key. A row whose optional column `removed` is true deletes its key."""
         self.append(batch, rows)
-        if len(self._live_folders()) > self._compact_every:
-            self.compact()
 
     def merge(self, batch: str, rows: DataFrame, combine: Sequence[Column]) -> None:
         """Upsert `rows`, one per key, after folding each together with its stored row by the aggregates `combine`."""
@@ -158,21 +208,11 @@ class KeyedTable(AppendTable):
             rows = pairs.groupBy(*self.keys).agg(*combine)
         self.upsert(batch, rows)
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot that stands in for all earlier commits."""
-        self._commit(_SNAPSHOT, self.read().sort(self._sort_by) if self._sort_by else self.read())
-
-    def obsolete_folders(self) -> list[str]:
-        """Commits behind the latest snapshot. A retention job may drop their data files but must keep the markers."""
-        obsolete = len(self._folders) - len(self._live_folders())
-        return [f"{self.path}/{folder}" for folder in self._folders[:obsolete]]
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.sort(self._sort_by) if self._sort_by else super()._laid_out(rows)
 
-    def _live_folders(self) -> list[str]:
-        snapshots = [index for index, folder in enumerate(self._folders) if _batch_of(folder) == _SNAPSHOT]
-        return self._folders[max(snapshots, default=0) :]
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if len(self._live_folders()) > 1:
-            successor = F.lead(_COMMIT).over(Window.partitionBy(*self.keys).orderBy(_COMMIT))
-            rows = rows.withColumn("successor", successor).where("successor IS NULL")
-        return self._visible(rows)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if len(self._live_folders()) <= 1:
+            return rows
+        successor = F.lead(_COMMIT).over(Window.partitionBy(*self.keys).orderBy(_COMMIT))
+        return rows.withColumn("successor", successor).where("successor IS NULL")

@@ -20,7 +20,7 @@ from tallyline.plans.sales.weekly_jobs import (
     tier_routes,
 )
 from tallyline.sources import paths
-from tallyline.sources.stored import AppendTable
+from tallyline.sources.stored import COMPACT_EVERY, AppendTable
 from tallyline.sources.tables import SALE
 from tallyline.streaming.runner import StreamJob, appends_to, each_batch
 
@@ -95,9 +95,10 @@ def distinct_sales(sales: DataFrame, folder: str) -> StreamJob:
     """Append each sale to `<folder>/sales` once, however far apart its copies arrive.
 
     The table itself is the memory of what was seen, and a batch reads only the days that it has sales from. A
-    state store would have to hold a second copy of every sale for ever.
+    state store would have to hold a second copy of every sale for ever. Batches are merged as they add up, so that
+    a day stays in few files; read the folder as an `AppendTable`.
     """
-    table = AppendTable(sales.sparkSession, f"{folder}/sales", f"{SALE}, sale_day date", partition_by="sale_day")
+    table = AppendTable(sales.sparkSession, f"{folder}/sales", f"{SALE}, sale_day date", "sale_day", COMPACT_EVERY)
 
     def load(batch: str, rows: DataFrame) -> None:
         table.append(batch, sales_missing_from(table, rows))

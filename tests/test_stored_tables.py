@@ -62,6 +62,32 @@ def test_merges_and_compaction_keep_one_running_total(spark, frame, tmp_path):
     assert not any(folder in file for folder in table().obsolete_folders() for file in table().read().inputFiles())
 
 
+def test_compaction_merges_recent_batches_and_leaves_older_snapshots_alone(spark, frame, tmp_path):
+    def table():
+        return AppendTable(spark, str(tmp_path), SCHEMA, partition_by="part", compact_every=1)
+
+    loaded, files = [], []
+    for number in range(6):
+        rows = [("p", "repeated", 0), (None, "once", number)]
+        table().append(f"batch-{number}", frame(SCHEMA, rows))
+        loaded += rows
+        files.append(set(table().read().inputFiles()))
+    assert_rows(table().read(), loaded)
+    assert table().batches() == [f"batch-{number}" for number in range(6)]
+    assert list(map(len, files)) == [2, 2, 4, 2, 4, 4] and files[3] < files[5]
+
+
+def test_a_removal_outlasts_compaction_while_an_older_snapshot_holds_its_key(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    changes = [("gone", False), ("kept", False), ("new", False), ("gone", True), ("new", False), ("new", False)]
+    for number, (key, removed) in enumerate(changes):
+        table.upsert(f"batch-{number}", frame(f"{SCHEMA}, removed boolean", [("p", key, number, removed)]))
+    assert len(table.obsolete_folders()) == 6
+    assert_rows(table.read(), [("p", "kept", 1), ("p", "new", 5)])
+    table.compact()
+    assert_rows(spark.read.parquet(*table.read().inputFiles()), [("p", "kept", 1), ("p", "new", 5)])
+
+
 def test_a_large_batch_reads_only_its_own_partitions_and_shuffles_no_history(spark, frame, settings, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA, partition_by="part")
     table.append("all", frame(SCHEMA, [(part, str(n), n) for part in ("p", "q", None) for n in range(500)]))
