@@ -23,18 +23,18 @@ _MAX_RANGES = 16
 
 def product_bursts(sales: DataFrame, folder: str, pause_seconds: int = HOUR // 2) -> StreamJob:
     """Keep the bursts in `<folder>/bursts`. A sale more than `pause_seconds` after the one before starts a new one."""
-    keys = ["product_id", "first_sale_time"]
-    table = KeyedTable(sales.sparkSession, f"{folder}/bursts", BURST_SCHEMA, keys, sort_by="last_sale_time")
+    schema, keys = f"{BURST_SCHEMA}, only_day bigint", ["product_id", "first_sale_time"]
+    table = KeyedTable(sales.sparkSession, f"{folder}/bursts", schema, keys, sort_by="last_sale_time")
 
     def load(batch: str, rows: DataFrame) -> None:
         days = F.collect_set(period_number("first_sale_time", DAY))
         spans, measured = measure(_spans(rows, pause_seconds), materialize, days=days)
         reach = within_reach(list(measured["days"]), pause_seconds)
-        stored = table.read_near(spans.select("product_id").distinct(), ["product_id"], reach)
-        table.upsert(batch, _changes(spans, stored, pause_seconds))
+        stored = table.read_near(_days_touched(spans, pause_seconds), ["product_id", "only_day"], reach)
+        table.upsert(batch, _changes(spans, stored, pause_seconds).withColumn("only_day", _only_day()))
 
     timed = timed_sales(sales.dropna(subset=["product_id"])).select("product_id", "sale_time", "quantity")
-    return StreamJob(folder, {"bursts": each_batch(timed, load)}, table.read)
+    return StreamJob(folder, {"bursts": each_batch(timed, load)}, lambda: table.read().drop("only_day"))
 
 
 def within_reach(days: list[int], pause_seconds: int) -> Column:
@@ -56,6 +56,24 @@ def within_reach(days: list[int], pause_seconds: int) -> Column:
     return reach
 
 
+def _only_day() -> Column:
+    """The number of the day within which a burst lies, or null once it crosses midnight."""
+    first, last = (period_number(time, DAY) for time in ("first_sale_time", "last_sale_time"))
+    return F.when(first == last, first)
+
+
+def _days_touched(spans: DataFrame, pause_seconds: int) -> DataFrame:
+    """Each `only_day` that a burst can have if a span of its product touches it.
+
+    One product's late sale so fetches no other product's bursts of that day. Null is among every product's values,
+    which keeps a growing burst's newest version in reach whenever an older one is.
+    """
+    first = F.floor((F.unix_seconds("first_sale_time") - pause_seconds) / DAY)
+    last = F.floor((F.unix_seconds("last_sale_time") + pause_seconds) / DAY)
+    days = F.array_append(F.sequence(first, last), F.lit(None).cast("long"))
+    return spans.select("product_id", F.explode(days).alias("only_day")).distinct()
+
+
 def _spans(sales: DataFrame, pause_seconds: int) -> DataFrame:
     """Sales within one period of the pause's length always share a burst, so each such period becomes one row."""
     spans = sales.groupBy("product_id", period_number("sale_time", pause_seconds).alias("period")).agg(
@@ -69,6 +87,7 @@ def _spans(sales: DataFrame, pause_seconds: int) -> DataFrame:
 
 def _changes(spans: DataFrame, stored: DataFrame, pause_seconds: int) -> DataFrame:
     """The bursts that new spans create or grow, and the removal of each stored burst that they absorb."""
+    stored = stored.select(*spans.columns)
     pieces = union_all([spans.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
     in_time = Window.partitionBy("product_id").orderBy("first_sale_time", "is_new")
     latest_before = F.max("last_sale_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

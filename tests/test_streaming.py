@@ -126,6 +126,33 @@ def test_a_late_sale_joins_two_bursts_and_supersedes_both(deliver):
     assert_rows(job.read(), [("7", at(-5), at(5401), 6, 5)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_very_late_sale_fetches_only_its_own_product_and_day(deliver, settings, monkeypatch, broadcast_limit):
+    week, read_near, fetched = 7 * 86_400, AppendTable.read_near, []
+
+    def recording(table, *arguments):
+        stored = read_near(table, *arguments)
+        fetched.extend(rows_of(stored.select("product_id", "first_sale_time")))
+        return stored
+
+    deliver(bursts.product_bursts, *(sale(n * week, 0, product=product) for n in range(8) for product in "78"))
+    monkeypatch.setattr(AppendTable, "read_near", recording)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        job = deliver(bursts.product_bursts, sale(60, 8 * week), sale(7 * week + 60, 8 * week, product="8"))
+    assert_rows(fetched, [("7", at(0)), ("8", at(7 * week))])
+    grown = [("7", at(0), at(60), 2, 2), ("8", at(7 * week), at(7 * week + 60), 2, 2)]
+    assert_rows(job.read().where("sale_count > 1"), grown)
+
+
+def test_a_burst_keeps_growing_across_midnight(deliver):
+    midnight = 12 * 3600
+    deliver(bursts.product_bursts, sale(midnight - 1, 0), sale(midnight, 0, product="8"))
+    deliver(bursts.product_bursts, sale(midnight + 1799, 1), sale(midnight - 1800, 1, product="8"))
+    job = deliver(bursts.product_bursts, sale(midnight - 1801, 2))
+    expected = [("7", at(midnight - 1801), at(midnight + 1799), 3, 3), ("8", at(midnight - 1800), at(midnight), 2, 2)]
+    assert_rows(job.read(), expected)
+
+
 def test_a_milestone_is_announced_once_despite_returns_and_a_stop(deliver, monkeypatch):
     append = AppendTable.append
 
