@@ -16,7 +16,7 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A task that writes to only a few outputs can keep them all open, and need not sort its rows by output first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Running totals keep a row per key for ever. The default state store would hold them all on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

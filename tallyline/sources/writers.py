@@ -1,6 +1,6 @@
 """Writers for text, CSV, JSON and Parquet. None overwrites; those for text formats return the rows written."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,12 +130,12 @@ def write_routed_lines(
 
 
 def _write_by_tag(
-    lines: DataFrame, folder: str, tags: Iterable[str], headers: Mapping[str, str]
+    lines: DataFrame, folder: str, tags: Collection[str], headers: Mapping[str, str]
 ) -> tuple[dict[str, int], set[str]]:
     """Returns the lines of each tag, and the tags with a line that starts like a byte order mark."""
 
     def write(counted: DataFrame) -> None:
-        headed = _with_headers(counted, headers) if headers else counted
+        headed = _with_headers(counted, headers, len(tags)) if headers else counted
         headed.write.partitionBy("tag").option("maxRecordsPerFile", 0).text(folder)
 
     marked = F.collect_set(F.when(F.col("line").startswith(_BYTE_ORDER_MARK), F.col("tag")))
@@ -144,13 +144,19 @@ def _write_by_tag(
     return counts, marked_tags
 
 
-def _with_headers(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Let the first row of each partition bring along every header, then sort the headers ahead of their lines."""
+def _with_headers(lines: DataFrame, headers: Mapping[str, str], outputs: int) -> DataFrame:
+    """Put every header ahead of the first row of each partition.
+
+    A task that may keep all its outputs open writes the rows as they come. Otherwise Spark sorts them by tag, which
+    need not keep their order, so that sort is extended to hold the headers in front.
+    """
 
     def entry(tag: ColumnOrName, line: ColumnOrName, is_data: bool):
         return F.named_struct(F.lit("tag"), tag, F.lit("line"), line, F.lit("is_data"), F.lit(is_data))
 
     own = entry("tag", "line", True)
-    with_headers = F.array(own, *(entry(F.lit(tag), F.lit(header), False) for tag, header in headers.items()))
+    with_headers = F.array(*(entry(F.lit(tag), F.lit(header), False) for tag, header in headers.items()), own)
     entries = lines.select(F.inline(F.when(_is_first_of_partition(), with_headers).otherwise(F.array(own))))
-    return entries.sortWithinPartitions("tag", "is_data").select("tag", "line")
+    if int(lines.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) <= outputs:
+        entries = entries.sortWithinPartitions("tag", "is_data")
+    return entries.select("tag", "line")

@@ -166,3 +166,14 @@ def test_routed_lines_keep_a_leading_zero_width_space(spark, frame, tmp_path, si
     for tag, path in outputs.items():
         expected = [(line,) for own_tag, line in routed if own_tag == tag]
         assert_rows(readers.read_lines(spark, path, header=tag == "headed"), expected)
+
+
+@pytest.mark.parametrize("open_files", [0, 2, 3])
+def test_every_routed_shard_starts_with_its_header(spark, settings, tmp_path, open_files):
+    routed = spark.range(0, 3000, numPartitions=3).selectExpr("if(id % 2 = 0, 'even', 'odd') AS tag", "string(id) line")
+    headers = {"odd": "odd numbers", "even": "even numbers"}
+    with settings({"spark.sql.maxConcurrentOutputFileWriters": str(open_files)}):
+        counts = writers.write_routed_lines(routed, {tag: str(tmp_path / tag) for tag in headers}, headers)
+    assert counts == {"odd": 1500, "even": 1500}
+    for tag, header in headers.items():
+        assert [(lines[0], len(lines)) for lines in shards(tmp_path / tag)] == [(header, 501)] * 3
