@@ -42,6 +42,22 @@ def parse_feed_quantities(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_feed_for_all_jobs(lines: DataFrame) -> DataFrame:
+    """Feed lines as `parse_feed_quantities` gives them, with the other fields and each line's `sale_time` as well.
+
+    `is_complete` is the stricter verdict of `parse_feed`. Only lines that fail it keep their text.
+    """
+    parsed = _parse(
+        with_computed(lines, sale_time=event_time("line")),
+        "\t",
+        texts={"product_id": 0, "sold_at": 1, "product_name": 2},
+        numbers={"unit_price": _price(3), "quantity": parse_integer(field("fields", -1))},
+        has_all_fields=F.col("field_count") == FEED_FIELDS,
+    ).withColumnRenamed(WELL_FORMED, "is_complete")
+    has_quantity = (F.col("field_count") >= FEED_FIELDS) & F.col("quantity").isNotNull()
+    return parsed.withColumns({WELL_FORMED: has_quantity, "line": F.when(~F.col("is_complete"), F.col("line"))})
+
+
 def parse_export(lines: DataFrame) -> DataFrame:
     """Export lines, which are well formed with exactly four fields and a readable quantity and price."""
     return _parse(

@@ -1,7 +1,8 @@
 """The five jobs that run on each week's raw sales files.
 
 A malformed line fails a job, unless the job is given a `quarantine_path` to write such lines to. Each entry point
-returns the number of rows in its outputs and of the lines that it set aside.
+returns the number of rows in its outputs and of the lines that it set aside. For the jobs on the feed, `run_*` reads
+the files and `write_*` does the rest, so that one parse can serve them all.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,9 +48,20 @@ def run_top_sellers_on_offer(
     quarantine_path: str | None = None,
 ) -> dict:
     """List the id and name of each large sale whose product is on offer, as CSV shards with a header."""
-    parsed = parse_feed_quantities(read_lines(spark, sales_path))
+    parsed, offers = parse_feed_quantities(read_lines(spark, sales_path)), read_offered_ids(spark, offers_path)
+    return write_top_sellers_on_offer(parsed, offers, output_path, min_quantity, quarantine_path)
+
+
+def write_top_sellers_on_offer(
+    parsed: DataFrame,
+    offers: DataFrame,
+    output_path: str,
+    min_quantity: int = LARGE_SALE_MIN,
+    quarantine_path: str | None = None,
+) -> dict:
+    """`run_top_sellers_on_offer` on lines that are already parsed."""
     sales, quarantined = select_well_formed(parsed, F.col("quantity") >= min_quantity, quarantine_path)
-    matches = large_sales_on_offer(sales, offered_products(read_offered_ids(spark, offers_path)), min_quantity)
+    matches = large_sales_on_offer(sales, offered_products(offers), min_quantity)
     rows = write_csv(matches.select("product_id", "product_name"), output_path, ON_OFFER_HEADER)
     return report("top_sellers_on_offer", rows=rows, quarantined=quarantined)
 
@@ -62,7 +74,12 @@ def clean_sales(sales: DataFrame) -> DataFrame:
 
 def run_clean_sales(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None) -> dict:
     """Rewrite the feed as headerless CSV of date, product name, unit price, quantity and revenue."""
-    sales = clean_sales(parse_feed(read_lines(spark, input_path)))
+    return write_clean_sales(parse_feed(read_lines(spark, input_path)), output_path, quarantine_path)
+
+
+def write_clean_sales(parsed: DataFrame, output_path: str, quarantine_path: str | None = None) -> dict:
+    """`run_clean_sales` on lines that are already parsed."""
+    sales = clean_sales(parsed)
     date, *numbers = (F.col(name).cast("string") for name in ("sale_date", "unit_price", "quantity", "revenue"))
     line = join_fields([date, csv_field("product_name"), *numbers])
     counts = write_well_formed(sales, line, {"rows": (F.lit(True), output_path)}, quarantine_path)
@@ -83,9 +100,20 @@ def run_seller_tiers(
     quarantine_path: str | None = None,
 ) -> dict:
     """Write the product name of each sale to <prefix>_top_seller or <prefix>_poor_seller, by its quantity."""
+    parsed = parse_feed_quantities(read_lines(spark, input_path))
+    return write_seller_tiers(parsed, output_prefix, top_min, poor_max, quarantine_path)
+
+
+def write_seller_tiers(
+    parsed: DataFrame,
+    output_prefix: str,
+    top_min: int = TOP_SELLER_MIN,
+    poor_max: int = POOR_SELLER_MAX,
+    quarantine_path: str | None = None,
+) -> dict:
+    """`run_seller_tiers` on lines that are already parsed."""
     outputs = {tag: (rule, f"{output_prefix}_{tag}") for tag, rule in tier_routes(top_min, poor_max).items()}
-    sales = parse_feed_quantities(read_lines(spark, input_path))
-    return report("seller_tiers", **write_well_formed(sales, F.col("product_name"), outputs, quarantine_path))
+    return report("seller_tiers", **write_well_formed(parsed, F.col("product_name"), outputs, quarantine_path))
 
 
 def run_hourly_sales(
@@ -100,7 +128,19 @@ def run_hourly_sales(
 
     Lines without a time are only reported, unless `untimed_at` gives them one: 'now', or a time in ISO form and UTC.
     """
-    panes = read_lines(spark, input_path).groupBy(pane(event_time("line"), window_seconds, slide_seconds)).count()
+    times = read_lines(spark, input_path).select(event_time("line").alias("sale_time"))
+    return write_hourly_sales(times, output_path, window_seconds, slide_seconds, untimed_at)
+
+
+def write_hourly_sales(
+    times: DataFrame,
+    output_path: str,
+    window_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+    untimed_at: str | None = None,
+) -> dict:
+    """`run_hourly_sales` on the `sale_time` of each line."""
+    panes = times.groupBy(pane("sale_time", window_seconds, slide_seconds)).count()
     panes, measured = measure(panes, materialize, untimed=F.sum(F.when(F.isnull("pane"), F.col("count"))))
     if untimed_at:
         panes = panes.withColumn(

@@ -3,12 +3,15 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.sales import weekly_jobs
+from tallyline.plans.sales.layouts import parse_feed_for_all_jobs, read_offered_ids
 from tallyline.sources import paths
-from tallyline.sources.writers import staging_folder
-from tallyline.workspace import report, run_together
+from tallyline.sources.malformed import WELL_FORMED
+from tallyline.sources.readers import read_lines
+from tallyline.sources.writers import staging_folder, write_table
+from tallyline.workspace import report, run_together, temporary_folder
 
 # The outputs of each job.
 OUTPUTS = {
@@ -30,23 +33,39 @@ def run_weekly_sales(
 
     Jobs write to a staging folder, and an output is moved into place only when it is complete. A rerun keeps the
     outputs that it finds and repeats only the jobs that still owe one. This relies on atomic folder renames.
+
+    The feed is read and parsed once, into a temporary Parquet table from which each job takes only its own columns.
     """
-    jobs = {
-        "clean_sales": partial(weekly_jobs.run_clean_sales, spark, sales_path),
-        "seller_tiers": partial(weekly_jobs.run_seller_tiers, spark, sales_path),
-        "top_sellers_on_offer": partial(weekly_jobs.run_top_sellers_on_offer, spark, sales_path, offers_path),
-        "hourly_sales": lambda output, quarantine_path: weekly_jobs.run_hourly_sales(spark, sales_path, output),
-        "product_revenue": partial(weekly_jobs.run_product_revenue, spark, export_path),
-    }
-    run_together(spark, {name: partial(_finish, spark, output_folder, name, job) for name, job in jobs.items()})
+    owed = {name for name in OUTPUTS if _missing_outputs(spark, output_folder, name)}
+    jobs = {"product_revenue": partial(weekly_jobs.run_product_revenue, spark, export_path)}
+    with temporary_folder(spark, "weekly-sales") as scratch:
+        if owed - jobs.keys():
+            feed = write_table(parse_feed_for_all_jobs(read_lines(spark, sales_path)), f"{scratch}/feed")
+            jobs |= _feed_jobs(feed, offers_path)
+        run_together(spark, {name: partial(_finish, spark, output_folder, name, jobs[name]) for name in sorted(owed)})
     counts = {name: _row_count(spark, f"{output_folder}/{name}") for names in OUTPUTS.values() for name in names}
     return report("weekly_sales", **counts)
 
 
+def _feed_jobs(feed: DataFrame, offers_path: str) -> dict[str, Callable[..., dict]]:
+    def top_sellers_on_offer(output: str, quarantine_path: str) -> dict:
+        offers = read_offered_ids(feed.sparkSession, offers_path)
+        return weekly_jobs.write_top_sellers_on_offer(feed, offers, output, quarantine_path=quarantine_path)
+
+    return {
+        "clean_sales": partial(weekly_jobs.write_clean_sales, feed.withColumn(WELL_FORMED, feed["is_complete"])),
+        "seller_tiers": partial(weekly_jobs.write_seller_tiers, feed),
+        "top_sellers_on_offer": top_sellers_on_offer,
+        "hourly_sales": lambda output, quarantine_path: weekly_jobs.write_hourly_sales(feed, output),
+    }
+
+
+def _missing_outputs(spark: SparkSession, output_folder: str, job_name: str) -> list[str]:
+    return [name for name in OUTPUTS[job_name] if not paths.exists(spark, f"{output_folder}/{name}")]
+
+
 def _finish(spark: SparkSession, output_folder: str, job_name: str, job: Callable[..., dict]) -> None:
-    missing = [name for name in OUTPUTS[job_name] if not paths.exists(spark, f"{output_folder}/{name}")]
-    if not missing:
-        return
+    missing = _missing_outputs(spark, output_folder, job_name)
     quarantine = f"{output_folder}/quarantine/{job_name}"
     with staging_folder(spark, f"{output_folder}/{job_name}") as staging:
         counts = job(f"{staging}/output", quarantine_path=f"{staging}/quarantine")

@@ -136,6 +136,29 @@ def test_a_restarted_weekly_run_redoes_only_what_is_missing(spark, tmp_path, mon
     assert files() == finished
 
 
+def test_a_weekly_run_reads_the_feed_once_and_keeps_each_jobs_own_rule(spark, tmp_path, monkeypatch, export, offers):
+    # Made-up lines that the jobs judge differently: only cleaning needs a price and exactly five fields.
+    sale = "7\t2024-03-25 12:00:00.000000\tMug"
+    unpriced, long, cut = f"{sale}\tn/a\t1000", f"{sale}\t2\t3\t95", sale
+    feed = write_file(tmp_path / "own_feed", f"{sale}\t2\t3", unpriced, "", long, cut)
+    week, write_table = tmp_path / "week", weekly_run.write_table
+
+    def write_then_lose_the_feed(rows, path):
+        table = write_table(rows, path)
+        (tmp_path / "own_feed").write_text("")
+        return table
+
+    monkeypatch.setattr(weekly_run, "write_table", write_then_lose_the_feed)
+    counts = weekly_run.run_weekly_sales(spark, feed, export, offers, str(week))
+    assert counts == dict(
+        clean_sales=1, top_seller=1, poor_seller=1, top_sellers_on_offer=2, hourly_sales=2, product_revenue=2
+    )
+    assert lines_in(week / "quarantine" / "clean_sales") == sorted(["", cut, long, unpriced])
+    for job in ("seller_tiers", "top_sellers_on_offer"):
+        assert lines_in(week / "quarantine" / job) == ["", cut]
+    assert [line.rpartition(",")[2] for line in lines_in(week / "hourly_sales")] == ["4", "4"]
+
+
 def test_validation_gives_each_bad_line_a_position_and_a_reason(spark, tmp_path, feed):
     figures = validation.run_feed_validation(spark, feed, str(tmp_path / "out"))
     found = {status: n for status, n in figures.items() if n}
