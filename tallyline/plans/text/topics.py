@@ -6,6 +6,7 @@ words (Arora and others, "A practical algorithm for topic modeling with provable
 one, the only start that Spark's LDA offers, often merges two topics.
 """
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -102,22 +103,23 @@ def _anchored_words(places: DataFrame, names: list[str]) -> DataFrame:
 
 def _fit(entries: DataFrame, words: DataFrame, names: list[str], steps: int) -> tuple[DataFrame, DataFrame]:
     """The expected counts of each word per topic, and each file's mix, from a first guess of those counts."""
+
+    def credits(rows: DataFrame, chances: MeasuredTable, key: str, prior: float) -> DataFrame:
+        odds = (f"{name} * mix_{name} AS {name}" for name in names)
+        rows = lookup(rows, chances, ["word"]).selectExpr(key, "weight", *odds)
+        return _sums(rows.selectExpr("*", f"weight / ({' + '.join(names)}) AS scale"), key, names, "scale * {0}", prior)
+
     mixed = entries.withColumns({f"mix_{name}": F.lit(1.0) for name in names})
     for step in range(steps + 1):
         counted = MeasuredTable.of(words, **{name: F.sum(name) for name in names})
-
-        def credits(rows: DataFrame, key: str, prior: float, counted: MeasuredTable = counted) -> DataFrame:
-            odds = (f"{name} * mix_{name} / {counted.figures[name]!r}D AS {name}" for name in names)
-            rows = lookup(rows, counted, ["word"]).selectExpr(key, "weight", *odds)
-            return _sums(
-                rows.selectExpr("*", f"weight / ({' + '.join(names)}) AS scale"), key, names, "scale * {0}", prior
-            )
-
+        # The totals change with every step. Kept out of the join, they let all steps share its compiled code.
+        scaled = (f"{name} / {counted.figures[name]!r}D AS {name}" for name in names)
+        chances = replace(counted, rows=counted.rows.selectExpr("word", *scaled))
         shares = (f"{name} / ({' + '.join(names)}) AS mix_{name}" for name in names)
-        mixes = MeasuredTable.of(credits(mixed, "file_id", _TOPIC_PRIOR).selectExpr("file_id", *shares))
+        mixes = MeasuredTable.of(credits(mixed, chances, "file_id", _TOPIC_PRIOR).selectExpr("file_id", *shares))
         if step < steps:
             mixed = lookup(entries, mixes, ["file_id"])
-            words = credits(mixed, "word", _WORD_PRIOR)
+            words = credits(mixed, chances, "word", _WORD_PRIOR)
     return counted.rows, mixes.rows.toDF("file_id", *names)
 
 
