@@ -4,9 +4,15 @@ A topic is a distribution over words, and a file is a mix of topics. Both are ta
 expectation maximisation fits them by joining them with the word counts in turn. The first guess comes from anchor
 words (Arora and others, "A practical algorithm for topic modeling with provable guarantees", 2013), because a random
 one, the only start that Spark's LDA offers, often merges two topics.
+
+The counts far outnumber the words and the files. They are therefore dealt into blocks once, and stay there: an
+iteration shuffles only one row per word or file and block.
 """
 
-from dataclasses import replace
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from itertools import product
 
 import numpy as np
@@ -26,6 +32,10 @@ _TOPIC_PRIOR = 0.1
 _WORD_PRIOR = 0.01
 # A direction with less than this share of the strongest one's variance is rounding noise.
 _NOISE_SHARE = 1e-10
+# A task holds the weights of its block's words in memory. Larger blocks repeat fewer words between them.
+_ENTRIES_PER_BLOCK = 2_000_000
+# A file with more different words than this is spread over several blocks.
+_WORDS_PER_PART = 10_000
 
 
 def file_topics(
@@ -46,11 +56,10 @@ def file_topics(
     mix, labels = F.array_repeat(F.lit(1 / topics), topics), [""] * topics
     if not topical.is_empty:
         # Counts are damped, so one repeated word cannot be a topic.
-        entries = materialize(
-            lookup(counts, topical, ["word"]).selectExpr("file_id", "word", "1 + ln(count) AS weight")
-        )
+        entries = lookup(counts, topical, ["word"]).selectExpr("file_id", "word", "1 + ln(count) AS weight")
         names = [f"t{topic}" for topic in range(topics)]
-        words, mixes = _fit(entries, _anchored_words(_word_places(entries, names), names), names, steps)
+        with _in_blocks(entries) as blocks:
+            words, mixes = _fit(blocks, _anchored_words(_word_places(blocks, names), names), names, steps)
         files = files.join(mixes.select("file_id", F.array(*names).alias("mix")), "file_id", "left")
         mix, labels = F.coalesce("mix", mix), _labels(words, names)
 
@@ -59,6 +68,45 @@ def file_topics(
     )
 
 
+@dataclass
+class _Blocks:
+    """The `entries`, cached in `count` partitions by their `block`, and per key the blocks that hold each value."""
+
+    entries: DataFrame
+    count: int
+    holders: dict[str, DataFrame] = field(default_factory=dict)
+
+    def attach(self, rows: DataFrame, table: MeasuredTable, key: str) -> DataFrame:
+        """Join `rows`, the entries with any further columns, with a `table` of one row per `key`. Only that moves."""
+        if table.is_small:
+            return lookup(rows, table, [key])
+        if key not in self.holders:
+            self.holders[key] = materialize(self.entries.select("block", key).distinct())
+        copies = lookup(self.holders[key], table, [key], skewed=False)
+        # Partitions by id, unlike those by a hash of the block, serve a join on more keys without another shuffle.
+        return rows.join(copies.repartitionById(self.count, "block").hint("shuffle_hash"), ["block", key])
+
+
+@contextmanager
+def _in_blocks(entries: DataFrame) -> Iterator[_Blocks]:
+    """Cache the entries in blocks of files, each with `share`: the square root of its part of its file's weight."""
+    entries, measured = measure(entries, materialize, entries=F.count("*"))
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    count = max(cores, math.ceil(measured["entries"] / _ENTRIES_PER_BLOCK))
+    sizes = entries.groupBy("file_id").agg(
+        F.sum("weight").alias("length"), F.ceil(F.count("*") / _WORDS_PER_PART).alias("parts")
+    )
+    block = f"int(pmod(xxhash64(file_id, pmod(xxhash64(word), parts)), {count})) AS block"
+    dealt = lookup(entries, sizes, ["file_id"]).selectExpr(block, *entries.columns, "sqrt(weight / length) AS share")
+    dealt = dealt.repartitionById(count, "block").persist()
+    try:
+        # Spark knows how a cache is partitioned only once it is filled.
+        dealt.count()
+        yield _Blocks(dealt, count)
+    finally:
+        dealt.unpersist()
+
+
 def _sums(rows: DataFrame, key: str, names: list[str], term: str, prior: float = 0.0) -> DataFrame:
     """Per `key`, `prior` plus the sum of `term` for each of the `names`, which takes the place of `{0}`."""
     return rows.groupBy(key).agg(*(F.expr(f"sum({term.format(name)}) + {prior}D AS {name}") for name in names))
@@ -71,11 +119,9 @@ def _combinations(names: list[str], matrix: np.ndarray) -> list[str]:
     ]
 
 
-def _word_places(entries: DataFrame, names: list[str]) -> DataFrame:
+def _word_places(blocks: _Blocks, names: list[str]) -> DataFrame:
     """Each word's place in the leading eigenvectors of the words' co-occurrence, found by subspace iteration."""
-    lengths = entries.groupBy("file_id").agg(F.sum("weight").alias("length"))
-    shares = lookup(entries, lengths, ["file_id"]).selectExpr("file_id", "word", "sqrt(weight / length) AS share")
-    shares = materialize(shares)
+    shares = blocks.entries
     placed = shares.selectExpr("*", *(f"xxhash64('{name}', file_id) / pow(2, 63) AS {name}" for name in names))
     for iteration in range(_POWER_ITERATIONS + 1):
         gram = F.expr(f"array({', '.join(f'sum({min(pair)} * {max(pair)})' for pair in product(names, repeat=2))})")
@@ -84,9 +130,10 @@ def _word_places(entries: DataFrame, names: list[str]) -> DataFrame:
         is_signal = variances > _NOISE_SHARE * variances[-1]
         orthonormal = _combinations(names, axes[:, is_signal] / np.sqrt(variances[is_signal]))
         if iteration < _POWER_ITERATIONS:
-            files = _sums(lookup(shares, words, ["word"]), "file_id", names, "share * {0}")
+            files = _sums(blocks.attach(shares, words, "word"), "file_id", names, "share * {0}")
             names = names[: len(orthonormal)]
-            placed = lookup(shares, files.selectExpr("file_id", *orthonormal).toDF("file_id", *names), ["file_id"])
+            files = files.selectExpr("file_id", *orthonormal).toDF("file_id", *names)
+            placed = blocks.attach(shares, MeasuredTable.of(files), "file_id")
     return materialize(words.rows.selectExpr("word", *orthonormal).toDF("word", *names[: len(orthonormal)]))
 
 
@@ -101,15 +148,15 @@ def _anchored_words(places: DataFrame, names: list[str]) -> DataFrame:
     return places.selectExpr("word", *(f"greatest({x}, 0D) + {_WORD_PRIOR**2}D" for x in loadings)).toDF("word", *names)
 
 
-def _fit(entries: DataFrame, words: DataFrame, names: list[str], steps: int) -> tuple[DataFrame, DataFrame]:
+def _fit(blocks: _Blocks, words: DataFrame, names: list[str], steps: int) -> tuple[DataFrame, DataFrame]:
     """The expected counts of each word per topic, and each file's mix, from a first guess of those counts."""
 
     def credits(rows: DataFrame, chances: MeasuredTable, key: str, prior: float) -> DataFrame:
         odds = (f"{name} * mix_{name} AS {name}" for name in names)
-        rows = lookup(rows, chances, ["word"]).selectExpr(key, "weight", *odds)
+        rows = blocks.attach(rows, chances, "word").selectExpr(key, "weight", *odds)
         return _sums(rows.selectExpr("*", f"weight / ({' + '.join(names)}) AS scale"), key, names, "scale * {0}", prior)
 
-    mixed = entries.withColumns({f"mix_{name}": F.lit(1.0) for name in names})
+    mixed = blocks.entries.withColumns({f"mix_{name}": F.lit(1.0) for name in names})
     for step in range(steps + 1):
         counted = MeasuredTable.of(words, **{name: F.sum(name) for name in names})
         # The totals change with every step. Kept out of the join, they let all steps share its compiled code.
@@ -118,7 +165,7 @@ def _fit(entries: DataFrame, words: DataFrame, names: list[str], steps: int) ->
         shares = (f"{name} / ({' + '.join(names)}) AS mix_{name}" for name in names)
         mixes = MeasuredTable.of(credits(mixed, chances, "file_id", _TOPIC_PRIOR).selectExpr("file_id", *shares))
         if step < steps:
-            mixed = lookup(entries, mixes, ["file_id"])
+            mixed = blocks.attach(blocks.entries, mixes, "file_id")
             words = credits(mixed, chances, "word", _WORD_PRIOR)
     return counted.rows, mixes.rows.toDF("file_id", *names)
 

@@ -1,5 +1,6 @@
 """Stored summaries, indexes and models: what they keep, and what must not influence them."""
 
+import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -151,6 +152,39 @@ def test_a_topic_among_the_least_widespread_of_many_words_is_found(frame):
     assert [words[:2] for _, _, weight, words in sorted(mixes) if weight > 0.9] == [text[:2] for text in texts]
 
 
+def test_learning_topics_without_broadcasts_leaves_the_counts_in_place(frame, settings, monkeypatch):
+    random, files, words = Random(7), 1000, 20
+    texts = [" ".join(f"t{n % 2}w{word}" for word in random.sample(range(25), words)) for n in range(files)]
+    lines = frame(NUMBERED_LINE, [(file_id, 1, line) for file_id, line in enumerate(texts)])
+    checkpoint, shuffled_rows = type(lines).checkpoint, {}
+
+    def checkpoint_and_note_shuffles(rows):
+        """A cache's shuffle shows in the plans of all its readers, so shuffles are told apart by their ids."""
+        saved, plan = checkpoint(rows), plan_of(rows)
+        ids = dict(re.findall(r"\((\d+)\) Exchange\n.*\n.*plan_id=(\d+)", plan))
+        for count, node in re.findall(r"ShuffleQueryStage .*rowCount=(.+)\)\n.* Exchange \((\d+)\)", plan):
+            shuffled_rows[ids[node]] = float(count)
+        return saved
+
+    monkeypatch.setattr(type(lines), "checkpoint", checkpoint_and_note_shuffles)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixes = rows_of(topics.file_topics(lines, topics=2, steps=2, max_file_share=1))
+    assert [label[:2] for _, _, weight, label in sorted(mixes) if weight > 0.9] == [text[:2] for text in texts]
+    # To count the words, to keep the topical ones, to add their file's size, and to deal them into blocks.
+    assert sum(count >= files * words for count in shuffled_rows.values()) == 4
+
+
+def test_topics_do_not_depend_on_how_files_are_cut_into_blocks(frame, settings, monkeypatch):
+    random = Random(9)
+    texts = [" ".join(f"w{10 * (n % 3) + random.randrange(20)}" for _ in range(1 + n)) for n in range(40)]
+    lines = frame(NUMBERED_LINE, [(file_id, 1, line) for file_id, line in enumerate(texts)])
+    whole = rows_of(topics.file_topics(lines, topics=3, steps=1, max_file_share=1))
+    monkeypatch.setattr(topics, "_WORDS_PER_PART", 4)
+    monkeypatch.setattr(topics, "_ENTRIES_PER_BLOCK", 30)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(topics.file_topics(lines, topics=3, steps=1, max_file_share=1), whole)
+
+
 def test_a_well_separated_class_with_few_rows_is_predicted(frame):
     random = Random(8)
     names = [("a", 1)] * 1000 + [("b", 3)] * 989 + [("rare", 9)] * 10 + [("single", 20)]
